@@ -1,9 +1,9 @@
-"""Naming columns and writing literals safely."""
+"""Building blocks for expressions: safe names, long literals and rarely taken branches."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,3 +23,12 @@ def as_column(column: ColumnOrName) -> Column:
 def constant_array(values: Sequence, element_type: str) -> Column:
     """A list of numbers, texts or dicts as one folded literal, however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def rare_case(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` for a branch that few rows take; `value` is computed once.
+
+    As a lambda, the branch adds nothing to the generated code. Written inline, the parsers of one
+    feed make a method too large for the JVM to compile, and every row is five times slower.
+    """
+    return F.get(F.transform(F.array(value), body), 0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vendaval.functions.columns import ColumnOrName, as_column, constant_array
+from vendaval.functions.columns import ColumnOrName, as_column, constant_array, rare_case
 from vendaval.functions.text import SPACE
 
 # Portuguese month names from January, and weekday names from Monday.
@@ -46,13 +46,16 @@ def parse_moment(column: ColumnOrName, *, allow_t: bool = False) -> Column:
     """
     text = as_column(column)
     gap = f"(?:{SPACE}++|T)" if allow_t else f"{SPACE}++"
-    # Most values are ISO already or plainly no date; only the rest meet every pattern.
-    iso = F.when(text.rlike(rf"\A{_ISO_DAY}(?: {_TIME})?\z"), text)
-    iso = iso.when(text.rlike(rf"\A(?!{SPACE}*+\d++[-/])"), F.lit(None))
-    for form, rewriting in (*_DAY_FORMS, (f"({_ISO_DAY}){gap}({_TIME})", "$1 $2")):
-        whole = rf"\A{SPACE}*+{form}{SPACE}*+\z"
-        iso = iso.when(text.rlike(whole), F.regexp_replace(text, whole, rewriting))
-    return iso.try_cast("timestamp_ntz")
+
+    def rewritten(other: Column) -> Column:
+        iso = F.when(other.rlike(rf"\A(?!{SPACE}*+\d++[-/])"), F.lit(None))
+        for form, rewriting in (*_DAY_FORMS, (f"({_ISO_DAY}){gap}({_TIME})", "$1 $2")):
+            whole = rf"\A{SPACE}*+{form}{SPACE}*+\z"
+            iso = iso.when(other.rlike(whole), F.regexp_replace(other, whole, rewriting))
+        return iso
+
+    is_iso = text.rlike(rf"\A{_ISO_DAY}(?: {_TIME})?\z")
+    return F.when(is_iso, text).otherwise(rare_case(text, rewritten)).try_cast("timestamp_ntz")
 
 
 def parse_date(column: ColumnOrName) -> Column:

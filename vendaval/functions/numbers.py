@@ -7,11 +7,11 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vendaval.functions.columns import ColumnOrName, as_column
-from vendaval.functions.text import SPACE
+from vendaval.functions.columns import ColumnOrName, as_column, rare_case
+from vendaval.functions.text import SPACE, strip
 
 # A plain cast would also accept `2f`, `0x1p3` and `NaN`, so the shape is checked first.
-_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 # Nearly all values look like this. They need no rewriting and cannot overflow.
 _PLAIN = r"\A-?\d{1,18}+(?:\.\d*+)?\z"
@@ -26,10 +26,7 @@ def finite(column: ColumnOrName) -> Column:
 def parse_number(column: ColumnOrName) -> Column:
     """Read ASCII digits with optional sign, decimal point and exponent, ignoring outer spaces."""
     text = as_column(column)
-    return F.when(text.rlike(_PLAIN), text.cast("double")).when(
-        text.rlike(rf"\A{SPACE}*+{_NUMBER}{SPACE}*+\z"),
-        finite(F.regexp_replace(text, SPACE, "").cast("double")),
-    )
+    return _read(text, strip(text))
 
 
 def parse_amount(column: ColumnOrName) -> Column:
@@ -40,10 +37,7 @@ def parse_amount(column: ColumnOrName) -> Column:
     """
     text = as_column(column)
     pointed = F.when(text.contains(","), F.translate(text, ",.", ".")).otherwise(text)
-    bare = F.regexp_replace(pointed, f"[R${SPACE}]", "")
-    return F.when(text.rlike(_PLAIN), text.cast("double")).when(
-        bare.rlike(rf"\A{_NUMBER}\z"), finite(bare.cast("double"))
-    )
+    return _read(text, F.regexp_replace(pointed, f"[R${SPACE}]", ""))
 
 
 def within(column: ColumnOrName, low: float, high: float) -> Column:
@@ -56,3 +50,12 @@ def unit_price(amount: ColumnOrName, units: ColumnOrName) -> Column:
     """The amount per unit; a sale without a positive number of units counts as one unit."""
     amount, units = as_column(amount), as_column(units)
     return F.when(units > 0, amount / units).otherwise(amount)
+
+
+def _read(text: Column, rewritten: Column) -> Column:
+    checked = rare_case(rewritten, lambda bare: F.when(bare.rlike(_NUMBER), finite(_double(bare))))
+    return F.when(text.rlike(_PLAIN), _double(text)).otherwise(checked)
+
+
+def _double(text: Column) -> Column:
+    return text.cast("double")

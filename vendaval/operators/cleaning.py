@@ -72,7 +72,10 @@ def clean_businesses(raw: DataFrame) -> DataFrame:
 
 def valid_sales(sales: DataFrame) -> DataFrame:
     """Standardise raw sales and keep those with a date and an amount above zero."""
-    return standardize(sales, SALE_RULES).where(VALID_SALE)
+    # Spark would push a plain filter below the parsing, and parse every value a second time.
+    verdict = F.expr(f"explode(array({VALID_SALE}))")
+    judged = standardize(sales, SALE_RULES).withColumn("_valid", verdict)
+    return judged.where("_valid").drop("_valid")
 
 
 def typed_first_copies(raw: DataFrame) -> DataFrame:
@@ -85,7 +88,7 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
 
     Copies are dropped first, so a bad first copy loses the sale even if a later one is good.
     """
-    return typed_first_copies(raw).where(VALID_SALE)
+    return valid_sales(first_copies(normalize_headers(raw), "transaction_id"))
 
 
 def accepted_sales(raw: Feeds) -> DataFrame:

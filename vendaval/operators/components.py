@@ -1,9 +1,10 @@
 """Connected components of a graph with long chains and hubs.
 
 This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020). Each step merges every node into the neighbour with the lowest hash. That
-shrinks the graph by a constant factor whatever its shape, so the steps grow with the logarithm
-of its size and not with its diameter.
+analysis", 2020). Each step merges every node into the one with the lowest hash that it is seen to
+be joined to. That shrinks the graph by a constant factor whatever its shape, so the steps grow
+with the logarithm of its size and not with its diameter. Tasks follow whole chains within the
+edges they hold, which saves most steps once the graph is small.
 """
 
 from __future__ import annotations
@@ -18,25 +19,28 @@ from pyspark.sql import functions as F
 from vendaval.operators.joins import lookup
 from vendaval.runtime.scratch import materialize
 
-# A graph counted at no more edges than this, a few megabytes, is finished within one task.
-TASK_EDGES = 250_000
+# A task looks at no more edges than this at a time, which bounds its memory.
+CHUNK_EDGES = 500_000
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """`(node, component)` for the nodes that the edges `(a, b)` of long ids join to another.
 
     A component is named after one of its nodes.
     """
     edges = _simple(edges)
     merges = []
-    while edges.count() > task_edges:
-        merges.append(_lowest_neighbours(edges, seed=len(merges)))
-        edges = _simple(_rename(_rename(edges, merges[-1], "a", "b"), merges[-1], "b", "a"))
-
-    labels = materialize(_label_small_graph(edges), "components")
+    while not merges or not edges.isEmpty():
+        merges.append(_lowest_in_reach(edges, len(merges), chunk_edges))
+        renamed = edges.withColumn("edge", F.xxhash64("a", "b"))
+        for end in ("a", "b"):
+            renamed = _rename(renamed, merges[-1], end, spread_by="edge")
+        edges = _simple(renamed)
+
+    labels = merges.pop()
     for merged in reversed(merges):
-        labels = materialize(_rename(merged, labels, "component", "node"), "components")
-    return labels
+        labels = materialize(_rename(merged, labels, "component", spread_by="node"), "components")
+    return labels.select("node", "component")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -45,16 +49,6 @@ def _simple(edges: DataFrame) -> DataFrame:
     return materialize(ordered.distinct(), "edges")
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For every node, the one with the lowest hash among itself and its neighbours."""
-    ends = edges.selectExpr(
-        "explode(array(a, b)) AS node",
-        f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS lower",
-    )
-    lowest = F.expr(f"min_by(lower, xxhash64({seed}, lower)) AS component")
-    return materialize(ends.groupBy("node").agg(lowest), "merges")
-
-
 def _rename(rows: DataFrame, labels: DataFrame, column: str, spread_by: str) -> DataFrame:
     """Replace the nodes in `column` by their component, where `labels` gives one."""
     names = labels.selectExpr(f"node AS {column}", "component AS renamed")
@@ -62,18 +56,31 @@ def _rename(rows: DataFrame, labels: DataFrame, column: str, spread_by: str) ->
     return joined.withColumn(column, F.coalesce("renamed", column)).drop("renamed")
 
 
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.hstack(pairs).ravel(), return_inverse=True)
-        ends = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
+def _lowest_in_reach(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
+    """For every node, the lowest-hashed one that any chunk of edges joins it to, or itself."""
+
+    def lowest_in_chunk(chunk: pa.Table) -> pa.RecordBatch:
+        ids, hashes = (np.hstack([chunk[f"{p}a"], chunk[f"{p}b"]]) for p in ("", "hash_"))
+        # Hashing a long is one-to-one, so this numbers the nodes in the order of their hashes.
+        ranks, first, ends = np.unique(hashes, return_index=True, return_inverse=True)
+        ends, root = ends.reshape(2, -1), np.arange(len(ranks))
         while (root[ends[0]] != root[ends[1]]).any():
             np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
             while (root != root[root]).any():
                 root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
+        return pa.record_batch({"node": ids[first], "root": ids[first][root], "rank": ranks[root]})
 
-    return edges.coalesce(1).mapInArrow(label, "node long, component long")
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            table = pa.Table.from_batches([*held, batch])
+            while table.num_rows >= chunk_edges:
+                yield lowest_in_chunk(table[:chunk_edges])
+                table = table[chunk_edges:]
+            held = table.to_batches() if table.num_rows else []
+        if held:
+            yield lowest_in_chunk(pa.Table.from_batches(held))
+
+    hashed = edges.selectExpr("*", *(f"xxhash64({seed}, {end}) AS hash_{end}" for end in "ab"))
+    reached = hashed.mapInArrow(label, "node long, root long, rank long")
+    return materialize(reached.groupBy("node").agg(F.min_by("root", "rank").alias("component")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vendaval.functions.tax_id import valid_tax_id
 from vendaval.functions.text import digits, strip
-from vendaval.operators.components import TASK_EDGES, connected_components
+from vendaval.operators.components import CHUNK_EDGES, connected_components
 from vendaval.operators.conform import normalize_headers
 from vendaval.operators.joins import lookup
 from vendaval.operators.ordering import first_copies
@@ -16,7 +16,7 @@ from vendaval.runtime.scratch import materialize
 MIN_PHONE_DIGITS = 8
 
 
-def link_businesses(raw_businesses: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def link_businesses(raw_businesses: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """`(business_id, grupo_id, tamanho)`: groups chained by a shared tax id, e-mail or phone.
 
     A group is named after its earliest business. Everyone who shares a value is linked only to
@@ -38,7 +38,7 @@ def link_businesses(raw_businesses: DataFrame, task_edges: int = TASK_EDGES) ->
         .where("users > 1")
     )
     edges = lookup(uses, first_users, ["kind", "contact"], spread_by="a")
-    labels = connected_components(edges, task_edges).withColumnRenamed("node", "seq")
+    labels = connected_components(edges, chunk_edges).withColumnRenamed("node", "seq")
 
     members = businesses.select("seq", "business_id").join(labels, "seq", "left")
     groups = materialize(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -14,6 +15,11 @@ from vendaval.runtime.scratch import materialize
 # `monotonically_increasing_id` keeps the row's index within its partition in the low 33 bits.
 _ROW_INDEX_MASK = 2**33 - 1
 
+# Ranges hold between these numbers of rows, and are cut from this many probed values each.
+_RANGE_ROWS = (30_000, 4_000_000)
+_PROBES_PER_RANGE = 100
+_MAX_PROBES = 2_000_000
+
 
 def first_copies(rows: DataFrame, key: str, order: str = "seq") -> DataFrame:
     """The earliest row of every non-null `key`.
@@ -31,13 +37,19 @@ def first_copies(rows: DataFrame, key: str, order: str = "seq") -> DataFrame:
     )
 
 
-def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[ColumnOrName], name: str, *, like: DataFrame | None = None
+) -> DataFrame:
     """Add the column `name`, counting from 1 without gaps along `order`, which must be unique.
 
     The rows are sorted into ranges and written once, which fixes the numbers for good. Each
     range then starts after the sizes of the ranges before it.
+
+    Spark computes `rows` an extra time to choose the ranges. If `order` is one integer column,
+    `like` avoids that: it is a cheap frame with all values of that column, such as the raw feed.
     """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = rows.repartitionByRange(*order) if like is None else _ranges_like(rows, like, *order)
+    ranged = ranged.sortWithinPartitions(*order)
     position = F.monotonically_increasing_id().bitwiseAND(_ROW_INDEX_MASK) + 1
     local = ranged.withColumns({"_range": F.spark_partition_id(), name: position})
     return _carry_over_ranges(local, name, F.count("*"))
@@ -56,6 +68,27 @@ def running_total(
     return _carry_over_ranges(local, name, F.sum(value))
 
 
+def _ranges_like(rows: DataFrame, like: DataFrame, order: str) -> DataFrame:
+    """Partition `rows` into ascending ranges of `order` that would divide `like` evenly."""
+    count = like.count()
+    least, most = _RANGE_ROWS
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    ranges = max(math.ceil(count / most), min(cores, count // least), 1)
+    cuts = []
+    if ranges > 1:
+        share = min(ranges * _PROBES_PER_RANGE, _MAX_PROBES) / count
+        probed = like.select(order).sample(share, seed=0).toArrow().column(0).sort().to_pylist()
+        cuts = [probed[len(probed) * i // ranges] for i in range(1, ranges)]
+
+    # A binary search for the number of cuts below the row's value.
+    bounds, found = constant_array(cuts, "long"), F.col("_range")
+    rows = rows.withColumn("_range", F.lit(0))
+    for step in (2**bit for bit in reversed(range(len(cuts).bit_length()))):
+        is_above = F.get(bounds, found + (step - 1)) < F.col(order)
+        rows = rows.withColumn("_range", F.when(is_above, found + step).otherwise(found))
+    return rows.repartitionById(ranges, "_range")
+
+
 def _carry_over_ranges(local: DataFrame, name: str, range_total: Column) -> DataFrame:
     """Turn totals within ranges into overall ones. One number per range is collected."""
     written = materialize(local, name)

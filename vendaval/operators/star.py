@@ -11,7 +11,8 @@ from vendaval import schemas
 from vendaval.functions.dates import calendar_columns, date_key
 from vendaval.functions.numbers import unit_price
 from vendaval.functions.regions import state_region
-from vendaval.operators.conform import conform
+from vendaval.operators.cleaning import Feeds, accepted_sales, clean_businesses
+from vendaval.operators.conform import conform, normalize_headers
 from vendaval.operators.joins import lookup
 from vendaval.operators.ordering import number_rows
 
@@ -45,14 +46,16 @@ def build_dim_time(sales: DataFrame) -> DataFrame:
     return days.withColumns(calendar_columns("day")).drop("day")
 
 
-def key_businesses(businesses: DataFrame) -> DataFrame:
-    """Add `business_key` to cleaned businesses, from 1 in feed order."""
-    return number_rows(businesses, ["seq"], "business_key")
+def keyed_businesses(raw_businesses: DataFrame) -> DataFrame:
+    """The cleaned businesses with their `business_key`, from 1 in feed order."""
+    delivered = normalize_headers(raw_businesses)
+    return number_rows(clean_businesses(delivered), ["seq"], "business_key", like=delivered)
 
 
-def key_sales(sales: DataFrame) -> DataFrame:
-    """Add `sale_key` to accepted sales, from 1 in feed order."""
-    return number_rows(sales, ["seq"], "sale_key")
+def keyed_sales(raw: Feeds) -> DataFrame:
+    """The accepted sales with their `sale_key`, from 1 in feed order."""
+    delivered = normalize_headers(raw.transactions)
+    return number_rows(accepted_sales(raw), ["seq"], "sale_key", like=delivered)
 
 
 def build_dim_business(businesses: DataFrame, dim_category: DataFrame) -> DataFrame:

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import SparkSession
 
+from vendaval import schemas
 from vendaval.operators.cleaning import Feeds
 from vendaval.operators.star import Star
-from vendaval.plans.extract import Inputs, extract, read_raw
-from vendaval.plans.load import load_staging, load_star
-from vendaval.plans.transform import read_star, transform
+from vendaval.plans.extract import Inputs, extract
+from vendaval.plans.load import load_star
+from vendaval.plans.transform import transform
 from vendaval.plans.warehouse import Warehouse
 from vendaval.runtime import clock, files, scratch
-from vendaval.runtime.session import run_together
+from vendaval.sources.stored_table import superseded
 from vendaval.sources.table_folder import TableFolder
 
 # How a whole run is named in the run log.
@@ -25,6 +25,7 @@ class Workspace:
     """The folders of one installation: `raw`, `processed`, `quality` and `warehouse`.
 
     `file_format` is that of the raw and processed tables; the warehouse is always Parquet.
+    With Parquet throughout, the warehouse shares the saved files instead of copying them.
     """
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet") -> None:
@@ -35,6 +36,11 @@ class Workspace:
         self.quality_dir = files.join(root, "quality")
         self.warehouse = Warehouse(spark, files.join(root, "warehouse"))
 
+    def superseded(self) -> list[str]:
+        """The data folders of earlier runs that no table uses any more."""
+        stored = [self.warehouse[name] for name in schemas.WAREHOUSE]
+        return superseded([*self.raw.tables(), *self.processed.tables(), *stored])
+
 
 def run_etl(
     workspace: Workspace,
@@ -58,7 +64,7 @@ def run_etl(
             spark, inputs, source, save_to=workspace.raw, ingested_at=started, batch_id=batch_id
         )
         transform(extraction.feeds, workspace.processed, workspace.quality_dir, batch_id)
-        run.rows = _load(workspace, extraction.feeds, reset, should_stop)
+        run.rows = _load(workspace, reset, should_stop)
     return run.rows
 
 
@@ -70,19 +76,15 @@ def resume_etl(workspace: Workspace) -> int:
     if len(batches) > 1 or None in batches:
         raise RuntimeError("The last run stopped before it had saved its tables; run it again")
     with workspace.warehouse.log.stage(RUN_STAGE) as run, scratch.scope(workspace.spark):
-        run.rows = _load(workspace, read_raw(workspace.raw), reset=False, should_stop=None)
+        run.rows = _load(workspace, reset=False, should_stop=None)
     return run.rows
 
 
-def _load(
-    workspace: Workspace, raw: Feeds, reset: bool, should_stop: Callable[[], bool] | None
-) -> int:
+def _load(workspace: Workspace, reset: bool, should_stop: Callable[[], bool] | None) -> int:
     warehouse = workspace.warehouse
     warehouse.create(reset=reset)
-    facts, _ = run_together(
-        workspace.spark,
-        lambda: load_star(warehouse, read_star(workspace.processed), should_stop),
-        partial(load_staging, warehouse, raw),
-    )
+    for feed in Feeds._fields:
+        warehouse[f"stg_{feed}"].replace(workspace.raw.table(feed))
+    facts = load_star(warehouse, workspace.processed, should_stop)
     warehouse.publish_views()
     return facts

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from vendaval import schemas
-from vendaval.operators.cleaning import Feeds
+from vendaval.operators.cleaning import Feeds, accepted_sales
 from vendaval.operators.joins import lookup, union_all, unseen
 from vendaval.operators.star import build_fact_sales
 from vendaval.operators.totals import (
@@ -54,8 +54,9 @@ def upsert_fact(warehouse: Warehouse, raw: Feeds, batch_id: str | None = None) -
     batch_id = batch_id or clock.batch_id()
     table = warehouse["fact_sales"]
     stored = table.read()
-    sales = merge_feeds(warehouse, raw).withColumnRenamed("seq", "sale_key")
-    offered = build_fact_sales(sales, warehouse["dim_business"].read(), batch_id)
+    sales = merge_feeds(warehouse, raw, lambda feeds: materialize(accepted_sales(feeds)))
+    unkeyed = sales.withColumnRenamed("seq", "sale_key")
+    offered = build_fact_sales(unkeyed, warehouse["dim_business"].read(), batch_id)
     offered = materialize(offered.withColumnRenamed("sale_key", "seq"), "offered-facts")
 
     values = [name for name in offered.columns if name not in ("seq", "transaction_id")]
@@ -65,7 +66,8 @@ def upsert_fact(warehouse: Warehouse, raw: Feeds, batch_id: str | None = None) -
         .withColumn("latest", F.coalesce("correction", F.struct(*values)))
         .select("sale_key", "transaction_id", "latest.*")
     )
-    inserted = continue_keys(unseen(offered, stored, "transaction_id"), "seq", "sale_key", stored)
+    fresh = unseen(offered, stored, "transaction_id")
+    inserted = continue_keys(fresh, "seq", "sale_key", stored, like=offered)
     table.replace(union_all([corrected, inserted]))
 
     action = (

@@ -13,17 +13,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vendaval import schemas
 from vendaval.operators import star as modelling
-from vendaval.operators.cleaning import Feeds, accepted_sales, clean_businesses
+from vendaval.operators.cleaning import Feeds, clean_businesses
 from vendaval.operators.joins import lookup
 from vendaval.operators.star import Star
 from vendaval.plans.extract import stamp_ingestion
 from vendaval.plans.merge import merge_businesses, merge_categories, merge_dates
+from vendaval.plans.transform import read_star
 from vendaval.plans.warehouse import Warehouse
 from vendaval.runtime import clock
 from vendaval.runtime.scratch import materialize
 from vendaval.runtime.session import run_together
-from vendaval.sources.stored_table import Draft, StoredTable
+from vendaval.sources.stored_table import Draft, Rows, StoredTable
+from vendaval.sources.table_folder import TableFolder
 
 _DIMENSIONS = ("dim_category", "dim_time", "dim_business")
 _FACT_KEYS = ("sale_key", "transaction_id", "business_key", "date_key")
@@ -39,14 +42,14 @@ class LoadStopped(RuntimeError):
     """A load was asked to stop and did so before it published the fact."""
 
 
-def load(warehouse: Warehouse, raw: Feeds, star: Star, *, reset: bool = False) -> int:
+def load(warehouse: Warehouse, raw: Feeds, processed: TableFolder, *, reset: bool = False) -> int:
     """Run the load stage alone, logging its four steps. Returns the number of facts loaded."""
     with warehouse.log.stage("schema"):
         warehouse.create(reset=reset)
     with warehouse.log.stage("staging"):
         load_staging(warehouse, raw)
     with warehouse.log.stage("carga_silver_gold") as stage:
-        stage.rows = load_star(warehouse, star)
+        stage.rows = load_star(warehouse, processed)
     with warehouse.log.stage("marts"):
         warehouse.publish_views()
     return stage.rows
@@ -64,16 +67,16 @@ def load_staging(warehouse: Warehouse, raw: Feeds) -> None:
 
 
 def load_star(
-    warehouse: Warehouse, star: Star, should_stop: Callable[[], bool] | None = None
+    warehouse: Warehouse, processed: TableFolder, should_stop: Callable[[], bool] | None = None
 ) -> int:
-    """Merge a freshly built star's dimensions, then replace the fact under the stored keys.
+    """Merge the processed star's dimensions, then replace the fact under the stored keys.
 
     `should_stop` is asked in between, which lets an operator end a run cleanly.
     """
     if any(warehouse[name].manifest().folders for name in _DIMENSIONS):
-        fact = _merge_star(warehouse, star)
+        fact = _merge_star(warehouse, read_star(processed))
     else:
-        fact = _start_star(warehouse, star)
+        fact = _start_star(warehouse, processed)
     if should_stop is not None and should_stop():
         raise LoadStopped("The dimensions are merged and the old fact is still in place")
     return replace_fact(warehouse["fact_sales"], fact)
@@ -81,7 +84,7 @@ def load_star(
 
 def refresh_fact(warehouse: Warehouse, raw: Feeds, batch_id: str | None = None) -> int:
     """Replace the fact straight from the raw feeds, adding what the dimensions lack."""
-    sales = merge_feeds(warehouse, raw, modelling.key_sales)
+    sales = merge_feeds(warehouse, raw, modelling.keyed_sales)
     fact = modelling.build_fact_sales(
         sales, warehouse["dim_business"].read(), batch_id or clock.batch_id()
     )
@@ -89,12 +92,15 @@ def refresh_fact(warehouse: Warehouse, raw: Feeds, batch_id: str | None = None)
 
 
 def merge_feeds(
-    warehouse: Warehouse, raw: Feeds, store: Callable[[DataFrame], DataFrame] = materialize
+    warehouse: Warehouse, raw: Feeds, write_sales: Callable[[Feeds], DataFrame]
 ) -> DataFrame:
-    """Merge the feeds into all three dimensions. Returns the accepted sales that `store` wrote."""
+    """Merge the feeds into all three dimensions, and return the accepted sales.
+
+    `write_sales` computes and materialises those, while the businesses are being merged.
+    """
 
     def merge_sale_dates() -> DataFrame:
-        sales = store(accepted_sales(raw))
+        sales = write_sales(raw)
         merge_dates(warehouse["dim_time"], modelling.build_dim_time(sales))
         return sales
 
@@ -109,7 +115,7 @@ def merge_business_feed(warehouse: Warehouse, raw_businesses: DataFrame) -> None
     _merge_with_categories(warehouse, businesses, modelling.categories(businesses))
 
 
-def replace_fact(table: StoredTable, fact: DataFrame) -> int:
+def replace_fact(table: StoredTable, fact: Rows) -> int:
     """Write, validate and only then publish a whole fact. An empty one keeps the old rows."""
     draft = table.draft(fact)
     rows = _validated_rows(table, draft)
@@ -134,15 +140,16 @@ def _validated_rows(table: StoredTable, draft: Draft) -> int:
     return rows
 
 
-def _start_star(warehouse: Warehouse, star: Star) -> DataFrame:
+def _start_star(warehouse: Warehouse, processed: TableFolder) -> Rows:
     """Fill empty dimensions. The star's own keys are then the stored ones."""
-    drafts = run_together(
-        warehouse.spark,
-        *(partial(warehouse[name].draft, getattr(star, name)) for name in _DIMENSIONS),
-    )
-    for name, draft in zip(_DIMENSIONS, drafts):
-        warehouse[name].append(draft)
-    return star.fact_sales
+
+    def saved(name: str) -> Rows:
+        table = processed.table(name)
+        return table if table.exists() else processed.read(name, schemas.STAR[name])
+
+    for name in _DIMENSIONS:
+        warehouse[name].append(saved(name))
+    return saved("fact_sales")
 
 
 def _merge_star(warehouse: Warehouse, star: Star) -> DataFrame:

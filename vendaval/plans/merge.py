@@ -63,10 +63,14 @@ def flag_new_rows(after: DataFrame, before: DataFrame, key: str) -> DataFrame:
     return after.join(old_keys, key, "left").fillna({"novo": True})
 
 
-def continue_keys(rows: DataFrame, order: str, key: str, stored: DataFrame) -> DataFrame:
-    """Set `key` without gaps along `order`, going on from the greatest key in `stored`."""
+def continue_keys(
+    rows: DataFrame, order: str, key: str, stored: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
+    """Set `key` as `number_rows` does, but going on from the greatest key in `stored`."""
     numbered, last = run_together(
-        rows.sparkSession, lambda: number_rows(rows, [order], key), lambda: last_key(stored, key)
+        rows.sparkSession,
+        lambda: number_rows(rows, [order], key, like=like),
+        lambda: last_key(stored, key),
     )
     return numbered.withColumn(key, F.col(key) + last)
 

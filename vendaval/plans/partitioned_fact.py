@@ -35,7 +35,6 @@ class PartitionedFact:
         self.table.replace_partitions(rows.withColumns({"ano": F.lit(year), "mes": F.lit(month)}))
 
     def latest_month(self) -> tuple[int, int] | None:
-        """The last known month with facts. Finding it reads no column from the files."""
-        months = self.table.read().where("ano IS NOT NULL").select(*_MONTH)
-        latest = months.orderBy(F.desc("ano"), F.desc("mes")).first()
-        return None if latest is None else tuple(latest)
+        """The last known month with facts."""
+        known = [values for values in self.table.partitions() if all(map(str.isdigit, values))]
+        return max((tuple(map(int, values)) for values in known), default=None)

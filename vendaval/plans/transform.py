@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from vendaval import schemas
 from vendaval.operators import star as modelling
-from vendaval.operators.cleaning import Feeds, accepted_sales, clean_businesses
+from vendaval.operators.cleaning import Feeds
 from vendaval.operators.marts import business_metrics
 from vendaval.operators.quality import standard_suite
 from vendaval.operators.star import Star
@@ -43,12 +43,12 @@ def transform(
     batch_id = batch_id or clock.batch_id()
 
     def model_businesses() -> tuple[DataFrame, DataFrame]:
-        keyed = modelling.key_businesses(clean_businesses(raw.businesses))
+        keyed = modelling.keyed_businesses(raw.businesses)
         return keyed, modelling.build_dim_category(keyed)
 
     sales, (businesses, dim_category), before = run_together(
         spark,
-        lambda: modelling.key_sales(accepted_sales(raw)),
+        lambda: modelling.keyed_sales(raw),
         model_businesses,
         lambda: standard_suite(*raw).collect(),
     )

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from vendaval import schemas
 from vendaval.operators import audit, marts
+from vendaval.runtime.session import run_together
 
 
 class View(NamedTuple):
@@ -53,8 +55,13 @@ AUDIT_VIEWS = {
 VIEWS = {**MART_VIEWS, **AUDIT_VIEWS}
 
 
-def register_views(tables: Mapping[str, DataFrame], names: Iterable[str] = VIEWS) -> None:
+def register_views(
+    spark: SparkSession, tables: Mapping[str, DataFrame], names: Iterable[str] = VIEWS
+) -> None:
     """Create or replace the named session views over `tables`. No rows are computed or kept."""
-    for name in names:
+
+    def register(name: str) -> None:
         view = VIEWS[name]
         view.build(*(tables[table] for table in view.tables)).createOrReplaceTempView(name)
+
+    run_together(spark, *(partial(register, name) for name in names))

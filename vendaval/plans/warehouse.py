@@ -52,7 +52,7 @@ class Warehouse:
         names = list(names)
         with self._publishing:
             needed = {table for name in names for table in VIEWS[name].tables}
-            register_views({table: self[table].read() for table in needed}, names)
+            register_views(self.spark, {table: self[table].read() for table in needed}, names)
             self._published.update(names)
 
     def _refresh_views(self, changed: str) -> None:

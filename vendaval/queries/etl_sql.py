@@ -66,3 +66,6 @@ SELECT ano, mes, {SALES}, {total("valor")} AS receita,
     min(sale_key) AS menor_sale_key, max(sale_key) AS maior_sale_key
 FROM wh_fact_sales LEFT JOIN wh_dim_time USING (date_key) GROUP BY ALL
 """
+
+# Without `data_ingestao`, which is the time of the load.
+STAGED_SALES = "FROM raw_transactions"

@@ -26,7 +26,7 @@ def build_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_dim_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business dimension, keyed without gaps in feed order."""
-    keyed = star.key_businesses(clean_businesses(read_table(spark, data_dir, "raw_businesses")))
+    keyed = star.keyed_businesses(read_table(spark, data_dir, "raw_businesses"))
     return star.build_dim_business(keyed, star.build_dim_category(keyed))
 
 
@@ -36,8 +36,8 @@ def build_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_feeds(spark, data_dir)
     sales, businesses = run_together(
         spark,
-        lambda: star.key_sales(accepted_sales(raw)),
-        lambda: star.key_businesses(clean_businesses(raw.businesses.select("seq", "business_id"))),
+        lambda: star.keyed_sales(raw),
+        lambda: star.keyed_businesses(raw.businesses.select("seq", "business_id")),
     )
     return star.build_fact_sales(sales, businesses, batch_id)
 

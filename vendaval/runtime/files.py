@@ -18,6 +18,12 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def split_root(location: str) -> tuple[str, str]:
+    """An absolute location as its file system, such as `hdfs://host`, and the path on it."""
+    root = re.match(r"[^:/]+:(//[^/]*)?", location).group()
+    return root, location[len(root) :]
+
+
 class Files:
     """The Hadoop file system that holds `location`."""
 

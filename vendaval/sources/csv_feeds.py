@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vendaval import schemas
-from vendaval.functions.columns import constant_array, quoted
+from vendaval.functions.columns import constant_array
 from vendaval.functions.text import strip
 from vendaval.operators.joins import lookup
 from vendaval.runtime import files
@@ -20,10 +20,12 @@ NULL_MARKERS = (
     *("1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
 )
 
+MAX_COLUMNS = 2000
+
 # A field may open with quoted text, in which a doubled quote joins two quoted runs. All
 # quantifiers are possessive, so that matching takes linear time and no stack.
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\A﻿|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf"(?!\A\ufeff|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 _FEED = "substring_index(file_name, '.', 1) AS feed"
 
@@ -80,23 +82,23 @@ def read_drop_folders(spark: SparkSession, root: str) -> DataFrame:
 def read_csv(
     spark: SparkSession, path: str, *, order_column: str = "seq", multiline: bool = True
 ) -> DataFrame:
-    """A headed UTF-8 file of any size, or a folder of its parts, as text columns.
+    """A headed UTF-8 file of any size, or a folder of parts with one header, as text columns.
 
     `order_column` numbers the records from 1 in file order. Only without `multiline`, that is
     without line breaks in quoted fields, can Spark split one file over many tasks.
     """
     if not files.Files(spark, path).exists(path):
         raise FileNotFoundError(f"There is no file at {path}")
-    scan = spark.read.csv(
-        files.literal(path), header=True, escape='"', multiLine=multiline, enforceSchema=False
-    )
-    names = [name for name in scan.columns if name.strip().lower() != order_column]
+    options = {"escape": '"', "multiLine": multiline}
+    header = _read_header(spark, files.literal(path), options)
+    layout = ", ".join(f"c{i} string" for i in range(len(header)))
+    scan = spark.read.csv(files.literal(path), layout, header=True, **options)
+    names = {f"c{i}": name for i, name in enumerate(header) if name.strip().lower() != order_column}
     markers = ", ".join(f"'{marker}'" for marker in NULL_MARKERS)
-    cells = {f"c{i}": quoted(name) for i, name in enumerate(names)}
     # Row ids are consecutive within a split of a file, but Spark orders the splits by size.
     written = materialize(
         scan.selectExpr(
-            *(f"if({cell} IN ({markers}), NULL, {cell}) AS {at}" for at, cell in cells.items()),
+            *(f"if({cell} IN ({markers}), NULL, {cell}) AS {cell}" for cell in names),
             "_metadata.file_path AS file",
             "_metadata.file_block_start AS split",
             "monotonically_increasing_id() AS id",
@@ -111,7 +113,20 @@ def read_csv(
         "csv-splits",
     )
     numbered = lookup(written, splits, ["file", "split"], spread_by="id")
-    return numbered.selectExpr("id + shift", *cells).toDF(order_column, *names)
+    return numbered.selectExpr("id + shift", *names).toDF(order_column, *names.values())
+
+
+def _read_header(spark: SparkSession, path: str, options: dict) -> list[str]:
+    """The names in the first record, without the byte-order mark that Spark would leave on."""
+    layout = ", ".join(f"c{i} string" for i in range(MAX_COLUMNS + 1))
+    names = list(spark.read.csv(path, layout, **options).first() or ())
+    while names and names[-1] is None:
+        names.pop()
+    if not 0 < len(names) <= MAX_COLUMNS:
+        raise ValueError(f"{path} needs a header of 1 to {MAX_COLUMNS} names")
+    if names[0] and names[0].startswith("\ufeff"):
+        names[0] = names[0][1:].strip('"')
+    return [name or f"_c{i}" for i, name in enumerate(names)]
 
 
 def _lines() -> Column:

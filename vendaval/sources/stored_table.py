@@ -13,6 +13,7 @@ Written files are never changed or removed. A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -116,11 +117,13 @@ class StoredTable:
         """The folders that hold the current rows, for tools that read the files directly."""
         return [self._locate(folder) for folder in self.manifest().folders]
 
-    def superseded(self) -> list[str]:
-        """Written folders that the current version does not use, for a retention job to expire."""
-        current = set(self.locations())
-        written = self._files.matches(files.join(self.path, "data"), self._leaves("*"))
-        return [folder for folder in written if folder not in current]
+    def partitions(self) -> set[tuple[str, ...]]:
+        """The current values of the partition columns, as their folders spell them."""
+        return {_partition_of(folder) for folder in self.manifest().folders}
+
+    def written(self) -> list[str]:
+        """Every folder this table has written, current or not."""
+        return self._files.matches(files.join(self.path, "data"), self._leaves("*"))
 
     def read(self, draft: Draft | None = None) -> DataFrame:
         """The current rows, or those of a draft. Later changes do not affect the result."""
@@ -136,8 +139,17 @@ class StoredTable:
         partitioned = reader.option("basePath", files.join(self.path, "data")).load(paths)
         return conform(partitioned, version.schema)
 
-    def draft(self, rows: DataFrame) -> Draft:
-        """Write `rows` without showing them to readers, so that they can be checked first."""
+    def draft(self, rows: Rows) -> Draft:
+        """Write `rows` without showing them to readers, so that they can be checked first.
+
+        Another table's files are shared instead of copied, if they can be read as this table.
+        """
+        if isinstance(rows, Draft):
+            return rows
+        if isinstance(rows, StoredTable):
+            if self._can_share(rows):
+                return Draft(tuple(map(self._relative, rows.locations())), self.schema)
+            rows = rows.read()
         if self.schema is not None:
             rows = conform(rows, self.schema)
         if self.partition_by:
@@ -151,14 +163,14 @@ class StoredTable:
         leaves = self._files.matches(self.path, self._leaves(folder))
         return Draft(tuple(leaf[leaf.index(folder) :] for leaf in leaves), rows.schema)
 
-    def replace(self, rows: DataFrame | Draft, batch: int | str | None = None) -> None:
+    def replace(self, rows: Rows, batch: int | str | None = None) -> None:
         """Make `rows` the whole table."""
         self._publish(rows, batch, keep=lambda old, new: ())
 
-    def append(self, rows: DataFrame | Draft, batch: int | str | None = None) -> None:
+    def append(self, rows: Rows, batch: int | str | None = None) -> None:
         self._publish(rows, batch, keep=lambda old, new: old)
 
-    def replace_partitions(self, rows: DataFrame | Draft, batch: int | str | None = None) -> None:
+    def replace_partitions(self, rows: Rows, batch: int | str | None = None) -> None:
         """Replace the partitions that occur in `rows` and leave the others' files as they are."""
 
         def untouched(old: Sequence[str], new: Sequence[str]) -> list[str]:
@@ -185,9 +197,9 @@ class StoredTable:
         location = files.Files(self.spark, source).absolute(source)
         self.replace(Draft((location,), self.schema))
 
-    def _publish(self, rows: DataFrame | Draft, batch: int | str | None, keep: Callable) -> None:
+    def _publish(self, rows: Rows, batch: int | str | None, keep: Callable) -> None:
         current = self.manifest()
-        draft = rows if isinstance(rows, Draft) else self.draft(rows)
+        draft = self.draft(rows)
         folders = (*keep(current.folders, draft.folders), *draft.folders)
         label = current.batch if batch is None else batch
         self._commit(Manifest(current.version + 1, folders, draft.schema, label))
@@ -199,12 +211,38 @@ class StoredTable:
         if self._on_change is not None:
             self._on_change()
 
+    def _can_share(self, other: StoredTable) -> bool:
+        are_plain = all(t.file_format == "parquet" and not t.partition_by for t in (self, other))
+        offered = {field.name: field.dataType for field in other.manifest().schema or ()}
+        fits = self.schema is not None and all(offered.get(f.name) == f.dataType for f in self.schema)
+        return are_plain and fits
+
+    def _relative(self, location: str) -> str:
+        """Relative to the table if on its file system, so that a workspace can be moved whole."""
+        (here, own), (there, other) = map(files.split_root, (self.path, location))
+        return posixpath.relpath(other, own) if here == there else location
+
     def _locate(self, folder: str) -> str:
-        return files.join(self.path, folder) if folder.startswith("data/") else folder
+        if not folder.startswith(("data/", "../")):
+            return folder
+        root, own = files.split_root(self.path)
+        return root + posixpath.normpath(posixpath.join(own, folder))
 
     def _leaves(self, folder: str) -> str:
         return "/".join([folder, *(f"{name}=*" for name in self.partition_by)])
 
 
+Rows = DataFrame | Draft | StoredTable
+
+
+def superseded(tables: Sequence[StoredTable]) -> list[str]:
+    """The folders that none of the tables uses any more, for a retention job to expire.
+
+    Tables that share files have to be given together.
+    """
+    in_use = {folder for table in tables for folder in table.locations()}
+    return [folder for table in tables for folder in table.written() if folder not in in_use]
+
+
 def _partition_of(folder: str) -> tuple[str, ...]:
-    return tuple(folder.split("/")[2:])
+    return tuple(level.partition("=")[2] for level in folder.split("/")[2:])

@@ -25,6 +25,10 @@ class TableFolder:
         path = files.join(self.path, f"{name}.{self.file_format}")
         return StoredTable(self.spark, path, file_format=self.file_format)
 
+    def tables(self) -> list[StoredTable]:
+        paths = files.Files(self.spark, self.path).matches(self.path, f"*.{self.file_format}")
+        return [StoredTable(self.spark, path, file_format=self.file_format) for path in paths]
+
     def save(self, tables: Mapping[str, DataFrame], batch: str | None = None) -> None:
         """Replace the named tables, empty ones too, so that nothing stale is left to read."""
         saves = [partial(self.table(name).replace, rows, batch) for name, rows in tables.items()]
@@ -36,6 +40,6 @@ class TableFolder:
         if schema is None or table.exists():
             return table.read()
         storage = files.Files(self.spark, table.path)
-        if not storage.exists(table.path) or table.superseded():
+        if not storage.exists(table.path) or table.written():
             raise FileNotFoundError(f"There is no table at {table.path}")
         return typed_reader(self.spark, schema, self.file_format).load(files.literal(table.path))

@@ -62,7 +62,7 @@ def replay(
     """
     spark = rows.sparkSession
     inbox, checkpoint = files.join(folder, "inbox"), files.join(folder, "checkpoint")
-    cuts = rows.approxQuantile(order, [i / deliveries for i in range(1, deliveries)], 0.01)
+    cuts = rows.approxQuantile(order, [i / deliveries for i in range(deliveries)], 0.01)[1:]
     reached = [F.lit(True), *(F.col(order) > int(cut) for cut in sorted(set(cuts))), F.lit(False)]
     writer = None
     for number, (this, following) in enumerate(zip(reached, reached[1:])):
