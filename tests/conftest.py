@@ -6,9 +6,12 @@ import os
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests import odd_data
+from vendaval.runtime.session import session_builder
+
+# The tests run thousands of tiny jobs, which end before optimised compilation would pay off.
+_QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -16,14 +19,13 @@ def spark(tmp_path_factory):
     """A session in a zone with daylight-saving gaps at midnight, which no result may notice."""
     folder = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", _QUICK_START_JVM)
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "OFF")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .config("spark.sql.warehouse.dir", str(folder / "catalog"))
         .config("spark.checkpoint.dir", str(folder / "shared"))

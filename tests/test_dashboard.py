@@ -1,6 +1,5 @@
 """The dashboard's source fallback, its filters and the order of its marts."""
 
-import uuid
 from datetime import date
 
 import pytest
@@ -26,8 +25,8 @@ def star(spark, odd_dir):
 
 
 @pytest.fixture(scope="module")
-def database(spark, star):
-    embedded = Database.embedded(spark, f"test{uuid.uuid4().hex}")
+def database(spark, star, tmp_path_factory):
+    embedded = Database.embedded(spark, str(tmp_path_factory.mktemp("database") / "star"))
     embedded.write_star(star)
     return embedded
 

@@ -86,11 +86,12 @@ def test_unseen_rows_at_any_size(spark, skewed, settings, threshold):
         assert_same_rows(unseen(offered, skewed, "key"), [(500,), (-1,)])
 
 
-@pytest.mark.parametrize("max_candidates", [2, 10**6])
+@pytest.mark.parametrize("max_candidates", [0, 50, 10**6])
 def test_medians_are_exact(spark, max_candidates):
     draw = random.Random(2)
     groups = [
         [5.0],
+        [0.0, 1.0, 1e9],
         [10.0, 20.0, 30.0, 40.0],
         [draw.lognormvariate(0, 4) for _ in range(9001)],
         [1.0] * 3000 + [draw.random() * 3 for _ in range(6000)],

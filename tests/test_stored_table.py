@@ -43,6 +43,17 @@ def test_life_cycle(spark, tmp_path, pairs):
     assert not table.exists() and len(table.written()) == 3
 
 
+def test_compaction_keeps_the_rows(spark, tmp_path, pairs):
+    table = StoredTable(spark, tmp_path, PAIRS)
+    folders = []
+    for key in range(3):
+        table.append(pairs((key, 1)), batch=key)
+        table.compact(max_folders=2)
+        folders.append(len(table.locations()))
+    assert folders == [1, 2, 1] and table.manifest().batch == 2
+    assert_same_rows(table.read(), [(0, 1), (1, 1), (2, 1)])
+
+
 def test_a_failed_write_changes_nothing(spark, tmp_path, pairs):
     table = StoredTable(spark, tmp_path, PAIRS)
     table.replace(pairs((1, 1)))

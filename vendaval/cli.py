@@ -18,7 +18,7 @@ from vendaval.plans.quality import audit_warehouse, report_quality
 from vendaval.plans.transform import transform
 from vendaval.profiling.profile import profile_csv, profile_table
 from vendaval.runtime import clock, files
-from vendaval.runtime.session import create_session
+from vendaval.runtime.session import session_builder
 from vendaval.sources import csv_feeds, dataset, reports
 from vendaval.sources.database import URL_SETTING, Database
 from vendaval.sources.table_folder import TableFolder
@@ -31,7 +31,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("vendaval").setLevel(logging.INFO)
-    return arguments.command(spark or create_session(), arguments) or 0
+    return arguments.command(spark or session_builder().getOrCreate(), arguments) or 0
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:

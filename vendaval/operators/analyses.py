@@ -76,9 +76,8 @@ def filtered_overview(
         F.when(F.col(period) & chosen.on_business(), name)
         for period, (name, chosen) in zip(periods, selections.items())
     ]
-    totals = _totals_by_period(
-        fact, dim_business, dim_time.withColumns(periods), "ano", "mes", *periods
-    )
+    days = dim_time.withColumns(periods).where(" OR ".join(periods))
+    totals = _totals_by_period(fact, dim_business, days, "ano", "mes", *periods)
     month = ("selecao", "ano", "mes")
     return (
         totals.withColumn("selecao", F.explode(F.array(*matching)))

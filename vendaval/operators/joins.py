@@ -41,7 +41,7 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to `dimension` (`inner`, `left`, `semi` or `anti`) without a straggler.
 
-    A dimension that passes the size check is broadcast. Otherwise every key that would fill
+    A side that passes the size check is broadcast. Otherwise every key that would fill
     more than half a shuffle partition, null included, is salted: its rows are spread by the hash
     of the column `spread_by`, and its dimension row is repeated to match. The salt is a function
     of the row, so a retried task sends it to the same place.
@@ -51,6 +51,8 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), keys, how)
+    if how == "inner" and fits_broadcast(rows):
+        return F.broadcast(rows).join(dimension, keys)
     fan_out = _fan_out(rows if skew_of is None else skew_of, keys)
     if not fan_out:
         return rows.join(dimension, keys, how)

@@ -25,21 +25,24 @@ def exact_medians(
     the middle two. `size_bound`, a known limit on the size of any group, can save the search.
     """
     values = values.where("valor IS NOT NULL")
-    bins = F.col("valor")
-    if size_bound is None or size_bound > max_candidates:
-        brackets = _middle(values, F.lit(0)).collect()
-        while any(bracket.candidates > max(max_candidates, 2) for bracket in brackets):
-            histogram = F.width_bucket("valor", "low", "high", _BINS)
-            brackets = _middle(_bracketed(values, brackets), _inside(histogram)).collect()
-        values, bins = _bracketed(values, brackets), _inside(bins)
-    return _middle(values, bins).selectExpr(
-        "posicao", "if(low = high, low, low / 2 + high / 2) AS mediana"
-    )
+    if size_bound is not None and size_bound <= max_candidates:
+        return _medians(_middle(values, F.col("valor")))
+
+    found = _middle(values, F.lit(0)).collect()
+    while True:
+        brackets = local_frame(values.sparkSession, found, "posicao int, low double, high double")
+        candidates = max((bracket.candidates for bracket in found), default=0)
+        if not candidates:
+            return _medians(brackets)
+        bracketed = values.join(F.broadcast(brackets), "posicao")
+        if candidates <= max_candidates:
+            return _medians(_middle(bracketed, _inside(F.col("valor"))))
+        found = _middle(bracketed, _inside(F.width_bucket("valor", "low", "high", _BINS))).collect()
 
 
-def _bracketed(values: DataFrame, brackets: list) -> DataFrame:
-    bounds = local_frame(values.sparkSession, brackets, "posicao int, low double, high double")
-    return values.join(F.broadcast(bounds), "posicao")
+def _medians(brackets: DataFrame) -> DataFrame:
+    """From brackets that hold nothing but the one or two middle values."""
+    return brackets.selectExpr("posicao", "if(low = high, low, low / 2 + high / 2) AS mediana")
 
 
 def _inside(bins: Column) -> Column:
@@ -49,9 +52,10 @@ def _inside(bins: Column) -> Column:
 
 
 def _middle(values: DataFrame, bins: Column) -> DataFrame:
-    """Per group, the bracket `low..high` around its middle and a limit on its distinct values.
+    """Per group, the bracket `low..high` around its middle, and the `candidates` left in it.
 
-    The middle lies inside one bin, or between the top of one bin and the bottom of the next.
+    The middle lies inside one bin, or between the top of one bin and the bottom of the next. In
+    the second case, and in a bin of one value, it is found and no candidates are left.
     """
     group = Window.partitionBy("posicao").orderBy("bottom")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -64,6 +68,6 @@ def _middle(values: DataFrame, bins: Column) -> DataFrame:
         .agg(
             F.expr("least(min(top), max(bottom)) AS low"),
             F.expr("greatest(min(top), max(bottom)) AS high"),
-            F.expr("if(max(bottom) < min(top), sum(n), 2) AS candidates"),
+            F.expr("if(max(bottom) < min(top), sum(n), 0) AS candidates"),
         )
     )

@@ -57,18 +57,18 @@ def upsert_fact(warehouse: Warehouse, raw: Feeds, batch_id: str | None = None) -
     sales = merge_feeds(warehouse, raw, lambda feeds: materialize(accepted_sales(feeds)))
     unkeyed = sales.withColumnRenamed("seq", "sale_key")
     offered = build_fact_sales(unkeyed, warehouse["dim_business"].read(), batch_id)
-    offered = materialize(offered.withColumnRenamed("sale_key", "seq"), "offered-facts")
-
-    values = [name for name in offered.columns if name not in ("seq", "transaction_id")]
-    corrections = offered.select("transaction_id", F.struct(*values).alias("correction"))
-    corrected = (
-        lookup(stored, corrections, "transaction_id", "left", spread_by="sale_key")
-        .withColumn("latest", F.coalesce("correction", F.struct(*values)))
-        .select("sale_key", "transaction_id", "latest.*")
-    )
-    fresh = unseen(offered, stored, "transaction_id")
-    inserted = continue_keys(fresh, "seq", "sale_key", stored, like=offered)
-    table.replace(union_all([corrected, inserted]))
+    offered = offered.withColumnRenamed("sale_key", "seq")
+
+    # Only ids and keys are matched. While corrections are few, the history is never shuffled.
+    stored_ids = stored.select("transaction_id", "sale_key")
+    offered_ids = sales.select("transaction_id", "seq")
+    matches = lookup(stored_ids, offered_ids, "transaction_id", spread_by="sale_key")
+    matches = materialize(matches.drop("transaction_id"), "matches")
+
+    kept = stored.join(matches, "sale_key", "anti")
+    corrected = lookup(matches, offered, "seq", spread_by="sale_key")
+    inserted = continue_keys(unseen(offered, matches, "seq"), "seq", "sale_key", stored, like=sales)
+    table.replace(union_all([kept, corrected, inserted]))
 
     action = (
         F.when(F.col("sale_key") > last_key(stored, "sale_key"), "inserida")

@@ -112,7 +112,8 @@ def merge_feeds(
 def merge_business_feed(warehouse: Warehouse, raw_businesses: DataFrame) -> None:
     """Clean raw business records and merge them, their categories first."""
     businesses = materialize(clean_businesses(raw_businesses), "businesses")
-    _merge_with_categories(warehouse, businesses, modelling.categories(businesses))
+    categories = modelling.categories(businesses)
+    merge_businesses(warehouse["dim_business"], businesses, warehouse["dim_category"], categories)
 
 
 def replace_fact(table: StoredTable, fact: Rows) -> int:
@@ -154,22 +155,16 @@ def _start_star(warehouse: Warehouse, processed: TableFolder) -> Rows:
 
 def _merge_star(warehouse: Warehouse, star: Star) -> DataFrame:
     """Merge the dimensions, and return the fact with stored in place of positional keys."""
+    categories, dates, businesses = (warehouse[name] for name in _DIMENSIONS)
     in_feed_order = star.dim_business.withColumnRenamed("business_key", "seq")
     run_together(
         warehouse.spark,
-        partial(_merge_with_categories, warehouse, in_feed_order, star.dim_category),
-        partial(merge_dates, warehouse["dim_time"], star.dim_time),
+        partial(merge_businesses, businesses, in_feed_order, categories, star.dim_category),
+        partial(merge_dates, dates, star.dim_time),
     )
-    stored = warehouse["dim_business"].read().selectExpr("business_id", "business_key AS stored")
+    stored = businesses.read().selectExpr("business_id", "business_key AS stored")
     keys = star.dim_business.join(stored, "business_id").select("business_key", "stored")
     rekeyed = lookup(
         star.fact_sales, materialize(keys, "keys"), "business_key", "left", spread_by="sale_key"
     )
     return rekeyed.withColumn("business_key", F.col("stored"))
-
-
-def _merge_with_categories(
-    warehouse: Warehouse, businesses: DataFrame, categories: DataFrame
-) -> None:
-    merge_categories(warehouse["dim_category"], categories)
-    merge_businesses(warehouse["dim_business"], businesses, warehouse["dim_category"].read())

@@ -44,15 +44,22 @@ def merge_dates(table: StoredTable, dates: DataFrame) -> Merged:
     return _merge(table, dates, lambda stored: unseen(dates, stored, "date_key"))
 
 
-def merge_businesses(table: StoredTable, businesses: DataFrame, dim_category: DataFrame) -> Merged:
+def merge_businesses(
+    table: StoredTable, businesses: DataFrame, category_table: StoredTable, categories: DataFrame
+) -> Merged:
     """Add unseen cleaned businesses, keyed on in `seq` order.
 
-    Their category keys come from `dim_category`, so merge the categories first.
+    Their `categories` are merged before they are stored, and give them their category keys.
     """
 
     def new_rows(stored: DataFrame) -> DataFrame:
         fresh = unseen(businesses, stored, "business_id")
-        return build_dim_business(continue_keys(fresh, "seq", "business_key", stored), dim_category)
+        keyed, _ = run_together(
+            table.spark,
+            lambda: continue_keys(fresh, "seq", "business_key", stored),
+            lambda: merge_categories(category_table, categories),
+        )
+        return build_dim_business(keyed, category_table.read())
 
     return _merge(table, businesses, new_rows)
 

@@ -47,6 +47,7 @@ class RunLog:
                 F.lit(details[:MAX_DETAILS]).alias("detalhes"),
             )
             self.table.append(entry)
+            self.table.compact()
         except Exception as error:
             log.warning("Could not log stage %s: %s", stage, error)
 

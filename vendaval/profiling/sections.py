@@ -41,7 +41,7 @@ def numeric_statistics(sheet: Sheet) -> DataFrame:
 
     `nulos` counts the cells that are null or unreadable.
     """
-    numbers = sheet.numbers()
+    numbers = sheet.numbers
     moments = numbers.groupBy("posicao").agg(
         F.expr("avg(valor) AS media"),
         F.expr("sum(valor) AS soma"),
@@ -60,7 +60,7 @@ def numeric_statistics(sheet: Sheet) -> DataFrame:
 
 def histograms(sheet: Sheet, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width bins (`faixa`) over each numeric column's range, empty ones included."""
-    numbers = sheet.numbers().where("valor IS NOT NULL")
+    numbers = sheet.numbers.where("valor IS NOT NULL")
     ranges = numbers.groupBy("posicao").agg(F.min("valor").alias("lo"), F.max("valor").alias("hi"))
     place = f"if(lo = hi, 1, int(least(1 + floor({bins} * (valor - lo) / (hi - lo)), {bins})))"
     counts = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -14,6 +15,7 @@ from vendaval.functions.columns import constant_array
 from vendaval.functions.dates import parse_moment
 from vendaval.functions.numbers import parse_amount, parse_number
 from vendaval.functions.text import SPACE
+from vendaval.runtime.scratch import materialize
 from vendaval.runtime.session import local_frame, run_together
 
 EMPTY = "vazia"
@@ -102,9 +104,15 @@ class Sheet:
         """`(posicao, valor)`: a row for each cell of the columns, as text, nulls included."""
         return unpivot(self.rows, {at: f"string(c{at})" for at in positions}, "string")
 
+    @cached_property
     def numbers(self) -> DataFrame:
-        """`(posicao, valor)` for each cell of the numeric columns; null if it is no number."""
-        return self._read_cells(self.of_kind(NUMERIC), "double", self.read_number)
+        """`(posicao, valor)` for each cell of the numeric columns; null if it is no number.
+
+        Medians and histograms take several passes, so text is parsed only once and written.
+        """
+        positions = self.of_kind(NUMERIC)
+        cells = self._read_cells(positions, "double", self.read_number)
+        return cells if all(map(self._typed_as, positions)) else materialize(cells, "numbers")
 
     def moments(self) -> DataFrame:
         """`(posicao, valor)` for each cell of the date columns; null if it is no date."""
@@ -140,12 +148,8 @@ class Sheet:
             f"array({', '.join(f'count(c{at})' for at in self.positions)})",
             f"array({', '.join(f'min(c{at}) <=> max(c{at})' for at in self.positions)})",
         )
-        # One look at the first character spares words the date and number patterns.
-        plausible = F.col("valor").rlike(rf"\A[{SPACE}R$]*+[-+.,\d]")
         (rows, values, constant), readable = run_together(
-            self.spark,
-            extent.first,
-            lambda: self._count_readable(self.texts(self._text_positions).where(plausible)),
+            self.spark, extent.first, lambda: self._count_readable(self.texts(self._text_positions))
         )
         facts = {}
         for at, count, is_constant in zip(self.positions, values, constant):
@@ -166,13 +170,25 @@ class Sheet:
         )
 
     def _count_readable(self, texts: DataFrame) -> dict[int, dict[str, int]]:
+        """Per column, its values and how many of them are dates and numbers; none is both."""
         text = F.col("valor")
         number = self.read_number(text if self._amounts else F.expr("replace(valor, ',', '.')"))
-        counted = texts.groupBy("posicao").agg(
-            F.count(text), F.count(_read_moment(text)), F.count(number)
+        # Simple numbers and words, which are most cells, are told by their shape alone.
+        reading = (
+            F.when(text.rlike(r"\A-?\d{1,18}+(?:[.,]\d*+)?\z"), "numbers")
+            .when(text.rlike(rf"\A(?![{SPACE}R$]*+[-+.,\d])"), "words")
+            .when(F.isnotnull(_read_moment(text)), "dates")
+            .when(F.isnotnull(number), "numbers")
+            .otherwise("words")
         )
-        names = ("values", "dates", "numbers")
-        return {at: dict(zip(names, counts)) for at, *counts in counted.collect()}
+        counted = texts.where("valor IS NOT NULL").groupBy("posicao", reading).count()
+        found: dict[int, Counter] = defaultdict(Counter)
+        for at, kind, count in counted.collect():
+            found[at][kind] = count
+        return {
+            at: {"values": kinds.total(), "dates": kinds["dates"], "numbers": kinds["numbers"]}
+            for at, kinds in found.items()
+        }
 
     def _read_cells(
         self, positions: Sequence[int], as_type: str, parse: Callable[[Column], Column]

@@ -14,13 +14,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def create_session(app_name: str = "vendaval") -> SparkSession:
-    """A session for the command line; master and sizing come from `spark-submit`."""
+def session_builder() -> SparkSession.Builder:
+    """A builder with settings that suit these jobs; master and sizing come from `spark-submit`.
+
+    One run compiles several hundred classes, more than Spark's default cache keeps, and builds
+    thousands of expressions, for each of which PySpark would otherwise record the call site.
+    """
     return (
-        SparkSession.builder.appName(app_name)
+        SparkSession.builder.appName("vendaval")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
 

@@ -137,11 +137,11 @@ def _values(line: Column) -> Column:
     """The fields of a record without their quoting, and null for null markers."""
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     fields = F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
-    markers = constant_array([*NULL_MARKERS, *(f'"{marker}"' for marker in NULL_MARKERS)], "string")
+    markers = [*NULL_MARKERS, *(f'"{marker}"' for marker in NULL_MARKERS)]
     return F.transform(
         fields,
         lambda field: (
-            F.when(F.array_contains(markers, field), F.lit(None))
+            F.when(field.isin(markers), F.lit(None))
             .when(field.startswith('"'), F.regexp_replace(field, '"([^"]*+)"(?=("?))', "$1$2"))
             .otherwise(field)
         ),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vendaval import schemas
 from vendaval.operators.conform import conform
 from vendaval.operators.star import Star
+from vendaval.runtime import files
 from vendaval.runtime.session import run_together
 
 URL_SETTING = "spark.vendaval.database.url"
@@ -37,15 +38,16 @@ class Database:
         return cls(url) if url else None
 
     @classmethod
-    def embedded(cls, spark: SparkSession, name: str) -> Database:
-        """An in-memory Derby database. Only a session within a single process can see it."""
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    def embedded(cls, spark: SparkSession, folder: str) -> Database:
+        """A Derby database in a local folder. Only a session within one process can open it."""
+        root, path = files.split_root(files.Files(spark, folder).absolute(folder))
+        if root != "file:" or not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(f"Set {URL_SETTING}: executors cannot reach an embedded database")
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.System.getProperties().putIfAbsent(
             "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
         )
-        return cls(f"jdbc:derby:memory:{name};create=true")
+        return cls(f"jdbc:derby:{path};create=true")
 
     def write_star(self, star: Star) -> None:
         """Create the four tables if absent and replace their rows."""

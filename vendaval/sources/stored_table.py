@@ -179,6 +179,11 @@ class StoredTable:
 
         self._publish(rows, batch, keep=untouched)
 
+    def compact(self, max_folders: int = 32) -> None:
+        """Rewrite a table that many appends have scattered over more than `max_folders` folders."""
+        if len(self.manifest().folders) > max_folders:
+            self.replace(self.read().hint("rebalance"))
+
     def create(self) -> None:
         """Create the table empty, unless it exists."""
         if not self.exists():

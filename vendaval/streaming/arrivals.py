@@ -17,8 +17,8 @@ _TALLY = "_rows_so_far"
 
 
 def with_tallies(stream: DataFrame, key: str) -> DataFrame:
-    """The stream's rows, plus a tally row for each key of a batch. Needs update mode."""
-    tallies = stream.groupBy(key).agg(F.count("*").alias(_TALLY))
+    """The stream's rows, plus a tally row for each repeated key of a batch. Needs update mode."""
+    tallies = stream.groupBy(key).agg(F.count("*").alias(_TALLY)).where(F.col(_TALLY) > 1)
     return tallies.unionByName(stream, allowMissingColumns=True).select(
         *map(quoted, stream.columns), _TALLY
     )
@@ -32,9 +32,10 @@ def delivered_rows(batch: DataFrame) -> DataFrame:
 def first_arrivals(batch: DataFrame, key: str, order: str = "seq") -> DataFrame:
     """From a batch of `with_tallies`, the earliest row of each key that is new; null is a key."""
     row = F.struct([quoted(name) for name in batch.columns if name != _TALLY])
+    is_new = F.count(order) == F.coalesce(F.max(_TALLY), F.lit(1))
     return (
         batch.groupBy(F.hash(key), key)
-        .agg(F.min_by(row, order).alias("row"), (F.count(order) == F.max(_TALLY)).alias("is_new"))
+        .agg(F.min_by(row, order).alias("row"), is_new.alias("is_new"))
         .where("is_new")
         .select("row.*")
     )
