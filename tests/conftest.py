@@ -10,9 +10,6 @@ import pytest
 from tests import odd_data
 from vendaval.runtime.session import session_builder
 
-# The tests run thousands of tiny jobs, which end before optimised compilation would pay off.
-_QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,7 +19,6 @@ def spark(tmp_path_factory):
         session_builder()
         .master("local[*]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", _QUICK_START_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "OFF")

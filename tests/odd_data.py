@@ -31,7 +31,8 @@ RAW_BUSINESSES = text_rows(
     f"B1|Later Copy|{TAX_ID}|OUTRA|Outro|Outra|RJ|~|2020-01-01|1|~|~",
     "~|No Id|~|SEM|~|~|~|~|~|~|~|~",
     '|empty id|00000000000000|~|~|~|XX|"Casa" 2,\nfundos\\|31/04/2020|vários| A@X |(00) 1111-2222',
-    "B2 |Pa\u0303o 🌻 ótimo|36181126944270| ÓTICA |Visão|Vila Zarumirá|AM|~|0000-01-01|1e10|~|0011112222",
+    "B2 |Pa\u0303o 🌻 ótimo|36181126944270| ÓTICA |Visão|Vila Zarumirá|AM|~"
+    "|0000-01-01|1e10|~|0011112222",
     f"B3|~|{OTHER_TAX_ID}99|MERCEARIA|Outro|Vila  Zarumirá|RS|  |2017-10-15|-1|sem e-mail|1234567",
     "B4|Never Sells| |mercearia|Abasto|~|DF|~|1500-03-01|1e2|sem e-mail|1234567",
     "~|No Id Again|isento|~|~|~|~|~|~|~|~|~",
@@ -69,10 +70,8 @@ def time_row(day: date) -> tuple:
     return (int(f"{day:%Y%m%d}"), day, *parts, *names, int(day.weekday() > 4))
 
 
-DIM_TIME = [
-    time_row(date.fromisoformat(day))
-    for day in "2023-03-14 2023-03-15 2023-11-30 2023-12-31 2024-01-06 2024-02-29 2024-06-03".split()
-]
+_DAYS = "2023-03-14 2023-03-15 2023-11-30 2023-12-31 2024-01-06 2024-02-29 2024-06-03"
+DIM_TIME = [time_row(date.fromisoformat(day)) for day in _DAYS.split()]
 
 
 def business_row(key: int, business_id: str, **values) -> tuple:
@@ -112,10 +111,12 @@ EXECUTIONS = [
     (7, None, None, None, None, None, None),
 ]
 
+_QUOTED = '\ufeff" Nome ",BUSINESS_ID,extra,categoria\r\n"a ""b"",\r\nc",B1,x,X\r\n'
+_RAGGED = 'valor,transaction_id\n"NA", T3 ,surplus\n \n""\n5" pipe,c:\\\nN/A,#NA'
 CSV_DROPS = [
-    (1, "businesses.csv", '\ufeff" Nome ",BUSINESS_ID,extra,categoria\r\n"a ""b"",\r\nc",B1,x,X\r\n'),
+    (1, "businesses.csv", _QUOTED),
     (1, "transactions.csv", "transaction_id,business_id,data_venda,valor\n\nT1,B1,1/2/24,5\nT2\n"),
-    (2, "transactions.csv", 'valor,transaction_id\n"NA", T3 ,surplus\n \n""\n5" pipe,c:\\\nN/A,#NA'),
+    (2, "transactions.csv", _RAGGED),
     (3, "businesses.csv", "business_id,data_ingestao\n"),
     (3, "transactions.csv", 'transaction_id,business_id,data_venda,valor\nT4,B9,2024-1-1,"1,5"'),
     (9, "businesses.csv", ""),
@@ -123,7 +124,7 @@ CSV_DROPS = [
 
 
 def _sale(number: int) -> dict:
-    return {"transaction_id": f"T{number}", "business_id": "B9", "data_venda": "2/2/24", "valor": "1"}
+    return dict(transaction_id=f"T{number}", business_id="B9", data_venda="2/2/24", valor="1")
 
 
 def _page(*records: dict) -> str:
@@ -145,6 +146,7 @@ API_PAGES = [
     (5, "businesses", 0, 5, '{"erro": "ocupado"}'),
     (5, "transactions", 0, 5, _page(_sale(6))[:-3]),
     (6, "transactions", 0, 5, _page(_sale(7))),
+    (7, "transactions", 3, 5, "[]"),
 ]
 
 _SHEET_COLUMNS = "dia hora preco dobro queda peso lote quase moeda nada nota raro".split()

@@ -15,7 +15,6 @@ from vendaval import schemas
 from vendaval.plans.extract import FAILURES_TABLE, Inputs, extract
 from vendaval.queries import etl, etl_sql, extraction, streams
 from vendaval.runtime.clock import utc_now
-from vendaval.runtime.session import local_frame
 from vendaval.sources import api_feeds, csv_feeds
 from vendaval.sources.table_folder import TableFolder
 
@@ -124,7 +123,8 @@ def test_drops_load_like_their_concatenated_feeds(spark, data_dir, tmp_path):
         for feed, fields in schemas.FEED_FIELDS.items()
     }
     result = etl.run_etl_from_drops(spark, data_dir)
-    assert_matches_sql(result, odd_data.write_folder(tmp_path, **raw), etl_sql.FEED_SALES_BY_CATEGORY)
+    as_feeds = odd_data.write_folder(tmp_path, **raw)
+    assert_matches_sql(result, as_feeds, etl_sql.FEED_SALES_BY_CATEGORY)
 
 
 def test_streamed_files_reach_staging_once(spark, data_dir):
@@ -149,6 +149,8 @@ def test_failed_drops_are_saved_and_logged(spark, odd_dir, tmp_path, caplog):
         (5, "businesses", 0, "invalida"),
         (5, "transactions", 0, "invalida"),
         (6, "businesses", 0, "ausente"),
+        (7, "businesses", 0, "ausente"),
+        (7, "transactions", 0, "ausente"),
         (9, "businesses", 0, "ausente"),
     ]
     assert_same_rows(raw.read(FAILURES_TABLE), expected)
@@ -179,7 +181,8 @@ def test_a_large_file_keeps_its_order(spark, tmp_path, settings, multiline, seed
     content = random_csv(seed, 3000, ["a", "é", "b ", ",", '"', "\\", "NA", *"\n" * multiline])
     path = tmp_path / "feed [1].csv"
     path.write_bytes(content.encode())
-    with settings({"spark.sql.files.maxPartitionBytes": 7000, "spark.sql.files.openCostInBytes": 0}):
+    small_splits = {"spark.sql.files.maxPartitionBytes": 7000, "spark.sql.files.openCostInBytes": 0}
+    with settings(small_splits):
         rows = csv_feeds.read_csv(spark, str(path), multiline=multiline)
     names = [name.strip().lower() for name in rows.columns[1:]]
     records = enumerate(brute_force.csv_records(content), 1)

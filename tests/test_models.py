@@ -139,7 +139,8 @@ def test_the_forecast_covers_every_category_and_test_date(spark, data_dir):
     truth = f"""SELECT c.categoria, data, count(sale_key) AS qtd_vendas
         FROM wh_dim_category AS c
         JOIN (FROM wh_dim_time ORDER BY data DESC LIMIT 90) AS t ON true
-        LEFT JOIN (FROM {KNOWN_SALES}) AS s ON categoria_key = category_key AND s.date_key = t.date_key
+        LEFT JOIN (FROM {KNOWN_SALES}) AS s
+            ON categoria_key = category_key AND s.date_key = t.date_key
         GROUP BY ALL"""
     assert_matches_sql(found.drop("previsto"), data_dir, truth)
     assert all(0 <= row.previsto < float("inf") for row in found.collect())

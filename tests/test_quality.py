@@ -15,7 +15,10 @@ from vendaval.sources.dataset import read_feeds
 def test_completeness_passes_through_exactly_the_limit(spark):
     table = spark.range(40).selectExpr("if(id < 2, NULL, '') AS `a.b`", "if(id < 3, NULL, id) AS c")
     results = quality.check_completeness(table, ["a.b", "absent", "c"])
-    expected = [(1, "PASS", "5.00%", "2 de 40 registros"), (3, "FAIL", "7.50%", "3 de 40 registros")]
+    expected = [
+        (1, "PASS", "5.00%", "2 de 40 registros"),
+        (3, "FAIL", "7.50%", "3 de 40 registros"),
+    ]
     assert_same_rows(results.select("ordem", "status", "valor", "detalhe"), expected)
     relaxed = quality.check_completeness(table, ["c"], limit=0.075).first()
     assert (relaxed.status, relaxed.limite) == ("PASS", "≤ 7.5%")
@@ -62,7 +65,7 @@ def test_reports_are_kept_and_the_latest_is_replaced(spark, odd_dir, tmp_path):
     checks = quality.standard_suite(*read_feeds(spark, odd_dir)).collect()
     for day, after in ((1, checks), (2, [])):
         created = datetime(2026, 5, day, 12, tzinfo=timezone.utc)
-        report = reports.build_report({"antes": checks, "depois": after}, created)
+        report = reports.build_report(checks, after, created)
         reports.save_report(spark, report, str(tmp_path))
 
     kept = json.loads((tmp_path / "relatorio_qualidade_20260501_120000.json").read_text())

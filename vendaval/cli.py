@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from vendaval.operators import quality
+from vendaval.operators.audit import star_constraints
 from vendaval.plans.etl import Workspace, resume_etl, run_etl
 from vendaval.plans.extract import SOURCES, Inputs, extract, read_raw
 from vendaval.plans.load import load
@@ -48,7 +49,8 @@ def _resume(spark: SparkSession, args: Namespace) -> None:
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Read both feeds and save them raw."""
     raw = None if args.no_save else _workspace(spark, args).raw
-    found = extract(spark, _inputs(spark, args), args.source, save_to=raw, batch_id=clock.batch_id())
+    inputs = _inputs(spark, args)
+    found = extract(spark, inputs, args.source, save_to=raw, batch_id=clock.batch_id())
     for feed, rows in found.feeds._asdict().items():
         print(f"Extracted {rows.count()} {feed}")
 
@@ -56,8 +58,8 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
 def _transform(spark: SparkSession, args: Namespace) -> None:
     """Clean the saved raw feeds and build the star."""
     workspace = _workspace(spark, args)
-    result = transform(read_raw(workspace.raw), workspace.processed, workspace.quality_dir)
-    print(f"Rows removed: {result.removed}")
+    removed = transform(read_raw(workspace.raw), workspace.processed, workspace.quality_dir)
+    print(f"Rows removed: {removed}")
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -71,12 +73,14 @@ def _quality(spark: SparkSession, args: Namespace) -> None:
     """Score the saved raw feeds before and after cleaning."""
     workspace = _workspace(spark, args)
     report_quality(read_raw(workspace.raw), workspace.quality_dir)
-    _show(reports.report_rows(reports.read_latest_report(spark, workspace.quality_dir)))
+    _show(reports.side_by_side(reports.read_latest_report(spark, workspace.quality_dir)))
 
 
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """Count the defects and the rows of the warehouse."""
-    _show(audit_warehouse(_workspace(spark, args).warehouse))
+    warehouse = _workspace(spark, args).warehouse
+    _show(audit_warehouse(warehouse))
+    _show(star_constraints(warehouse.star()).select("tabela", "regra", "coluna", "violacoes"))
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:

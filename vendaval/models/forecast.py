@@ -15,6 +15,9 @@ TEST_DATES = 90
 # A category's own season counts half once this many sales were expected in it.
 _PRIOR_SALES = 400
 
+_OUTLOOK = """struct<day int, mes int, dia_semana int,
+    share double, mes_share double, dia_semana_share double>"""
+
 _RIDGE = 1.0
 _MAX_NEWTON_STEPS = 100
 
@@ -32,47 +35,18 @@ def forecast_daily_sales(
     weekday effects. Each category takes its share of that, corrected by its own months and
     weekdays as far as it has the sales to show them. Only earlier dates are learnt from.
     """
-    categories = dim_business.selectExpr("business_key", "categoria_key AS category_key")
-    counts = materialize(
-        lookup(fact, categories, "business_key", spread_by="sale_key")
-        .groupBy("category_key", "date_key")
-        .agg(F.count("*").alias("sales"))
-        .join(dim_category, "category_key", "semi")
-        .join(dim_time.select("date_key", "mes", "dia_semana", "data"), "date_key"),
-        "category-days",
-    )
-    calendar = sorted(
-        dim_time.join(counts.groupBy("date_key").sum("sales"), "date_key", "left")
-        .selectExpr("unix_date(data)", "mes", "dia_semana", "coalesce(`sum(sales)`, 0)")
-        .collect()
-    )
-    day, month, weekday, sales = np.array(calendar, dtype=np.int64).reshape(-1, 4).T
-    learnt = np.arange(len(day)) < len(day) - test_dates
-    overall = _fit_daily_totals(day, month, weekday, sales, learnt)
-
-    total = max(overall[learnt].sum(), 1e-9)
-    outlook = [
-        {
-            "day": int(day[i]),
-            "mes": int(month[i]),
-            "dia_semana": int(weekday[i]),
-            "share": overall[i] / total,
-            "mes_share": overall[learnt & (month == month[i])].sum() / total,
-            "dia_semana_share": overall[learnt & (weekday == weekday[i])].sum() / total,
-        }
-        for i in np.flatnonzero(~learnt)
-    ]
+    counts = _category_days(fact, dim_business, dim_category, dim_time)
+    outlook = _outlook(counts, dim_time, test_dates)
     first_test_day = outlook[0]["day"] if outlook else 0
     history = (
         counts.where(F.unix_date("data") < first_test_day)
         .groupBy("category_key")
         .agg(F.sum("sales").alias("total"), _sales_per("mes", 13), _sales_per("dia_semana", 7))
     )
-    layout = "day int, mes int, dia_semana int, share double, mes_share double"
     forecast = f"total * share * {_correction('mes')} * {_correction('dia_semana')}"
     return (
         dim_category.join(history, "category_key", "left")
-        .select("*", F.inline(constant_array(outlook, f"struct<{layout}, dia_semana_share double>")))
+        .select("*", F.inline(constant_array(outlook, _OUTLOOK)))
         .withColumn("data", F.date_from_unix_date("day"))
         .join(counts.select("category_key", "data", "sales"), ["category_key", "data"], "left")
         .selectExpr(
@@ -84,6 +58,48 @@ def forecast_daily_sales(
     )
 
 
+def _category_days(
+    fact: DataFrame, dim_business: DataFrame, dim_category: DataFrame, dim_time: DataFrame
+) -> DataFrame:
+    """The `sales` of each known category on each known date that has any."""
+    categories = dim_business.selectExpr("business_key", "categoria_key AS category_key")
+    return materialize(
+        lookup(fact, categories, "business_key", spread_by="sale_key")
+        .groupBy("category_key", "date_key")
+        .agg(F.count("*").alias("sales"))
+        .join(dim_category, "category_key", "semi")
+        .join(dim_time.select("date_key", "mes", "dia_semana", "data"), "date_key"),
+        "category-days",
+    )
+
+
+def _outlook(counts: DataFrame, dim_time: DataFrame, test_dates: int) -> list[dict]:
+    """Per test date, its expected sales as a `share` of those of the whole history.
+
+    Beside it are the shares of the history that fell in the date's month and on its weekday.
+    One row per calendar day is collected for the fit.
+    """
+    totals = counts.groupBy("date_key").agg(F.sum("sales").alias("sales"))
+    calendar = dim_time.join(totals, "date_key", "left").selectExpr(
+        "unix_date(data)", "mes", "dia_semana", "coalesce(sales, 0)"
+    )
+    day, month, weekday, sales = np.array(sorted(calendar.collect()), np.int64).reshape(-1, 4).T
+    learnt = np.arange(len(day)) < len(day) - test_dates
+    expected = _fit_daily_totals(day, month, weekday, sales, learnt)
+    share = expected / (expected[learnt].sum() or 1)
+    return [
+        {
+            "day": int(day[i]),
+            "mes": int(month[i]),
+            "dia_semana": int(weekday[i]),
+            "share": share[i],
+            "mes_share": share[learnt & (month == month[i])].sum(),
+            "dia_semana_share": share[learnt & (weekday == weekday[i])].sum(),
+        }
+        for i in np.flatnonzero(~learnt)
+    ]
+
+
 def _sales_per(season: str, slots: int) -> Column:
     sums = ", ".join(f"sum(if({season} = {slot}, sales, 0))" for slot in range(slots))
     return F.expr(f"array({sums}) AS by_{season}")

@@ -20,8 +20,8 @@ _FIGURES = ("business_key", "qtd_vendas", "ticket_medio", "avaliacao_media")
 _FEATURES = ("ln(qtd_vendas)", "ln(ticket_medio)", "avaliacao_media")
 _AXES = [f"z{i}" for i in range(len(_FEATURES))]
 
-# The start is found on a grid of fifths of a standard deviation, with at most 41**3 cells.
-_CELL = "floor(5 * least(greatest({axis}, -4), 4))"
+# The start is found on a grid of half standard deviations, which has at most 13**3 cells.
+_CELL = "floor(2 * least(greatest({axis}, -3), 3))"
 _STARTS = 8
 _MAX_STEPS = 50
 _SETTLED = 0.02

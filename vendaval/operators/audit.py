@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendaval.operators.joins import union_all
+from vendaval.operators.quality import ForeignKey, Unique, run_rules
+from vendaval.operators.star import Star
 
 # The layer of each table: raw staging, dimensions and the fact.
 LAYERS = {
@@ -50,6 +52,32 @@ def warehouse_audit(fact: DataFrame, dim_business: DataFrame, dim_time: DataFram
     ).fillna({"quantidade": 0})
 
 
+def star_constraints(star: Star) -> DataFrame:
+    """A check result per `tabela` for each unique and foreign key that a database would enforce.
+
+    A business without a category key counts too, since the category mart leaves it out.
+    """
+    constraints = {
+        "dim_category": [Unique("category_key"), Unique("categoria")],
+        "dim_time": [Unique("date_key")],
+        "dim_business": [
+            Unique("business_key"),
+            Unique("business_id"),
+            ForeignKey("categoria_key", star.dim_category, "category_key"),
+        ],
+        "fact_sales": [
+            Unique("sale_key"),
+            Unique("transaction_id"),
+            ForeignKey("business_key", star.dim_business, "business_key"),
+            ForeignKey("date_key", star.dim_time, "date_key"),
+        ],
+    }
+    return union_all(
+        run_rules(getattr(star, name), rules).selectExpr(f"'{name}' AS tabela", "*")
+        for name, rules in constraints.items()
+    )
+
+
 def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`(tabela, registros)` for each named table. Counting reads no Parquet columns."""
     return union_all(

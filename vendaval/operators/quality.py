@@ -174,7 +174,7 @@ def rules_from_config(
 def run_rules(table: DataFrame, rules: Iterable[Rule], first: int = 1) -> DataFrame:
     """One result row per rule, numbered from `first`. Rules on absent columns give none."""
     numbered = dict(enumerate(rules, first))
-    return judge(count_violations(table, numbered), numbered)
+    return with_verdicts(count_violations(table, numbered), numbered)
 
 
 def count_violations(table: DataFrame, rules: NumberedRules) -> DataFrame:
@@ -198,7 +198,7 @@ def count_violations(table: DataFrame, rules: NumberedRules) -> DataFrame:
     return union_all(parts)
 
 
-def judge(counts: DataFrame, rules: NumberedRules) -> DataFrame:
+def with_verdicts(counts: DataFrame, rules: NumberedRules) -> DataFrame:
     """Add each rule's names, its PASS or FAIL and the report's wording to its counts."""
     descriptions = constant_array(
         [_describe(rule) for rule in rules.values()],
@@ -272,7 +272,8 @@ def standard_suite(
         sales = with_numeric_amount(normalize_headers(transactions))
         checked.append((sales, sale_rules(businesses)))
     counts = union_all(count_violations(table, rules) for table, rules in checked)
-    return judge(counts, {number: rule for _, rules in checked for number, rule in rules.items()})
+    all_rules = {number: rule for _, rules in checked for number, rule in rules.items()}
+    return with_verdicts(counts, all_rules)
 
 
 def _describe(rule: Rule) -> dict[str, Any]:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import datetime
-from typing import NamedTuple
+from functools import partial
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from vendaval.operators.joins import lookup, union_all
 from vendaval.operators.ordering import running_total
 from vendaval.runtime import files
 from vendaval.runtime.clock import instant, utc_now
+from vendaval.runtime.session import run_together
 from vendaval.sources import api_feeds, csv_feeds
 from vendaval.sources.table_folder import TableFolder
 
@@ -25,6 +27,8 @@ FAILURES_TABLE = "failed_requests"
 
 _FAILURES_IN_LOG = 20
 
+_Input = TypeVar("_Input")
+
 log = logging.getLogger(__name__)
 
 
@@ -144,13 +148,20 @@ def report_failures(failures: DataFrame) -> None:
 
 def _extract_delivery(spark: SparkSession, inputs: Inputs, source: str) -> Feeds:
     """One delivery, from a folder or from the live API. Here any failure is an error."""
-    paths = [files.join(inputs.csv_dir, f"{feed}.csv") for feed in Feeds._fields if inputs.csv_dir]
+    folder = inputs.csv_dir
     if source == "auto":
-        has_both = paths and all(files.Files(spark, path).exists(path) for path in paths)
+        has_both = folder is not None and all(
+            files.Files(spark, folder).exists(_feed_file(folder, feed)) for feed in Feeds._fields
+        )
         source = "csv" if has_both or inputs.api_url is None else "api"
     if source == "csv":
-        _required(inputs.csv_dir, source)
-        return Feeds(*(csv_feeds.read_csv(spark, p, multiline=inputs.multiline_csv) for p in paths))
+
+        def read(feed: str) -> DataFrame:
+            path = _feed_file(_required(folder, source), feed)
+            records = csv_feeds.read_csv(spark, path, multiline=inputs.multiline_csv)
+            return conform(normalize_headers(records), schemas.RAW[feed])
+
+        return Feeds(*run_together(spark, *(partial(read, feed) for feed in Feeds._fields)))
 
     pages = api_feeds.fetch_pages(spark, _required(inputs.api_url, source))
     extraction = extract_drops(None, pages, source)
@@ -159,6 +170,10 @@ def _extract_delivery(spark: SparkSession, inputs: Inputs, source: str) -> Feeds
     return extraction.feeds
 
 
+def _feed_file(folder: str, feed: str) -> str:
+    return files.join(folder, f"{feed}.csv")
+
+
 def _choose_sources(sizes: DataFrame, source: str) -> DataFrame:
     """One row per drop, with its `size` in records and the running total `through` it."""
     offered = [
@@ -200,7 +215,7 @@ def _by_source(frames: dict[str, DataFrame]) -> DataFrame:
     return union_all(rows.withColumn("fonte", F.lit(origin)) for origin, rows in frames.items())
 
 
-def _required(given, source: str):
+def _required(given: _Input | None, source: str) -> _Input:
     if given is None:
         raise ValueError(f"The inputs have nothing for the source {source!r}")
     return given

@@ -19,7 +19,7 @@ from vendaval.operators.cleaning import Feeds, clean_businesses
 from vendaval.operators.joins import lookup
 from vendaval.operators.star import Star
 from vendaval.plans.extract import stamp_ingestion
-from vendaval.plans.merge import merge_businesses, merge_categories, merge_dates
+from vendaval.plans.merge import merge_businesses, merge_dates
 from vendaval.plans.transform import read_star
 from vendaval.plans.warehouse import Warehouse
 from vendaval.runtime import clock

@@ -7,7 +7,6 @@ load. Each merge is one append, and merging the same rows again adds nothing.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -31,17 +30,19 @@ class Merged(NamedTuple):
 
 def merge_categories(table: StoredTable, categories: DataFrame) -> Merged:
     """Add unseen `(categoria, setor)` rows, keyed on in alphabetical order."""
-
-    def new_rows(stored: DataFrame) -> DataFrame:
-        fresh = unseen(categories, stored, "categoria")
-        return continue_keys(fresh, "categoria", "category_key", stored)
-
-    return _merge(table, categories, new_rows)
+    stored = table.read()
+    fresh, merged = _compare(categories, stored, "categoria")
+    if merged.new:
+        table.append(continue_keys(fresh, "categoria", "category_key", stored))
+    return merged
 
 
 def merge_dates(table: StoredTable, dates: DataFrame) -> Merged:
     """Add unseen rows of a time dimension. A date is its own key."""
-    return _merge(table, dates, lambda stored: unseen(dates, stored, "date_key"))
+    fresh, merged = _compare(dates, table.read(), "date_key")
+    if merged.new:
+        table.append(fresh)
+    return merged
 
 
 def merge_businesses(
@@ -52,16 +53,19 @@ def merge_businesses(
     Their `categories` are merged before they are stored, and give them their category keys.
     """
 
-    def new_rows(stored: DataFrame) -> DataFrame:
-        fresh = unseen(businesses, stored, "business_id")
-        keyed, _ = run_together(
-            table.spark,
-            lambda: continue_keys(fresh, "seq", "business_key", stored),
-            lambda: merge_categories(category_table, categories),
-        )
-        return build_dim_business(keyed, category_table.read())
+    def key_new_businesses() -> tuple[DataFrame, Merged]:
+        stored = table.read()
+        fresh, merged = _compare(businesses, stored, "business_id")
+        if merged.new:
+            fresh = continue_keys(fresh, "seq", "business_key", stored)
+        return fresh, merged
 
-    return _merge(table, businesses, new_rows)
+    (keyed, merged), _ = run_together(
+        table.spark, key_new_businesses, lambda: merge_categories(category_table, categories)
+    )
+    if merged.new:
+        table.append(build_dim_business(keyed, category_table.read()))
+    return merged
 
 
 def flag_new_rows(after: DataFrame, before: DataFrame, key: str) -> DataFrame:
@@ -87,14 +91,9 @@ def last_key(stored: DataFrame, key: str) -> int:
     return stored.agg(F.max(key)).first()[0] or 0
 
 
-def _merge(
-    table: StoredTable, offered: DataFrame, new_rows: Callable[[DataFrame], DataFrame]
-) -> Merged:
-    draft, offered_count = run_together(
-        table.spark, lambda: table.draft(new_rows(table.read())), offered.count
-    )
-    merged = Merged(offered_count, table.read(draft).count())
-    if merged.new:
-        table.append(draft)
-    log.info("%s: %d new rows of %d offered", table.path, merged.new, merged.offered)
-    return merged
+def _compare(offered: DataFrame, stored: DataFrame, key: str) -> tuple[DataFrame, Merged]:
+    """The offered rows whose natural key is new, and the counts to report."""
+    fresh = unseen(offered, stored, key)
+    merged = Merged(*run_together(offered.sparkSession, offered.count, fresh.count))
+    log.info("Merging by %s: %d new rows of %d offered", key, merged.new, merged.offered)
+    return fresh, merged

@@ -72,8 +72,8 @@ def report_quality(raw: Feeds, quality_dir: str) -> dict:
         lambda: standard_suite(*raw).collect(),
         lambda: standard_suite(*_cleaned_for_checks(raw)).collect(),
     )
-    report = reports.build_report({"antes": before, "depois": after})
-    log.info("Saved %s: %s", reports.save_report(spark, report, quality_dir), report["resumo"])
+    report = reports.build_report(before, after)
+    reports.save_report(spark, report, quality_dir)
     return report
 
 

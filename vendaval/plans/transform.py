@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from typing import NamedTuple
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from vendaval import schemas
 from vendaval.operators import star as modelling
@@ -23,21 +23,14 @@ METRICS_TABLE = "metricas_negocios"
 log = logging.getLogger(__name__)
 
 
-class Transformed(NamedTuple):
-    """The quality report of a transformation, and the rows it removed from each feed."""
-
-    report: dict
-    removed: dict[str, int]
-
-
 def transform(
-    raw: Feeds, processed: TableFolder, quality_dir: str, batch_id: str | None = None
-) -> Transformed:
-    """Save seven tables to `processed` and the quality report to `quality_dir`.
+    raw: Feeds, processed: TableFolder, quality_dir: str | None = None, batch_id: str | None = None
+) -> dict[str, int]:
+    """Save seven tables to `processed`, and return the number of rows removed from each feed.
 
     The tables are `clean_businesses`, `clean_transactions`, the star and the business metrics.
-    Orphan sales go before the dimensions are built, so they add no dates. A failed check is
-    reported but stops nothing.
+    Orphan sales go before the dimensions are built, so they add no dates. With a `quality_dir`,
+    the before-and-after report is saved there; a failed check stops nothing.
     """
     spark = processed.spark
     batch_id = batch_id or clock.batch_id()
@@ -46,38 +39,42 @@ def transform(
         keyed = modelling.keyed_businesses(raw.businesses)
         return keyed, modelling.build_dim_category(keyed)
 
+    def check(feeds: Feeds) -> list[Row]:
+        return [] if quality_dir is None else standard_suite(*feeds).collect()
+
     sales, (businesses, dim_category), before = run_together(
-        spark,
-        lambda: modelling.keyed_sales(raw),
-        model_businesses,
-        lambda: standard_suite(*raw).collect(),
+        spark, partial(modelling.keyed_sales, raw), model_businesses, partial(check, raw)
     )
-
-    def save_tables() -> None:
-        dim_business = modelling.build_dim_business(businesses, dim_category)
-        fact = modelling.build_fact_sales(sales, businesses, batch_id)
-        tables = {
-            "clean_businesses": businesses.drop("business_key"),
-            "clean_transactions": sales.drop("sale_key"),
-            **Star(dim_category, modelling.build_dim_time(sales), dim_business, fact)._asdict(),
-            METRICS_TABLE: business_metrics(fact, dim_business),
-        }
-        processed.save(tables, batch_id)
-
-    _, after = run_together(spark, save_tables, lambda: standard_suite(businesses, sales).collect())
-    report = reports.build_report({"antes": before, "depois": after})
-    reports.save_report(spark, report, quality_dir)
-
-    # The uniqueness check of each feed has counted its rows on both sides.
-    delivered, kept = (
-        {check.coluna: check.registros for check in side if check.regra == "unicidade"}
-        for side in (before, after)
+    cleaned = Feeds(businesses, sales)
+    _, after, removed = run_together(
+        spark,
+        lambda: processed.save(_processed_tables(cleaned, dim_category, batch_id), batch_id),
+        partial(check, cleaned),
+        partial(_removed_rows, raw, cleaned),
     )
-    removed = {feed: delivered[key] - kept[key] for feed, key in schemas.FEED_IDS.items()}
-    log.info("Batch %s removed %s; checks: %s", batch_id, removed, report["resumo"])
-    return Transformed(report, removed)
+    if quality_dir is not None:
+        reports.save_report(spark, reports.build_report(before, after), quality_dir)
+    log.info("Rows removed in batch %s: %s", batch_id, removed)
+    return removed
 
 
 def read_star(folder: TableFolder) -> Star:
     """The star in a folder of processed or exported tables, with its declared types."""
     return Star(**{name: folder.read(name, schema) for name, schema in schemas.STAR.items()})
+
+
+def _processed_tables(keyed: Feeds, dim_category: DataFrame, batch_id: str) -> dict[str, DataFrame]:
+    businesses, sales = keyed
+    dim_business = modelling.build_dim_business(businesses, dim_category)
+    fact = modelling.build_fact_sales(sales, businesses, batch_id)
+    return {
+        "clean_businesses": businesses.drop("business_key"),
+        "clean_transactions": sales.drop("sale_key"),
+        **Star(dim_category, modelling.build_dim_time(sales), dim_business, fact)._asdict(),
+        METRICS_TABLE: business_metrics(fact, dim_business),
+    }
+
+
+def _removed_rows(raw: Feeds, cleaned: Feeds) -> dict[str, int]:
+    pairs = zip(Feeds._fields, raw, cleaned)
+    return {feed: delivered.count() - kept.count() for feed, delivered, kept in pairs}

@@ -64,7 +64,9 @@ def parse_sale_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_units_and_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw sale's units and rating as numbers; a rating outside 1 to 5 is flagged and null."""
     parsed = read_table(spark, data_dir, "raw_transactions").select(
-        "seq", parse_number("quantidade").alias("quantidade"), parse_number("avaliacao").alias("nota")
+        "seq",
+        parse_number("quantidade").alias("quantidade"),
+        parse_number("avaliacao").alias("nota"),
     )
     return (
         parsed.withColumn("avaliacao", within("nota", *cleaning.RATING_RANGE))

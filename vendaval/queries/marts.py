@@ -83,9 +83,10 @@ def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = cloned_workspace(spark, data_dir).warehouse
     for _ in range(2):
         warehouse.publish_views()
-    probes = []
-    for view in VIEWS:
-        counted = {"qtd_vendas", "total_vendas"}.intersection(spark.table(view).columns)
-        sales = f"sum({counted.pop()})" if counted else "bigint(NULL)"
-        probes.append(f"SELECT '{view}' AS visao, count(*) AS linhas, {sales} AS vendas FROM {view}")
-    return spark.sql(" UNION ALL ".join(probes))
+    return spark.sql(" UNION ALL ".join(_view_size(spark, view) for view in VIEWS))
+
+
+def _view_size(spark: SparkSession, view: str) -> str:
+    counted = {"qtd_vendas", "total_vendas"}.intersection(spark.table(view).columns)
+    sales = f"sum({counted.pop()})" if counted else "bigint(NULL)"
+    return f"SELECT '{view}' AS visao, count(*) AS linhas, {sales} AS vendas FROM {view}"

@@ -45,6 +45,12 @@ def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return sections.numeric_statistics(_upload(spark, data_dir))
 
 
+def profile_numeric_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same statistics with `2,5` and `R$ 1.480,50` read as numbers instead of as missing."""
+    sheet = Sheet(read_table(spark, data_dir, _UPLOAD), _UPLOAD_ORDER, amounts=True)
+    return sections.numeric_statistics(sheet)
+
+
 def profile_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty equal-width bins for every numeric column."""
     return sections.histograms(_upload(spark, data_dir))

@@ -1,6 +1,6 @@
 """The exact results of `queries.profiling` in DuckDB's SQL."""
 
-from vendaval.queries.sql_terms import moment, number, union
+from vendaval.queries.sql_terms import amount, moment, number, union
 
 
 def _kind(rows: str) -> str:
@@ -15,16 +15,18 @@ def _kind(rows: str) -> str:
         ELSE 'categorica' END"""
 
 
-def _with_profile(source: str) -> str:
+def _with_profile(source: str, *, amounts: bool = False) -> str:
     """Every section for `source`, a query whose first column `row_no` is the row order."""
-    with_comma = number("replace(cell, ',', '.')")
+    plain, with_comma = number("cell"), number("replace(cell, ',', '.')")
+    if amounts:
+        plain = with_comma = amount("cell")
     return f"""
 WITH sheet AS MATERIALIZED ({source}),
 layout AS (
     SELECT column_name AS coluna, column_type, (row_number() OVER ())::INT AS place
     FROM (DESCRIBE {source}) WHERE column_name <> 'row_no'),
 cells AS MATERIALIZED (
-    SELECT *, {number("cell")} AS x, {with_comma} AS with_comma,
+    SELECT *, {plain} AS x, {with_comma} AS with_comma,
         {moment("cell", allow_t=True)} AS moment,
         count(cell) OVER (PARTITION BY coluna ORDER BY row_no) AS nth
     FROM (SELECT row_no, COLUMNS(* EXCLUDE (row_no))::VARCHAR FROM sheet)
@@ -70,10 +72,13 @@ pairs AS (
 
 def _items(section: str, rows: str) -> str:
     values = "COLUMNS(* EXCLUDE (coluna))"
-    return f"SELECT '{section}', * FROM (UNPIVOT (SELECT coluna, {values}::DOUBLE {rows}) ON {values})"
+    wide = f"SELECT coluna, {values}::DOUBLE {rows}"
+    return f"SELECT '{section}', * FROM (UNPIVOT ({wide}) ON {values})"
 
 
-_WITH_UPLOAD = _with_profile("SELECT * FROM uploaded_sheet")
+_UPLOAD = "SELECT * FROM uploaded_sheet"
+_ORDER_LINES = "SELECT row_number() OVER () AS row_no, * FROM lineitem"
+_WITH_UPLOAD = _with_profile(_UPLOAD)
 
 _REPORT = union(
     [
@@ -88,7 +93,7 @@ _REPORT = union(
 
 UPLOAD_PROFILE = _WITH_UPLOAD + _REPORT
 
-ORDER_LINE_PROFILE = _with_profile("SELECT row_number() OVER () AS row_no, * FROM lineitem") + _REPORT
+ORDER_LINE_PROFILE = _with_profile(_ORDER_LINES) + _REPORT
 
 COLUMN_KINDS = f"{_WITH_UPLOAD} SELECT coluna, place AS posicao, tipo, tipo_amostra FROM kinds"
 
@@ -96,6 +101,8 @@ UPLOAD_SUMMARY = f"{_WITH_UPLOAD} FROM overall"
 
 NUMERIC_STATISTICS = f"{_WITH_UPLOAD} FROM figures"
 
+AMOUNT_STATISTICS = f"{_with_profile(_UPLOAD, amounts=True)} FROM figures"
+
 TOP_VALUES = f"{_WITH_UPLOAD} FROM top_values"
 
 TIME_SERIES = f"{_WITH_UPLOAD} FROM series"

@@ -10,7 +10,7 @@ from vendaval.plans import quality as jobs
 from vendaval.queries.sandbox import cloned_workspace
 from vendaval.runtime import scratch
 from vendaval.sources import reports
-from vendaval.sources.dataset import read_feeds, read_stored, read_table, read_warehouse
+from vendaval.sources.dataset import read_feeds, read_star, read_stored, read_table, read_warehouse
 
 # A rule set for order lines. Not every source has `l_frete`; where it lacks, its rule is skipped.
 ORDER_LINE_RULES = (
@@ -35,12 +35,15 @@ def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the report of the 16 checks before and after cleaning, and read it back."""
-    folder = scratch.new_folder(spark, "quality")
-    jobs.report_quality(read_feeds(spark, data_dir), folder)
-    rows = reports.report_rows(reports.read_latest_report(spark, folder))
+    rows = reports.report_rows(_stored_report(spark, data_dir))
     return rows.select("lado", *quality.FIGURES, "aprovados", "reprovados")
 
 
+def quality_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality page's table: each check before and after cleaning, in the report's wording."""
+    return reports.side_by_side(_stored_report(spark, data_dir))
+
+
 def headline_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing page's figures: sales, revenue, businesses and checks passed."""
     return jobs.headline_stats(read_feeds(spark, data_dir))
@@ -66,6 +69,12 @@ def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.audit_warehouse(cloned_workspace(spark, data_dir).warehouse)
 
 
+def check_star_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unique and foreign key of the stored star, which Parquet does not enforce."""
+    results = audit.star_constraints(read_star(spark, data_dir))
+    return results.select("tabela", "regra", "coluna", "violacoes", "registros", "status")
+
+
 def businesses_without_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored businesses that no sale refers to."""
     tables = read_stored(spark, data_dir, "dim_business", "fact_sales")
@@ -86,3 +95,9 @@ def layer_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the warehouse tables, the run log included."""
     return audit.table_totals(read_warehouse(spark, data_dir))
+
+
+def _stored_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = scratch.new_folder(spark, "quality")
+    jobs.report_quality(read_feeds(spark, data_dir), folder)
+    return reports.read_latest_report(spark, folder)

@@ -66,6 +66,26 @@ FROM (
 WINDOW side AS (PARTITION BY lado)
 """
 
+QUALITY_BEFORE_AFTER = f"""
+WITH worded AS (
+    SELECT *, check_name LIKE 'Completude%' AS by_share, if(by_share, '≤ 5%', '0') AS limite,
+        if(by_share, {fixed_point("violacoes / nullif(registros, 0) * 100", 2)} || '%',
+            violacoes::VARCHAR) AS valor,
+        CASE ordem
+            WHEN 8 THEN 'CNPJs com dígito verificador incorreto'
+            WHEN 14 THEN 'valores negativos em valor_num'
+            WHEN 15 THEN 'valores fora de [1, 5]'
+            WHEN 16 THEN 'transações sem negócio correspondente'
+            ELSE if(by_share, violacoes || ' de ' || registros || ' registros', 'coluna ' || coluna)
+        END AS detalhe
+    FROM ({QUALITY_REPORT}))
+SELECT ordem, check_name, coluna, limite,
+    a.valor AS valor_antes, a.status AS status_antes, a.detalhe AS detalhe_antes,
+    d.valor AS valor_depois, d.status AS status_depois, d.detalhe AS detalhe_depois
+FROM worded AS a JOIN worded AS d USING (ordem, check_name, coluna, limite)
+WHERE a.lado = 'antes' AND d.lado = 'depois'
+"""
+
 HEADLINE_STATS = f"""{WITH_FEEDS},
 checks AS ({_CLEANED_SUITE})
 SELECT count(*) AS total_vendas, {REVENUE}, count(DISTINCT business_id) AS negocios,
@@ -100,6 +120,31 @@ ORDER_LINE_CHECKS = f"""
 SELECT *, if(violacoes = 0, 'PASS', 'FAIL') AS status FROM ({_ORDER_LINE_COUNTS})
 """
 
+_UNIQUE_KEYS = [
+    (table, "unicidade", column, _repeats(column))
+    for table, columns in (
+        ("dim_category", "category_key categoria"),
+        ("dim_time", "date_key"),
+        ("dim_business", "business_key business_id"),
+        ("fact_sales", "sale_key transaction_id"),
+    )
+    for column in columns.split()
+]
+_FOREIGN_KEYS = [
+    (table, "referencia", column, _orphans(column, parent, parent_column))
+    for table, column, parent, parent_column in (
+        ("dim_business", "categoria_key", "wh_dim_category", "category_key"),
+        ("fact_sales", "business_key", "wh_dim_business", "business_key"),
+        ("fact_sales", "date_key", "wh_dim_time", "date_key"),
+    )
+]
+STAR_CONSTRAINTS = union(
+    f"""SELECT *, if(violacoes = 0, 'PASS', 'FAIL') AS status FROM (
+        SELECT '{table}' AS tabela, '{rule}' AS regra, '{column}' AS coluna,
+            {violations} AS violacoes, count(*) AS registros FROM wh_{table})"""
+    for table, rule, column, violations in _UNIQUE_KEYS + _FOREIGN_KEYS
+)
+
 WAREHOUSE_AUDIT = union(
     f"SELECT '{name}' AS check_sql, count(*) AS quantidade FROM ({offenders})"
     for name, offenders in {
@@ -141,6 +186,7 @@ TABLE_TOTALS = union(
 )
 
 LAYER_LINEAGE = f"""
-SELECT CASE tabela[:3] WHEN 'stg' THEN 'bronze' WHEN 'dim' THEN 'silver' ELSE 'gold' END AS camada, *
+SELECT CASE tabela[:3] WHEN 'stg' THEN 'bronze' WHEN 'dim' THEN 'silver' ELSE 'gold' END AS camada,
+    tabela, registros
 FROM ({TABLE_TOTALS}) WHERE tabela <> 'executions'
 """

@@ -30,6 +30,7 @@ TIMEOUT_SECONDS = 10
 
 _FEED = ["drop_id", "feed"]
 _PAGE = [*_FEED, "page_offset"]
+_IS_ASKED = "page_offset >= 0 AND page_offset % page_limit = 0"
 
 
 class PagedFeeds(NamedTuple):
@@ -50,19 +51,17 @@ class PagedFeeds(NamedTuple):
 
 def read_pages(pages: DataFrame) -> PagedFeeds:
     """Page through `(drop_id, feed, page_offset, page_limit, body)` as a client would."""
-    asked = pages.where("page_offset >= 0 AND page_offset % page_limit = 0")
-    placed = asked.withColumn("before", F.col("page_offset"))
+    placed = pages.withColumn("before", F.col("page_offset"))
     ends = _find_ends(placed)
     if not ends.where("overfull").isEmpty():
-        placed = _place_by_size(asked.dropDuplicates(_PAGE))
+        placed = _place_by_size(pages.dropDuplicates(_PAGE))
         ends = _find_ends(placed)
 
     last_pages = ends.where("complete").selectExpr(*_FEED, "page_offset AS last_offset")
-    needed = lookup(
-        placed.dropDuplicates(_PAGE), last_pages, _FEED, spread_by="page_offset", skew_of=asked
-    ).where("page_offset <= last_offset")
+    asked = placed.where(_IS_ASKED).dropDuplicates(_PAGE)
+    needed = lookup(asked, last_pages, _FEED, spread_by="page_offset", skew_of=pages)
     records = (
-        _with_records(needed, schemas.RECORD_FIELDS)
+        _with_records(needed.where("page_offset <= last_offset"), schemas.RECORD_FIELDS)
         .selectExpr(*_FEED, "before", "posexplode_outer(records) AS (place, record)")
         .where("place IS NOT NULL")
         .selectExpr(*_FEED, "before + place + 1 AS record_no", "record.*")
@@ -159,6 +158,7 @@ def _find_ends(pages: DataFrame) -> DataFrame:
         _with_records(pages)
         .withColumn("size", F.array_size("records"))
         .selectExpr("drop_id", "page_limit", f"inline(array({', '.join(entries)}))")
+        .where(_IS_ASKED)
         .groupBy(*_PAGE, "page_limit")
         .agg(*(F.max(name).alias(name) for name in ("captured", "size", "before")))
         .groupBy("drop_id")
@@ -175,8 +175,9 @@ def _find_ends(pages: DataFrame) -> DataFrame:
 
 def _place_by_size(pages: DataFrame) -> DataFrame:
     """Add `before`, the feed's records on earlier pages, when pages exceed their limit."""
-    sizes = _with_records(pages).selectExpr(*_PAGE, "coalesce(array_size(records), 0) AS size")
+    asked = _with_records(pages.where(_IS_ASKED))
+    sizes = asked.selectExpr(*_PAGE, "coalesce(array_size(records), 0) AS size")
     counted = running_total(sizes, _PAGE, "size", "through")
     starts = counted.groupBy(*_FEED).agg(F.expr("min(through - size) AS start"))
     placed = lookup(counted, starts, _FEED, spread_by="page_offset")
-    return pages.join(placed.selectExpr(*_PAGE, "through - size - start AS before"), _PAGE)
+    return pages.join(placed.selectExpr(*_PAGE, "through - size - start AS before"), _PAGE, "left")

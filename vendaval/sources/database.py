@@ -39,15 +39,19 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> Database:
-        """A Derby database in a local folder. Only a session within one process can open it."""
-        root, path = files.split_root(files.Files(spark, folder).absolute(folder))
-        if root != "file:" or not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        """A Derby database in `folder`, or in memory if that is not on the local disk.
+
+        Only a session that runs within one process can open it.
+        """
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(f"Set {URL_SETTING}: executors cannot reach an embedded database")
+        root, path = files.split_root(files.Files(spark, folder).absolute(folder))
+        storage = "directory" if root == "file:" else "memory"
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.System.getProperties().putIfAbsent(
             "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
         )
-        return cls(f"jdbc:derby:{path};create=true")
+        return cls(f"jdbc:derby:{storage}:{path};create=true")
 
     def write_star(self, star: Star) -> None:
         """Create the four tables if absent and replace their rows."""

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from vendaval.runtime import files
 from vendaval.runtime.clock import utc_now
@@ -20,12 +22,16 @@ _CHECKS = """array<struct<ordem int, check string, coluna string, status string,
 REPORT_SCHEMA = f"""gerado_em timestamp, resumo struct<antes {_SUMMARY}, depois {_SUMMARY}>,
     antes {_CHECKS}, depois {_CHECKS}"""
 
+log = logging.getLogger(__name__)
 
-def build_report(checks: Mapping[str, Sequence[Row]], created: datetime | None = None) -> dict:
-    """The document for the check results of both sides."""
+
+def build_report(
+    before: Sequence[Row], after: Sequence[Row], created: datetime | None = None
+) -> dict:
+    """The document for the check results on the raw and on the cleaned feeds."""
     report = {"gerado_em": (created or utc_now()).isoformat(), "resumo": {}}
-    for side in SIDES:
-        report[side] = [_entry(row) for row in sorted(checks[side], key=lambda row: row.ordem)]
+    for side, checks in zip(SIDES, (before, after)):
+        report[side] = [_entry(row) for row in sorted(checks, key=lambda row: row.ordem)]
         statuses = [entry["status"] for entry in report[side]]
         report["resumo"][side] = {
             "total": len(statuses),
@@ -42,6 +48,7 @@ def save_report(spark: SparkSession, report: dict, folder: str) -> str:
     kept = _path(folder, f"{datetime.fromisoformat(report['gerado_em']):%Y%m%d_%H%M%S}")
     for path in (kept, _path(folder, "latest")):
         storage.write_text(path, text)
+    log.info("Saved %s: %s", kept, report["resumo"])
     return kept
 
 
@@ -66,6 +73,17 @@ def report_rows(report: DataFrame) -> DataFrame:
     )
 
 
+def side_by_side(report: DataFrame) -> DataFrame:
+    """One row per check of a nested report, with its value, status and detail on both sides."""
+    shown = [
+        F.expr(f"max(if(lado = '{side}', {field}, NULL)) AS {field}_{side}")
+        for side in SIDES
+        for field in ("valor", "status", "detalhe")
+    ]
+    checks = report_rows(report).groupBy("ordem", "check_name", "coluna", "limite")
+    return checks.agg(*shown).orderBy("ordem")
+
+
 def _entry(result: Row) -> dict:
     fields = ("coluna", "status", "valor", "limite", "detalhe", "violacoes", "registros")
     return {"ordem": result.ordem, "check": result.check_name, **{f: result[f] for f in fields}}

@@ -218,9 +218,10 @@ class StoredTable:
 
     def _can_share(self, other: StoredTable) -> bool:
         are_plain = all(t.file_format == "parquet" and not t.partition_by for t in (self, other))
+        if self.schema is None or not are_plain:
+            return False
         offered = {field.name: field.dataType for field in other.manifest().schema or ()}
-        fits = self.schema is not None and all(offered.get(f.name) == f.dataType for f in self.schema)
-        return are_plain and fits
+        return all(offered.get(field.name) == field.dataType for field in self.schema)
 
     def _relative(self, location: str) -> str:
         """Relative to the table if on its file system, so that a workspace can be moved whole."""

@@ -61,8 +61,8 @@ def daily_revenue(
 
     The table has a row per day and region, so it is small enough to be replaced every batch.
     """
-    known = first_copies(raw_businesses, "business_id")
-    regions = scratch.materialize(known.select("business_id", state_region("estado").alias("regiao")))
+    known = first_copies(raw_businesses, "business_id").withColumn("regiao", state_region("estado"))
+    regions = scratch.materialize(known.select("business_id", "regiao"), "regions")
 
     def update(batch: DataFrame, number: int) -> None:
         new = _new_sales(batch).selectExpr("business_id", "date(data_venda) AS data", "valor")
@@ -99,7 +99,7 @@ def monitor_quality(
                 parts.append(table.read().select("ordem", "violacoes", "registros"))
             sums = [F.sum(name).alias(name) for name in ("violacoes", "registros")]
             counts = union_all(parts).groupBy("ordem").agg(*sums)
-            table.replace(quality.judge(counts, rules), number)
+            table.replace(quality.with_verdicts(counts, rules), number)
 
     checked = sales.select("seq", _SALE_ID, "business_id", "data_venda", "valor", "avaliacao")
     return _tallied(checked, table, update)

@@ -9,10 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from vendaval.operators.joins import estimated_bytes
 from vendaval.runtime import files
 
-_STATE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# A replay gives each state partition the ids of about this much stored feed.
+_FEED_BYTES_PER_PARTITION = 2**30
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
@@ -21,31 +31,36 @@ def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame
     return reader.parquet(files.literal(inbox))
 
 
-def start(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+def start(
+    spark: SparkSession, job: DataStreamWriter, checkpoint: str, partitions: int | None = None
+) -> StreamingQuery:
     """Start `job`, or resume it from `checkpoint`, which must be on shared storage.
 
-    Ids are remembered for good, so state goes to RocksDB on disk rather than to the heap. These
-    defaults apply only to this stream, and only where the session has no setting of its own.
+    Ids are remembered for good, so unless the session says otherwise, state goes to RocksDB on
+    disk rather than to the heap. Its number of `partitions`, by default that of a shuffle, is
+    fixed at the first start. The stream copies these settings; the session keeps its own.
     """
-    defaults = {
-        f"{_STATE}.providerClass": _ROCKSDB,
-        f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
-        f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    missing = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, defaults[name])
+    own = {name: spark.conf.get(name, None) for name in (*_STATE_DEFAULTS, _PARTITIONS)}
+    wanted = {name: value for name, value in _STATE_DEFAULTS.items() if own[name] is None}
+    if partitions is not None:
+        wanted[_PARTITIONS] = str(partitions)
     try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
         return job.option("checkpointLocation", checkpoint).start()
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        for name in wanted:
+            if own[name] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, own[name])
 
 
-def catch_up(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> None:
+def catch_up(
+    spark: SparkSession, job: DataStreamWriter, checkpoint: str, partitions: int | None = None
+) -> None:
     """Process everything delivered so far and stop, as a scheduled run does."""
-    start(spark, job.trigger(availableNow=True), checkpoint).awaitTermination()
+    start(spark, job.trigger(availableNow=True), checkpoint, partitions).awaitTermination()
 
 
 def replay(
@@ -55,7 +70,7 @@ def replay(
     folder: str,
     deliveries: int = 3,
 ) -> None:
-    """Feed all of `rows` to `job` in about equal deliveries, ascending by the number `order`.
+    """Feed a whole stored table to `job` in about equal deliveries, ascending by `order`.
 
     The inbox and the checkpoint are made below `folder`. The stream stops after each delivery
     and restarts from the checkpoint for the next, and it can go on with live files from there.
@@ -64,8 +79,10 @@ def replay(
     inbox, checkpoint = files.join(folder, "inbox"), files.join(folder, "checkpoint")
     cuts = rows.approxQuantile(order, [i / deliveries for i in range(deliveries)], 0.01)[1:]
     reached = [F.lit(True), *(F.col(order) > int(cut) for cut in sorted(set(cuts))), F.lit(False)]
+    by_size = estimated_bytes(rows) // _FEED_BYTES_PER_PARTITION
+    partitions = max(by_size, spark.sparkContext.defaultParallelism)
     writer = None
     for number, (this, following) in enumerate(zip(reached, reached[1:])):
         rows.where(this & ~following).write.parquet(files.join(inbox, f"delivery-{number:06d}"))
         writer = writer or job(read_inbox(spark, inbox, rows.schema))
-        catch_up(spark, writer, checkpoint)
+        catch_up(spark, writer, checkpoint, partitions)
