@@ -11,7 +11,7 @@ from collections.abc import Iterable
 import pyarrow.parquet as pq
 
 from vendaval import schemas
-from vendaval.sources.csv_feeds import NULL_MARKERS
+from vendaval.functions.csv_dialect import NULL_MARKERS
 
 FEEDS = tuple(schemas.FEED_FIELDS)
 

@@ -16,6 +16,7 @@ from vendaval.plans.extract import FAILURES_TABLE, Inputs, extract
 from vendaval.queries import etl, etl_sql, extraction, streams
 from vendaval.runtime.clock import utc_now
 from vendaval.sources import api_feeds, csv_feeds
+from vendaval.sources.csv_files import read_csv
 from vendaval.sources.table_folder import TableFolder
 
 
@@ -175,18 +176,38 @@ def test_drops_can_come_from_numbered_folders(spark, tmp_path):
     assert_same_rows(csv_feeds.read_drop_folders(spark, str(tmp_path)), delivered)
 
 
-@pytest.mark.parametrize("multiline", [True, False])
+@pytest.fixture
+def tiny_splits(settings):
+    with settings({"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.openCostInBytes": 0}):
+        yield
+
+
 @pytest.mark.parametrize("seed", range(4))
-def test_a_large_file_keeps_its_order(spark, tmp_path, settings, multiline, seed):
-    content = random_csv(seed, 3000, ["a", "é", "b ", ",", '"', "\\", "NA", *"\n" * multiline])
+def test_a_file_can_be_split_anywhere(spark, tmp_path, tiny_splits, seed):
+    content = random_csv(seed, 600, ["a", "é", "b ", ",", '"', "\\", "NA", "\n", "\r\n", "\n\n"])
+    content += '5" pipe,x\n\n"' + "longer than a split\n" * 100 + '",6" pipe\nlast'
     path = tmp_path / "feed [1].csv"
     path.write_bytes(content.encode())
-    small_splits = {"spark.sql.files.maxPartitionBytes": 7000, "spark.sql.files.openCostInBytes": 0}
-    with settings(small_splits):
-        rows = csv_feeds.read_csv(spark, str(path), multiline=multiline)
+    rows = read_csv(spark, str(path))
+
+    reader = csv.reader(io.StringIO(content.lstrip("\ufeff"), newline=""))
+    ends = [(reader.line_num, bool(record)) for record in reader]
+    starts = [line + 1 for (line, _), (_, is_filled) in zip(ends, ends[1:]) if is_filled]
     names = [name.strip().lower() for name in rows.columns[1:]]
-    records = enumerate(brute_force.csv_records(content), 1)
-    assert_same_rows(rows, [(seq, *map(record.get, names)) for seq, record in records])
+    records = zip(starts, brute_force.csv_records(content), strict=True)
+    assert_same_rows(rows, [(line, *map(record.get, names)) for line, record in records])
+
+
+def test_a_feed_can_come_in_parts_with_one_header(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("\nid,seq\na,9\n")
+    (tmp_path / "2.csv").write_text("id,seq\nb,9\n")
+    assert_same_rows(read_csv(spark, str(tmp_path)), [(3, "a"), (5, "b")])
+    (tmp_path / "3.csv").write_text("other\nc\n")
+    with pytest.raises(ValueError, match="the same one in each"):
+        read_csv(spark, str(tmp_path))
+    (tmp_path / "3.csv").write_text('id,seq\n"cut off\n')
+    with pytest.raises(ValueError, match="ends inside a quoted field"):
+        read_csv(spark, str(tmp_path))
 
 
 def test_a_live_api_is_paged_in_parallel(spark, tmp_path):

@@ -21,6 +21,7 @@ from vendaval.profiling.profile import profile_csv, profile_table
 from vendaval.runtime import clock, files
 from vendaval.runtime.session import session_builder
 from vendaval.sources import csv_feeds, dataset, reports
+from vendaval.sources.csv_files import read_csv
 from vendaval.sources.database import URL_SETTING, Database
 from vendaval.sources.table_folder import TableFolder
 
@@ -129,7 +130,6 @@ def _parser() -> argparse.ArgumentParser:
     inputs = argparse.ArgumentParser(add_help=False)
     inputs.add_argument("--source", choices=SOURCES, default="auto")
     inputs.add_argument("--csv-dir", help="folder with businesses.csv and transactions.csv")
-    inputs.add_argument("--split-csv", action="store_true", help="no field holds a line break")
     inputs.add_argument("--api-url", help="address of the live API")
     inputs.add_argument("--drops-dir", help="folder with a numbered subfolder of files per drop")
     inputs.add_argument("--pages", help="Parquet table of captured API pages")
@@ -174,7 +174,6 @@ def _inputs(spark: SparkSession, args: Namespace) -> Inputs:
         files=args.drops_dir and csv_feeds.read_drop_folders(spark, args.drops_dir),
         pages=args.pages and spark.read.parquet(args.pages),
         tables=args.tables_dir and dataset.read_feeds(spark, args.tables_dir),
-        multiline_csv=not args.split_csv,
     )
 
 
@@ -183,7 +182,7 @@ def _is_csv(path: str) -> bool:
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:
-    return csv_feeds.read_csv(spark, path) if _is_csv(path) else spark.read.parquet(path)
+    return read_csv(spark, path) if _is_csv(path) else spark.read.parquet(path)
 
 
 def _show(rows: DataFrame) -> None:

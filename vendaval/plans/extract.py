@@ -20,6 +20,7 @@ from vendaval.runtime import files
 from vendaval.runtime.clock import instant, utc_now
 from vendaval.runtime.session import run_together
 from vendaval.sources import api_feeds, csv_feeds
+from vendaval.sources.csv_files import read_csv
 from vendaval.sources.table_folder import TableFolder
 
 SOURCES = ("auto", "csv", "api", "tables")
@@ -46,7 +47,6 @@ class Inputs:
     files: DataFrame | None = None
     pages: DataFrame | None = None
     tables: Feeds | None = None
-    multiline_csv: bool = True
 
 
 class Extraction(NamedTuple):
@@ -157,8 +157,7 @@ def _extract_delivery(spark: SparkSession, inputs: Inputs, source: str) -> Feeds
     if source == "csv":
 
         def read(feed: str) -> DataFrame:
-            path = _feed_file(_required(folder, source), feed)
-            records = csv_feeds.read_csv(spark, path, multiline=inputs.multiline_csv)
+            records = read_csv(spark, _feed_file(_required(folder, source), feed))
             return conform(normalize_headers(records), schemas.RAW[feed])
 
         return Feeds(*run_together(spark, *(partial(read, feed) for feed in Feeds._fields)))

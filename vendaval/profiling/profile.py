@@ -13,7 +13,7 @@ from vendaval.profiling.insights import insights
 from vendaval.profiling.sheet import Sheet
 from vendaval.runtime.scratch import materialize
 from vendaval.runtime.session import local_frame, run_together
-from vendaval.sources.csv_feeds import read_csv
+from vendaval.sources.csv_files import read_csv
 
 _FILE_ORDER = "_row_no"
 

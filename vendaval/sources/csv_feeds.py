@@ -1,31 +1,15 @@
-"""Delivered CSV files as text records that remember their position."""
+"""Many small delivered CSV files as text records that remember their position."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendaval import schemas
 from vendaval.functions.columns import constant_array
+from vendaval.functions.csv_dialect import split_records, split_values
 from vendaval.functions.text import strip
-from vendaval.operators.joins import lookup
 from vendaval.runtime import files
-from vendaval.runtime.scratch import materialize
-
-# What spreadsheets and dataframe tools write for a missing value.
-NULL_MARKERS = (
-    *("", "NA", "N/A", "n/a", "<NA>", "NULL", "null", "None"),
-    *("NaN", "nan", "-NaN", "-nan"),
-    *("#NA", "#N/A", "#N/A N/A"),
-    *("1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
-)
-
-MAX_COLUMNS = 2000
-
-# A field may open with quoted text, in which a doubled quote joins two quoted runs. All
-# quantifiers are possessive, so that matching takes linear time and no stack.
-_FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\A\ufeff|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 _FEED = "substring_index(file_name, '.', 1) AS feed"
 
@@ -38,31 +22,30 @@ def parse_files(delivered: DataFrame) -> DataFrame:
     this also works on a stream.
     """
     wanted = constant_array(schemas.RECORD_FIELDS, "string")
-    header = F.transform(_values(F.expr("get(lines, 0)")), lambda name: F.lower(strip(name)))
+    header = F.transform(split_values(F.get("lines", 0)), lambda name: F.lower(strip(name)))
     places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
     columns = [f"get(fields, places[{i}]) AS {n}" for i, n in enumerate(schemas.RECORD_FIELDS)]
     return (
-        delivered.select("drop_id", F.expr(_FEED), _lines().alias("lines"))
+        delivered.select("drop_id", F.expr(_FEED), split_records("content").alias("lines"))
         .withColumn("header", header)
         .withColumn("places", places)
         .selectExpr("drop_id", "feed", "places", "posexplode_outer(lines) AS (record_no, line)")
         .where("record_no > 0")
-        .withColumn("fields", _values(F.col("line")))
+        .withColumn("fields", split_values("line"))
         .selectExpr("drop_id", "feed", "bigint(record_no) AS record_no", *columns)
     )
 
 
 def count_records(delivered: DataFrame) -> DataFrame:
     """`(drop_id, feed, registros)` for every file, also one that has only a header."""
-    lines = F.regexp_count("content", F.lit(_RECORD))
-    records = F.greatest(lines - 1, F.lit(0)).cast("long")
+    records = F.greatest(F.size(split_records("content")) - 1, F.lit(0)).cast("long")
     return delivered.select("drop_id", F.expr(_FEED), records.alias("registros"))
 
 
 def read_drop_folders(spark: SparkSession, root: str) -> DataFrame:
     """`(drop_id, file_name, content)` for the feed files in `<root>/<drop number>/`.
 
-    Each file becomes one row, which suits many small deliveries. `read_csv` takes large files.
+    Each file becomes one row. Large files are for `csv_files.read_csv`.
     """
     texts = spark.read.text(
         files.literal(root),
@@ -77,72 +60,3 @@ def read_drop_folders(spark: SparkSession, root: str) -> DataFrame:
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("content"),
     )
-
-
-def read_csv(
-    spark: SparkSession, path: str, *, order_column: str = "seq", multiline: bool = True
-) -> DataFrame:
-    """A headed UTF-8 file of any size, or a folder of parts with one header, as text columns.
-
-    `order_column` numbers the records from 1 in file order. Only without `multiline`, that is
-    without line breaks in quoted fields, can Spark split one file over many tasks.
-    """
-    if not files.Files(spark, path).exists(path):
-        raise FileNotFoundError(f"There is no file at {path}")
-    options = {"escape": '"', "multiLine": multiline}
-    header = _read_header(spark, files.literal(path), options)
-    layout = ", ".join(f"c{i} string" for i in range(len(header)))
-    scan = spark.read.csv(files.literal(path), layout, header=True, **options)
-    names = {f"c{i}": name for i, name in enumerate(header) if name.strip().lower() != order_column}
-    markers = ", ".join(f"'{marker}'" for marker in NULL_MARKERS)
-    # Row ids are consecutive within a split of a file, but Spark orders the splits by size.
-    written = materialize(
-        scan.selectExpr(
-            *(f"if({cell} IN ({markers}), NULL, {cell}) AS {cell}" for cell in names),
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS id",
-        ),
-        "csv",
-    )
-    through = F.sum("size").over(Window.orderBy("file", "split"))
-    splits = materialize(
-        written.groupBy("file", "split")
-        .agg(F.count("*").alias("size"), F.max("id").alias("last"))
-        .select("file", "split", (through - F.col("last")).alias("shift")),
-        "csv-splits",
-    )
-    numbered = lookup(written, splits, ["file", "split"], spread_by="id")
-    return numbered.selectExpr("id + shift", *names).toDF(order_column, *names.values())
-
-
-def _read_header(spark: SparkSession, path: str, options: dict) -> list[str]:
-    """The names in the first record, without the byte-order mark that Spark would leave on."""
-    layout = ", ".join(f"c{i} string" for i in range(MAX_COLUMNS + 1))
-    names = list(spark.read.csv(path, layout, **options).first() or ())
-    while names and names[-1] is None:
-        names.pop()
-    if not 0 < len(names) <= MAX_COLUMNS:
-        raise ValueError(f"{path} needs a header of 1 to {MAX_COLUMNS} names")
-    if names[0] and names[0].startswith("\ufeff"):
-        names[0] = names[0][1:].strip('"')
-    return [name or f"_c{i}" for i, name in enumerate(names)]
-
-
-def _lines() -> Column:
-    return F.regexp_extract_all("content", F.lit(_RECORD), 0)
-
-
-def _values(line: Column) -> Column:
-    """The fields of a record without their quoting, and null for null markers."""
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    fields = F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
-    markers = [*NULL_MARKERS, *(f'"{marker}"' for marker in NULL_MARKERS)]
-    return F.transform(
-        fields,
-        lambda field: (
-            F.when(field.isin(markers), F.lit(None))
-            .when(field.startswith('"'), F.regexp_replace(field, '"([^"]*+)"(?=("?))', "$1$2"))
-            .otherwise(field)
-        ),
-    )
