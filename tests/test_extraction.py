@@ -79,10 +79,10 @@ def test_only_a_whole_array_of_objects_is_a_page(spark):
         for feed in brute_force.FEEDS
     ]
     drops, failures = brute_force.api_drops(pages)
-    paged = api_feeds.read_pages(spark.createDataFrame(pages, schemas.API_PAGES))
+    paged = api_feeds.PagedFeeds(spark.createDataFrame(pages, schemas.API_PAGES))
     assert len(drops) == 2
-    assert_same_rows(paged.failures, failures)
-    assert_same_rows(paged.records, brute_force.record_rows(drops))
+    assert_same_rows(paged.failures(), failures)
+    assert_same_rows(paged.records(), brute_force.record_rows(drops))
 
 
 def test_pages_above_the_limit_keep_record_numbers_consecutive(spark):
@@ -92,9 +92,9 @@ def test_pages_above_the_limit_keep_record_numbers_consecutive(spark):
         for feed in brute_force.FEEDS
         for page, size in enumerate([3, 2, 5, 1, 4])
     ]
-    paged = api_feeds.read_pages(spark.createDataFrame(pages, schemas.API_PAGES))
-    assert_same_rows(paged.records, brute_force.record_rows(brute_force.api_drops(pages)[0]))
-    assert {row.registros for row in paged.ends.collect()} == {11}
+    paged = api_feeds.PagedFeeds(spark.createDataFrame(pages, schemas.API_PAGES))
+    assert_same_rows(paged.records(), brute_force.record_rows(brute_force.api_drops(pages)[0]))
+    assert {row.registros for row in paged.sizes().collect()} == {11}
 
 
 def test_the_ingestion_time_is_one_utc_second(spark, odd_dir):
@@ -128,6 +128,14 @@ def test_drops_load_like_their_concatenated_feeds(spark, data_dir, tmp_path):
     assert_matches_sql(result, as_feeds, etl_sql.FEED_SALES_BY_CATEGORY)
 
 
+def test_drops_keep_their_order_without_broadcasts(spark, medium_dir, no_broadcast, settings):
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        sales = extract(spark, extraction.drop_inputs(spark, medium_dir)).feeds.transactions
+        found = [sale for _, sale in sorted(rows_of(sales.select("seq", "transaction_id")))]
+    drops = [feeds for _, feeds in brute_force.auto_drops(medium_dir).values() if feeds]
+    assert found == [sale.get("transaction_id") for drop in drops for sale in drop["transactions"]]
+
+
 def test_streamed_files_reach_staging_once(spark, data_dir):
     expected = []
     for drop_id, feeds in brute_force.csv_drops(data_dir).items():
@@ -216,7 +224,7 @@ def test_a_live_api_is_paged_in_parallel(spark, tmp_path):
         "transactions": [{"transaction_id": f"T{i}"} for i in range(29)],
     }
     pages = api_feeds.fetch_pages(spark, serve_from_files(tmp_path, feeds, 3), page_size=3)
-    assert_same_rows(api_feeds.read_pages(pages).records, brute_force.record_rows({0: feeds}))
+    assert_same_rows(api_feeds.PagedFeeds(pages).records(), brute_force.record_rows({0: feeds}))
 
 
 def test_one_delivery_prefers_its_files_and_falls_back_to_the_api(spark, tmp_path):

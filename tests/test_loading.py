@@ -11,6 +11,7 @@ from vendaval.plans.etl import RUN_STAGE, Workspace, resume_etl, run_etl
 from vendaval.plans.extract import Inputs
 from vendaval.plans.incremental import MonthlyRevenue, upsert_fact
 from vendaval.plans.run_log import RunLog
+from vendaval.plans.transform import transform
 from vendaval.queries import modelling_sql
 from vendaval.queries.sandbox import cloned_workspace
 from vendaval.runtime.session import local_frame
@@ -72,6 +73,15 @@ def test_a_stopped_run_is_logged_as_finished_only_after_resuming(spark, workspac
     assert logged(workspace.warehouse, after=7) == [(RUN_STAGE, "ERRO", 0), (RUN_STAGE, "OK", 6)]
 
 
+def test_tables_of_different_runs_are_not_loaded_together(workspace, raw):
+    transform(raw, workspace.processed, batch_id="first")
+    workspace.processed.save({"dim_business": workspace.processed.read("dim_business")}, "second")
+    with pytest.raises(RuntimeError, match="several runs"):
+        load.load(workspace.warehouse, raw, workspace.processed)
+    steps = [("schema", "OK", 0), ("staging", "OK", 0), ("carga_silver_gold", "ERRO", 0)]
+    assert logged(workspace.warehouse, after=7) == steps
+
+
 def test_merging_again_adds_nothing(spark, warehouse):
     offered = local_frame(spark, [("MERCEARIA", "x"), ("", "y")], "categoria string, setor string")
     table = warehouse["dim_category"]

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendaval import schemas
+from vendaval.functions.columns import quoted
 from vendaval.functions.dates import calendar_columns, date_key
 from vendaval.functions.numbers import unit_price
 from vendaval.functions.regions import state_region
-from vendaval.operators.cleaning import Feeds, accepted_sales, clean_businesses
+from vendaval.operators.cleaning import Feeds, accepted_sales, clean_businesses, clean_transactions
 from vendaval.operators.conform import conform, normalize_headers
-from vendaval.operators.joins import lookup
+from vendaval.operators.joins import fits_broadcast, lookup
 from vendaval.operators.ordering import number_rows
+from vendaval.runtime.scratch import materialize
+from vendaval.runtime.session import run_together
 
 # The business attributes that the wide sales table repeats on every sale.
 WIDE_ATTRIBUTES = ("nome", "cnpj", "categoria", "cidade", "estado", "regiao")
@@ -52,10 +56,31 @@ def keyed_businesses(raw_businesses: DataFrame) -> DataFrame:
     return number_rows(clean_businesses(delivered), ["seq"], "business_key", like=delivered)
 
 
-def keyed_sales(raw: Feeds) -> DataFrame:
-    """The accepted sales with their `sale_key`, from 1 in feed order."""
-    delivered = normalize_headers(raw.transactions)
-    return number_rows(accepted_sales(raw), ["seq"], "sale_key", like=delivered)
+def key_feeds(
+    raw: Feeds,
+    key_businesses: Callable[[DataFrame], DataFrame] = keyed_businesses,
+    *,
+    number_sales: bool = True,
+) -> Feeds:
+    """The keyed businesses, and the accepted sales written once with their `sale_key`.
+
+    `key_businesses` gives each business of the raw feed, and no other, its `business_key`. Few
+    businesses can be joined at no cost, so both feeds are then worked on at once. Otherwise they
+    go first, and a single shuffle of the sales both drops orphans and adds the business key.
+    """
+    raw = Feeds(*(normalize_headers(feed).drop("business_key") for feed in raw))
+
+    def write(sales: DataFrame) -> DataFrame:
+        if number_sales:
+            return number_rows(sales, ["seq"], "sale_key", like=raw.transactions)
+        return materialize(sales, "sales")
+
+    if fits_broadcast(raw.businesses.select("business_id")):
+        jobs = (lambda: key_businesses(raw.businesses), lambda: write(accepted_sales(raw)))
+        return Feeds(*run_together(raw.businesses.sparkSession, *jobs))
+    businesses = key_businesses(raw.businesses)
+    sales = _with_business_key(clean_transactions(raw.transactions), businesses, raw.transactions)
+    return Feeds(businesses, write(sales))
 
 
 def build_dim_business(businesses: DataFrame, dim_category: DataFrame) -> DataFrame:
@@ -69,11 +94,13 @@ def build_dim_business(businesses: DataFrame, dim_category: DataFrame) -> DataFr
     )
 
 
-def build_fact_sales(sales: DataFrame, dim_business: DataFrame, batch_id: str) -> DataFrame:
-    """Fact rows for keyed sales. Here `ticket_medio` is the price per unit."""
-    business_keys = dim_business.select("business_id", "business_key")
+def build_fact_sales(keyed: Feeds, batch_id: str) -> DataFrame:
+    """Fact rows from the result of `key_feeds`. Here `ticket_medio` is the price per unit."""
+    businesses, sales = keyed
+    if "business_key" not in sales.columns:
+        sales = _with_business_key(sales, businesses, sales)
     units = "quantidade" if "quantidade" in sales.columns else F.lit(None)
-    facts = lookup(sales, business_keys, "business_id", "left", spread_by="sale_key").withColumns(
+    facts = sales.withColumns(
         {
             "date_key": date_key("data_venda"),
             "ticket_medio": unit_price("valor", units),
@@ -96,3 +123,9 @@ def sales_wide(star: Star) -> DataFrame:
     wide = lookup(wide, star.dim_time, "date_key", spread_by="sale_key", skew_of=star.fact_sales)
     calendar = [name for name in schemas.DIM_TIME.names if name != "date_key"]
     return wide.select(*schemas.FACT_SALES.names, *WIDE_ATTRIBUTES, "setor", *calendar)
+
+
+def _with_business_key(sales: DataFrame, businesses: DataFrame, skew_of: DataFrame) -> DataFrame:
+    keys = businesses.select("business_id", "business_key")
+    joined = lookup(sales, keys, "business_id", spread_by="transaction_id", skew_of=skew_of)
+    return joined.select(*map(quoted, sales.columns), "business_key")

@@ -70,9 +70,7 @@ def run_etl(
 
 def resume_etl(workspace: Workspace) -> int:
     """Finish a run that stopped while loading, from the tables it had saved."""
-    saved = [workspace.raw.table(feed) for feed in Feeds._fields]
-    saved += [workspace.processed.table(name) for name in Star._fields]
-    batches = {table.manifest().batch for table in saved}
+    batches = workspace.raw.batches(Feeds._fields) | workspace.processed.batches(Star._fields)
     if len(batches) > 1 or None in batches:
         raise RuntimeError("The last run stopped before it had saved its tables; run it again")
     with workspace.warehouse.log.stage(RUN_STAGE) as run, scratch.scope(workspace.spark):

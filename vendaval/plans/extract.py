@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from vendaval import schemas
 from vendaval.operators.cleaning import Feeds
 from vendaval.operators.conform import conform, normalize_headers
-from vendaval.operators.joins import lookup, union_all
+from vendaval.operators.joins import union_all
 from vendaval.operators.ordering import running_total
 from vendaval.runtime import files
 from vendaval.runtime.clock import instant, utc_now
@@ -108,29 +109,28 @@ def extract_drops(
     """
     if source != "auto":
         _required(delivered if source == "csv" else pages, source)
-    sizes, records, weights, paged = {}, {}, {}, None
-    if delivered is not None and source != "api":
-        sizes["csv"] = csv_feeds.count_records(delivered)
-        records["csv"], weights["csv"] = csv_feeds.parse_files(delivered), delivered
-    if pages is not None and source != "csv":
-        paged = api_feeds.read_pages(pages)
-        sizes["api"], records["api"], weights["api"] = paged.ends, paged.records, pages
-
-    drops = _choose_sources(_by_source(sizes), source)
+    use_files = delivered is not None and source != "api"
+    paged = api_feeds.PagedFeeds(pages) if pages is not None and source != "csv" else None
+    sizes = {"csv": csv_feeds.count_records(delivered)} if use_files else {}
+    if paged is not None:
+        sizes["api"] = paged.sizes()
+
+    drops = _choose_sources(sizes, source)
     failed = drops.where("status = 'ERRO'").select("drop_id")
     if source == "csv" and (incomplete := failed.orderBy("drop_id").head(_FAILURES_IN_LOG)):
         raise FileNotFoundError(f"Drops lack a CSV file: {[row.drop_id for row in incomplete]}")
     failures = _explain_failures(failed, paged)
-    report_failures(failures)
-
-    starts = drops.where("status = 'OK'").selectExpr("drop_id", "fonte", "through - size AS start")
-    ordered = lookup(
-        _by_source(records),
-        starts,
-        ["drop_id", "fonte"],
-        spread_by="record_no",
-        skew_of=_by_source(weights),
-    ).withColumn("seq", F.expr("start + record_no"))
+
+    def records(origin: str) -> DataFrame:
+        """Only the drops that use a source are parsed there."""
+        starts = drops.where(F.col("fonte") == origin).selectExpr("drop_id", "through - size start")
+        if origin == "api":
+            return paged.records(starts)
+        return csv_feeds.parse_files(delivered.join(starts, "drop_id"))
+
+    jobs = [partial(report_failures, failures), *(partial(records, origin) for origin in sizes)]
+    _, *parts = run_together(drops.sparkSession, *jobs)
+    ordered = union_all(parts).withColumn("seq", F.expr("start + record_no"))
     feeds = Feeds(
         *(conform(ordered.where(f"feed = '{feed}'"), schemas.RAW[feed]) for feed in Feeds._fields)
     )
@@ -173,7 +173,7 @@ def _feed_file(folder: str, feed: str) -> str:
     return files.join(folder, f"{feed}.csv")
 
 
-def _choose_sources(sizes: DataFrame, source: str) -> DataFrame:
+def _choose_sources(sizes: Mapping[str, DataFrame], source: str) -> DataFrame:
     """One row per drop, with its `size` in records and the running total `through` it."""
     offered = [
         F.expr(f"max(if(fonte = '{origin}' AND feed = '{feed}', registros, NULL)) {origin}_{feed}")
@@ -183,7 +183,8 @@ def _choose_sources(sizes: DataFrame, source: str) -> DataFrame:
     has_files = "csv_businesses + csv_transactions IS NOT NULL"
     choice = f"if({has_files}, 'csv', 'api')" if source == "auto" else f"'{source}'"
     drops = (
-        sizes.groupBy("drop_id")
+        union_all(rows.withColumn("fonte", F.lit(origin)) for origin, rows in sizes.items())
+        .groupBy("drop_id")
         .agg(*offered)
         .selectExpr(
             "drop_id",
@@ -206,14 +207,10 @@ def _choose_sources(sizes: DataFrame, source: str) -> DataFrame:
 def _explain_failures(failed: DataFrame, paged: api_feeds.PagedFeeds | None) -> DataFrame:
     """The request at which each failed drop stopped. Without any page, that is the first one."""
     first_request = {"feed": Feeds._fields[0], "page_offset": 0, "motivo": "ausente"}
-    known = failed if paged is None else failed.join(paged.failures, "drop_id", "left")
+    known = failed if paged is None else failed.join(paged.failures(), "drop_id", "left")
     return conform(known, schemas.FAILED_REQUESTS).fillna(first_request)
 
 
-def _by_source(frames: dict[str, DataFrame]) -> DataFrame:
-    return union_all(rows.withColumn("fonte", F.lit(origin)) for origin, rows in frames.items())
-
-
 def _required(given: _Input | None, source: str) -> _Input:
     if given is None:
         raise ValueError(f"The inputs have nothing for the source {source!r}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from vendaval import schemas
-from vendaval.operators.cleaning import Feeds, accepted_sales
+from vendaval.operators.cleaning import Feeds
 from vendaval.operators.joins import lookup, union_all, unseen
 from vendaval.operators.star import build_fact_sales
 from vendaval.operators.totals import (
@@ -54,10 +54,9 @@ def upsert_fact(warehouse: Warehouse, raw: Feeds, batch_id: str | None = None) -
     batch_id = batch_id or clock.batch_id()
     table = warehouse["fact_sales"]
     stored = table.read()
-    sales = merge_feeds(warehouse, raw, lambda feeds: materialize(accepted_sales(feeds)))
-    unkeyed = sales.withColumnRenamed("seq", "sale_key")
-    offered = build_fact_sales(unkeyed, warehouse["dim_business"].read(), batch_id)
-    offered = offered.withColumnRenamed("sale_key", "seq")
+    businesses, sales = merge_feeds(warehouse, raw, number_sales=False)
+    by_position = Feeds(businesses, sales.withColumnRenamed("seq", "sale_key"))
+    offered = build_fact_sales(by_position, batch_id).withColumnRenamed("sale_key", "seq")
 
     # Only ids and keys are matched. While corrections are few, the history is never shuffled.
     stored_ids = stored.select("transaction_id", "sale_key")

@@ -73,6 +73,8 @@ def load_star(
 
     `should_stop` is asked in between, which lets an operator end a run cleanly.
     """
+    if len(processed.batches(Star._fields)) > 1:
+        raise RuntimeError(f"{processed.path} mixes tables of several runs; transform again")
     if any(warehouse[name].manifest().folders for name in _DIMENSIONS):
         fact = _merge_star(warehouse, read_star(processed))
     else:
@@ -84,29 +86,22 @@ def load_star(
 
 def refresh_fact(warehouse: Warehouse, raw: Feeds, batch_id: str | None = None) -> int:
     """Replace the fact straight from the raw feeds, adding what the dimensions lack."""
-    sales = merge_feeds(warehouse, raw, modelling.keyed_sales)
-    fact = modelling.build_fact_sales(
-        sales, warehouse["dim_business"].read(), batch_id or clock.batch_id()
-    )
+    batch_id = batch_id or clock.batch_id()
+    fact = modelling.build_fact_sales(merge_feeds(warehouse, raw), batch_id)
     return replace_fact(warehouse["fact_sales"], fact)
 
 
-def merge_feeds(
-    warehouse: Warehouse, raw: Feeds, write_sales: Callable[[Feeds], DataFrame]
-) -> DataFrame:
-    """Merge the feeds into all three dimensions, and return the accepted sales.
-
-    `write_sales` computes and materialises those, while the businesses are being merged.
-    """
+def merge_feeds(warehouse: Warehouse, raw: Feeds, *, number_sales: bool = True) -> Feeds:
+    """Merge the feeds into all three dimensions; returns `key_feeds` under the stored keys."""
 
-    def merge_sale_dates() -> DataFrame:
-        sales = write_sales(raw)
-        merge_dates(warehouse["dim_time"], modelling.build_dim_time(sales))
-        return sales
+    def stored_businesses(delivered: DataFrame) -> DataFrame:
+        merge_business_feed(warehouse, delivered)
+        in_feed = delivered.select("business_id").distinct()
+        return warehouse["dim_business"].read().join(in_feed, "business_id", "semi")
 
-    return run_together(
-        warehouse.spark, merge_sale_dates, partial(merge_business_feed, warehouse, raw.businesses)
-    )[0]
+    keyed = modelling.key_feeds(raw, stored_businesses, number_sales=number_sales)
+    merge_dates(warehouse["dim_time"], materialize(modelling.build_dim_time(keyed.transactions)))
+    return keyed
 
 
 def merge_business_feed(warehouse: Warehouse, raw_businesses: DataFrame) -> None:

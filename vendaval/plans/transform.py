@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Row
 
 from vendaval import schemas
 from vendaval.operators import star as modelling
@@ -35,22 +35,15 @@ def transform(
     spark = processed.spark
     batch_id = batch_id or clock.batch_id()
 
-    def model_businesses() -> tuple[DataFrame, DataFrame]:
-        keyed = modelling.keyed_businesses(raw.businesses)
-        return keyed, modelling.build_dim_category(keyed)
-
     def check(feeds: Feeds) -> list[Row]:
         return [] if quality_dir is None else standard_suite(*feeds).collect()
 
-    sales, (businesses, dim_category), before = run_together(
-        spark, partial(modelling.keyed_sales, raw), model_businesses, partial(check, raw)
-    )
-    cleaned = Feeds(businesses, sales)
+    keyed, before = run_together(spark, partial(modelling.key_feeds, raw), partial(check, raw))
     _, after, removed = run_together(
         spark,
-        lambda: processed.save(_processed_tables(cleaned, dim_category, batch_id), batch_id),
-        partial(check, cleaned),
-        partial(_removed_rows, raw, cleaned),
+        partial(_save_tables, keyed, processed, batch_id),
+        partial(check, keyed),
+        partial(_removed_rows, raw, keyed),
     )
     if quality_dir is not None:
         reports.save_report(spark, reports.build_report(before, after), quality_dir)
@@ -63,16 +56,30 @@ def read_star(folder: TableFolder) -> Star:
     return Star(**{name: folder.read(name, schema) for name, schema in schemas.STAR.items()})
 
 
-def _processed_tables(keyed: Feeds, dim_category: DataFrame, batch_id: str) -> dict[str, DataFrame]:
+def _save_tables(keyed: Feeds, processed: TableFolder, batch_id: str) -> None:
     businesses, sales = keyed
-    dim_business = modelling.build_dim_business(businesses, dim_category)
-    fact = modelling.build_fact_sales(sales, businesses, batch_id)
-    return {
-        "clean_businesses": businesses.drop("business_key"),
-        "clean_transactions": sales.drop("sale_key"),
-        **Star(dim_category, modelling.build_dim_time(sales), dim_business, fact)._asdict(),
-        METRICS_TABLE: business_metrics(fact, dim_business),
-    }
+    fact = modelling.build_fact_sales(keyed, batch_id)
+
+    def save_business_tables() -> None:
+        dim_category = modelling.build_dim_category(businesses)
+        dim_business = modelling.build_dim_business(businesses, dim_category)
+        tables = {
+            "clean_businesses": businesses.drop("business_key"),
+            "dim_category": dim_category,
+            "dim_business": dim_business,
+            METRICS_TABLE: business_metrics(fact, dim_business),
+        }
+        processed.save(tables, batch_id)
+
+    def save_sales_tables() -> None:
+        tables = {
+            "clean_transactions": sales.drop("sale_key", "business_key"),
+            "dim_time": modelling.build_dim_time(sales),
+            "fact_sales": fact,
+        }
+        processed.save(tables, batch_id)
+
+    run_together(processed.spark, save_business_tables, save_sales_tables)
 
 
 def _removed_rows(raw: Feeds, cleaned: Feeds) -> dict[str, int]:

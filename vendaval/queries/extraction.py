@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from vendaval.plans.extract import FAILURES_TABLE, Inputs, extract, report_failures, stamp_ingestion
 from vendaval.runtime import scratch
 from vendaval.runtime.session import run_together
-from vendaval.sources import api_feeds, csv_feeds
+from vendaval.sources import csv_feeds
+from vendaval.sources.api_feeds import PagedFeeds
 from vendaval.sources.dataset import read_table
 from vendaval.sources.table_folder import TableFolder
 
@@ -25,17 +26,16 @@ def extract_csv_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_api_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the drops that can be paged to their end; the others are reported."""
-    paged = api_feeds.read_pages(read_table(spark, data_dir, "api_pages"))
-    failures = TableFolder(spark, scratch.new_folder(spark, "raw")).table(FAILURES_TABLE)
-    run_together(
-        spark, lambda: failures.replace(paged.failures), lambda: report_failures(paged.failures)
-    )
-    return stamp_ingestion(paged.records)
+    paged = PagedFeeds(read_table(spark, data_dir, "api_pages"))
+    failures = paged.failures()
+    report = TableFolder(spark, scratch.new_folder(spark, "raw")).table(FAILURES_TABLE)
+    run_together(spark, lambda: report.replace(failures), lambda: report_failures(failures))
+    return stamp_ingestion(paged.records())
 
 
 def failed_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request at which each feed of a drop broke off, so that it can be asked for again."""
-    return api_feeds.read_pages(read_table(spark, data_dir, "api_pages")).failures
+    return PagedFeeds(read_table(spark, data_dir, "api_pages")).failures()
 
 
 def extract_auto_source(spark: SparkSession, data_dir: str) -> DataFrame:

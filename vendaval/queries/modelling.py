@@ -34,12 +34,8 @@ def build_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact of the accepted sales, keyed without gaps in feed order."""
     batch_id = clock.batch_id()
     raw = read_feeds(spark, data_dir)
-    sales, businesses = run_together(
-        spark,
-        lambda: star.keyed_sales(raw),
-        lambda: star.keyed_businesses(raw.businesses.select("seq", "business_id")),
-    )
-    return star.build_fact_sales(sales, businesses, batch_id)
+    ids_only = raw._replace(businesses=raw.businesses.select("seq", "business_id"))
+    return star.build_fact_sales(star.key_feeds(ids_only), batch_id)
 
 
 def merge_dim_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +66,7 @@ def merge_dim_business(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after it was replaced with the feed's sales under the stored keys."""
     warehouse = cloned_workspace(spark, data_dir).warehouse
-    load.refresh_fact(warehouse, read_feeds(spark, data_dir), clock.batch_id())
+    load.refresh_fact(warehouse, read_feeds(spark, data_dir))
     return warehouse["fact_sales"].read()
 
 

@@ -11,7 +11,6 @@ import json
 import urllib.request
 from collections.abc import Iterator
 from http.client import HTTPException
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,40 +32,45 @@ _PAGE = [*_FEED, "page_offset"]
 _IS_ASKED = "page_offset >= 0 AND page_offset % page_limit = 0"
 
 
-class PagedFeeds(NamedTuple):
-    """What paging through every drop gave.
+class PagedFeeds:
+    """Pages through `(drop_id, feed, page_offset, page_limit, body)` as a client would.
 
-    `ends` has a row per drop and feed, at the `page_offset` where paging ended: with the feed's
-    `registros`, or with the `motivo` of its failure. `records` has the records of the drops in
-    which neither feed failed.
+    Where each feed ends is worked out at once, from the sizes of the pages alone.
     """
 
-    ends: DataFrame
-    records: DataFrame
+    def __init__(self, pages: DataFrame) -> None:
+        self._pages = pages
+        self._placed = pages.withColumn("before", F.col("page_offset"))
+        self._ends = _find_ends(self._placed)
+        if not self._ends.where("overfull").isEmpty():
+            self._placed = _place_by_size(pages.dropDuplicates(_PAGE))
+            self._ends = _find_ends(self._placed)
+
+    def sizes(self) -> DataFrame:
+        """`(drop_id, feed, registros)` for both feeds of every drop; null where one fails."""
+        return self._ends.select(*_FEED, "registros")
 
-    @property
     def failures(self) -> DataFrame:
-        return self.ends.where("motivo IS NOT NULL").select(*_PAGE, "motivo")
-
-
-def read_pages(pages: DataFrame) -> PagedFeeds:
-    """Page through `(drop_id, feed, page_offset, page_limit, body)` as a client would."""
-    placed = pages.withColumn("before", F.col("page_offset"))
-    ends = _find_ends(placed)
-    if not ends.where("overfull").isEmpty():
-        placed = _place_by_size(pages.dropDuplicates(_PAGE))
-        ends = _find_ends(placed)
-
-    last_pages = ends.where("complete").selectExpr(*_FEED, "page_offset AS last_offset")
-    asked = placed.where(_IS_ASKED).dropDuplicates(_PAGE)
-    needed = lookup(asked, last_pages, _FEED, spread_by="page_offset", skew_of=pages)
-    records = (
-        _with_records(needed.where("page_offset <= last_offset"), schemas.RECORD_FIELDS)
-        .selectExpr(*_FEED, "before", "posexplode_outer(records) AS (place, record)")
-        .where("place IS NOT NULL")
-        .selectExpr(*_FEED, "before + place + 1 AS record_no", "record.*")
-    )
-    return PagedFeeds(ends.select(*_PAGE, "registros", "motivo"), records)
+        """`(drop_id, feed, page_offset, motivo)`: the page at which a feed failed, and why."""
+        return self._ends.where("motivo IS NOT NULL").select(*_PAGE, "motivo")
+
+    def records(self, drops: DataFrame | None = None) -> DataFrame:
+        """`(drop_id, feed, record_no, <record fields>)` of the drops in which no feed failed.
+
+        `drops` narrows that to its `drop_id` values, and its other columns join the records.
+        """
+        last_pages = self._ends.where("complete").selectExpr(*_FEED, "page_offset AS last_offset")
+        if drops is not None:
+            last_pages = materialize(last_pages.join(drops, "drop_id"), "api-drops")
+        kept = last_pages.drop("last_offset").columns
+        asked = self._placed.where(_IS_ASKED).dropDuplicates(_PAGE)
+        needed = lookup(asked, last_pages, _FEED, spread_by="page_offset", skew_of=self._pages)
+        return (
+            _with_records(needed.where("page_offset <= last_offset"), schemas.RECORD_FIELDS)
+            .selectExpr(*kept, "before", "posexplode_outer(records) AS (place, record)")
+            .where("place IS NOT NULL")
+            .selectExpr(*kept, "before + place + 1 AS record_no", "record.*")
+        )
 
 
 def fetch_pages(
@@ -78,7 +82,7 @@ def fetch_pages(
     timeout: float = TIMEOUT_SECONDS,
     connections: int = 4,
 ) -> DataFrame:
-    """Capture a live API as one drop of pages, for `read_pages`.
+    """Capture a live API as one drop of pages, for `PagedFeeds`.
 
     Per feed, task `i` of `connections` fetches pages `i`, `i + connections` and so on, up to its
     first page that is not full. A failed request is not retried: it is captured without a body.

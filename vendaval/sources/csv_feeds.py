@@ -19,20 +19,21 @@ def parse_files(delivered: DataFrame) -> DataFrame:
 
     Every file has its own header, whose names match in any order, case and padding. Absent
     columns and null markers give null; all else stays untrimmed text. There is no shuffle, so
-    this also works on a stream.
+    this also works on a stream. Further columns of `delivered` are repeated on its records.
     """
     wanted = constant_array(schemas.RECORD_FIELDS, "string")
     header = F.transform(split_values(F.get("lines", 0)), lambda name: F.lower(strip(name)))
     places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
     columns = [f"get(fields, places[{i}]) AS {n}" for i, n in enumerate(schemas.RECORD_FIELDS)]
+    kept = [name for name in delivered.columns if name not in ("file_name", "content")]
     return (
-        delivered.select("drop_id", F.expr(_FEED), split_records("content").alias("lines"))
+        delivered.select(*kept, F.expr(_FEED), split_records("content").alias("lines"))
         .withColumn("header", header)
         .withColumn("places", places)
-        .selectExpr("drop_id", "feed", "places", "posexplode_outer(lines) AS (record_no, line)")
+        .selectExpr(*kept, "feed", "places", "posexplode_outer(lines) AS (record_no, line)")
         .where("record_no > 0")
         .withColumn("fields", split_values("line"))
-        .selectExpr("drop_id", "feed", "bigint(record_no) AS record_no", *columns)
+        .selectExpr(*kept, "feed", "bigint(record_no) AS record_no", *columns)
     )
 
 

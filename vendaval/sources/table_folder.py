@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,10 @@ class TableFolder:
         paths = files.Files(self.spark, self.path).matches(self.path, f"*.{self.file_format}")
         return [StoredTable(self.spark, path, file_format=self.file_format) for path in paths]
 
+    def batches(self, names: Iterable[str]) -> set[str | None]:
+        """The batches that the named tables were saved in; more than one after a broken save."""
+        return {self.table(name).manifest().batch for name in names}
+
     def save(self, tables: Mapping[str, DataFrame], batch: str | None = None) -> None:
         """Replace the named tables, empty ones too, so that nothing stale is left to read."""
         saves = [partial(self.table(name).replace, rows, batch) for name, rows in tables.items()]
