@@ -3,16 +3,17 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import odd_data
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from vendaval.operators.analyses import SalesFilter, filter_sales
 from vendaval.operators.star import sales_wide
 from vendaval.plans.dashboard import NoDashboardData, load_dashboard
-from vendaval.queries import marts
+from vendaval.queries import marts, marts_sql, quality_sql
 from vendaval.runtime import files
 from vendaval.sources.database import Database
-from vendaval.sources.dataset import read_star
+from vendaval.sources.dataset import read_star, read_warehouse
 from vendaval.sources.table_folder import TableFolder
 
 # A made-up address that nothing answers to.
@@ -25,9 +26,9 @@ def star(spark, odd_dir):
 
 
 @pytest.fixture(scope="module")
-def database(spark, star, tmp_path_factory):
+def database(spark, odd_dir, tmp_path_factory):
     embedded = Database.embedded(spark, str(tmp_path_factory.mktemp("database") / "star"))
-    embedded.write_star(star)
+    embedded.write_tables(spark, read_warehouse(spark, odd_dir))
     return embedded
 
 
@@ -51,14 +52,35 @@ def test_sources_are_tried_in_order_and_give_the_same_sales(spark, star, databas
     assert origin() == "csv"
 
 
-def test_missing_extras_do_not_stop_the_dashboard(spark, database, tmp_path):
-    data = load_dashboard(spark, str(tmp_path), database)
+def test_missing_extras_do_not_stop_the_dashboard(spark, star, tmp_path):
+    TableFolder(spark, tmp_path).save(star._asdict())
+    data = load_dashboard(spark, str(tmp_path))
     counts = {row.tabela: row.registros for row in data.lineage().collect()}
     assert (counts["stg_businesses"], counts["fact_sales"]) == (0, len(odd_data.FACT_SALES))
     assert data.metrics().count() == 6
     assert data.latest_runs() is None
 
 
+def test_a_database_also_gives_lineage_and_runs(spark, odd_dir, database, tmp_path):
+    data = load_dashboard(spark, str(tmp_path), database)
+    assert_matches_sql(data.lineage(), odd_dir, quality_sql.LAYER_LINEAGE)
+    assert_matches_sql(data.latest_runs(), odd_dir, marts_sql.LATEST_RUNS)
+
+
+def test_a_load_that_doubled_rows_is_done_again(spark, database, monkeypatch):
+    rows = spark.range(5)
+    plain_write, repeated = DataFrameWriter.jdbc, []
+
+    def write_as_if_a_task_ran_twice(writer, url, table, **options):
+        plain_write(writer, url, table, **options)
+        if not repeated:
+            repeated.append(plain_write(rows.write.mode("append"), url, table, **options))
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_as_if_a_task_ran_twice)
+    database.write_table("numbers", rows)
+    assert_same_rows(database.read_table(spark, "numbers", rows.schema), zip(range(5)))
+
+
 def test_the_database_keeps_every_value(spark, star, database):
     for stored, original in zip(database.read_star(spark), star):
         assert_same_rows(stored, rows_of(original))

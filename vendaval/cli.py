@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vendaval import schemas
 from vendaval.operators import quality
 from vendaval.operators.audit import star_constraints
 from vendaval.plans.etl import Workspace, resume_etl, run_etl
@@ -91,12 +92,12 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Copy the star to a folder or, without one, to the configured database."""
-    star = _workspace(spark, args).warehouse.star()
+    """Copy the star to a folder or, without one, all tables to the configured database."""
+    warehouse = _workspace(spark, args).warehouse
     if args.to:
-        TableFolder(spark, args.to, args.format).save(star._asdict())
+        TableFolder(spark, args.to, args.format).save(warehouse.star()._asdict())
     elif database := Database.configured(spark):
-        database.write_star(star)
+        database.write_tables(spark, {name: warehouse[name].read() for name in schemas.WAREHOUSE})
     else:
         raise SystemExit(f"Give --to, or set {URL_SETTING}")
 

@@ -10,11 +10,11 @@ from functools import partial
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from vendaval import schemas
 from vendaval.operators import audit, marts
 from vendaval.operators.cleaning import Feeds
-from vendaval.operators.conform import conform
 from vendaval.operators.star import Star, sales_wide
 from vendaval.plans.transform import METRICS_TABLE, read_star
 from vendaval.runtime.session import run_together
@@ -63,12 +63,11 @@ class DashboardData:
         executions = self._optional("executions", schemas.EXECUTIONS)
         return None if executions is None else marts.latest_runs(executions)
 
-    def _optional(self, name: str, schema) -> DataFrame | None:
+    def _optional(self, name: str, schema: StructType) -> DataFrame | None:
         try:
             if isinstance(self.source, TableFolder):
                 return self.source.read(name, schema)
-            spark = self.star.fact_sales.sparkSession
-            return conform(self.source.read_table(spark, name, schema.names[0]), schema)
+            return self.source.read_table(self.star.fact_sales.sparkSession, name, schema)
         except _UNREADABLE:
             return None
 

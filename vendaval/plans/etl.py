@@ -73,7 +73,7 @@ def resume_etl(workspace: Workspace) -> int:
     batches = workspace.raw.batches(Feeds._fields) | workspace.processed.batches(Star._fields)
     if len(batches) > 1 or None in batches:
         raise RuntimeError("The last run stopped before it had saved its tables; run it again")
-    with workspace.warehouse.log.stage(RUN_STAGE) as run, scratch.scope(workspace.spark):
+    with workspace.warehouse.log.stage(RUN_STAGE) as run:
         run.rows = _load(workspace, reset=False, should_stop=None)
     return run.rows
 

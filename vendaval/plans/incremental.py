@@ -21,8 +21,7 @@ from vendaval.operators.totals import (
 from vendaval.plans.load import merge_feeds
 from vendaval.plans.merge import continue_keys, last_key
 from vendaval.plans.warehouse import Warehouse
-from vendaval.runtime import clock, files
-from vendaval.runtime.scratch import materialize
+from vendaval.runtime import clock, files, scratch
 from vendaval.sources.stored_table import StoredTable
 
 _MONTH = ("ano", "mes")
@@ -54,27 +53,31 @@ def upsert_fact(warehouse: Warehouse, raw: Feeds, batch_id: str | None = None) -
     batch_id = batch_id or clock.batch_id()
     table = warehouse["fact_sales"]
     stored = table.read()
-    businesses, sales = merge_feeds(warehouse, raw, number_sales=False)
-    by_position = Feeds(businesses, sales.withColumnRenamed("seq", "sale_key"))
+    with scratch.scope(warehouse.spark):
+        table.replace(_upserted(stored, merge_feeds(warehouse, raw, number_sales=False), batch_id))
+    action = (
+        F.when(F.col("sale_key") > last_key(stored, "sale_key"), "inserida")
+        .when(F.col("batch_id") == batch_id, "atualizada")
+        .otherwise("mantida")
+    )
+    return table.read().withColumn("acao", action)
+
+
+def _upserted(stored: DataFrame, keyed: Feeds, batch_id: str) -> DataFrame:
+    """Only ids and keys are matched, so while corrections are few the history is not shuffled."""
+    sales = keyed.transactions
+    by_position = keyed._replace(transactions=sales.withColumnRenamed("seq", "sale_key"))
     offered = build_fact_sales(by_position, batch_id).withColumnRenamed("sale_key", "seq")
 
-    # Only ids and keys are matched. While corrections are few, the history is never shuffled.
     stored_ids = stored.select("transaction_id", "sale_key")
     offered_ids = sales.select("transaction_id", "seq")
     matches = lookup(stored_ids, offered_ids, "transaction_id", spread_by="sale_key")
-    matches = materialize(matches.drop("transaction_id"), "matches")
+    matches = scratch.materialize(matches.drop("transaction_id"), "matches")
 
     kept = stored.join(matches, "sale_key", "anti")
     corrected = lookup(matches, offered, "seq", spread_by="sale_key")
     inserted = continue_keys(unseen(offered, matches, "seq"), "seq", "sale_key", stored, like=sales)
-    table.replace(union_all([kept, corrected, inserted]))
-
-    action = (
-        F.when(F.col("sale_key") > last_key(stored, "sale_key"), "inserida")
-        .when(F.col("batch_id") == batch_id, "atualizada")
-        .otherwise("mantida")
-    )
-    return table.read().withColumn("acao", action)
+    return union_all([kept, corrected, inserted])
 
 
 class MonthlyRevenue:

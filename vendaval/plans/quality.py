@@ -16,6 +16,7 @@ from vendaval.operators.quality import standard_suite
 from vendaval.operators.rejections import rejected_sales
 from vendaval.plans.views import AUDIT_VIEWS
 from vendaval.plans.warehouse import Warehouse
+from vendaval.runtime import scratch
 from vendaval.runtime.scratch import materialize
 from vendaval.runtime.session import run_together
 from vendaval.sources import reports
@@ -67,11 +68,12 @@ def quarantine_sales(raw: Feeds, table: StoredTable) -> dict[str, int]:
 def report_quality(raw: Feeds, quality_dir: str) -> dict:
     """Score the standard checks before and after cleaning, and store the report."""
     spark = raw.transactions.sparkSession
-    before, after = run_together(
-        spark,
-        lambda: standard_suite(*raw).collect(),
-        lambda: standard_suite(*_cleaned_for_checks(raw)).collect(),
-    )
+    with scratch.scope(spark):
+        before, after = run_together(
+            spark,
+            lambda: standard_suite(*raw).collect(),
+            lambda: standard_suite(*_cleaned_for_checks(raw)).collect(),
+        )
     report = reports.build_report(before, after)
     reports.save_report(spark, report, quality_dir)
     return report

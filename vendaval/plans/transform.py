@@ -13,7 +13,7 @@ from vendaval.operators.cleaning import Feeds
 from vendaval.operators.marts import business_metrics
 from vendaval.operators.quality import standard_suite
 from vendaval.operators.star import Star
-from vendaval.runtime import clock
+from vendaval.runtime import clock, scratch
 from vendaval.runtime.session import run_together
 from vendaval.sources import reports
 from vendaval.sources.table_folder import TableFolder
@@ -38,13 +38,14 @@ def transform(
     def check(feeds: Feeds) -> list[Row]:
         return [] if quality_dir is None else standard_suite(*feeds).collect()
 
-    keyed, before = run_together(spark, partial(modelling.key_feeds, raw), partial(check, raw))
-    _, after, removed = run_together(
-        spark,
-        partial(_save_tables, keyed, processed, batch_id),
-        partial(check, keyed),
-        partial(_removed_rows, raw, keyed),
-    )
+    with scratch.scope(spark):
+        keyed, before = run_together(spark, partial(modelling.key_feeds, raw), partial(check, raw))
+        _, after, removed = run_together(
+            spark,
+            partial(_save_tables, keyed, processed, batch_id),
+            partial(check, keyed),
+            partial(_removed_rows, raw, keyed),
+        )
     if quality_dir is not None:
         reports.save_report(spark, reports.build_report(before, after), quality_dir)
     log.info("Rows removed in batch %s: %s", batch_id, removed)

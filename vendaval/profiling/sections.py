@@ -62,7 +62,7 @@ def histograms(sheet: Sheet, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width bins (`faixa`) over each numeric column's range, empty ones included."""
     numbers = sheet.numbers.where("valor IS NOT NULL")
     ranges = numbers.groupBy("posicao").agg(F.min("valor").alias("lo"), F.max("valor").alias("hi"))
-    place = f"if(lo = hi, 1, int(least(1 + floor({bins} * (valor - lo) / (hi - lo)), {bins})))"
+    place = f"1 + if(lo = hi, 0, int(least(floor({bins} * (valor - lo) / (hi - lo)), {bins - 1})))"
     counts = (
         numbers.join(F.broadcast(ranges), "posicao")
         .groupBy("posicao", F.expr(f"{place} AS faixa"))

@@ -1,4 +1,4 @@
-"""The star in a relational database, reached over JDBC."""
+"""The warehouse tables in a relational database, reached over JDBC."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from vendaval import schemas
 from vendaval.operators.conform import conform
@@ -53,24 +54,18 @@ class Database:
         )
         return cls(f"jdbc:derby:{storage}:{path};create=true")
 
-    def write_star(self, star: Star) -> None:
-        """Create the four tables if absent and replace their rows."""
+    def write_tables(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
+        """Create the given warehouse tables if absent, and replace their rows."""
         first, *others = (
-            partial(self.write_table, name, conform(rows, schemas.STAR[name]))
-            for name, rows in star._asdict().items()
+            partial(self.write_table, name, conform(rows, schemas.WAREHOUSE[name]))
+            for name, rows in tables.items()
         )
         # The first connection may have to create the database.
         first()
-        run_together(star.fact_sales.sparkSession, *others)
+        run_together(spark, *others)
 
     def read_star(self, spark: SparkSession) -> Star:
-        """The four tables, each read in parallel over ranges of its key."""
-        return Star(
-            **{
-                name: conform(self.read_table(spark, name, schema.names[0]), schema)
-                for name, schema in schemas.STAR.items()
-            }
-        )
+        return Star(*(self.read_table(spark, name, schemas.STAR[name]) for name in Star._fields))
 
     def write_table(self, name: str, rows: DataFrame) -> None:
         """Replace a table's rows, keeping its definition, indexes and grants.
@@ -90,11 +85,13 @@ class Database:
             log.warning("%s holds %d rows instead of %d; loading it again", name, loaded, expected)
         raise RuntimeError(f"Could not load {name} with exactly {expected} rows")
 
-    def read_table(self, spark: SparkSession, name: str, key: str) -> DataFrame:
-        """A table, split over the connections by its integer column `key`."""
+    def read_table(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
+        """A table with the types of `schema`, split over the connections by its leading key."""
+        key = schema.names[0]
         bounds = f'SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM {name}'
         low, high = self._first_row(spark, bounds)
-        return spark.read.jdbc(
+        zoneless = any(column.dataType == TimestampNTZType() for column in schema)
+        rows = spark.read.option("preferTimestampNTZ", zoneless).jdbc(
             self.url,
             name,
             column=key,
@@ -103,6 +100,7 @@ class Database:
             numPartitions=self.connections,
             properties=dict(self.properties),
         )
+        return conform(rows, schema)
 
     def _first_row(self, spark: SparkSession, query: str) -> tuple:
         reader = spark.read.format("jdbc").options(url=self.url, query=query, **self.properties)
