@@ -76,7 +76,7 @@ def test_a_salted_lookup_spreads_hot_keys(spark, skewed, no_broadcast, many_part
     dimension = spark.range(400).selectExpr("id AS key", "id * 2 AS value")
     joined = lookup(skewed, dimension, "key", "left", spread_by="id")
     sizes = Counter(task for task, _ in rows_of(joined.select(F.spark_partition_id(), "value")))
-    assert max(sizes.values()) < 60_000 / 4
+    assert max(sizes.values()) < 1.5 * 60_000 / len(sizes)
 
 
 @pytest.mark.parametrize("threshold", [-1, 1000, 10**9])

@@ -32,6 +32,16 @@ def test_kinds_follow_from_values(spark):
     assert_same_rows(kinds.select("coluna", "tipo"), [(c, c.split("_")[0]) for c in cases])
 
 
+def test_the_preview_finds_the_first_values_of_a_sparse_column(spark):
+    table = spark.range(0, 6000, numPartitions=5).selectExpr(
+        "-id AS line",
+        "CASE WHEN id < 3800 THEN 'x' WHEN id < 4000 THEN string(id) END AS late",
+        "CASE WHEN id < 3800 THEN string(id) WHEN id % 10 = 0 THEN 'x' END AS rare",
+    )
+    expected = [("late", 1, "categorica", "numerica"), ("rare", 2, "numerica", "categorica")]
+    assert_same_rows(Sheet(table, "line").column_kinds(), expected)
+
+
 def test_decimal_commas_count_only_as_amounts(spark):
     table = text_table(spark, peso=["1", "2,5", "3", "R$ 1.000,00", "5", "7"])
     figures = ("mediana", "soma", "nulos")

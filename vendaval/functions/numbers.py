@@ -8,10 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vendaval.functions.columns import ColumnOrName, as_column, rare_case
-from vendaval.functions.text import SPACE, strip
+from vendaval.functions.text import SPACE
 
 # A plain cast would also accept `2f`, `0x1p3` and `NaN`, so the shape is checked first.
-_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_NUMBER = rf"\A{SPACE}*+([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?){SPACE}*+\z"
 
 # Nearly all values look like this. They need no rewriting and cannot overflow.
 _PLAIN = r"\A-?\d{1,18}+(?:\.\d*+)?\z"
@@ -26,7 +26,7 @@ def finite(column: ColumnOrName) -> Column:
 def parse_number(column: ColumnOrName) -> Column:
     """Read ASCII digits with optional sign, decimal point and exponent, ignoring outer spaces."""
     text = as_column(column)
-    return _read(text, strip(text))
+    return _read(text, text)
 
 
 def parse_amount(column: ColumnOrName) -> Column:
@@ -53,9 +53,7 @@ def unit_price(amount: ColumnOrName, units: ColumnOrName) -> Column:
 
 
 def _read(text: Column, rewritten: Column) -> Column:
-    checked = rare_case(rewritten, lambda bare: F.when(bare.rlike(_NUMBER), finite(_double(bare))))
-    return F.when(text.rlike(_PLAIN), _double(text)).otherwise(checked)
-
-
-def _double(text: Column) -> Column:
-    return text.cast("double")
+    """`text` as a double if it is plain, else `rewritten` if that has the shape of a number."""
+    shaped = F.regexp_extract(rewritten, _NUMBER, 1)
+    unusual = rare_case(shaped, lambda found: F.when(found != "", finite(found.cast("double"))))
+    return F.when(text.rlike(_PLAIN), text.cast("double")).otherwise(unusual)

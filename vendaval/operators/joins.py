@@ -14,6 +14,9 @@ from vendaval.runtime.session import local_frame
 # Hot keys are found in this share of the rows. The join itself always sees every row.
 _PROBE_FRACTION = 0.01
 
+# Salted pieces are much smaller than a partition, so that it matters little where they collide.
+_SALTS_PER_PARTITION = 16
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that one of them lacks is null there."""
@@ -41,10 +44,10 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to `dimension` (`inner`, `left`, `semi` or `anti`) without a straggler.
 
-    A side that passes the size check is broadcast. Otherwise every key that would fill
-    more than half a shuffle partition, null included, is salted: its rows are spread by the hash
-    of the column `spread_by`, and its dimension row is repeated to match. The salt is a function
-    of the row, so a retried task sends it to the same place.
+    A side that passes the size check is broadcast. Otherwise every key that would fill more than
+    half a shuffle partition, null included, is salted: its rows are spread by the hash of the
+    column `spread_by`, and its dimension row is repeated to match. The salt is a function of the
+    row, so a retried task sends it to the same place.
 
     `skew_of` is a frame with much the same keys as `rows` that is cheaper to probe.
     """
@@ -83,10 +86,10 @@ def unseen(offered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 
 def _fan_out(rows: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
-    """The hash of each hot key and the number of salts it needs: at most two keys per partition."""
-    pieces = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The hash of each hot key and its number of salts; at most two keys per partition are hot."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probed = rows.select(F.xxhash64(*keys).alias("key")).sample(_PROBE_FRACTION, seed=0)
-    counts = dict(probed.rollup("key").count().orderBy(F.desc("count")).head(pieces + 1))
+    counts = dict(probed.rollup("key").count().orderBy(F.desc("count")).head(2 * partitions + 1))
     total = counts.pop(None, 0)
-    needed = ((key, math.ceil(pieces * count / total)) for key, count in counts.items())
-    return [(key, salts) for key, salts in needed if salts > 1]
+    filled = {key: partitions * count / total for key, count in counts.items()}
+    return [(key, math.ceil(_SALTS_PER_PARTITION * n)) for key, n in filled.items() if n > 0.5]

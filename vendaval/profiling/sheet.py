@@ -28,6 +28,7 @@ CATEGORICAL = "categorica"
 _DECISIVE_PERCENT = 80
 _MIN_DATES = 3
 _PREVIEW_VALUES = 200
+_PREVIEW_ROWS = 1000
 
 _NUMBER_TYPES = (T.NumericType, T.BooleanType)
 _TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -132,7 +133,14 @@ class Sheet:
         `tipo_amostra` is what a preview of each column's first 200 values would say. It differs
         from `tipo` where a column changes its nature further down.
         """
-        facts, previews = run_together(self.spark, lambda: self.facts, self._preview)
+        facts, previews = run_together(self.spark, lambda: self.facts, self._preview_of_top_rows)
+        sparse = [
+            at
+            for at, preview in previews.items()
+            if preview["values"] < min(facts[at].values, _PREVIEW_VALUES)
+        ]
+        if sparse:
+            previews.update(self._preview(self._ordered_rows, sparse))
         kinds = [
             (name, at, facts[at].kind, replace(facts[at], **previews.get(at, {})).kind)
             for at, name in zip(self.positions, self.names)
@@ -157,13 +165,19 @@ class Sheet:
             facts[at] = ColumnFacts(is_constant=is_constant, typed_as=self._typed_as(at), **counts)
         return rows, facts
 
-    def _preview(self) -> dict[int, dict[str, int]]:
+    def _preview_of_top_rows(self) -> dict[int, dict[str, int]]:
+        """The top of the table settles all but sparse columns, and spares sorting their cells."""
         if not self._is_ordered:
             return {}
-        cells = {at: f"c{at}" for at in self._text_positions}
+        top = self._ordered_rows.select("ordem").orderBy("ordem").limit(_PREVIEW_ROWS)
+        rows = self._ordered_rows.where(F.col("ordem") <= top.agg(F.max("ordem")).first()[0])
+        previews = self._preview(rows, self._text_positions)
+        return {at: previews.get(at, {"values": 0}) for at in self._text_positions}
+
+    def _preview(self, rows: DataFrame, positions: Sequence[int]) -> dict[int, dict[str, int]]:
         place = F.row_number().over(Window.partitionBy("posicao").orderBy("ordem"))
         return self._count_readable(
-            unpivot(self._ordered_rows, cells, "string", "ordem")
+            unpivot(rows, {at: f"c{at}" for at in positions}, "string", "ordem")
             .where("valor IS NOT NULL")
             .withColumn("place", place)
             .where(F.col("place") <= _PREVIEW_VALUES)
