@@ -1,12 +1,16 @@
 """Properties of the physical plans that decide whether the jobs hold up on large tables."""
 
 import re
+from datetime import date
 
 import pytest
 
+from tests.compare import assert_matches_sql
+from vendaval.operators.analyses import SalesFilter
 from vendaval.operators.cleaning import accepted_sales, clean_businesses
 from vendaval.operators.rejections import rejected_sales
 from vendaval.queries import analyses, cleaning, extraction, marts, modelling, profiling, quality
+from vendaval.queries.analyses_sql import FILTERED_OVERVIEW
 from vendaval.sources.dataset import read_feeds
 
 # HotSpot never compiles a method with more bytecode than this.
@@ -69,6 +73,15 @@ def test_marts_read_only_the_columns_they_show(spark, small_dir):
     assert "ReadSchema: struct<date_key:bigint,valor:double>" in plan
 
 
+def test_a_period_reaches_the_scan_of_the_fact(spark, small_dir):
+    period = {"periodo": analyses.SAVED_SELECTIONS["periodo"]}
+    overview = analyses.filtered_overview(spark, small_dir, period)
+    assert "GreaterThanOrEqual(date_key,20230315)" in explain(overview, "formatted")
+    assert_matches_sql(overview, small_dir, f"FROM ({FILTERED_OVERVIEW}) WHERE selecao = 'periodo'")
+    never = {"futuro": SalesFilter(start=date(2999, 1, 1))}
+    assert analyses.filtered_overview(spark, small_dir, never).isEmpty()
+
+
 def test_files_are_parsed_without_a_shuffle(spark, small_dir):
     assert "Exchange" not in explain(extraction.extract_csv_feeds(spark, small_dir))
 

@@ -77,6 +77,10 @@ def filtered_overview(
         for period, (name, chosen) in zip(periods, selections.items())
     ]
     days = dim_time.withColumns(periods).where(" OR ".join(periods))
+    if all(chosen.start or chosen.end for chosen in selections.values()):
+        # Facts are stored roughly by date, so a range of keys lets the scan skip most of them.
+        first, last = days.selectExpr("min(date_key)", "max(date_key)").first()
+        fact = fact.where(F.col("date_key").between(F.lit(first), F.lit(last)))
     totals = _totals_by_period(fact, dim_business, days, "ano", "mes", *periods)
     month = ("selecao", "ano", "mes")
     return (
