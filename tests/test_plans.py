@@ -53,6 +53,7 @@ def whole_plans(settings):
 def test_plans_stay_in_compiled_code_without_cross_joins(spark, small_dir, whole_plans, query):
     result = query(spark, small_dir)
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", explain(result))
+    assert "from_json(ArrayType" not in explain(result), "a lookup table is parsed for every row"
     assert largest_method(result) < JIT_LIMIT
 
 
@@ -73,6 +74,12 @@ def test_marts_read_only_the_columns_they_show(spark, small_dir):
     assert "ReadSchema: struct<date_key:bigint,valor:double>" in plan
 
 
+@pytest.mark.parametrize("query", [analyses.channel_evolution, profiling.profile_time_series])
+def test_totals_that_are_used_twice_scan_their_table_once(spark, small_dir, whole_plans, query):
+    plan = explain(query(spark, small_dir), "formatted")
+    assert len(re.findall(r"(wh_fact_sales|uploaded_sheet)\.parquet", plan)) == 1
+
+
 def test_a_period_reaches_the_scan_of_the_fact(spark, small_dir):
     period = {"periodo": analyses.SAVED_SELECTIONS["periodo"]}
     overview = analyses.filtered_overview(spark, small_dir, period)

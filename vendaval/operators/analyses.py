@@ -194,12 +194,20 @@ def weekday_vs_weekend(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
 
 
 def channel_evolution(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
-    """Monthly revenue per channel, with the channel's share of its month."""
-    cents = F.round("soma_valor", 2)
-    whole_month = F.sum(cents).over(Window.partitionBy("ano", "mes"))
-    share = F.try_divide(cents.cast("double"), whole_month.cast("double"))
-    return roll_up(daily_totals(fact, dim_time, "canal"), "ano", "mes", "canal").select(
-        "ano", "mes", "canal", "qtd_vendas", revenue("receita"), share.alias("participacao")
+    """Monthly revenue per channel, with the channel's share of its month.
+
+    The month totals are broadcast; the calendar bounds their number.
+    """
+    channels = roll_up(daily_totals(fact, dim_time, "canal"), "ano", "mes", "canal")
+    # The filter keeps both uses of these totals alike, so that Spark computes them only once.
+    channels = channels.where("qtd_vendas > 0")
+    whole = F.expr("double(sum(round(soma_valor, 2))) AS whole")
+    months = channels.groupBy("ano", "mes").agg(whole)
+    return (
+        channels.join(F.broadcast(months), ["ano", "mes"])
+        .select("ano", "mes", "canal", "qtd_vendas", revenue("receita"), "whole")
+        .withColumn("participacao", F.try_divide("receita", "whole"))
+        .drop("whole")
     )
 
 

@@ -59,7 +59,10 @@ def numeric_statistics(sheet: Sheet) -> DataFrame:
 
 
 def histograms(sheet: Sheet, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Equal-width bins (`faixa`) over each numeric column's range, empty ones included."""
+    """Equal-width bins (`faixa`) over each numeric column's range, empty ones included.
+
+    The ranges, one row per column, are broadcast back to the values.
+    """
     numbers = sheet.numbers.where("valor IS NOT NULL")
     ranges = numbers.groupBy("posicao").agg(F.min("valor").alias("lo"), F.max("valor").alias("hi"))
     place = f"1 + if(lo = hi, 0, int(least(floor({bins} * (valor - lo) / (hi - lo)), {bins - 1})))"
@@ -140,7 +143,10 @@ def top_values(sheet: Sheet, count: int = TOP_VALUES) -> DataFrame:
 
 
 def time_series(sheet: Sheet, max_points: int = MAX_SERIES_POINTS) -> DataFrame:
-    """Rows per second-precise moment of each date column, or per month above `max_points`."""
+    """Rows per second-precise moment of each date column, or per month above `max_points`.
+
+    The choice of grain, one row per column, is broadcast back to the counted moments.
+    """
     second = "valor - make_dt_interval(0, 0, 0, extract(SECOND FROM valor) % 1)"
     points = (
         sheet.moments()

@@ -1,6 +1,6 @@
 """Every job as a function of `(spark, data_dir)` that returns its result.
 
 `data_dir` is a data folder (see `sources.dataset`) and is only read. Jobs that store tables do so
-in a scratch workspace, on copies. Each module has a sibling `<module>_sql` that states the same
-results in DuckDB's SQL, as an independent check.
+in a scratch workspace, on copies. Where SQL can state the results of a module, its sibling
+`<module>_sql` does so for DuckDB, as an independent check.
 """

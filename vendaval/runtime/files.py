@@ -28,8 +28,7 @@ class Files:
     """The Hadoop file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(str(location)).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self, path: str) -> str:
@@ -68,6 +67,9 @@ class Files:
         if self.exists(path) or not self._system.rename(self._path(draft), self._path(path)):
             raise FileExistsError(f"{path} was written by another job")
 
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
     def make_private_folder(self, parent: str, label: str) -> PrivateFolder:
         """Create a folder under a fresh name that nothing else can be using."""
         path = join(parent, f"{label}-{uuid.uuid4().hex}")

@@ -68,7 +68,7 @@ class Database:
         return Star(*(self.read_table(spark, name, schemas.STAR[name]) for name in Star._fields))
 
     def write_table(self, name: str, rows: DataFrame) -> None:
-        """Replace a table's rows, keeping its definition, indexes and grants.
+        """Replace a table's rows. Where Spark can truncate it, its indexes and grants stay.
 
         A task whose executor is lost just after committing runs again and doubles its rows. The
         count shows this, and the table is then loaded anew.

@@ -133,11 +133,10 @@ class StoredTable:
         if not version.folders:
             return conform(self.spark.range(0).select(), version.schema).limit(0)
         reader = typed_reader(self.spark, version.schema, self.file_format).option("lineSep", "\n")
+        if self.partition_by:
+            reader = reader.option("basePath", files.join(self.path, "data"))
         paths = [files.literal(self._locate(folder)) for folder in version.folders]
-        if not self.partition_by:
-            return reader.option("recursiveFileLookup", True).load(paths)
-        partitioned = reader.option("basePath", files.join(self.path, "data")).load(paths)
-        return conform(partitioned, version.schema)
+        return conform(reader.load(paths), version.schema)
 
     def draft(self, rows: Rows) -> Draft:
         """Write `rows` without showing them to readers, so that they can be checked first.
@@ -165,19 +164,19 @@ class StoredTable:
 
     def replace(self, rows: Rows, batch: int | str | None = None) -> None:
         """Make `rows` the whole table."""
-        self._publish(rows, batch, keep=lambda old, new: ())
+        self._publish(self.manifest(), (), self.draft(rows), batch)
 
     def append(self, rows: Rows, batch: int | str | None = None) -> None:
-        self._publish(rows, batch, keep=lambda old, new: old)
+        """Add `rows`, creating the table if need be."""
+        current = self.manifest()
+        self._publish(current, current.folders, self.draft(rows), batch)
 
     def replace_partitions(self, rows: Rows, batch: int | str | None = None) -> None:
         """Replace the partitions that occur in `rows` and leave the others' files as they are."""
-
-        def untouched(old: Sequence[str], new: Sequence[str]) -> list[str]:
-            replaced = {_partition_of(folder) for folder in new}
-            return [folder for folder in old if _partition_of(folder) not in replaced]
-
-        self._publish(rows, batch, keep=untouched)
+        current, draft = self.manifest(), self.draft(rows)
+        replaced = {_partition_of(folder) for folder in draft.folders}
+        kept = [folder for folder in current.folders if _partition_of(folder) not in replaced]
+        self._publish(current, kept, draft, batch)
 
     def compact(self, max_folders: int = 32) -> None:
         """Rewrite a table that many appends have scattered over more than `max_folders` folders."""
@@ -190,9 +189,11 @@ class StoredTable:
             self.clear()
 
     def clear(self) -> None:
+        """Leave the table without rows."""
         self.replace(Draft((), self.schema))
 
     def drop(self) -> None:
+        """End the table's existence. Its files stay until they are expired."""
         current = self.manifest()
         if current.schema is not None:
             self._commit(Manifest(current.version + 1))
@@ -202,12 +203,11 @@ class StoredTable:
         location = files.Files(self.spark, source).absolute(source)
         self.replace(Draft((location,), self.schema))
 
-    def _publish(self, rows: Rows, batch: int | str | None, keep: Callable) -> None:
-        current = self.manifest()
-        draft = self.draft(rows)
-        folders = (*keep(current.folders, draft.folders), *draft.folders)
+    def _publish(
+        self, current: Manifest, kept: Sequence[str], draft: Draft, batch: int | str | None
+    ) -> None:
         label = current.batch if batch is None else batch
-        self._commit(Manifest(current.version + 1, folders, draft.schema, label))
+        self._commit(Manifest(current.version + 1, (*kept, *draft.folders), draft.schema, label))
 
     def _commit(self, manifest: Manifest) -> None:
         schema = None if manifest.schema is None else manifest.schema.jsonValue()

@@ -31,6 +31,7 @@ from vendaval.sources.table_folder import TableFolder
 from vendaval.streaming.arrivals import delivered_rows, first_arrivals, with_tallies
 
 _SALE_ID = "transaction_id"
+_ESSENTIALS = ("seq", _SALE_ID, "business_id", "data_venda", "valor")
 
 
 def ingest_staging(delivered: DataFrame, staging: TableFolder) -> DataStreamWriter:
@@ -72,7 +73,7 @@ def daily_revenue(
         totals = roll_up(union_all(parts), "data", "regiao")
         table.replace(totals.select("*", revenue("receita"), average_ticket()), number)
 
-    return _tallied(sales, table, update)
+    return _tallied(sales.select(*_ESSENTIALS), table, update)
 
 
 def monitor_quality(
@@ -101,8 +102,7 @@ def monitor_quality(
             counts = union_all(parts).groupBy("ordem").agg(*sums)
             table.replace(quality.with_verdicts(counts, rules), number)
 
-    checked = sales.select("seq", _SALE_ID, "business_id", "data_venda", "valor", "avaliacao")
-    return _tallied(checked, table, update)
+    return _tallied(sales.select(*_ESSENTIALS, "avaliacao"), table, update)
 
 
 def merge_businesses(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ _FEED_BYTES_PER_PARTITION = 2**30
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """The Parquet files that are delivered anywhere below `inbox`, as a stream."""
+    files.Files(spark, inbox).make_folder(inbox)
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     return reader.parquet(files.literal(inbox))
 
@@ -72,17 +73,24 @@ def replay(
 ) -> None:
     """Feed a whole stored table to `job` in about equal deliveries, ascending by `order`.
 
-    The inbox and the checkpoint are made below `folder`. The stream stops after each delivery
-    and restarts from the checkpoint for the next, and it can go on with live files from there.
+    `order` is an integer column without nulls. The inbox and the checkpoint are made below
+    `folder`. The stream stops after each delivery and restarts from the checkpoint for the next,
+    and it can go on with live files from there.
     """
     spark = rows.sparkSession
     inbox, checkpoint = files.join(folder, "inbox"), files.join(folder, "checkpoint")
-    cuts = rows.approxQuantile(order, [i / deliveries for i in range(deliveries)], 0.01)[1:]
-    reached = [F.lit(True), *(F.col(order) > int(cut) for cut in sorted(set(cuts))), F.lit(False)]
     by_size = estimated_bytes(rows) // _FEED_BYTES_PER_PARTITION
     partitions = max(by_size, spark.sparkContext.defaultParallelism)
-    writer = None
-    for number, (this, following) in enumerate(zip(reached, reached[1:])):
-        rows.where(this & ~following).write.parquet(files.join(inbox, f"delivery-{number:06d}"))
-        writer = writer or job(read_inbox(spark, inbox, rows.schema))
+    writer = job(read_inbox(spark, inbox, rows.schema))
+    for number, delivery in enumerate(_slices(rows, order, deliveries)):
+        delivery.write.parquet(files.join(inbox, f"delivery-{number:06d}"))
         catch_up(spark, writer, checkpoint, partitions)
+
+
+def _slices(rows: DataFrame, order: str, count: int) -> Iterator[DataFrame]:
+    """Up to `count` ascending slices that together hold every row once."""
+    cuts = rows.approxQuantile(order, [i / count for i in range(count)], 0.01)[1:]
+    for cut in sorted({min(int(cut), 2**63 - 1) for cut in cuts}):
+        yield rows.where(F.col(order) <= cut)
+        rows = rows.where(F.col(order) > cut)
+    yield rows
