@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import os
-from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
 from tests import odd_data
-from vendaval.runtime.session import session_builder
+from vendaval.runtime.session import changed_settings, session_builder
 
 
 @pytest.fixture(scope="session")
@@ -58,25 +58,10 @@ def empty_dir(tmp_path_factory) -> str:
     return odd_data.write_folder(tmp_path_factory.mktemp("empty"), empty=True)
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def settings(spark):
     """A context manager that changes session settings for its block."""
-
-    @contextmanager
-    def changed(values: dict[str, object]):
-        before = {name: spark.conf.get(name, None) for name in values}
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
-
-    return changed
+    return partial(changed_settings, spark)
 
 
 @pytest.fixture

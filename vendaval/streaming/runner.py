@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from vendaval.operators.joins import estimated_bytes
 from vendaval.runtime import files
+from vendaval.runtime.session import changed_settings
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_DEFAULTS = {
@@ -24,6 +26,8 @@ _STATE_DEFAULTS = {
 # A replay gives each state partition the ids of about this much stored feed.
 _FEED_BYTES_PER_PARTITION = 2**30
 
+_starting = threading.Lock()
+
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """The Parquet files that are delivered anywhere below `inbox`, as a stream."""
@@ -41,20 +45,12 @@ def start(
     disk rather than to the heap. Its number of `partitions`, by default that of a shuffle, is
     fixed at the first start. The stream copies these settings; the session keeps its own.
     """
-    own = {name: spark.conf.get(name, None) for name in (*_STATE_DEFAULTS, _PARTITIONS)}
-    wanted = {name: value for name, value in _STATE_DEFAULTS.items() if own[name] is None}
-    if partitions is not None:
-        wanted[_PARTITIONS] = str(partitions)
-    try:
-        for name, value in wanted.items():
-            spark.conf.set(name, value)
-        return job.option("checkpointLocation", checkpoint).start()
-    finally:
-        for name in wanted:
-            if own[name] is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, own[name])
+    with _starting:
+        wanted = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+        if partitions is not None:
+            wanted[_PARTITIONS] = partitions
+        with changed_settings(spark, wanted):
+            return job.option("checkpointLocation", checkpoint).start()
 
 
 def catch_up(
