@@ -58,6 +58,15 @@ def test_ranges_can_be_cut_from_a_cheaper_frame(spark):
     assert sorted(rows_of(numbered)) == expected
 
 
+def test_many_ranges_are_even_and_in_order(spark, monkeypatch):
+    monkeypatch.setattr("vendaval.operators.ordering._RANGE_ROWS", (1000, 1000))
+    feed = spark.range(37_000, numPartitions=5).selectExpr("-3 * id AS seq")
+    numbered = number_rows(feed, ["seq"], "key", like=feed)
+    assert numbered.where("key != 37000 + seq / 3").isEmpty()
+    sizes = [size for _, size in numbered.groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) == 37 and sum(sizes) == 37_000 and max(sizes) < 1500
+
+
 def test_running_totals_are_exact(spark, many_partitions):
     values = [Decimal(random.Random(i).randint(-500, 10**17)) / 100 for i in range(400)]
     rows = local_frame(spark, enumerate(values), "i int, value decimal(30,2)").repartition(3)

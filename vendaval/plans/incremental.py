@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -18,7 +20,7 @@ from vendaval.operators.totals import (
     roll_up,
     sales_totals,
 )
-from vendaval.plans.load import merge_feeds
+from vendaval.plans.load import draft_from_feeds
 from vendaval.plans.merge import continue_keys, last_key
 from vendaval.plans.warehouse import Warehouse
 from vendaval.runtime import clock, files, scratch
@@ -53,8 +55,8 @@ def upsert_fact(warehouse: Warehouse, raw: Feeds, batch_id: str | None = None) -
     batch_id = batch_id or clock.batch_id()
     table = warehouse["fact_sales"]
     stored = table.read()
-    with scratch.scope(warehouse.spark):
-        table.replace(_upserted(stored, merge_feeds(warehouse, raw, number_sales=False), batch_id))
+    build = partial(_upserted, stored, batch_id)
+    table.replace(draft_from_feeds(warehouse, raw, build, number_sales=False))
     action = (
         F.when(F.col("sale_key") > last_key(stored, "sale_key"), "inserida")
         .when(F.col("batch_id") == batch_id, "atualizada")
@@ -63,7 +65,7 @@ def upsert_fact(warehouse: Warehouse, raw: Feeds, batch_id: str | None = None) -
     return table.read().withColumn("acao", action)
 
 
-def _upserted(stored: DataFrame, keyed: Feeds, batch_id: str) -> DataFrame:
+def _upserted(stored: DataFrame, batch_id: str, keyed: Feeds) -> DataFrame:
     """Only ids and keys are matched, so while corrections are few the history is not shuffled."""
     sales = keyed.transactions
     by_position = keyed._replace(transactions=sales.withColumnRenamed("seq", "sale_key"))

@@ -87,23 +87,36 @@ def load_star(
 
 def refresh_fact(warehouse: Warehouse, raw: Feeds, batch_id: str | None = None) -> int:
     """Replace the fact straight from the raw feeds, adding what the dimensions lack."""
-    batch_id = batch_id or clock.batch_id()
-    with scratch.scope(warehouse.spark):
-        fact = modelling.build_fact_sales(merge_feeds(warehouse, raw), batch_id)
-        return replace_fact(warehouse["fact_sales"], fact)
+    build = partial(modelling.build_fact_sales, batch_id=batch_id or clock.batch_id())
+    return replace_fact(warehouse["fact_sales"], draft_from_feeds(warehouse, raw, build))
 
 
-def merge_feeds(warehouse: Warehouse, raw: Feeds, *, number_sales: bool = True) -> Feeds:
-    """Merge the feeds into all three dimensions; returns `key_feeds` under the stored keys."""
+def draft_from_feeds(
+    warehouse: Warehouse,
+    raw: Feeds,
+    build_fact: Callable[[Feeds], DataFrame],
+    *,
+    number_sales: bool = True,
+) -> Draft:
+    """Merge the feeds into all three dimensions, and write a fact that is not yet published.
+
+    `build_fact` gets the result of `key_feeds` under the stored business keys.
+    """
 
     def stored_businesses(delivered: DataFrame) -> DataFrame:
         merge_business_feed(warehouse, delivered)
         in_feed = delivered.select("business_id").distinct()
         return warehouse["dim_business"].read().join(in_feed, "business_id", "semi")
 
-    keyed = modelling.key_feeds(raw, stored_businesses, number_sales=number_sales)
-    merge_dates(warehouse["dim_time"], materialize(modelling.build_dim_time(keyed.transactions)))
-    return keyed
+    with scratch.scope(warehouse.spark):
+        keyed = modelling.key_feeds(raw, stored_businesses, number_sales=number_sales)
+        dates = modelling.build_dim_time(keyed.transactions)
+        draft, _ = run_together(
+            warehouse.spark,
+            lambda: warehouse["fact_sales"].draft(build_fact(keyed)),
+            lambda: merge_dates(warehouse["dim_time"], materialize(dates, "dates")),
+        )
+    return draft
 
 
 def merge_business_feed(warehouse: Warehouse, raw_businesses: DataFrame) -> None:

@@ -150,20 +150,25 @@ class Sheet:
 
     @cached_property
     def _census(self) -> tuple[int, dict[int, ColumnFacts]]:
-        """The row count and the facts of every column, from two scans without a real shuffle."""
-        extent = self.rows.selectExpr(
-            "count(*)",
-            f"array({', '.join(f'count(c{at})' for at in self.positions)})",
-            f"array({', '.join(f'min(c{at}) <=> max(c{at})' for at in self.positions)})",
-        )
-        (rows, values, constant), readable = run_together(
-            self.spark, extent.first, lambda: self._count_readable(self.texts(self._text_positions))
+        """The row count and the facts of every column, from scans without a real shuffle."""
+        texts = self._text_positions
+        # Text extremes cannot be compiled, and would slow down the typed ones in the same scan.
+        groups = [group for group in (texts, sorted({*self.positions} - {*texts})) if group]
+        readable, *extents = run_together(
+            self.spark,
+            lambda: self._count_readable(self.texts(texts)),
+            *(self._extents(group).first for group in groups),
         )
         facts = {}
-        for at, count, is_constant in zip(self.positions, values, constant):
+        for at, count, is_constant in sorted(c for extent in extents for c in extent.columns):
             counts = {**readable.get(at, {}), "values": count}
             facts[at] = ColumnFacts(is_constant=is_constant, typed_as=self._typed_as(at), **counts)
-        return rows, facts
+        return extents[0].rows, facts
+
+    def _extents(self, positions: Sequence[int]) -> DataFrame:
+        """One row: the `rows`, and per column its position, values and whether they are equal."""
+        columns = [f"struct({at}, count(c{at}), min(c{at}) <=> max(c{at}))" for at in positions]
+        return self.rows.selectExpr("count(*) AS rows", f"array({', '.join(columns)}) AS columns")
 
     def _preview_of_top_rows(self) -> dict[int, dict[str, int]]:
         """The top of the table settles all but sparse columns, and spares sorting their cells."""
