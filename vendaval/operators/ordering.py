@@ -92,8 +92,6 @@ def _ranges_like(rows: DataFrame, like: DataFrame, order: str) -> DataFrame:
 def _carry_over_ranges(local: DataFrame, name: str, range_total: Column) -> DataFrame:
     """Turn totals within ranges into overall ones. One number per range is collected."""
     written = materialize(local, name)
-    if len(written.inputFiles()) <= 1:
-        return written.drop("_range")
     totals = dict(written.groupBy("_range").agg(range_total).collect())
     ranges = range(max(totals, default=0))
     before = accumulate((totals.get(index, 0) for index in ranges), initial=0)
