@@ -4,11 +4,12 @@ This is randomised contraction (Bögeholz, Brand and Todor, "In-database connect
 analysis", 2020). Each step merges every node into the one with the lowest hash that it is seen to
 be joined to. That shrinks the graph by a constant factor whatever its shape, so the steps grow
 with the logarithm of its size and not with its diameter. Tasks follow whole chains within the
-edges they hold, which saves most steps once the graph is small.
+edges they hold, so the step in which the remaining edges fit one chunk is the last.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,8 +31,11 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     """
     edges = _simple(edges)
     merges = []
-    while not merges or not edges.isEmpty():
-        merges.append(_lowest_in_reach(edges, len(merges), chunk_edges))
+    while True:
+        chunks = math.ceil(edges.count() / chunk_edges)
+        merges.append(_lowest_in_reach(edges.coalesce(max(chunks, 1)), len(merges), chunk_edges))
+        if chunks <= 1:
+            break
         renamed = edges.withColumn("edge", F.xxhash64("a", "b"))
         for end in ("a", "b"):
             renamed = _rename(renamed, merges[-1], end, spread_by="edge")

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vendaval.runtime import files
+from vendaval.runtime.session import changed_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Makes Spark drop a query's shuffle files when it ends, and not at some later garbage collection.
+_EAGER_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -44,10 +48,14 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     This cuts the lineage like a reliable checkpoint, but later readers can still prune columns
     and the optimiser learns the true size.
     """
-    spark = rows.sparkSession
+    return _write(rows, new_folder(rows.sparkSession, label))
+
+
+def distill(spark: SparkSession, build: Callable[[], DataFrame], label: str = "rows") -> DataFrame:
+    """Materialise what `build` returns, and release the tables and shuffle files it needed."""
     folder = new_folder(spark, label)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(files.literal(folder))
+    with scope(spark), changed_settings(spark, _EAGER_SHUFFLE_CLEANUP):
+        return _write(build(), folder)
 
 
 @contextmanager
@@ -63,6 +71,11 @@ def scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _write(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(folder))
+
+
 def _application_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
