@@ -7,7 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendaval.llm import credentials, packing, simhash, top_k, units
+from vendaval.llm import (
+    credentials,
+    decontamination,
+    edit_join,
+    packing,
+    privacy,
+    simhash,
+    suffixes,
+    top_k,
+    toxicity,
+    units,
+)
+from vendaval.llm.corpus import DOCUMENT, list_per_document, texts
 from vendaval.llm.tokens import Vocabulary, tokenizer_file
 from vendaval.sources.dataset import read_table
 
@@ -15,6 +27,21 @@ TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 QUERY_EVERY = 50
 NEIGHBOURS = 5
+FOLDS = 5
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds benchmark items, which ones and where."""
+    docs = read_table(spark, data_dir, "documents")
+    found = decontamination.find_contamination(docs, read_table(spark, data_dir, "benchmark"))
+    match = F.struct("start_word", "n_words", "item_id", "distance", "similarity")
+    return list_per_document(texts(docs).select(DOCUMENT), found, match, "matches").select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size("matches").cast("long").alias("n_items"),
+        F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("similarity"),
+        "matches",
+    )
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +69,24 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k.top_k(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
 
 
+def similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one up to two edits."""
+    return _edits(edit_join.dedup_similar_lines(read_table(spark, data_dir, "documents")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned without the labels of the held-out fifth."""
+    docs = read_table(spark, data_dir, "documents")
+    scores, _ = toxicity.score_toxicity(docs, training_labels(spark, data_dir))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that may be learned from."""
+    return read_table(spark, data_dir, "labels").where(~_is_held_out())
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in every document. A source is an owner and a document a repository."""
     scanned = credentials.scan_secrets(read_table(spark, data_dir, "documents"))
@@ -62,6 +107,29 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that repeat, and a digest of the rest."""
+    cut = suffixes.remove_repeats(read_table(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document, and the words that would give it away."""
+    found = privacy.find_personal_data(read_table(spark, data_dir, "documents"))
+    summary = _span_summary("spans", privacy.KINDS, list(privacy.PATTERNS), ("place", "start"))
+    return found.select("doc_id", *summary)
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
+
+
 def _edits(edited: DataFrame) -> DataFrame:
     lost = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return edited.select(
