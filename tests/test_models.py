@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, connect, rows_of
-from vendaval.models import forecast, ratings, segments
+from vendaval.models import forecast, ratings, seasonality, segments
 from vendaval.queries import analyses, cleaning, profiling
 from vendaval.queries.cleaning_sql import CLEAN_BUSINESSES
 from vendaval.queries.marts_sql import BUSINESS_RANKING, DATED_SALES, KNOWN_SALES
@@ -189,3 +189,19 @@ def test_rating_estimates_beat_the_mean_without_seeing_the_test(spark, data_root
     changed = fact.withColumn("avaliacao", F.when(is_test, 1.0).otherwise(F.col("avaliacao")))
     again = ratings.predict_ratings(changed, star.dim_business)
     assert_same_rows(again.drop("avaliacao"), rows_of(found.drop("avaliacao")))
+
+
+@pytest.mark.parametrize(
+    ("module", "limit", "query"),
+    [
+        (seasonality, "_MAX_SWEEPS", analyses.seasonal_baseline),
+        (segments, "_MAX_STEPS", analyses.segment_businesses),
+        (forecast, "_MAX_NEWTON_STEPS", analyses.forecast_daily_sales),
+    ],
+)
+def test_a_fit_that_runs_out_of_steps_says_so(
+    spark, small_dir, monkeypatch, caplog, module, limit, query
+):
+    monkeypatch.setattr(module, limit, 0)
+    query(spark, small_dir)
+    assert "had not converged" in caplog.text

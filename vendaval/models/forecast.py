@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ _OUTLOOK = """struct<day int, mes int, dia_semana int,
 _RIDGE = 1.0
 _MAX_NEWTON_STEPS = 100
 
+log = logging.getLogger(__name__)
+
 
 def forecast_daily_sales(
     fact: DataFrame,
@@ -131,4 +135,6 @@ def _fit_daily_totals(
         weights += step / max(change, 1.0)
         if change < 1e-9:
             break
+    else:
+        log.warning("The forecast had not converged after %d steps", _MAX_NEWTON_STEPS)
     return np.exp(design @ weights)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ _EFFECTS = ["ano", "mes", "dia_semana"]
 _TOLERANCE = 1e-13
 _MAX_SWEEPS = 100_000
 
+log = logging.getLogger(__name__)
+
 
 def seasonal_baseline(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
     """Per date: its sales, the `esperado` number and their ratio `indice`.
@@ -54,4 +58,6 @@ def fit_margins(levels: np.ndarray, start: np.ndarray, observed: np.ndarray) ->
             fitted = fitted * (target / np.where(current > 0, current, 1))[group]
         if (np.abs(fitted - previous) <= _TOLERANCE * previous).all():
             break
+    else:
+        log.warning("The seasonal effects had not converged after %d sweeps", _MAX_SWEEPS)
     return fitted

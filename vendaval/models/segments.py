@@ -6,6 +6,8 @@ on how they are partitioned, and businesses would change segment from run to run
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -28,6 +30,8 @@ _SETTLED = 0.02
 # Sums of doubles vary in their last bits with row order; rounding hides that.
 _DECIMALS = 9
 
+log = logging.getLogger(__name__)
+
 
 def segment_businesses(
     fact: DataFrame, dim_business: DataFrame, segments: int = SEGMENTS
@@ -52,6 +56,8 @@ def segment_businesses(
         if len(moved) < len(clusters):
             break
         centres, clusters = means, moved
+    else:
+        log.warning("The segments had not converged after %d steps", _MAX_STEPS)
 
     by_volume = sorted(clusters, key=lambda cluster: (-cluster.sales, cluster.lowest_key))
     numbers = constant_array([by_volume.index(cluster) + 1 for cluster in clusters], "int")
@@ -105,6 +111,8 @@ def _weighted_kmeans(places: np.ndarray, weights: np.ndarray, count: int, seed:
         centres, is_stable, members = means, (moved == members).all(), moved
         if is_stable:
             break
+    else:
+        log.warning("Start %d of the segments had not converged after %d steps", seed, _MAX_STEPS)
     return centres
 
 
