@@ -28,6 +28,10 @@ WEEKDAY_NAMES = ("Segunda", "Terça", "Quarta", "Quinta", "Sexta", "Sábado", "D
 _YEAR = r"(?!0000)\d{4}"
 _ISO_DAY = rf"{_YEAR}-\d\d?-\d\d?"
 _TIME = r"\d\d?:\d\d?:\d\d?"
+_EXPORTED = (
+    rf"\A{SPACE}*+({_ISO_DAY})(?:{SPACE}++|T)(\d\d?:\d\d?(?::\d\d?(?:\.\d++)?)?)"
+    rf"(?:Z|([+-])([01]\d|2[0-3]):?([0-5]\d))?{SPACE}*+\z"
+)
 
 # Each accepted form of a day, with its rewriting as year-month-day.
 _DAY_FORMS = (
@@ -58,6 +62,23 @@ def parse_moment(column: ColumnOrName, *, allow_t: bool = False) -> Column:
     return F.when(is_iso, text).otherwise(rare_case(text, rewritten)).try_cast("timestamp_ntz")
 
 
+def parse_utc_moment(column: ColumnOrName) -> Column:
+    """`parse_moment` with a `T`, and also the timestamps of exports, converted to UTC.
+
+    Their time may lack seconds or have a fraction, which is cut off, and may end in `Z`, `±hh:mm`
+    or `±hhmm`. Without a zone it counts as UTC.
+    """
+
+    def exported(text: Column) -> Column:
+        parts = (F.regexp_extract(text, _EXPORTED, group) for group in range(1, 6))
+        day, time, sign, hours, minutes = parts
+        ahead = (F.coalesce(F.concat(sign, n).try_cast("int"), F.lit(0)) for n in (hours, minutes))
+        local = F.concat_ws(" ", day, F.substring_index(time, ".", 1)).try_cast("timestamp_ntz")
+        return local - F.make_dt_interval(F.lit(0), *ahead)
+
+    return F.coalesce(parse_moment(column, allow_t=True), rare_case(as_column(column), exported))
+
+
 def parse_date(column: ColumnOrName) -> Column:
     """The day of `parse_moment`."""
     return parse_moment(column).cast("date")
@@ -69,6 +90,13 @@ def date_key(column: ColumnOrName) -> Column:
     return (F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)).cast("long")
 
 
+def date_of_key(column: ColumnOrName) -> Column:
+    """The date of a number `yyyymmdd`; null unless it has eight digits and the day exists."""
+    key = as_column(column)
+    dashed = F.regexp_replace(key.cast("string"), r"(\d{4})(\d\d)(\d\d)", "$1-$2-$3")
+    return F.when(key.between(10**7, 10**8 - 1), dashed.try_cast("date"))
+
+
 def calendar_columns(column: ColumnOrName) -> dict[str, Column]:
     """The columns of the time dimension for a date. Weekdays count from 0 on Monday."""
     day = as_column(column)

@@ -12,7 +12,7 @@ from vendaval.profiling import sections
 from vendaval.profiling.insights import insights
 from vendaval.profiling.sheet import Sheet
 from vendaval.runtime.scratch import materialize
-from vendaval.runtime.session import local_frame, run_together
+from vendaval.runtime.session import run_together
 from vendaval.sources.csv_files import read_csv
 
 _FILE_ORDER = "_row_no"
@@ -54,13 +54,13 @@ class Profile:
         )
 
 
-def profile_table(
-    table: DataFrame, order_column: str | None = None, *, amounts: bool = False
-) -> Profile:
-    """Detect each column's kind from its values, then compute the sections side by side."""
-    sheet = Sheet(table, order_column, amounts=amounts)
-    detected = zip(sheet.names, (facts.kind for facts in sheet.facts.values()))
-    kinds = local_frame(sheet.spark, detected, "coluna string, tipo string")
+def profile_table(table: DataFrame, order_column: str | None = None, **readings: bool) -> Profile:
+    """Detect each column's kind from its values, then compute the sections side by side.
+
+    `readings` are the options of `Sheet`: `amounts` and `zoned`.
+    """
+    sheet = Sheet(table, order_column, **readings)
+    kinds = sheet.kinds()
 
     def compute(section) -> DataFrame:
         return materialize(section(sheet), section.__name__)
@@ -75,7 +75,7 @@ def profile_table(
     return Profile(sheet, kinds, *run_together(sheet.spark, *(partial(compute, s) for s in wanted)))
 
 
-def profile_csv(spark: SparkSession, path: str, *, amounts: bool = False) -> Profile:
+def profile_csv(spark: SparkSession, path: str, **readings: bool) -> Profile:
     """Profile any headed CSV file."""
     records = read_csv(spark, path, order_column=_FILE_ORDER)
-    return profile_table(records, _FILE_ORDER, amounts=amounts)
+    return profile_table(records, _FILE_ORDER, **readings)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vendaval.functions.columns import constant_array
-from vendaval.functions.dates import parse_moment
+from vendaval.functions.dates import parse_moment, parse_utc_moment
 from vendaval.functions.numbers import parse_amount, parse_number
 from vendaval.functions.text import SPACE
 from vendaval.runtime.scratch import materialize
@@ -63,14 +63,20 @@ class Sheet:
 
     `order_column` gives the row order and is not profiled. By default a decimal comma helps to
     make a column numeric, but only plain numbers enter its statistics. With `amounts`, numbers
-    are read as Brazilian amounts throughout.
+    are read as Brazilian amounts throughout. With `zoned`, timestamps with fractions and zones
+    are dates too, and count in UTC.
     """
 
     def __init__(
-        self, table: DataFrame, order_column: str | None = None, *, amounts: bool = False
+        self,
+        table: DataFrame,
+        order_column: str | None = None,
+        *,
+        amounts: bool = False,
+        zoned: bool = False,
     ) -> None:
         self.spark = table.sparkSession
-        self._amounts = amounts
+        self._amounts, self._zoned = amounts, zoned
         self._is_ordered = order_column is not None
         own = [(i, field) for i, field in enumerate(table.schema) if field.name != order_column]
         if not own:
@@ -117,7 +123,7 @@ class Sheet:
 
     def moments(self) -> DataFrame:
         """`(posicao, valor)` for each cell of the date columns; null if it is no date."""
-        return self._read_cells(self.of_kind(DATE), "timestamp_ntz", _read_moment)
+        return self._read_cells(self.of_kind(DATE), "timestamp_ntz", self.read_moment)
 
     def number_at(self, position: int) -> Column:
         """A column of `rows` as doubles."""
@@ -127,6 +133,14 @@ class Sheet:
     def read_number(self, text: Column) -> Column:
         return parse_amount(text) if self._amounts else parse_number(text)
 
+    def read_moment(self, text: Column) -> Column:
+        return parse_utc_moment(text) if self._zoned else parse_moment(text, allow_t=True)
+
+    def kinds(self) -> DataFrame:
+        """`(coluna, tipo)`, judged on all values."""
+        detected = zip(self.names, (facts.kind for facts in self.facts.values()))
+        return local_frame(self.spark, detected, "coluna string, tipo string")
+
     def column_kinds(self) -> DataFrame:
         """`(coluna, posicao, tipo, tipo_amostra)`.
 
@@ -196,7 +210,7 @@ class Sheet:
         reading = (
             F.when(text.rlike(r"\A-?\d{1,18}+(?:[.,]\d*+)?\z"), "numbers")
             .when(text.rlike(rf"\A(?![{SPACE}R$]*+[-+.,\d])"), "words")
-            .when(F.isnotnull(_read_moment(text)), "dates")
+            .when(F.isnotnull(self.read_moment(text)), "dates")
             .when(F.isnotnull(number), "numbers")
             .otherwise("words")
         )
@@ -237,10 +251,6 @@ def unpivot(rows: DataFrame, cells: dict[int, str], as_type: str, *kept: str) ->
     return rows.selectExpr(*kept, f"stack({len(cells)}, {pairs}) AS (posicao, valor)")
 
 
-def _read_moment(text: Column) -> Column:
-    return parse_moment(text, allow_t=True)
-
-
 def _comparable(cell: str, kind: T.DataType) -> str:
     """NaN and infinities count as null; what is neither number nor time is judged as text."""
     if isinstance(kind, (T.FloatType, T.DoubleType)):

@@ -15,7 +15,7 @@ def _kind(rows: str) -> str:
         ELSE 'categorica' END"""
 
 
-def _with_profile(source: str, *, amounts: bool = False) -> str:
+def with_profile(source: str, *, amounts: bool = False) -> str:
     """Every section for `source`, a query whose first column `row_no` is the row order."""
     plain, with_comma = number("cell"), number("replace(cell, ',', '.')")
     if amounts:
@@ -78,7 +78,7 @@ def _items(section: str, rows: str) -> str:
 
 _UPLOAD = "SELECT * FROM uploaded_sheet"
 _ORDER_LINES = "SELECT row_number() OVER () AS row_no, * FROM lineitem"
-_WITH_UPLOAD = _with_profile(_UPLOAD)
+_WITH_UPLOAD = with_profile(_UPLOAD)
 
 _REPORT = union(
     [
@@ -93,7 +93,7 @@ _REPORT = union(
 
 UPLOAD_PROFILE = _WITH_UPLOAD + _REPORT
 
-ORDER_LINE_PROFILE = _with_profile(_ORDER_LINES) + _REPORT
+ORDER_LINE_PROFILE = with_profile(_ORDER_LINES) + _REPORT
 
 COLUMN_KINDS = f"{_WITH_UPLOAD} SELECT coluna, place AS posicao, tipo, tipo_amostra FROM kinds"
 
@@ -101,7 +101,7 @@ UPLOAD_SUMMARY = f"{_WITH_UPLOAD} FROM overall"
 
 NUMERIC_STATISTICS = f"{_WITH_UPLOAD} FROM figures"
 
-AMOUNT_STATISTICS = f"{_with_profile(_UPLOAD, amounts=True)} FROM figures"
+AMOUNT_STATISTICS = f"{with_profile(_UPLOAD, amounts=True)} FROM figures"
 
 TOP_VALUES = f"{_WITH_UPLOAD} FROM top_values"
 
