@@ -89,8 +89,9 @@ def groups_of(edges: Iterable[tuple]) -> set[frozenset]:
 
 
 def _page(body: str | None) -> Records | None:
+    """Python would accept NaN and Infinity, which are not JSON; `int` refuses them."""
     try:
-        page = json.loads(body)
+        page = json.loads(body, parse_constant=int)
     except (TypeError, ValueError):
         return None
     is_whole = isinstance(page, list) and all(isinstance(record, dict) for record in page)

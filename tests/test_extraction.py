@@ -2,6 +2,7 @@
 
 import csv
 import io
+import itertools
 import json
 import random
 from datetime import datetime, timezone
@@ -73,6 +74,8 @@ def test_api_records_and_failures(spark, data_dir):
 def test_only_a_whole_array_of_objects_is_a_page(spark):
     bodies = ["", "null", "[", "[1]", "[null]", '[""]', "[[]]", "{}", "[] x", "[][]", "[{},]"]
     bodies += ["[{'nome': 'a'}]", '[{"nome": "a"}', '"[]"', " [ ] \n", '[{}, {"nome": "\\u00e9"}]']
+    bodies += ['[{}],"error":"timeout"', '[{}],"closed":true} junk', '[{"nome": NaN}]']
+    bodies += ['[],"page":[]', '[],"more":[]', "[]}}", '[]},"parts":{"page":[]']
     pages = [
         (drop_id, feed, 0, 5, body)
         for drop_id, body in enumerate(bodies)
@@ -166,10 +169,17 @@ def test_failed_drops_are_saved_and_logged(spark, odd_dir, tmp_path, caplog):
     assert "Drop 4 failed at transactions, offset 1" in caplog.text
 
 
-def test_a_forced_source_is_not_replaced(spark, odd_dir):
+def test_every_failure_is_logged_even_if_nothing_is_saved(spark, caplog):
+    pages = [(drop_id, "businesses", 0, 5, "[]") for drop_id in range(50)]
+    extract(spark, Inputs(pages=spark.createDataFrame(pages, schemas.API_PAGES)))
+    assert caplog.text.count("failed at transactions") == 50
+
+
+def test_a_forced_source_is_not_replaced(spark, odd_dir, caplog):
     inputs = extraction.drop_inputs(spark, odd_dir)
-    with pytest.raises(FileNotFoundError, match=r"\[2, 9\]"):
+    with pytest.raises(FileNotFoundError, match="2 drops lack"):
         extract(spark, inputs, "csv")
+    assert "Drop 2 lacks" in caplog.text and "Drop 9 lacks" in caplog.text
     businesses = extract(spark, inputs, "api").feeds.businesses.orderBy("seq")
     assert [row.business_id for row in businesses.collect()] == ["IGNORED", "B9"]
     with pytest.raises(ValueError, match="tables"):
@@ -181,7 +191,24 @@ def test_drops_can_come_from_numbered_folders(spark, tmp_path):
     for drop_id, file_name, content in [*delivered, (1, "notes.csv", "x")]:
         (tmp_path / str(drop_id)).mkdir(exist_ok=True)
         (tmp_path / str(drop_id) / file_name).write_bytes(content.encode())
-    assert_same_rows(csv_feeds.read_drop_folders(spark, str(tmp_path)), delivered)
+    found = csv_feeds.read_drop_folders(spark, str(tmp_path))
+    assert_same_rows(found, [(*row, 0) for row in delivered])
+
+
+def test_a_large_drop_file_comes_in_pieces(spark, tmp_path, tiny_splits, monkeypatch):
+    monkeypatch.setattr(csv_feeds, "WHOLE_FILE_BYTES", 1000)
+    monkeypatch.setattr(csv_feeds, "PIECE_RECORDS", 70)
+    drops = {1: {}, 2: {}}
+    for seed, (drop_id, feed) in enumerate(itertools.product(drops, brute_force.FEEDS)):
+        content = random_csv(seed, [3, 300][seed % 2], ["a", "é", ",", '"', "\n", "\r\n"])
+        (tmp_path / str(drop_id)).mkdir(exist_ok=True)
+        (tmp_path / str(drop_id) / f"{feed}.csv").write_bytes(content.encode())
+        drops[drop_id][feed] = brute_force.csv_records(content)
+    delivered = csv_feeds.read_drop_folders(spark, str(tmp_path))
+    assert delivered.count() == 12
+    assert_same_rows(csv_feeds.parse_files(delivered), brute_force.record_rows(drops))
+    counts = extract(spark, Inputs(files=delivered)).drops.select("drop_id", "transacoes")
+    assert_same_rows(counts, [(key, len(feeds["transactions"])) for key, feeds in drops.items()])
 
 
 @pytest.fixture
@@ -198,18 +225,21 @@ def test_a_file_can_be_split_anywhere(spark, tmp_path, tiny_splits, seed):
     path.write_bytes(content.encode())
     rows = read_csv(spark, str(path))
 
-    reader = csv.reader(io.StringIO(content.lstrip("\ufeff"), newline=""))
-    ends = [(reader.line_num, bool(record)) for record in reader]
-    starts = [line + 1 for (line, _), (_, is_filled) in zip(ends, ends[1:]) if is_filled]
     names = [name.strip().lower() for name in rows.columns[1:]]
-    records = zip(starts, brute_force.csv_records(content), strict=True)
-    assert_same_rows(rows, [(line, *map(record.get, names)) for line, record in records])
+    records = enumerate(brute_force.csv_records(content), 1)
+    assert_same_rows(rows, [(number, *map(record.get, names)) for number, record in records])
+
+
+def test_blank_and_taken_column_names_keep_their_data(spark, tmp_path):
+    (tmp_path / "sheet.csv").write_text("a,,Seq,a\n1,2,3,4\n")
+    rows = read_csv(spark, str(tmp_path))
+    assert rows.first().asDict() == {"seq": 1, "a": "1", "_2": "2", "Seq_3": "3", "a_4": "4"}
 
 
 def test_a_feed_can_come_in_parts_with_one_header(spark, tmp_path):
     (tmp_path / "1.csv").write_text("\nid,seq\na,9\n")
     (tmp_path / "2.csv").write_text("id,seq\nb,9\n")
-    assert_same_rows(read_csv(spark, str(tmp_path)), [(3, "a"), (5, "b")])
+    assert_same_rows(read_csv(spark, str(tmp_path)), [(1, "a", "9"), (2, "b", "9")])
     (tmp_path / "3.csv").write_text("other\nc\n")
     with pytest.raises(ValueError, match="the same one in each"):
         read_csv(spark, str(tmp_path))

@@ -27,8 +27,6 @@ from vendaval.sources.table_folder import TableFolder
 SOURCES = ("auto", "csv", "api", "tables")
 FAILURES_TABLE = "failed_requests"
 
-_FAILURES_IN_LOG = 20
-
 _Input = TypeVar("_Input")
 
 log = logging.getLogger(__name__)
@@ -39,8 +37,8 @@ class Inputs:
     """Where the feeds can come from; give whichever apply.
 
     One delivery: `csv_dir` holds `businesses.csv` and `transactions.csv`, and `api_url` is the
-    live API. Many drops: `files` and `pages` are tables of delivered files and captured
-    responses. `tables` are feeds that already have their `seq`.
+    live API, which `connections` tasks per feed read at once. Many drops: `files` and `pages` are
+    tables of delivered files and captured responses. `tables` are feeds that have their `seq`.
     """
 
     csv_dir: str | None = None
@@ -48,6 +46,7 @@ class Inputs:
     files: DataFrame | None = None
     pages: DataFrame | None = None
     tables: Feeds | None = None
+    connections: int = api_feeds.CONNECTIONS
 
 
 class Extraction(NamedTuple):
@@ -117,8 +116,10 @@ def extract_drops(
 
     drops = _choose_sources(sizes, source)
     failed = drops.where("status = 'ERRO'").select("drop_id")
-    if source == "csv" and (incomplete := failed.orderBy("drop_id").head(_FAILURES_IN_LOG)):
-        raise FileNotFoundError(f"Drops lack a CSV file: {[row.drop_id for row in incomplete]}")
+    if source == "csv" and (incomplete := failed.count()):
+        for (drop_id,) in failed.orderBy("drop_id").toLocalIterator():
+            log.error("Drop %d lacks a CSV file", drop_id)
+        raise FileNotFoundError(f"{incomplete} drops lack a CSV file; the last is {drop_id}")
     failures = _explain_failures(failed, paged)
 
     def records(origin: str) -> DataFrame:
@@ -138,12 +139,9 @@ def extract_drops(
 
 
 def report_failures(failures: DataFrame) -> None:
-    """Warn about the first failed requests; the table itself lists every one."""
-    shown = failures.orderBy("drop_id", "feed").head(_FAILURES_IN_LOG + 1)
-    for row in shown[:_FAILURES_IN_LOG]:
+    """Warn about every failed request, fetching one partition of them at a time."""
+    for row in failures.orderBy("drop_id", "feed").toLocalIterator():
         log.warning("Drop %d failed at %s, offset %d: page %s", *row)
-    if len(shown) > _FAILURES_IN_LOG:
-        log.warning("More drops failed; see the table %s", FAILURES_TABLE)
 
 
 def _extract_delivery(spark: SparkSession, inputs: Inputs, source: str) -> Feeds:
@@ -162,7 +160,8 @@ def _extract_delivery(spark: SparkSession, inputs: Inputs, source: str) -> Feeds
 
         return Feeds(*run_together(spark, *(partial(read, feed) for feed in Feeds._fields)))
 
-    pages = api_feeds.fetch_pages(spark, _required(inputs.api_url, source))
+    address = _required(inputs.api_url, source)
+    pages = api_feeds.fetch_pages(spark, address, connections=inputs.connections)
     extraction = extract_drops(None, pages, source)
     if failure := extraction.failures.orderBy("feed").first():
         raise ConnectionError(f"The API failed at {failure.feed}, offset {failure.page_offset}")
@@ -176,7 +175,7 @@ def _feed_file(folder: str, feed: str) -> str:
 def _choose_sources(sizes: Mapping[str, DataFrame], source: str) -> DataFrame:
     """One row per drop, with its `size` in records and the running total `through` it."""
     offered = [
-        F.expr(f"max(if(fonte = '{origin}' AND feed = '{feed}', registros, NULL)) {origin}_{feed}")
+        F.expr(f"sum(if(fonte = '{origin}' AND feed = '{feed}', registros, NULL)) {origin}_{feed}")
         for origin in ("csv", "api")
         for feed in Feeds._fields
     ]

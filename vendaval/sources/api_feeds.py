@@ -9,6 +9,7 @@ from __future__ import annotations
 import itertools
 import json
 import urllib.request
+import uuid
 from collections.abc import Iterator
 from http.client import HTTPException
 
@@ -26,6 +27,7 @@ from vendaval.runtime.scratch import materialize
 PAGE_URL = "{base}/api/v1/{feed}?offset={offset}&limit={limit}"
 PAGE_SIZE = 5000
 TIMEOUT_SECONDS = 10
+CONNECTIONS = 4
 
 _FEED = ["drop_id", "feed"]
 _PAGE = [*_FEED, "page_offset"]
@@ -80,7 +82,7 @@ def fetch_pages(
     drop_id: int = 0,
     page_size: int = PAGE_SIZE,
     timeout: float = TIMEOUT_SECONDS,
-    connections: int = 4,
+    connections: int = CONNECTIONS,
 ) -> DataFrame:
     """Capture a live API as one drop of pages, for `PagedFeeds`.
 
@@ -119,17 +121,20 @@ def _with_records(pages: DataFrame, fields: tuple[str, ...] = ()) -> DataFrame:
     """Add `records`, which is null unless the body is one whole JSON array of objects.
 
     On its own, `from_json` would take a single object for an array and overlook trailing text.
-    As a member of an enclosing object the body has to be exact.
+    So the body becomes the first of exactly two members of an object. It cannot add a member
+    unnoticed, nor close the object early, since it cannot know the name of the second.
     """
-    members = ", ".join(f"{name} string" for name in fields)
+    members, seal = ", ".join(f"{name} string" for name in fields), f"m{uuid.uuid4().hex}"
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     enclosed = F.from_json(
-        F.concat(F.lit('{"page":'), "body", F.lit(',"closed":true}')),
-        f"page array<struct<{members}>>, closed boolean, damage string",
-        {"columnNameOfCorruptRecord": "damage", "allowSingleQuotes": "false"},
+        F.concat(F.lit(f'{{"{seal}":{{"page":'), "body", F.lit(f',"{seal}":[]}}}}')),
+        f"{seal} map<string, array<struct<{members}>>>, damage string",
+        {"columnNameOfCorruptRecord": "damage", **strict},
     )
-    is_whole = "json.closed AND json.damage IS NULL AND forall(json.page, r -> r IS NOT NULL)"
+    is_whole = f"""map_keys(json.{seal}) = array('page', '{seal}') AND json.damage IS NULL
+        AND forall(json.{seal}.page, r -> r IS NOT NULL)"""
     return pages.withColumn("json", enclosed).withColumn(
-        "records", F.expr(f"if({is_whole}, json.page, NULL)")
+        "records", F.expr(f"if({is_whole}, json.{seal}.page, NULL)")
     )
 
 

@@ -1,7 +1,9 @@
-"""Many small delivered CSV files as text records that remember their position."""
+"""Many delivered CSV files as text records that remember their position."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,14 @@ from vendaval import schemas
 from vendaval.functions.columns import constant_array
 from vendaval.functions.csv_dialect import split_records, split_values
 from vendaval.functions.text import strip
+from vendaval.operators.joins import lookup, union_all
 from vendaval.runtime import files
+from vendaval.runtime.scratch import materialize
+from vendaval.sources.csv_files import read_records
+
+# A larger file is delivered in pieces of so many records, and not as one row.
+WHOLE_FILE_BYTES = 2**24
+PIECE_RECORDS = 10_000
 
 _FEED = "substring_index(file_name, '.', 1) AS feed"
 
@@ -20,25 +29,28 @@ def parse_files(delivered: DataFrame) -> DataFrame:
     Every file has its own header, whose names match in any order, case and padding. Absent
     columns and null markers give null; all else stays untrimmed text. There is no shuffle, so
     this also works on a stream. Further columns of `delivered` are repeated on its records.
+    For a piece of a file, `records_before` says how many records the earlier pieces have.
     """
     wanted = constant_array(schemas.RECORD_FIELDS, "string")
     header = F.transform(split_values(F.get("lines", 0)), lambda name: F.lower(strip(name)))
     places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
     columns = [f"get(fields, places[{i}]) AS {n}" for i, n in enumerate(schemas.RECORD_FIELDS)]
-    kept = [name for name in delivered.columns if name not in ("file_name", "content")]
+    before = F.col("records_before") if "records_before" in delivered.columns else F.lit(0)
+    kept = delivered.drop("file_name", "content", "records_before").columns
+    lines = split_records("content").alias("lines")
     return (
-        delivered.select(*kept, F.expr(_FEED), split_records("content").alias("lines"))
+        delivered.select(*kept, F.expr(_FEED), before.alias("before"), lines)
         .withColumn("header", header)
         .withColumn("places", places)
-        .selectExpr(*kept, "feed", "places", "posexplode_outer(lines) AS (record_no, line)")
+        .selectExpr("*", "posexplode_outer(lines) AS (record_no, line)")
         .where("record_no > 0")
         .withColumn("fields", split_values("line"))
-        .selectExpr(*kept, "feed", "bigint(record_no) AS record_no", *columns)
+        .selectExpr(*kept, "feed", "bigint(before) + record_no AS record_no", *columns)
     )
 
 
 def count_records(delivered: DataFrame) -> DataFrame:
-    """`(drop_id, feed, registros)` for every file, also one that has only a header."""
+    """`(drop_id, feed, registros)` for every file or piece, also one that has only a header."""
     records = F.greatest(F.size(split_records("content")) - 1, F.lit(0)).cast("long")
     return delivered.select("drop_id", F.expr(_FEED), records.alias("registros"))
 
@@ -46,18 +58,36 @@ def count_records(delivered: DataFrame) -> DataFrame:
 def read_drop_folders(spark: SparkSession, root: str) -> DataFrame:
     """`(drop_id, file_name, content)` for the feed files in `<root>/<drop number>/`.
 
-    Each file becomes one row. Large files are for `csv_files.read_csv`.
+    A small file is one row. A large one is read by many tasks and becomes several rows, each with
+    the header and with the number of `records_before` it.
     """
-    texts = spark.read.text(
-        files.literal(root),
-        wholetext=True,
-        recursiveFileLookup=True,
-        pathGlobFilter="{" + ",".join(schemas.FEED_FIELDS) + "}.csv",
-    )
-    number = F.regexp_extract("_metadata.file_path", r"/(\d+)/[^/]+\z", 1)
-    stray = F.concat(F.lit("Not in a numbered drop folder: "), F.col("_metadata.file_path"))
-    return texts.select(
+    feeds = "{" + ",".join(schemas.FEED_FIELDS) + "}.csv"
+
+    def scan(**options) -> DataFrame:
+        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=feeds)
+        return reader.text(files.literal(root), **options)
+
+    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
+    large, small = scan(lineSep="\n").where(is_large), scan(wholetext=True).where(~is_large)
+    parts = [small.selectExpr("_metadata.file_path file", "value content", "0L records_before")]
+    if not large.isEmpty():
+        parts.append(_pieces(read_records(large)))
+
+    number = F.regexp_extract("file", r"/(\d+)/[^/]+\z", 1)
+    stray = F.concat(F.lit("Not in a numbered drop folder: "), "file")
+    return union_all(parts).select(
         F.when(number != "", number.cast("long")).otherwise(F.raise_error(stray)).alias("drop_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("content"),
+        F.substring_index("file", "/", -1).alias("file_name"),
+        "content",
+        "records_before",
     )
+
+
+def _pieces(records: DataFrame) -> DataFrame:
+    headers = materialize(records.where("in_file = 0").selectExpr("file", "record AS header"))
+    before = F.expr(f"(in_file - 1) div {PIECE_RECORDS} * {PIECE_RECORDS} AS records_before")
+    in_order = "sort_array(collect_list(if(in_file > 0, struct(in_file, record), NULL))).record"
+    pieces = records.groupBy("file", before).agg(F.expr(in_order).alias("records"))
+    headed = lookup(pieces, headers, "file", spread_by="records_before", skew_of=records)
+    content = F.concat_ws("\r\n", "header", "records").alias("content")
+    return headed.select("file", content, "records_before")

@@ -1,124 +1,157 @@
 """Headed CSV files of any size, read in parallel even if their fields hold line breaks.
 
-A task cannot know whether its split of a file begins inside a quoted field, so each split is
-traced under both assumptions. One summary row per split then settles which is true.
+A task cannot know whether its split of a file begins inside a quoted field, so it traces the split
+under both assumptions as it scans. One summary row per split then settles which is true. Only
+records that span several lines are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vendaval.functions.csv_dialect import ends_in_quotes, split_values
+from vendaval.functions.csv_dialect import NULL_MARKERS, ends_in_quotes, split_values
 from vendaval.operators.joins import lookup
+from vendaval.operators.ordering import running_total
 from vendaval.runtime import files
 from vendaval.runtime.scratch import materialize
-from vendaval.runtime.session import local_frame
 
 _SPLIT = ["file", "split"]
-_PLACED_SPLIT = "file string, split long, before long, assumption int, pending long, header long"
 
+# Under one assumption: how many records of the split have begun by the end of a line, and whether
+# the line begins and ends inside quotes.
+_TRACE = "struct<begun: long, continues: boolean, open: boolean>"
 
-def read_csv(spark: SparkSession, path: str, *, order_column: str = "seq") -> DataFrame:
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    *,
+    order_column: str | None = "seq",
+    null_markers: Sequence[str] = NULL_MARKERS,
+) -> DataFrame:
     """A UTF-8 file, or a folder of parts with the same header, as text columns.
 
-    `order_column` is the number of the line on which a record starts, counted on through the
-    parts in name order. Null markers become null, and columns without a name are left out.
+    `order_column` numbers the records from 1, on through the parts in name order. Null markers
+    become null. A column whose name is blank or taken gets `_<place>` added to it.
     """
     if not files.Files(spark, path).exists(path):
         raise FileNotFoundError(f"There is no file at {path}")
-    records = _read_records(spark, path)
-    headers = records.where("is_header").select(split_values("record", [""])).distinct().head(2)
+    records = read_records(spark.read.text(files.literal(path), lineSep="\n"))
+    headers = records.where("in_file = 0").select(split_values("record", [""])).distinct().head(2)
     if len(headers) != 1:
         raise ValueError(f"{path} needs a header, and the same one in each of its parts")
-    names = {
-        f"get(fields, {place})": name
-        for place, name in enumerate(headers[0][0])
-        if name is not None and name.strip().lower() != order_column
-    }
-    return (
-        records.where("NOT is_header")
-        .withColumn("fields", split_values("record"))
-        .selectExpr("start", *names)
-        .toDF(order_column, *names.values())
-    )
+    columns = {order_column: "number"} if order_column else {}
+    for place, name in enumerate(name or "" for name in headers[0][0]):
+        while name.strip().lower() in {"", *(taken.strip().lower() for taken in columns)}:
+            name = f"{name.strip()}_{place + 1}"
+        columns[name] = f"get(fields, {place})"
+    fields = records.where("in_file > 0").withColumn("fields", split_values("record", null_markers))
+    return fields.selectExpr(*columns.values()).toDF(*columns)
 
 
-def _read_records(spark: SparkSession, path: str) -> DataFrame:
-    """`(start, is_header, record)`. Only records of several lines are regrouped."""
-    lines = _trace_lines(spark, path)
-    summaries = lines.groupBy(*_SPLIT).agg(
-        F.expr("count(*) AS lines"),
-        F.expr("min(line) FILTER (WHERE value NOT IN ('', '\\r')) AS first_filled"),
-        F.array([F.expr(f"max(if(open[{i}], NULL, line))") for i in (0, 1)]).alias("last_end"),
-    )
-    splits = local_frame(spark, _place_splits(sorted(summaries.collect())), _PLACED_SPLIT)
-    placed = lookup(lines, splits, _SPLIT, spread_by="line").selectExpr(
-        "before + line AS number",
-        "coalesce(before + previous_end[assumption] + 1, pending) AS start",
-        "start <=> header AS is_header",
-        "number = start AND NOT open[assumption] AS is_whole",
-        "value",
+def read_records(scan: DataFrame) -> DataFrame:
+    """`(file, in_file, number, record)` from a scan of text files by line feed.
+
+    `in_file` is 0 for a file's header. `number` counts the other records on through the files.
+    """
+    lines = materialize(_trace_lines(scan), "csv-lines")
+    placed = (
+        lookup(lines, _place_splits(lines), _SPLIT, spread_by="line")
+        .withColumn("trace", F.expr("if(starts_inside, inside, outside)"))
+        .where("trace.continues OR value NOT IN ('', '\\r')")
+        .selectExpr(
+            "file",
+            "earlier_in_file + trace.begun - 1 AS in_file",
+            "earlier_files + in_file AS number",
+            "trace.continues OR trace.open AS is_fragment",
+            "split",
+            "line",
+            "value",
+        )
     )
-    rejoined = "array_join(sort_array(collect_list(struct(number, value))).value, '\\n') AS value"
+    record = ["file", "in_file", "number"]
+    rejoined = "array_join(sort_array(collect_list(struct(split, line, value))).value, '\\n')"
     return (
-        placed.where("NOT is_whole")
-        .groupBy("start", "is_header")
-        .agg(F.expr(rejoined))
-        .unionByName(placed.where("is_whole").select("start", "is_header", "value"))
-        .select("start", "is_header", F.regexp_replace("value", r"\r\z", "").alias("record"))
-        .where("value NOT IN ('', '\\r')")
+        placed.where("is_fragment")
+        .groupBy(record)
+        .agg(F.expr(rejoined).alias("value"))
+        .unionByName(placed.where("NOT is_fragment").select(*record, "value"))
+        .select(*record, F.regexp_replace("value", r"\r\z", "").alias("record"))
     )
 
 
-def _trace_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each physical line with its number in its split, and two pairs of facts.
-
-    `open` tells whether its record goes on, and `previous_end` is the last earlier line of the
-    split that ended a record. Element 0 assumes that the split starts outside quotes, 1 inside.
-    """
-    in_split = Window.partitionBy(*_SPLIT).orderBy("id")
-    through_here = in_split.rowsBetween(Window.unboundedPreceding, 0)
-    earlier = in_split.rowsBetween(Window.unboundedPreceding, -1)
-    scan = spark.read.text(files.literal(path), lineSep="\n").select(
-        "value",
+def _trace_lines(scan: DataFrame) -> DataFrame:
+    """Each physical line with its trace if the split starts `outside` quotes, and if `inside`."""
+
+    def follow(lines: pa.RecordBatch, state: dict) -> pa.StructArray:
+        opens, stays_open = np.asarray(lines["opens"]), np.asarray(lines["stays_open"])
+        # A line keeps the state, flips it, or sets it whatever it was. Only the flips since the
+        # last setting line count, and the state before matters only until the first one.
+        flips = np.cumsum(opens)
+        last_set = np.maximum.accumulate(np.where(opens == stays_open, np.arange(len(lines)), -1))
+        settled = np.where(last_set < 0, state["open"], (flips - opens)[last_set])
+        is_open = (flips - settled) % 2 == 1
+        continues = np.concatenate([[state["open"]], is_open[:-1]])
+        begun = state["begun"] + np.cumsum(np.asarray(lines["filled"]) & ~continues)
+        return pc.make_struct(begun, continues, is_open, field_names=["begun", "continues", "open"])
+
+    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, states = None, []
+        for batch in batches:
+            cuts = np.union1d(*(pc.run_end_encode(batch[name]).run_ends for name in _SPLIT))
+            for lines in (batch[begin:end] for begin, end in zip([0, *cuts], cuts)):
+                previous, split = split, [lines[name][0] for name in _SPLIT]
+                if split != previous:
+                    states = [{"begun": 0, "open": is_open} for is_open in (False, True)]
+                traces = [follow(lines, state) for state in states]
+                states = [found[-1].as_py() for found in traces]
+                kept = {name: lines[name] for name in (*_SPLIT, "line", "value")}
+                yield pa.record_batch({**kept, "outside": traces[0], "inside": traces[1]})
+
+    lines = scan.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("id"),
-        ends_in_quotes("value", starts_in_quotes=False).cast("long").alias("opens"),
-        ends_in_quotes("value", starts_in_quotes=True).cast("long").alias("stays_open"),
+        F.monotonically_increasing_id().alias("line"),
+        "value",
+        F.expr("value NOT IN ('', '\\r') AS filled"),
+        ends_in_quotes("value", starts_in_quotes=False).alias("opens"),
+        ends_in_quotes("value", starts_in_quotes=True).alias("stays_open"),
     )
-    # A line keeps the state, flips it, or sets it whatever it was. Only the flips since the last
-    # setting line count, and the split's start matters only until the first one.
-    settled = F.max(F.expr("if(opens = stays_open, flips - opens, NULL)")).over(through_here)
-    is_open = [F.expr(f"pmod(flips - coalesce(settled, {i}), 2) = 1") for i in (0, 1)]
-    ends = [F.max(F.expr(f"if(open[{i}], NULL, line)")).over(earlier) for i in (0, 1)]
-    traced = (
-        scan.withColumn("line", F.row_number().over(in_split))
-        .withColumn("flips", F.sum("opens").over(through_here))
-        .withColumn("settled", settled)
-        .withColumn("open", F.array(is_open))
-        .select(*_SPLIT, "line", "value", "open", F.array(ends).alias("previous_end"))
+    layout = f"file string, split long, line long, value string, outside {_TRACE}, inside {_TRACE}"
+    return lines.mapInArrow(trace, layout)
+
+
+def _place_splits(lines: DataFrame) -> DataFrame:
+    """Per split: whether it `starts_inside` quotes, and the records before it and before its file.
+
+    A whole split keeps, flips or sets the state, just as a line does.
+    """
+    in_file = Window.partitionBy("file").orderBy("split")
+    settled = F.max(F.expr("if(opens = stays_open, flips - opens, 0)")).over(in_file)
+    splits = (
+        lines.groupBy(_SPLIT)
+        .agg(
+            F.expr("max(outside.begun) AS if_outside"),
+            F.expr("max(inside.begun) AS if_inside"),
+            F.expr("int(max_by(outside.open, line)) AS opens"),
+            F.expr("int(max_by(inside.open, line)) AS stays_open"),
+        )
+        .withColumn("flips", F.sum("opens").over(in_file))
+        .withColumn("ends_inside", (F.col("flips") - settled) % 2 == 1)
+        .withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_file))
+        .withColumn("is_last", F.isnull(F.lead("split").over(in_file)))
+        .withColumn("begun", F.expr("if(starts_inside, if_inside, if_outside)"))
+        .withColumn("earlier_in_file", F.sum("begun").over(in_file) - F.col("begun"))
+        .withColumn("records", F.expr("begun - int(earlier_in_file = 0 AND begun > 0)"))
     )
-    return materialize(traced, "csv-lines")
-
-
-def _place_splits(summaries: list[Row]) -> Iterator[tuple]:
-    """Per split: the lines `before` it, the true `assumption`, the line on which its first
-    record starts (`pending`) and the line of its file's `header`."""
-    before = 0
-    for file, splits in groupby(summaries, key=lambda split: split.file):
-        pending, header = before + 1, None
-        for split in splits:
-            assumption = int(pending <= before)
-            if header is None and split.first_filled is not None:
-                header = before + split.first_filled
-            yield file, split.split, before, assumption, pending, header
-            if split.last_end[assumption] is not None:
-                pending = before + split.last_end[assumption] + 1
-            before += split.lines
-        if pending <= before:
-            raise ValueError(f"{file} ends inside a quoted field")
+    counted = running_total(splits, _SPLIT, "records", "through")
+    if cut_off := counted.where("is_last AND ends_inside").first():
+        raise ValueError(f"{cut_off.file} ends inside a quoted field")
+    earlier_files = "through - records - greatest(earlier_in_file - 1, 0) AS earlier_files"
+    return counted.selectExpr(*_SPLIT, "starts_inside", "earlier_in_file", earlier_files)
