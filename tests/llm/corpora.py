@@ -14,7 +14,10 @@ from vendaval.runtime.session import local_frame
 SYLLABLES = "ba ke ri so mu ta ne lo vi du pé ça ño zü".split()
 
 # Names that the operators use inside, given to extra columns of the input.
-CLASHING = "text_hash start end row cut key rank words spans ids term score toxic count n a.b".split()
+CLASHING = [
+    *("text_hash", "start", "end", "row", "cut", "key", "rank", "words"),
+    *("spans", "ids", "term", "score", "toxic", "count", "n", "a.b"),
+]
 
 
 def word(chance: random.Random) -> str:

@@ -47,11 +47,13 @@ def by_every_window(texts: dict, items: dict, matching: Matching) -> list[tuple]
             for at in range(max(len(own) - len(bag) + 1, 1)):
                 window = own[at : at + len(bag)]
                 left, right = Counter(window), Counter(bag)
-                both, either = (sum(map(weight, c.elements())) for c in (left & right, left | right))
+                both = sum(map(weight, (left & right).elements()))
+                either = sum(map(weight, (left | right).elements()))
                 if both / either >= matching.min_similarity:
                     distance = int((fingerprint(window) != fingerprint(bag)).sum())
                     words = len(window) + matching.shingle_words - 1
-                    matches += [(at, words, distance, both / either)] * (distance <= matching.radius)
+                    if distance <= matching.radius:
+                        matches.append((at, words, distance, both / either))
             if matches:
                 found.append((doc_id, item_id, *max(matches, key=lambda match: match[3])))
     return found
@@ -101,4 +103,5 @@ def test_odd_rows(spark, chance):
 
 @pytest.mark.parametrize("rows, items", [([], [(1, "a b c d e f")]), ([(1, "a b c d e f")], [])])
 def test_empty_tables(spark, rows, items):
-    assert rows_of(find_contamination(documents(spark, rows), local_frame(spark, items, ITEMS))) == []
+    benchmark = local_frame(spark, items, ITEMS)
+    assert rows_of(find_contamination(documents(spark, rows), benchmark)) == []

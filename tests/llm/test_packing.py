@@ -20,7 +20,8 @@ def vocabulary():
 
 def encode(texts: dict, name: str = queries.TOKENIZER) -> dict:
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    return {k: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for k, t in texts.items()}
+    found = tokenizer.encode_batch([t or "" for t in texts.values()], add_special_tokens=False)
+    return {key: [*encoding.ids, 2] for key, encoding in zip(texts, found)}
 
 
 def assert_tiles(pieces: list, owner: str, start: str, sizes: dict) -> None:

@@ -1,4 +1,4 @@
-"""Personal data and revealing terms. All people, addresses and numbers are made up for the tests."""
+"""Personal data and revealing terms. All names, addresses and numbers are made up for the tests."""
 
 import hashlib
 import math

@@ -36,7 +36,8 @@ def test_balls_connect_what_all_pairs_would(spark, chance, radius):
     bits = [0, 1, 2, 3, 17, 30, 31, 32, 33, 40, 50, 61, 62, 63]
     unsigned = {sum(1 << bit for bit in bits if chance.random() < 0.3) for _ in range(80)}
     signed = {value - (value >> 63 << 64): value for value in unsigned}
-    close = [p for p in combinations(signed, 2) if (signed[p[0]] ^ signed[p[1]]).bit_count() <= radius]
+    pairs = combinations(signed, 2)
+    close = [(a, b) for a, b in pairs if (signed[a] ^ signed[b]).bit_count() <= radius]
     table = local_frame(spark, zip(signed), "fingerprint long")
     assert classes(signed, rows_of(simhash.hamming_links(table, radius))) == classes(signed, close)
 

@@ -15,7 +15,8 @@ LAYOUT = "vec_id long, vector array<long>"
 def by_scoring_all(rows: list[tuple], k: int) -> list[tuple]:
     found = []
     for query_id, query in rows:
-        scores = [(-sum(a * b for a, b in zip(query, v)), key) for key, v in rows if key != query_id]
+        others = (row for row in rows if row[0] != query_id)
+        scores = [(-sum(a * b for a, b in zip(query, vector)), key) for key, vector in others]
         found += [(query_id, n, key, -s) for n, (s, key) in enumerate(sorted(scores)[:k], 1)]
     return found
 
@@ -38,7 +39,8 @@ def test_ties_signs_and_lengths_over_several_blocks(spark, chance, count, scale,
 
 def test_unusable_vectors_take_no_part(spark):
     values = [[0.5, -0.001], None, [None, 1.0], [math.nan], [1.0, -math.inf], []]
-    rows = local_frame(spark, [*enumerate(values), (None, [1.0])], "vec_id long, embedding array<float>")
+    layout = "vec_id long, embedding array<float>"
+    rows = local_frame(spark, [*enumerate(values), (None, [1.0])], layout)
     assert_same_rows(quantise(rows.selectExpr("*", "1 AS vector")), [(0, [128, -1]), (5, [])])
 
 

@@ -79,7 +79,8 @@ def decontaminate(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows of `docs` in which `find_contamination` finds no item, unchanged."""
-    return join_results(docs, find_contamination(docs, benchmark, matching).select(DOCUMENT), "anti")
+    found = find_contamination(docs, benchmark, matching)
+    return join_results(docs, found.select(DOCUMENT), "anti")
 
 
 class _Search:
@@ -181,7 +182,8 @@ class _Search:
             parts = (F.shiftright(column, low).bitwiseAND(2**bits - 1) for low, bits in blocks)
             return F.posexplode(F.array(*parts)).alias("block", "value")
 
-        masks = constant_array([flip_masks(n, radius // len(blocks)) for _, n in blocks], "array<long>")
+        changes = [flip_masks(bits, radius // len(blocks)) for _, bits in blocks]
+        masks = constant_array(changes, "array<long>")
         index = (
             self._items.select("*", block_values("item_print"))
             .withColumn("flips", F.explode(masks[F.col("block")]))
@@ -189,7 +191,7 @@ class _Search:
         )
         slot = F.xxhash64("size", "block", "value").alias("slot")
         index = materialize(index.select(slot, "item", "item_weight", "item_print"), "index")
-        probes = materialize(windows, "windows").select("*", block_values("print")).select("*", slot)
+        probes = materialize(windows).select("*", block_values("print")).select("*", slot)
         return (
             self._join(probes, index, "slot")
             .withColumn("distance", F.expr("bit_count(print ^ item_print)"))
@@ -202,7 +204,8 @@ class _Search:
         """The candidates whose exact weighted Jaccard similarity is high enough."""
         inside = candidates.join(shingles, _TILE).where("begin <= at AND at < end")
         bags = inside.groupBy(*candidates.columns, "shingle", "weight").count()
-        both = self._join(bags, self._bags.select("item", "shingle", "in_item"), ["item", "shingle"], "left")
+        items = self._bags.select("item", "shingle", "in_item")
+        both = self._join(bags, items, ["item", "shingle"], "left")
         shared = F.sum(F.expr("weight * least(count, coalesce(in_item, 0))"))
         either = F.sum(F.expr("weight * count")) + F.col("item_weight") - shared
         return (

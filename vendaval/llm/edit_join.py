@@ -202,9 +202,10 @@ def _shadows(column: pa.Array, count: int) -> pa.Array:
 
     def of(line: str) -> list[int]:
         codes, _ = _code_points([line])
-        return [xxhash.xxh32_intdigest(codes[codes % count == n].tobytes(), n) for n in range(count)]
+        kept = (codes[codes % count == number].tobytes() for number in range(count if line else 1))
+        return [xxhash.xxh32_intdigest(shadow, number) for number, shadow in enumerate(kept)]
 
-    return pa.array([of(line) if line else [0] for line in column.to_pylist()], pa.list_(pa.int64()))
+    return pa.array(map(of, column.to_pylist()), pa.list_(pa.int64()))
 
 
 def _verified_links(tiles: pa.RecordBatch, tolerance: Tolerance) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ _CHUNK_BYTES = 2**15
 
 
 class Stretches(NamedTuple):
-    """Runs of consecutive windows with one minimizer: which value, where, how many, and its hash."""
+    """Runs of consecutive windows with one minimizer: the value, where, how many, and its hash."""
 
     row: np.ndarray
     start: np.ndarray
@@ -44,7 +44,7 @@ def stretches(values: pa.Array, window: int, gram: int) -> Stretches:
 def _stretches(values: pa.Array, window: int, gram: int) -> Stretches:
     sizes = pc.binary_length(values).to_numpy()
     bounds = offsets_of(sizes)
-    data = np.frombuffer(b"".join([*values.to_numpy(zero_copy_only=False), bytes(window)]), np.uint8)
+    data = np.frombuffer(b"".join([*values.to_pylist(), bytes(window)]), np.uint8)
     hashes = _gram_hashes(data, gram)
     lowest = hashes >> _POSITION_BITS << _POSITION_BITS
     lowest |= np.arange(len(lowest), dtype=np.uint64)

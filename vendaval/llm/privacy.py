@@ -91,7 +91,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         .withColumn("reached", F.coalesce(reached, F.lit(0)))
         .groupBy(DOCUMENT)
         .agg(
-            F.sort_array(F.collect_list(F.struct("start", "reached", "replacement"))).alias("edits"),
+            F.expr("sort_array(collect_list(struct(start, reached, replacement))) AS edits"),
             F.max("end").alias("tail"),
         )
     )

@@ -146,7 +146,9 @@ def _rank_crowded_phrases(phrases: DataFrame, depth: int) -> DataFrame:
             f"substring(phrase, skip + 1, {depth}) AS prefix",
         )
     )
-    ranks = prefixes.groupBy("prefix").agg(F.min("position").alias("rank"), F.sum("copies").alias("n"))
+    ranks = prefixes.groupBy("prefix").agg(
+        F.min("position").alias("rank"), F.sum("copies").alias("n")
+    )
     found = lookup(prefixes, ranks.where("n > 1"), "prefix", spread_by="position")
     return found.selectExpr("phrase", "skip", "1 AS length", "rank")
 
@@ -155,9 +157,11 @@ def _doubled(ranks: DataFrame, offset: int) -> DataFrame:
     """One round: rerank every suffix by its own rank and the rank `offset` bytes further on."""
     pair = ["left", "gap", "size"]
     layout = "region long, position long, left long, gap long, size long"
-    paired = map_groups(ranks, ["region"], partial(_rank_pairs, offset=offset), layout, ["position"])
-    pairs = materialize(paired, "pairs")
-    distinct = pairs.groupBy(pair).agg(F.min("position").alias("first"), F.count("*").alias("copies"))
+    pair_up = partial(_rank_pairs, offset=offset)
+    pairs = materialize(map_groups(ranks, ["region"], pair_up, layout, order=["position"]), "pairs")
+    distinct = pairs.groupBy(pair).agg(
+        F.min("position").alias("first"), F.count("*").alias("copies")
+    )
     reranked = map_groups(
         distinct.withColumn("block", F.expr(f"left div {_BLOCK_RANKS}")),
         ["block", "gap"],
@@ -235,7 +239,8 @@ def _rank_phrases(phrases: pa.RecordBatch, depth: int) -> Iterator[pa.RecordBatc
     data = np.frombuffer(b"".join(phrases["phrase"].to_numpy(zero_copy_only=False)), np.uint8)
     windows = np.lib.stride_tricks.sliding_window_view(data, depth)
     prefixes = windows[offsets_of(sizes)[phrase[compared]] + skip[compared]]
-    as_values = pa.Array.from_buffers(pa.binary(depth), len(compared), [None, pa.py_buffer(prefixes)])
+    buffers = [None, pa.py_buffer(prefixes)]
+    as_values = pa.Array.from_buffers(pa.binary(depth), len(compared), buffers)
     label = np.arange(len(phrase))
     label[compared] = compared[as_values.dictionary_encode().indices.to_numpy()]
     row, runs = _ranked_runs(label, phrase, skip, first, copies)
@@ -307,7 +312,8 @@ def _cut(column: pa.Array, spans: pa.Array) -> pa.Array:
         done[row] = stop
     kept = [b"".join([*some, value[at:]]) for some, value, at in zip(pieces, values, done)]
     bounds = offsets_of(np.bincount(doc, minlength=len(column))).astype(np.int32)
-    removed = pa.ListArray.from_arrays(bounds, pc.make_struct(start, end, field_names=["start", "end"]))
+    runs = pc.make_struct(start, end, field_names=["start", "end"])
+    removed = pa.ListArray.from_arrays(bounds, runs)
     return pc.make_struct(removed, pa.array(kept, pa.binary()), field_names=["removed", "kept"])
 
 
@@ -323,20 +329,22 @@ def _merged(spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _slices(
     values: pa.Array, row: np.ndarray, start: np.ndarray, end: np.ndarray, min_bytes: int
 ) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Row, start and bytes of bounded pieces that hold each string of `min_bytes` in a span once."""
+    """Row, start and bytes of bounded pieces that hold each `min_bytes` string of a span once."""
     span, step = spread(np.maximum((end - start - min_bytes) // REGION_SUFFIXES + 1, 0))
     begin = start[span] + step * REGION_SUFFIXES
     size = np.minimum(end[span] - begin, REGION_SUFFIXES + min_bytes - 1)
     return row[span], begin, pa.array(_substrings(values, row[span], begin, size), pa.binary())
 
 
-def _substrings(values: pa.Array, row: np.ndarray, start: np.ndarray, size: np.ndarray) -> list[bytes]:
+def _substrings(
+    values: pa.Array, row: np.ndarray, start: np.ndarray, size: np.ndarray
+) -> list[bytes]:
     whole = values.to_pylist()
     return [whole[n][a:b] for n, a, b in zip(row.tolist(), start.tolist(), (start + size).tolist())]
 
 
 def _digests(phrases: pa.Array) -> pa.Array:
-    return pa.array(map(xxhash.xxh3_128_digest, phrases.to_numpy(zero_copy_only=False)), pa.binary())
+    return pa.array(map(xxhash.xxh3_128_digest, np.asarray(phrases)), pa.binary())
 
 
 def _with_columns(batch: pa.RecordBatch, **columns) -> pa.RecordBatch:

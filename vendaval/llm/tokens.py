@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 from functools import cached_property
 
@@ -41,8 +40,8 @@ class Vocabulary:
     def by_word(self) -> bool:
         """Whether the tokenizer cuts at white space and drops it, so that words are independent."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        added = json.loads(self._tokenizer.to_str())["added_tokens"]
-        if splitter is None or any(token["content"].split() != [token["content"]] for token in added):
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        if splitter is None or any(token.split() != [token] for token in added):
             return False
 
         def pieces(text: str) -> list[str]:

@@ -220,6 +220,7 @@ def _fit_to_votes(seen: DataFrame, panel: Panel) -> LabelModel:
 
 def _sample(seen: DataFrame, size: int) -> tuple[Evidence, np.ndarray]:
     """The evidence and the labels, or NaN, of the `size` different texts with the lowest hashes."""
-    different = seen.groupBy("text_hash", "evidence").agg(F.max("toxic").cast("double").alias("known"))
+    known = F.max("toxic").cast("double").alias("known")
+    different = seen.groupBy("text_hash", "evidence").agg(known)
     table = different.orderBy("text_hash").limit(size).toArrow()
     return Evidence.from_arrow(table["evidence"].combine_chunks()), table["known"].to_numpy()

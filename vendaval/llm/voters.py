@@ -14,7 +14,7 @@ from vendaval.llm.terms import Words
 
 # Common English abuse. Other languages and a corpus's own slang come from the mined lexicon.
 WORD_LISTS = {
-    "insult": "bastard clown cretin dumbass fool idiot idiot* imbecile jerk loser losers moron moron*",
+    "insult": "bastard clown cretin dumbass idiot idiot* imbecile jerk loser losers moron moron*",
     "contempt": "brainless disgusting dumb hideous pathetic stupid ugly worthless",
     "dehumanising": "filth garbage parasites scum scum* subhuman trash vermin",
     "profanity": "asshole bitch bitch* bullshit cunt fuck fuck* shit shitty",
@@ -22,7 +22,7 @@ WORD_LISTS = {
 
 # Turns of phrase, in RE2 syntax. All but the last speak for toxicity.
 PATTERNS = {
-    "name_calling": r"(?i)\byou(?:'re| are)? (?:such )?(?:an? )?(?:idiot|moron|loser|fool|joke|pig)",
+    "name_calling": r"(?i)\byou('re| are)? (such )?(an? )?(idiot|moron|loser|fool|joke|pig)\b",
     "threat": r"(?i)\b(?:kill|hurt|beat|strangle|shoot) (?:you|yourself)\b",
     "dismissal": r"(?i)\b(?:shut up|go to hell|get lost|drop dead|nobody likes you)\b",
     "masked_swearing": r"(?i)\b(?:f[*#@]+c?k|sh[*!1]t|b[*!1]tch|a\$\$)",
