@@ -32,6 +32,8 @@ def test_the_stages_run_one_by_one(command, delivery):
     assert "'transactions': 1" in command("transform", *workspace)
     assert "Loaded 1 sales" in command("load", *workspace, "--reset")
     assert "Unicidade" in command("quality", *workspace)
+    assert "Unicidade" in command("quality", *workspace, "--saved")
+    assert "Quarantined: {}" in command("repair", *workspace)
     assert "fato_sem_negocio" in command("audit", *workspace)
     command("export", *workspace, "--to", delivery / "export")
     assert len(list((delivery / "export").glob("*.csv"))) == 4
@@ -42,6 +44,9 @@ def test_a_whole_run_answers_sql(command, delivery):
     assert "Loaded 1 sales" in command("resume", delivery / "work")
     statement = "SELECT nome_mes || ' ' || receita FROM vw_receita_mensal"
     assert "Janeiro 7.5" in command("sql", delivery / "work", statement)
+    wide = command("sql", delivery / "work", "SELECT repeat('x', 300) AS text FROM range(500)")
+    assert wide.split() == ["text"] + ["x" * 300] * 500
+    assert "checks_total\n1\t7.5\t1\t15\t16\n" in command("dashboard", delivery / "work")
 
 
 def test_any_file_can_be_profiled_and_checked(command, delivery):

@@ -1,5 +1,6 @@
 """The dashboard's source fallback, its filters and the order of its marts."""
 
+import shutil
 from datetime import date
 
 import pytest
@@ -7,9 +8,11 @@ from pyspark.sql import DataFrameWriter
 
 from tests import odd_data
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from vendaval.operators.analyses import SalesFilter, filter_sales
+from vendaval.operators.analyses import SalesFilter, filter_sales, filtered_marts
+from vendaval.operators.marts import business_metrics
 from vendaval.operators.star import sales_wide
 from vendaval.plans.dashboard import NoDashboardData, load_dashboard
+from vendaval.plans.transform import METRICS_TABLE
 from vendaval.queries import marts, marts_sql, quality_sql
 from vendaval.runtime import files
 from vendaval.sources.database import Database
@@ -52,6 +55,41 @@ def test_sources_are_tried_in_order_and_give_the_same_sales(spark, star, databas
     assert origin() == "csv"
 
 
+def test_damaged_pages_send_each_part_to_its_csv_copy(spark, star, tmp_path):
+    metrics = business_metrics(star.fact_sales, star.dim_business)
+    for file_format in ("parquet", "csv"):
+        copy = TableFolder(spark, tmp_path / "good", file_format)
+        copy.save({**star._asdict(), METRICS_TABLE: metrics})
+    checksums = shutil.ignore_patterns("*.crc")
+    folder = shutil.copytree(tmp_path / "good", tmp_path / "bad", ignore=checksums)
+    # The damage is made up for the test. It spares the footers, which are all that a count reads.
+    for name in ("fact_sales", METRICS_TABLE):
+        for part in (folder / f"{name}.parquet").glob("part-*"):
+            part.write_bytes(part.read_bytes()[:4] + b"\xff" * 30 + part.read_bytes()[34:])
+    assert TableFolder(spark, folder).read("fact_sales").count() == len(odd_data.FACT_SALES)
+
+    data = load_dashboard(spark, str(folder), quality_dir=str(tmp_path))
+    assert data.origin == data.saved_metrics()[0] == "csv"
+    assert rows_of(data.landing_figures()) == [(8, 5000.0, 5, None, None)]
+
+
+def test_the_marts_of_a_period(star):
+    period = {"p": SalesFilter(start=date(2023, 3, 15), end=date(2023, 12, 31))}
+    found = filtered_marts(star.fact_sales, star.dim_business, star.dim_time, period, leaders=1)
+    expected = [
+        ("top10", 1, 3, "Nome Antigo", 1, 2499.0),
+        ("cidade", "Vila Zarumirá", 1, 2499.0),
+        ("cidade", "Vila Zarumirá", "SP", "SE", 1, -0.3),
+        ("dia_semana", 2, 1, 2499.0),
+        ("dia_semana", 6, 2, 0.0),
+        ("mes", 3, 1, 2499.0),
+        ("mes", 12, 2, 0.0),
+        ("canal", "SITE", 2, 2499.3),
+        ("canal", 1, -0.3),
+    ]
+    assert_same_rows([[v for v in row[1:] if v is not None] for row in rows_of(found)], expected)
+
+
 def test_missing_extras_do_not_stop_the_dashboard(spark, star, tmp_path):
     TableFolder(spark, tmp_path).save(star._asdict())
     data = load_dashboard(spark, str(tmp_path))

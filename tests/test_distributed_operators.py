@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import groups_of
 from tests.compare import assert_same_rows, rows_of
+from vendaval.operators.analyses import revenue_pareto
 from vendaval.operators.components import connected_components
 from vendaval.operators.joins import lookup, unseen
 from vendaval.operators.medians import exact_medians
 from vendaval.operators.ordering import first_copies, number_rows, running_total
+from vendaval.runtime.scratch import materialize
 from vendaval.runtime.session import local_frame
 
 
@@ -74,6 +76,24 @@ def test_running_totals_are_exact(spark, many_partitions):
     assert_same_rows(found, enumerate(accumulate(values)))
 
 
+def test_running_totals_go_on_when_ranges_share_a_file(spark, many_partitions, monkeypatch):
+    """Adaptive execution may merge the ranges' tasks after it has cut the ranges."""
+    monkeypatch.setattr(
+        "vendaval.operators.ordering.materialize", lambda rows, _: materialize(rows.coalesce(1))
+    )
+    totals = running_total(spark.range(1000).selectExpr("id", "1L AS one"), ["id"], "one", "total")
+    assert len(totals.inputFiles()) == 1 and totals.where("total != id + 1").isEmpty()
+
+
+def test_the_pareto_of_many_businesses_ends_at_one_with_coalescing_on(spark, settings):
+    fact = spark.range(150_000).selectExpr("id AS business_key", "double(id + 1) AS valor")
+    with settings({"spark.sql.shuffle.partitions": 200}):
+        pareto = revenue_pareto(fact, fact.select("business_key"))
+        found = pareto.selectExpr("max_by(participacao_acumulada, posicao)", "count_if(top_80)")
+        so_far = list(accumulate(range(150_000, 0, -1), initial=0))
+        assert rows_of(found) == [(1.0, sum(5 * total < 4 * so_far[-1] for total in so_far))]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, skewed, no_broadcast, how):
     dimension = spark.range(400).selectExpr("int(id) AS key", "id * 2 AS value")

@@ -42,6 +42,23 @@ def test_title_case_starts_after_any_non_letter(maps):
     maps(text.title_case, {**chosen, **{sample: sample.title() for sample in samples}})
 
 
+def test_exported_timestamps_are_converted_to_utc(maps):
+    expected = {
+        "2024-01-01T10:00:00.999Z": datetime(2024, 1, 1, 10),
+        " 2024-1-1 0:10+0530 ": datetime(2023, 12, 31, 18, 40),
+        "2017-10-14T23:50:01-00:30": datetime(2017, 10, 15, 0, 20, 1),
+        "2024-01-01T10:00": datetime(2024, 1, 1, 10),
+        "5/1/24": datetime(2024, 1, 5),
+    }
+    junk = [None, "", "2024-01-01Z", "2024-02-30T10:00Z", "2024-01-01T10:00+2500", "10:00:00Z"]
+    maps(dates.parse_utc_moment, {**expected, **dict.fromkeys(junk)})
+
+
+def test_only_real_eight_digit_keys_are_dates(maps):
+    junk = [None, 0, 2024, 9990101, 20230229, 20241301, -20240101, 120240101]
+    maps(dates.date_of_key, {20240229: date(2024, 2, 29), **dict.fromkeys(junk)}, "long")
+
+
 def test_numbers(maps):
     readable = {"3.0": 3.0, "5.": 5.0, ".5": 0.5, "1e1": 10.0, "\xa0-2 ": -2.0, "+1E-2": 0.01}
     junk = [None, "", "4,5", "2f", "1d", "0x1p3", "NaN", "inf", "1e999", "1 2", ".", "٣", "9" * 400]
@@ -164,13 +181,14 @@ def test_exact_totals_agree_with_decimal_arithmetic(spark):
     ]
     groups += [[1.005], [-1.005], [0.01, 0.0], [0.1] * 10, [0.0000004] * 3, [0.0049995]]
     groups += [[0.014999, 0.0, 0.0], [5e9 + 0.125], [2.0**80, -(2.0**80), 0.25], [9e15] * 2000]
+    groups += [[1e30, 0.5], [-3e45]]
     rows = [(key, value) for key, values in enumerate(groups) for value in [*values, None]]
     totals = (
         local_frame(spark, [*rows, (-1, None)], "key int, x double")
         .repartition(3)
         .groupBy("key")
-        .agg(exact.exact_sum("x").alias("total"), F.count("x").alias("n"))
-        .select("key", F.array(exact.rounded_total("total"), exact.rounded_mean("total", "n")))
+        .agg(*(F.expr(sql).alias(name) for name, sql in exact.exact_totals("x").items()))
+        .select("key", F.array(F.expr(exact.rounded_total("x")), F.expr(exact.rounded_mean("x"))))
     )
 
     def rounded(value: Decimal, step: str) -> Decimal:

@@ -1,18 +1,25 @@
 """Loads can be repeated, stopped and refused without harming the warehouse."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests import odd_data
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from vendaval.operators.analyses import revenue_pareto
 from vendaval.operators.cleaning import accepted_sales
 from vendaval.plans import load, merge
 from vendaval.plans.etl import RUN_STAGE, Workspace, resume_etl, run_etl
 from vendaval.plans.extract import Inputs
 from vendaval.plans.incremental import MonthlyRevenue, upsert_fact
+from vendaval.plans.quality import audit_warehouse, report_quality
+from vendaval.plans.repair import quarantine_of, repair
 from vendaval.plans.run_log import RunLog
 from vendaval.plans.transform import transform
-from vendaval.queries import modelling_sql
+from vendaval.plans.views import MART_VIEWS
+from vendaval.plans.warehouse import Warehouse
+from vendaval.queries import marts, modelling_sql, quality
 from vendaval.queries.sandbox import cloned_workspace
 from vendaval.runtime.session import local_frame
 from vendaval.sources.dataset import read_feeds, read_stored
@@ -69,7 +76,8 @@ def test_a_stopped_run_is_logged_as_finished_only_after_resuming(spark, workspac
     with pytest.raises(load.LoadStopped):
         run_etl(workspace, Inputs(tables=raw), should_stop=lambda: True)
     assert_same_rows(workspace.warehouse["fact_sales"].read(), odd_data.FACT_SALES)
-    resume_etl(Workspace(spark, workspace.root))
+    for _ in range(2):
+        assert resume_etl(Workspace(spark, workspace.root)) == 6
     assert logged(workspace.warehouse, after=7) == [(RUN_STAGE, "ERRO", 0), (RUN_STAGE, "OK", 6)]
 
 
@@ -122,12 +130,69 @@ def test_a_second_upsert_changes_no_key(warehouse, raw):
     assert_same_rows(second.groupBy("acao", "batch_id").count(), actions)
 
 
+def test_an_upsert_rewrites_only_the_months_it_corrects(spark, warehouse, raw):
+    load.refresh_fact(warehouse, raw, "same")
+    before = warehouse["fact_sales"].read()
+    sale = before.orderBy("sale_key").first()
+    corrected = raw.transactions.where(F.col("transaction_id") == sale.transaction_id)
+    moved = raw._replace(transactions=corrected.withColumn("data_venda", F.lit("2031-01-01")))
+    after = upsert_fact(warehouse, moved, "same")
+    assert_same_rows(after.groupBy("acao").count(), [("mantida", 5), ("atualizada", 1)])
+    assert after.where("acao = 'atualizada' AND date_key = 20310101").first()[0] == sale.sale_key
+    untouched = {path for path in before.inputFiles() if f"={sale.date_key // 100}/" not in path}
+    assert untouched and untouched == set(before.inputFiles()) & set(after.inputFiles())
+
+    nothing = raw._replace(transactions=raw.transactions.limit(0))
+    again = upsert_fact(warehouse, nothing, "same")
+    assert_same_rows(again.groupBy("acao").count(), [("mantida", 6)])
+
+
+def test_a_huge_amount_reaches_a_warehouse_that_stands_alone(spark, raw, tmp_path):
+    layout = "seq long, transaction_id string, business_id string, data_venda string, valor string"
+    huge = local_frame(spark, [(999, "HUGE", "B1", "2040-01-01", "1e30")], layout)
+    sales = raw.transactions.unionByName(huge, allowMissingColumns=True)
+    run_etl(Workspace(spark, tmp_path / "work"), Inputs(tables=raw._replace(transactions=sales)))
+    alone = Warehouse(spark, shutil.copytree(tmp_path / "work" / "warehouse", tmp_path / "alone"))
+    figures = alone.sql("SELECT receita, ticket_medio FROM vw_receita_mensal WHERE ano = 2040")
+    assert rows_of(figures) == [(1e30, 1e30)]
+    assert spark.table("stg_transactions").count() == len(odd_data.RAW_TRANSACTIONS) + 1
+    star = alone.star()
+    shares = revenue_pareto(star.fact_sales, star.dim_business).orderBy("posicao").collect()
+    assert [row.top_80 for row in shares] == [True] + [False] * (len(shares) - 1)
+    assert len(shares) > 1 and shares[-1].participacao_acumulada == 1
+
+
+def test_a_repair_passes_the_audit_and_can_be_repeated(warehouse, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(warehouse["fact_sales"], "publish", lambda _: 1 / 0)
+        repair(warehouse)
+    assert repair(warehouse) == {"duplicado": 1, "valor_invalido": 4, "orfao": 1}
+    repaired = rows_of(warehouse["fact_sales"].read())
+    assert repair(warehouse) == {} and quarantine_of(warehouse).read().count() == 6
+    assert_same_rows(warehouse["fact_sales"].read(), repaired)
+    defects = dict(audit_warehouse(warehouse).where("quantidade > 0").collect())
+    assert list(defects) == ["dimensao_sem_fato"]
+
+
+def test_saved_tables_are_checked_as_they_are(workspace, raw):
+    def failing() -> set[int]:
+        report = report_quality(raw, workspace.quality_dir, workspace.processed)
+        return {check["ordem"] for check in report["depois"] if check["status"] == "FAIL"}
+
+    with pytest.raises(FileNotFoundError, match="clean_businesses"):
+        failing()
+    transform(raw, workspace.processed)
+    intact, sales = failing(), workspace.processed.read("clean_transactions")
+    workspace.processed.save({"clean_transactions": sales.union(sales)})
+    assert failing() - intact == {13}
+
+
 def test_monthly_totals_survive_a_stop_and_a_repeat(spark, odd_dir, raw, tmp_path, monkeypatch):
     fact, dim_time = read_stored(spark, odd_dir, "fact_sales", "dim_time")
     mart = MonthlyRevenue(spark, str(tmp_path))
     mart.rebuild(fact, dim_time)
-    folders = set(mart.totals.locations())
-    monkeypatch.setattr(mart.totals, "replace_partitions", lambda *_: 1 / 0)
+    folders = set(mart.totals.current().folders)
+    monkeypatch.setattr(mart.totals, "replace_partitions", lambda draft, batch: 1 / 0)
     with pytest.raises(ZeroDivisionError):
         mart.add(accepted_sales(raw), fact)
 
@@ -136,7 +201,7 @@ def test_monthly_totals_survive_a_stop_and_a_repeat(spark, odd_dir, raw, tmp_pat
         restarted.add(accepted_sales(raw), fact)
         assert_matches_sql(restarted.read(), odd_dir, modelling_sql.MONTHLY_REVENUE_WITH_NEW_SALES)
     untouched = restarted.read().where("NOT alterado").count()
-    assert len(folders & set(restarted.totals.locations())) == untouched == 2
+    assert len(folders & set(restarted.totals.current().folders)) == untouched == 2
 
 
 def test_views_show_the_current_rows(spark, warehouse):
@@ -145,12 +210,27 @@ def test_views_show_the_current_rows(spark, warehouse):
 
     warehouse.publish_views()
     assert sales() == len(odd_data.FACT_SALES)
-    warehouse["fact_sales"].replace(warehouse["fact_sales"].read().where("business_key = 3"))
+    other = Warehouse(spark, warehouse.root)["fact_sales"]
+    other.replace(other.read().where("business_key = 3"))
     assert sales() == 3
     warehouse.create(reset=True)
     assert sales() == 0
 
 
+def test_views_give_the_rows_of_the_mart_functions(spark, odd_dir, warehouse):
+    warehouse.publish_views()
+    same = [
+        *(marts.kpis, marts.monthly_revenue, marts.business_ranking, marts.sales_by_category),
+        *(marts.sales_by_city, marts.sales_by_payment, marts.sales_by_channel),
+        *(marts.weekday_seasonality, marts.month_seasonality, marts.rating_distribution),
+        *(quality.layer_lineage, marts.latest_runs),
+    ]
+    for name, query in zip(MART_VIEWS, same, strict=True):
+        view, expected = spark.table(name), query(spark, odd_dir)
+        assert view.dtypes == expected.dtypes
+        assert_same_rows(view, rows_of(expected))
+
+
 def test_stages_are_logged_with_their_outcome(warehouse):
     warehouse.log.record("staging", "OK", 5, 12.348, "é" * 600)
     with pytest.raises(KeyError), warehouse.log.stage("marts"):

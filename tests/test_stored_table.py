@@ -10,10 +10,10 @@ from pyspark.errors import PySparkException
 
 from tests.compare import assert_same_rows
 from vendaval import schemas
-from vendaval.runtime import files, scratch
+from vendaval.runtime import scratch
 from vendaval.runtime.session import local_frame, run_together
-from vendaval.sources.stored_table import StoredTable, superseded
-from vendaval.sources.table_folder import TableFolder
+from vendaval.sources.stored_table import StoredTable, Version
+from vendaval.sources.table_folder import WRITE_OPTIONS, TableFolder
 
 PAIRS = schemas.struct(key=schemas.LONG, part=schemas.INT)
 
@@ -33,24 +33,26 @@ def test_life_cycle(spark, tmp_path, pairs):
     table.append(pairs((1, 1)), batch=4)
     table.append(pairs((2, 2)))
     table.create()
+    assert table.includes(4) and not table.includes(5)
     earlier = table.read()
     table.replace(pairs((3, 3)))
     assert_same_rows(earlier, [(1, 1), (2, 2)])
     assert_same_rows(StoredTable(spark, table.path).read(), [(3, 3)])
-    assert table.manifest().batch == 4 and len(superseded([table])) == 2
+    assert len(table.superseded()) == 1
 
-    table.drop()
-    assert not table.exists() and len(table.written()) == 3
+    table.publish(Version())
+    assert not table.exists() and len(table.superseded()) == 2
 
 
-def test_compaction_keeps_the_rows(spark, tmp_path, pairs):
-    table = StoredTable(spark, tmp_path, PAIRS)
-    folders = []
+def test_appending_a_batch_adds_no_metadata(spark, tmp_path, pairs):
+    table, pointers = StoredTable(spark, tmp_path, PAIRS), set()
     for key in range(3):
         table.append(pairs((key, 1)), batch=key)
-        table.compact(max_folders=2)
-        folders.append(len(table.locations()))
-    assert folders == [1, 2, 1] and table.manifest().batch == 2
+        pointers.add((tmp_path / "current.json").read_text())
+    with pytest.raises(FileExistsError):
+        table.append(pairs((9, 9)), batch=1)
+    assert len(pointers) == 1
+    assert {path.name for path in tmp_path.iterdir()} == {"current.json", "data"}
     assert_same_rows(table.read(), [(0, 1), (1, 1), (2, 1)])
 
 
@@ -63,35 +65,41 @@ def test_a_failed_write_changes_nothing(spark, tmp_path, pairs):
     assert_same_rows(table.read(), [(1, 1)])
 
 
-def test_a_second_writer_of_a_version_is_refused(spark, tmp_path):
-    storage, path = files.Files(spark, tmp_path), str(tmp_path / "1.json")
-    storage.publish_text(path, "first")
-    with pytest.raises(FileExistsError):
-        storage.publish_text(path, "second")
-    assert storage.read_text(path) == "first"
+def test_a_table_can_be_on_any_hadoop_file_system(spark, tmp_path, pairs):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.far.link./in", tmp_path.as_uri())
+    table = StoredTable(spark, "viewfs://far/in/pairs", PAIRS)
+    table.replace(pairs((1, 1)))
+    table.replace(pairs((2, 2)))
+    table.append(pairs((3, 3)))
+    assert_same_rows(table.read(), [(2, 2), (3, 3)])
 
 
 def test_only_the_given_partitions_are_replaced(spark, tmp_path, pairs):
-    table = StoredTable(spark, tmp_path, PAIRS, partition_by=["part"])
+    table = StoredTable(spark, tmp_path, PAIRS, partition_by={"part": "part"})
     table.replace(pairs((1, 1), (2, 1), (3, 11), (4, None)))
     before = set(table.read().inputFiles())
-    table.replace_partitions(pairs((5, 1), (6, 2)))
-    table.replace_partitions(pairs())
+    table.replace_partitions(table.draft(pairs((5, 1), (6, 2))))
+    table.replace_partitions(table.draft(pairs()))
     assert_same_rows(table.read(), [(5, 1), (6, 2), (3, 11), (4, None)])
     assert len(before & set(table.read().inputFiles())) == 2
 
 
-def test_shared_files_stay_in_use_and_move_with_their_folder(spark, tmp_path, pairs):
-    source, sharer = (StoredTable(spark, tmp_path / "old" / name, PAIRS) for name in "ab")
-    source.replace(pairs((1, 1)))
-    sharer.replace(source)
-    source.replace(pairs((2, 2)))
-    assert sharer.written() == [] and superseded([source, sharer]) == []
-
+def test_a_table_moves_with_its_folder(spark, tmp_path, pairs):
+    StoredTable(spark, tmp_path / "old", PAIRS).replace(pairs((1, 1)))
     shutil.copytree(tmp_path / "old", tmp_path / "new")
-    moved = StoredTable(spark, tmp_path / "new" / "b").read()
+    moved = StoredTable(spark, tmp_path / "new").read()
     assert_same_rows(moved, [(1, 1)])
-    assert all("/new/a/" in path for path in moved.inputFiles())
+    assert all("/new/" in path for path in moved.inputFiles())
+
+
+def test_an_export_is_a_plain_folder_of_bounded_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(WRITE_OPTIONS["csv"], "maxRecordsPerFile", 4)
+    folder = TableFolder(spark, tmp_path, "csv")
+    for count in (20, 15):
+        folder.save({"numbers": spark.range(count, numPartitions=1)})
+    plain = spark.read.csv(str(tmp_path / "numbers.csv"), header=True, recursiveFileLookup=True)
+    assert_same_rows(plain, zip(map(str, range(15))))
+    assert len(plain.inputFiles()) == 4 and len(folder.superseded()) == 1
 
 
 def test_csv_keeps_every_value(spark, tmp_path):
@@ -113,8 +121,7 @@ def test_csv_keeps_every_value(spark, tmp_path):
         [(*row, row[0]) for row in rows], key=repr
     )
     assert folder.read("none").dtypes == written.dtypes and folder.read("none").isEmpty()
-    (location,) = folder.table("none").locations()
-    (part,) = Path(files.split_root(location)[1]).glob("*.csv")
+    (part,) = Path(folder.location("none")).glob("*.csv")
     assert part.read_text() == "a,b,day,moment,x,last\n"
 
 

@@ -30,9 +30,13 @@ def test_a_crash_right_after_storing_a_batch_doubles_nothing(spark, raw, tmp_pat
         job = jobs.clean_transactions(read_inbox(spark, inbox, sales.schema), table)
         catch_up(spark, job, checkpoint)
 
+    def crash_once_stored() -> None:
+        if StoredTable(spark, path).includes(0):
+            raise OSError("lost")
+
     sales.where("seq < 10").write.parquet(f"{inbox}/first")
     with pytest.raises(StreamingQueryException):
-        run(StoredTable(spark, path, on_change=lambda: 1 / 0))
+        run(StoredTable(spark, path, on_change=crash_once_stored))
     sales.where("seq >= 10").write.parquet(f"{inbox}/second")
     run(StoredTable(spark, path))
     assert_same_rows(StoredTable(spark, path).read(), rows_of(clean_transactions(sales)))
@@ -47,7 +51,7 @@ def test_the_monitor_takes_batches_in_any_order(spark, odd_dir, raw, tmp_path):
     backwards = raw.transactions.selectExpr("*", "-seq AS arrival")
     job = partial(jobs.monitor_quality, raw_businesses=raw.businesses, table=table)
     replay(backwards, "arrival", job, str(tmp_path), deliveries=4)
-    assert table.manifest().batch == 3
+    assert table.current().batch == 3
     assert_matches_sql(table.read().select(*FIGURES), odd_dir, streams_sql.SALES_CHECKS)
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import json
 import logging
+import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
@@ -13,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from vendaval import schemas
 from vendaval.operators import quality
 from vendaval.operators.audit import star_constraints
+from vendaval.plans.dashboard import load_dashboard
 from vendaval.plans.etl import Workspace, resume_etl, run_etl
 from vendaval.plans.extract import SOURCES, Inputs, extract, read_raw
 from vendaval.plans.load import load
 from vendaval.plans.quality import audit_warehouse, report_quality
+from vendaval.plans.repair import repair
 from vendaval.plans.transform import transform
-from vendaval.profiling.profile import profile_csv, profile_table
+from vendaval.profiling.profile import profile_table
 from vendaval.runtime import clock, files
 from vendaval.runtime.session import session_builder
 from vendaval.sources import csv_feeds, dataset, reports
@@ -26,8 +30,6 @@ from vendaval.sources.csv_files import read_csv
 from vendaval.sources.database import URL_SETTING, Database
 from vendaval.sources.table_folder import TableFolder
 
-_ROWS_SHOWN = 200
-
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status."""
@@ -60,8 +62,8 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
 def _transform(spark: SparkSession, args: Namespace) -> None:
     """Clean the saved raw feeds and build the star."""
     workspace = _workspace(spark, args)
-    removed = transform(read_raw(workspace.raw), workspace.processed, workspace.quality_dir)
-    print(f"Rows removed: {removed}")
+    result = transform(read_raw(workspace.raw), workspace.processed, workspace.quality_dir)
+    print(f"Rows removed: {result.removed}")
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -74,7 +76,8 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 def _quality(spark: SparkSession, args: Namespace) -> None:
     """Score the saved raw feeds before and after cleaning."""
     workspace = _workspace(spark, args)
-    report_quality(read_raw(workspace.raw), workspace.quality_dir)
+    saved = workspace.processed if args.saved else None
+    report_quality(read_raw(workspace.raw), workspace.quality_dir, saved)
     _show(reports.side_by_side(reports.read_latest_report(spark, workspace.quality_dir)))
 
 
@@ -85,10 +88,26 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
     _show(star_constraints(warehouse.star()).select("tabela", "regra", "coluna", "violacoes"))
 
 
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Quarantine the stored facts that the audit objects to."""
+    print(f"Quarantined: {repair(_workspace(spark, args).warehouse)}")
+
+
+def _dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Show the landing figures and the lineage from the saved tables and the latest report."""
+    workspace, database = _workspace(spark, args), Database.configured(spark)
+    data = load_dashboard(spark, workspace.processed.path, database, None, workspace.quality_dir)
+    _show(data.landing_figures())
+    _show(data.lineage())
+
+
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Query the warehouse's views by name."""
-    _workspace(spark, args).warehouse.publish_views()
-    _show(spark.sql(args.statement))
+    """Query the warehouse's tables and published views by name."""
+    result = _workspace(spark, args).warehouse.sql(args.statement)
+    if args.to:
+        TableFolder(spark, args.to, args.format).save({"result": result})
+    else:
+        _show(result)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -104,10 +123,7 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _profile(spark: SparkSession, args: Namespace) -> None:
     """Profile a CSV file or a Parquet table."""
-    if _is_csv(args.table):
-        profile = profile_csv(spark, args.table, amounts=args.amounts)
-    else:
-        profile = profile_table(spark.read.parquet(args.table), amounts=args.amounts)
+    profile = profile_table(_read(spark, args.table), amounts=args.amounts, zoned=args.zoned)
     _show(profile.report())
     _show(profile.insights().select("mensagem"))
 
@@ -132,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument("--source", choices=SOURCES, default="auto")
     inputs.add_argument("--csv-dir", help="folder with businesses.csv and transactions.csv")
     inputs.add_argument("--api-url", help="address of the live API")
+    inputs.add_argument("--connections", type=int, default=Inputs.connections, help="per feed")
     inputs.add_argument("--drops-dir", help="folder with a numbered subfolder of files per drop")
     inputs.add_argument("--pages", help="Parquet table of captured API pages")
     inputs.add_argument("--tables-dir", help="folder with the two raw_*.parquet feeds")
@@ -155,11 +172,19 @@ def _parser() -> argparse.ArgumentParser:
     add(_extract, workspace, inputs).add_argument("--no-save", action="store_true")
     add(_transform, workspace)
     add(_load, workspace, reset)
-    add(_quality, workspace)
+    add(_quality, workspace).add_argument(
+        "--saved", action="store_true", help="check the saved cleaned tables instead of cleaning"
+    )
     add(_audit, workspace)
-    add(_sql, workspace).add_argument("statement")
+    add(_repair, workspace)
+    add(_dashboard, workspace)
+    sql = add(_sql, workspace)
+    sql.add_argument("statement")
+    sql.add_argument("--to", help="folder in which to save the result instead of printing it")
     add(_export, workspace).add_argument("--to", help="folder for the files")
-    add(_profile, table).add_argument("--amounts", action="store_true", help="read R$ 1.480,50")
+    profile = add(_profile, table)
+    profile.add_argument("--amounts", action="store_true", help="read R$ 1.480,50")
+    profile.add_argument("--zoned", action="store_true", help="read 2024-01-01T10:00:00.000Z")
     add(_check, table).add_argument("rules", help="JSON file; a rule's parent is a table's path")
     return parser
 
@@ -175,6 +200,7 @@ def _inputs(spark: SparkSession, args: Namespace) -> Inputs:
         files=args.drops_dir and csv_feeds.read_drop_folders(spark, args.drops_dir),
         pages=args.pages and spark.read.parquet(args.pages),
         tables=args.tables_dir and dataset.read_feeds(spark, args.tables_dir),
+        connections=args.connections,
     )
 
 
@@ -183,8 +209,11 @@ def _is_csv(path: str) -> bool:
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path) if _is_csv(path) else spark.read.parquet(path)
+    return read_csv(spark, path, order_column=None) if _is_csv(path) else spark.read.parquet(path)
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(_ROWS_SHOWN, truncate=120)
+    """Print every row in full as tab-separated values, fetching one partition at a time."""
+    out = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    out.writerow(rows.columns)
+    out.writerows(rows.toLocalIterator())

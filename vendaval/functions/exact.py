@@ -1,28 +1,27 @@
-"""Sums and means of money that do not depend on the order of the rows.
+"""Sums and means of money that do not depend on the order of the rows, as Spark SQL.
 
 Adding doubles gives different cents on different partitionings. Here each value counts to six
 decimals, totals are exact, and only the final figure is rounded, with ties away from zero.
+Values so large that a double has no fraction left are added apart, as doubles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from vendaval.functions.columns import quoted
-
 _MILLION = 1_000_000
 _BLOCK = 2**32
+_HUGE = 2**53
 
 
-def exact_sum(name: str) -> Column:
-    """Aggregate: the `decimal(38,6)` total of a double column, null if it has no values.
+def exact_totals(name: str) -> dict[str, str]:
+    """Aggregates of a double column by their names, all of which can be added up further.
 
-    Casting every row to a decimal would take most of a mart's time. Instead a value is split
-    into blocks of 2**32, whole units and millionths. These add up as plain longs, which hold
-    trillions of rows, and become a decimal once per group.
+    `soma_<name>` is a `decimal(38,6)`, `excesso_<name>` the sum of the huge values and `qtd_<name>`
+    the number of values. Casting every row to a decimal would take most of a mart's time. Instead
+    a value is split into blocks of 2**32, whole units and millionths. These add up as plain longs,
+    which hold trillions of rows, and become a decimal once per group.
     """
-    value = quoted(name)
+    is_huge = f"abs({name}) >= {_HUGE}D"
+    value = f"if({is_huge}, 0, {name})"
     blocks = f"bigint({value} / {_BLOCK}D)"
     millionths = f"bigint(({value} - {blocks} * {_BLOCK}D) * {_MILLION}D + signum({value}) / 2)"
     parts = {
@@ -31,20 +30,24 @@ def exact_sum(name: str) -> Column:
         f"{millionths} % {_MILLION}": "0.000001BD",
     }
     terms = [f"CAST(sum({part}) AS decimal(19,0)) * {unit}" for part, unit in parts.items()]
-    return F.expr(f"CAST({' + '.join(terms)} AS decimal(38,6))")
+    return {
+        f"soma_{name}": f"CAST({' + '.join(terms)} AS decimal(38,6))",
+        f"excesso_{name}": f"sum(if({is_huge}, {name}, 0))",
+        f"qtd_{name}": f"count({name})",
+    }
 
 
-def rounded_total(total: str) -> Column:
-    """An exact total as a double with two decimals."""
-    return F.expr(f"double(round({quoted(total)}, 2))")
+def rounded_total(name: str) -> str:
+    """From the `exact_totals` of a column, its sum as a double with two decimals, or null."""
+    return f"(double(round(soma_{name}, 2)) + excesso_{name})"
 
 
-def rounded_mean(total: str, count: str) -> Column:
-    """An exact total over its count as a double with two decimals; null without values.
+def rounded_mean(name: str) -> str:
+    """From the `exact_totals` of a column, its mean as a double with two decimals, or null.
 
     Decimal division rounds, which could push a mean just below half a cent onto the tie. The
     quotient is therefore cut to three decimals, where the division leaves no remainder.
     """
-    total, count = quoted(total), quoted(count)
+    total, excess, count = exact_totals(name)
     divisible = f"({total} - try_mod({total}, {count} * 0.001BD))"
-    return F.expr(f"double(round(try_divide({divisible}, {count}), 2))")
+    return f"(double(round(try_divide({divisible}, {count}), 2)) + try_divide({excess}, {count}))"

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendaval.functions.formats import format_currency, format_integer, format_short_currency
-from vendaval.operators.joins import lookup
+from vendaval.operators.joins import lookup, union_all
 from vendaval.operators.marts import business_ranking
 from vendaval.operators.medians import exact_medians
 from vendaval.operators.ordering import number_rows, running_total
@@ -29,6 +29,15 @@ from vendaval.runtime.scratch import materialize
 
 PARETO_SHARE = Decimal("0.8")
 
+# The sections of the overview page and their groups; `known` is whether the business is stored.
+OVERVIEW_SECTIONS = {
+    "top10": ("business_key", "nome", "known"),
+    "cidade": ("cidade", "estado", "regiao", "known"),
+    "dia_semana": ("dia_semana",),
+    "mes": ("mes",),
+    "canal": ("canal",),
+}
+
 
 @dataclass(frozen=True)
 class SalesFilter:
@@ -66,27 +75,11 @@ def filtered_overview(
     dim_time: DataFrame,
     selections: Mapping[str, SalesFilter],
 ) -> DataFrame:
-    """Monthly key figures for each named selection, all from one pass over the fact.
-
-    Each date is marked with the periods it lies in. Sales are totalled per business, month and
-    marks, and only those totals are repeated for the selections they belong to.
-    """
-    periods = {f"_period_{i}": chosen.on_date() for i, chosen in enumerate(selections.values())}
-    matching = [
-        F.when(F.col(period) & chosen.on_business(), name)
-        for period, (name, chosen) in zip(periods, selections.items())
-    ]
-    days = dim_time.withColumns(periods).where(" OR ".join(periods))
-    if all(chosen.start or chosen.end for chosen in selections.values()):
-        # Facts are stored roughly by date, so a range of keys lets the scan skip most of them.
-        first, last = days.selectExpr("min(date_key)", "max(date_key)").first()
-        fact = fact.where(F.col("date_key").between(F.lit(first), F.lit(last)))
-    totals = _totals_by_period(fact, dim_business, days, "ano", "mes", *periods)
+    """Monthly key figures for each named selection, all from one pass over the fact."""
+    totals = _selected_totals(fact, dim_business, dim_time, selections, "ano", "mes")
     month = ("selecao", "ano", "mes")
     return (
-        totals.withColumn("selecao", F.explode(F.array(*matching)))
-        .where("selecao IS NOT NULL")
-        .groupBy(*month)
+        totals.groupBy(*month)
         .agg(*summed(totals), F.count_distinct("business_key").alias("negocios"))
         .select(
             *month, "qtd_vendas", "negocios", revenue("receita"), average_ticket(), average_rating()
@@ -94,6 +87,38 @@ def filtered_overview(
     )
 
 
+def filtered_marts(
+    fact: DataFrame,
+    dim_business: DataFrame,
+    dim_time: DataFrame,
+    selections: Mapping[str, SalesFilter],
+    leaders: int = 10,
+) -> DataFrame:
+    """The rest of the overview page for each named selection, from one pass over the fact.
+
+    Each `secao` of `OVERVIEW_SECTIONS` fills its own columns and leaves the others null. Sales of
+    unknown businesses are left out of the ranking and the cities.
+    """
+    keys = ("dia_semana", "mes", "canal")
+    totals = _selected_totals(fact, dim_business, dim_time, selections, *keys)
+    sets = [["selecao", *names] for names in OVERVIEW_SECTIONS.values()]
+    columns = list(dict.fromkeys(name for names in sets for name in names))
+    section = F.coalesce(
+        *(F.when(F.grouping(names[0]) == 0, name) for name, names in OVERVIEW_SECTIONS.items())
+    )
+    groups = materialize(
+        totals.groupingSets(sets, *columns)
+        .agg(section.alias("secao"), *summed(totals))
+        .where("known OR secao NOT IN ('top10', 'cidade')")
+        .select("secao", *columns, "qtd_vendas", revenue())
+        .drop("known")
+    )
+    order = Window.partitionBy("selecao").orderBy(F.desc("receita_total"), "business_key")
+    ranked = groups.where("secao = 'top10'").withColumn("posicao", F.row_number().over(order))
+    sections = [ranked.where(F.col("posicao") <= leaders), groups.where("secao != 'top10'")]
+    return union_all(sections).select("selecao", "secao", "posicao", *groups.columns[2:])
+
+
 def filter_totals(fact: DataFrame, dim_business: DataFrame, dim_time: DataFrame) -> DataFrame:
     """Key figures for every choice of one or all categories, cities and years.
 
@@ -137,11 +162,11 @@ def category_month_matrix(
     fact: DataFrame, dim_business: DataFrame, dim_time: DataFrame
 ) -> DataFrame:
     """Revenue of each category text in each month of the year, 0 where there is none."""
+    months = roll_up(_totals_by_period(fact, dim_business, dim_time, "mes"), "categoria", "mes")
     cells = [
-        F.expr(f"double(round(coalesce(sum(if(mes = {m}, soma_valor, NULL)), 0), 2)) AS mes_{m}")
-        for m in range(1, 13)
+        F.expr(f"coalesce(max(if(mes = {m}, receita, NULL)), 0) AS mes_{m}") for m in range(1, 13)
     ]
-    return _totals_by_period(fact, dim_business, dim_time, "mes").groupBy("categoria").agg(*cells)
+    return months.select("categoria", "mes", revenue("receita")).groupBy("categoria").agg(*cells)
 
 
 def revenue_rating_profile(fact: DataFrame, dim_business: DataFrame) -> DataFrame:
@@ -170,19 +195,27 @@ def revenue_pareto(fact: DataFrame, dim_business: DataFrame) -> DataFrame:
     """
     earning = (
         business_totals(fact, dim_business)
-        .selectExpr("business_key", "round(soma_valor, 2) AS receita")
-        .where("receita > 0")
+        .select("business_key", revenue(), F.expr("round(soma_valor, 2) AS exact"), "excesso_valor")
+        .where("receita_total > 0")
     )
-    ranked = number_rows(earning, [F.desc("receita"), "business_key"], "posicao")
-    cumulative = running_total(ranked, ["posicao"], "receita", "acumulada")
-    total = ranked.agg(F.sum("receita")).first()[0] or Decimal(0)
+    order = [F.desc("receita_total"), "business_key"]
+    ranked = number_rows(earning, order, "posicao")
+    sums = ranked.selectExpr("coalesce(sum(exact), 0)", "coalesce(sum(excesso_valor), 0)")
+    exact, excess = sums.first()
+    cumulative = running_total(ranked, ["posicao"], "exact", "exact_so_far")
+    so_far, total = F.expr("double(exact_so_far)"), float(exact) + excess
+    is_leading = F.expr("exact_so_far - exact") < F.lit(exact * PARETO_SHARE)
+    if excess:
+        cumulative = running_total(cumulative, ["posicao"], "excesso_valor", "excess_so_far")
+        so_far += F.col("excess_so_far")
+        is_leading = so_far - F.col("receita_total") < total * float(PARETO_SHARE)
     return cumulative.select(
         "business_key",
         "posicao",
-        F.expr("double(receita) AS receita_total"),
-        F.expr("double(acumulada) AS receita_acumulada"),
-        (F.expr("double(acumulada)") / float(total)).alias("participacao_acumulada"),
-        (F.expr("acumulada - receita") < F.lit(total * PARETO_SHARE)).alias("top_80"),
+        "receita_total",
+        so_far.alias("receita_acumulada"),
+        (so_far / total).alias("participacao_acumulada"),
+        is_leading.alias("top_80"),
     )
 
 
@@ -201,7 +234,7 @@ def channel_evolution(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
     channels = roll_up(daily_totals(fact, dim_time, "canal"), "ano", "mes", "canal")
     # The filter keeps both uses of these totals alike, so that Spark computes them only once.
     channels = channels.where("qtd_vendas > 0")
-    whole = F.expr("double(sum(round(soma_valor, 2))) AS whole")
+    whole = F.expr("double(sum(round(soma_valor, 2))) + sum(excesso_valor) AS whole")
     months = channels.groupBy("ano", "mes").agg(whole)
     return (
         channels.join(F.broadcast(months), ["ano", "mes"])
@@ -214,15 +247,16 @@ def channel_evolution(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
 def month_over_month(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
     """Percent change in revenue from the previous calendar month; null after a month without sales.
 
-    Each day's total counts for its own month and, as the past, for the next one.
+    Each month's revenue counts for itself and, as the past, for the next month.
     """
-    shifted = daily_totals(fact, dim_time).withColumn("ahead", F.explode(F.lit([0, 1])))
+    months = roll_up(daily_totals(fact, dim_time), "ano", "mes")
     return (
-        shifted.groupBy(F.expr("ano * 12 + mes - 1 + ahead AS month"))
+        months.select("ano", "mes", revenue(), F.explode(F.lit([0, 1])).alias("ahead"))
+        .groupBy(F.expr("ano * 12 + mes - 1 + ahead AS month"))
         .agg(
             F.expr("min(ahead) = 0 AS has_sales"),
-            F.expr("double(round(sum(if(ahead = 0, soma_valor, NULL)), 2)) AS receita"),
-            F.expr("double(round(sum(if(ahead = 1, soma_valor, NULL)), 2)) AS receita_anterior"),
+            F.expr("max(if(ahead = 0, receita_total, NULL)) AS receita"),
+            F.expr("max(if(ahead = 1, receita_total, NULL)) AS receita_anterior"),
         )
         .where("has_sales")
         .selectExpr(
@@ -255,10 +289,37 @@ def sales_summary(sales: DataFrame, business: str = "business_key") -> DataFrame
     )
 
 
+def _selected_totals(
+    fact: DataFrame,
+    dim_business: DataFrame,
+    dim_time: DataFrame,
+    selections: Mapping[str, SalesFilter],
+    *keys: str,
+) -> DataFrame:
+    """`_totals_by_period`, with a row for each `selecao` that takes the total in.
+
+    Each date is marked with the periods it lies in. Sales are totalled per business, keys and
+    marks, and only those totals are repeated for the selections they belong to.
+    """
+    periods = {f"_period_{i}": chosen.on_date() for i, chosen in enumerate(selections.values())}
+    matching = [
+        F.when(F.col(period) & chosen.on_business(), name)
+        for period, (name, chosen) in zip(periods, selections.items())
+    ]
+    days = dim_time.withColumns(periods).where(" OR ".join(periods))
+    if all(chosen.start or chosen.end for chosen in selections.values()):
+        # Facts are stored roughly by date, so a range of keys lets the scan skip most of them.
+        first, last = days.selectExpr("min(date_key)", "max(date_key)").first()
+        fact = fact.where(F.col("date_key").between(F.lit(first), F.lit(last)))
+    totals = _totals_by_period(fact, dim_business, days, *keys, *periods)
+    return totals.withColumn("selecao", F.explode(F.array(*matching))).where("selecao IS NOT NULL")
+
+
 def _totals_by_period(
-    fact: DataFrame, dim_business: DataFrame, dim_time: DataFrame, *period: str
+    fact: DataFrame, dim_business: DataFrame, dim_time: DataFrame, *keys: str
 ) -> DataFrame:
-    """Totals of dated sales per business and calendar columns, with category and city."""
-    dated = lookup(fact, dim_time.select("date_key", *period), "date_key", spread_by="sale_key")
-    places = dim_business.select("business_key", "categoria", "cidade")
-    return sales_totals(dated, "business_key", *period).join(places, "business_key", "left")
+    """Totals of dated sales per business and calendar or fact columns, with the business's own."""
+    calendar = dim_time.select("date_key", *(name for name in keys if name in dim_time.columns))
+    dated = lookup(fact, calendar, "date_key", spread_by="sale_key")
+    businesses = dim_business.withColumn("known", F.lit(True))
+    return sales_totals(dated, "business_key", *keys).join(businesses, "business_key", "left")

@@ -23,6 +23,10 @@ from vendaval.operators.totals import (
 
 LATEST_RUNS = 50
 
+# `rint` is a machine instruction, whereas `round` builds a decimal for every row.
+_IS_HALF = "abs(avaliacao - rint(avaliacao)) = 0.5"
+WHOLE_RATING = f"if({_IS_HALF}, avaliacao + signum(avaliacao) / 2, rint(avaliacao))"
+
 
 def kpis(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
     """One row of overall figures. The date range covers the facts with a known date."""
@@ -106,12 +110,9 @@ def month_seasonality(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
 
 def rating_distribution(fact: DataFrame) -> DataFrame:
     """Rated sales per whole rating; halves go away from zero."""
-    # `rint` is a machine instruction, whereas `round` builds a decimal for every row.
-    is_half = "abs(avaliacao - rint(avaliacao)) = 0.5"
-    whole = f"if({is_half}, avaliacao + signum(avaliacao) / 2, rint(avaliacao)) AS avaliacao"
     return (
         fact.where("avaliacao IS NOT NULL")
-        .groupBy(F.expr(whole))
+        .groupBy(F.expr(WHOLE_RATING).alias("avaliacao"))
         .agg(F.count("*").alias("qtd_vendas"))
         .orderBy("avaliacao")
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from vendaval.functions.columns import ColumnOrName, constant_array
 from vendaval.runtime.scratch import materialize
 
-# `monotonically_increasing_id` keeps the row's index within its partition in the low 33 bits.
-_ROW_INDEX_MASK = 2**33 - 1
-
 # Ranges hold between these numbers of rows, and are cut from this many probed values each.
 _RANGE_ROWS = (30_000, 4_000_000)
 _PROBES_PER_RANGE = 100
@@ -38,20 +35,28 @@ def first_copies(rows: DataFrame, key: str, order: str = "seq") -> DataFrame:
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[ColumnOrName], name: str, *, like: DataFrame | None = None
+    rows: DataFrame,
+    order: Sequence[ColumnOrName],
+    name: str,
+    *,
+    like: DataFrame | None = None,
+    store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """Add the column `name`, counting from 1 without gaps along `order`, which must be unique.
 
-    The rows are sorted into ranges and written once, which fixes the numbers for good. Each
-    range then starts after the sizes of the ranges before it.
+    The rows are sorted into ranges, which `store` writes as one Parquet part each and reads back.
+    That fixes the numbers for good: a row's place in its part, after the sizes of earlier parts.
 
     Spark computes `rows` an extra time to choose the ranges. If `order` is one integer column,
     `like` avoids that: it is a cheap frame with all values of that column, such as the raw feed.
     """
     ranged = rows.repartitionByRange(*order) if like is None else _ranges_like(rows, like, *order)
-    ranged = ranged.sortWithinPartitions(*order)
-    position = F.monotonically_increasing_id().bitwiseAND(_ROW_INDEX_MASK) + 1
-    local = ranged.withColumns({"_range": F.spark_partition_id(), name: position})
+    local = store(ranged.sortWithinPartitions(*order)).withColumns(
+        {
+            "_range": F.expr("int(substring_index(substring(_metadata.file_name, 6), '-', 1))"),
+            name: F.expr("_metadata.row_index + 1"),
+        }
+    )
     return _carry_over_ranges(local, name, F.count("*"))
 
 
@@ -60,11 +65,11 @@ def running_total(
 ) -> DataFrame:
     """Add the column `name`: the sum of `value` along the unique `order`, through each row.
 
-    `value` is an integer or decimal column without nulls.
+    `value` is a numeric column without nulls.
     """
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    local = ranged.withColumn(name, F.sum(value).over(so_far))
+    local = materialize(ranged.withColumn(name, F.sum(value).over(so_far)), name)
     return _carry_over_ranges(local, name, F.sum(value))
 
 
@@ -86,12 +91,11 @@ def _ranges_like(rows: DataFrame, like: DataFrame, order: str) -> DataFrame:
     for step in (2**bit for bit in reversed(range(len(cuts).bit_length()))):
         is_above = F.get(bounds, found + (step - 1)) < F.col(order)
         rows = rows.withColumn("_range", F.when(is_above, found + step).otherwise(found))
-    return rows.repartitionById(ranges, "_range")
+    return rows.repartitionById(ranges, "_range").drop("_range")
 
 
-def _carry_over_ranges(local: DataFrame, name: str, range_total: Column) -> DataFrame:
+def _carry_over_ranges(written: DataFrame, name: str, range_total: Column) -> DataFrame:
     """Turn totals within ranges into overall ones. One number per range is collected."""
-    written = materialize(local, name)
     totals = dict(written.groupBy("_range").agg(range_total).collect())
     ranges = range(max(totals, default=0))
     before = accumulate((totals.get(index, 0) for index in ranges), initial=0)

@@ -61,21 +61,25 @@ def key_feeds(
     key_businesses: Callable[[DataFrame], DataFrame] = keyed_businesses,
     *,
     number_sales: bool = True,
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Feeds:
     """The keyed businesses, and the accepted sales written once with their `sale_key`.
 
     `key_businesses` gives each business of the raw feed, and no other, its `business_key`. Few
     businesses can be joined at no cost, so both feeds are then worked on at once. Otherwise they
     go first, and a single shuffle of the sales both drops orphans and adds the business key.
+
+    `store` makes the one write a lasting Parquet table, which always has the business key.
     """
     raw = Feeds(*(normalize_headers(feed).drop("business_key") for feed in raw))
 
     def write(sales: DataFrame) -> DataFrame:
+        save = store or materialize
         if number_sales:
-            return number_rows(sales, ["seq"], "sale_key", like=raw.transactions)
-        return materialize(sales, "sales")
+            return number_rows(sales, ["seq"], "sale_key", like=raw.transactions, store=save)
+        return save(sales)
 
-    if fits_broadcast(raw.businesses.select("business_id")):
+    if store is None and fits_broadcast(raw.businesses.select("business_id")):
         jobs = (lambda: key_businesses(raw.businesses), lambda: write(accepted_sales(raw)))
         return Feeds(*run_together(raw.businesses.sparkSession, *jobs))
     businesses = key_businesses(raw.businesses)

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendaval.functions.columns import ColumnOrName
-from vendaval.functions.exact import exact_sum, rounded_mean, rounded_total
+from vendaval.functions.exact import exact_totals, rounded_mean, rounded_total
 
-AMOUNT_TOTALS = ("qtd_vendas", "soma_valor", "qtd_valor")
-RATING_TOTALS = ("soma_avaliacao", "qtd_avaliacao")
+# The name and the SQL of each total.
+AMOUNT_TOTALS = {"qtd_vendas": "count(*)", **exact_totals("valor")}
+RATING_TOTALS = exact_totals("avaliacao")
 
 
 def sales_totals(sales: DataFrame, *keys: ColumnOrName) -> DataFrame:
@@ -21,16 +22,18 @@ def sales_totals(sales: DataFrame, *keys: ColumnOrName) -> DataFrame:
 
     Spark prunes the totals, and the source columns, that a query does not use.
     """
-    totals = [F.expr("count(*) AS qtd_vendas")]
-    for name in ("valor", "avaliacao"):
-        if name in sales.columns:
-            totals += [exact_sum(name).alias(f"soma_{name}"), F.count(name).alias(f"qtd_{name}")]
-    return sales.groupBy(*keys).agg(*totals)
+    ratings = RATING_TOTALS.items() if "avaliacao" in sales.columns else ()
+    return sales.groupBy(*keys).agg(*amount_totals(), *(F.expr(sql).alias(n) for n, sql in ratings))
+
+
+def amount_totals() -> list[Column]:
+    """The aggregates over sales from which `revenue` and `average_ticket` follow."""
+    return [F.expr(sql).alias(name) for name, sql in AMOUNT_TOTALS.items()]
 
 
 def summed(totals: DataFrame) -> list[Column]:
     """Aggregates that add up the total columns that `totals` has."""
-    names = [name for name in AMOUNT_TOTALS + RATING_TOTALS if name in totals.columns]
+    names = [name for name in AMOUNT_TOTALS | RATING_TOTALS if name in totals.columns]
     return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
@@ -50,13 +53,13 @@ def business_totals(fact: DataFrame, dim_business: DataFrame) -> DataFrame:
 
 
 def revenue(name: str = "receita_total") -> Column:
-    return rounded_total("soma_valor").alias(name)
+    return F.expr(rounded_total("valor")).alias(name)
 
 
 def average_ticket() -> Column:
     """The mean amount of a sale, which is not the mean of the fact's price per unit."""
-    return rounded_mean("soma_valor", "qtd_valor").alias("ticket_medio")
+    return F.expr(rounded_mean("valor")).alias("ticket_medio")
 
 
 def average_rating() -> Column:
-    return rounded_mean("soma_avaliacao", "qtd_avaliacao").alias("avaliacao_media")
+    return F.expr(rounded_mean("avaliacao")).alias("avaliacao_media")

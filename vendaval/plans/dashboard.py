@@ -1,27 +1,35 @@
-"""What the dashboard shows, from the first copy of the star that can be read."""
+"""What the dashboard shows, from the first copy of each part that can be read."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vendaval import schemas
 from vendaval.operators import audit, marts
-from vendaval.operators.cleaning import Feeds
+from vendaval.operators.analyses import sales_summary
 from vendaval.operators.star import Star, sales_wide
-from vendaval.plans.transform import METRICS_TABLE, read_star
+from vendaval.plans.transform import METRICS_TABLE
 from vendaval.runtime.session import run_together
+from vendaval.sources import reports
 from vendaval.sources.database import Database
 from vendaval.sources.table_folder import TableFolder
 
-_UNREADABLE = (FileNotFoundError, PySparkException, Py4JJavaError)
+NO_ORIGIN = "nenhuma"
+
+_UNREADABLE = (FileNotFoundError, ValueError, PySparkException, Py4JJavaError)
+
+Source = TableFolder | Database
+_Part = TypeVar("_Part")
 
 log = logging.getLogger(__name__)
 
@@ -32,79 +40,122 @@ class NoDashboardData(FileNotFoundError):
 
 @dataclass(frozen=True)
 class DashboardData:
-    """The star, and whether its `origin` is `banco` (a database), `parquet` or `csv`."""
+    """The star, and whether its `origin` is `banco` (a database), `parquet` or `csv`.
+
+    Every other part comes from the first of the `sources` that has it in a readable state.
+    """
 
+    spark: SparkSession
     origin: str
     star: Star
-    source: TableFolder | Database
+    sources: Sequence[Source]
+    quality_dir: str | None = None
 
     def sales(self) -> DataFrame:
         """The wide sales table."""
         return sales_wide(self.star)
 
+    def saved_metrics(self) -> tuple[str, DataFrame | None]:
+        """Where the saved business metrics were found, and their rows."""
+        return self._find(METRICS_TABLE, schemas.BUSINESS_METRICS)
+
     def metrics(self) -> DataFrame:
-        """The business metrics saved with the star, or else computed from it."""
-        saved = self._optional(METRICS_TABLE, schemas.BUSINESS_METRICS)
-        if saved is not None:
-            return saved
-        return marts.business_metrics(self.star.fact_sales, self.star.dim_business)
+        """The saved business metrics, or else those computed from the star."""
+        _, saved = self.saved_metrics()
+        return saved or marts.business_metrics(self.star.fact_sales, self.star.dim_business)
 
     def lineage(self) -> DataFrame:
-        """Row counts per layer. Beside processed files, the cleaned feeds stand for staging."""
-        prefix = "stg" if isinstance(self.source, Database) else "clean"
-        tables = self.star._asdict()
-        for feed in Feeds._fields:
-            if (rows := self._optional(f"{prefix}_{feed}", schemas.STAGING[feed])) is not None:
-                tables[f"stg_{feed}"] = rows
-        return audit.layer_lineage(self.star.fact_sales.sparkSession, tables)
+        """Row counts per layer. Where staging was not saved, the cleaned feeds stand for it."""
+
+        def staged(feed: str) -> DataFrame | None:
+            names = (f"stg_{feed}", f"clean_{feed}")
+            found = (self._find(name, schemas.STAGING[feed]) for name in names)
+            return next((rows for _, rows in found if rows), None)
+
+        found = run_together(self.spark, *(partial(staged, feed) for feed in schemas.STAGING))
+        staging = {f"stg_{feed}": rows for feed, rows in zip(schemas.STAGING, found) if rows}
+        return audit.layer_lineage(self.spark, {**staging, **self.star._asdict()})
 
     def latest_runs(self) -> DataFrame | None:
-        """The newest run log entries, if the source has the log."""
-        executions = self._optional("executions", schemas.EXECUTIONS)
-        return None if executions is None else marts.latest_runs(executions)
+        """The newest run log entries, if a source has the log."""
+        _, executions = self._find("executions", schemas.EXECUTIONS)
+        return executions and marts.latest_runs(executions)
 
-    def _optional(self, name: str, schema: StructType) -> DataFrame | None:
+    def report(self) -> DataFrame | None:
+        """The latest quality report as one nested row, or None if it is missing or unreadable."""
         try:
-            if isinstance(self.source, TableFolder):
-                return self.source.read(name, schema)
-            return self.source.read_table(self.star.fact_sales.sparkSession, name, schema)
-        except _UNREADABLE:
+            report = self.quality_dir and reports.read_latest_report(self.spark, self.quality_dir)
+            return report if report and report.where("resumo.depois IS NOT NULL").first() else None
+        except _UNREADABLE as error:
+            log.warning("Cannot read the latest quality report: %s", type(error).__name__)
             return None
 
+    def landing_figures(self) -> DataFrame:
+        """One row: dated sales, their revenue and businesses, and the report's checks passed."""
+        report = self.report()
+        summary = report.first().resumo.depois.asDict() if report else {}
+        passed, total = (F.lit(summary.get(name)).cast("int") for name in ("pass", "total"))
+        figures = sales_summary(self.sales())
+        return figures.withColumns({"checks_aprovados": passed, "checks_total": total})
+
+    def _find(self, name: str, schema: StructType) -> tuple[str, DataFrame | None]:
+        source, rows = _first_readable(self.sources, name, partial(_read, self.spark, name, schema))
+        return _origin(source), rows
+
 
 def load_dashboard(
     spark: SparkSession,
     folder: str,
     database: Database | None = None,
     default_database: Database | None = None,
+    quality_dir: str | None = None,
 ) -> DashboardData:
     """Open the first source that has all four tables in a readable state.
 
     A configured `database` goes before the Parquet and CSV copies in `folder`. Without one, the
     order is Parquet, `default_database`, CSV.
     """
+
+    def read_star(source: Source) -> Star:
+        if isinstance(source, Database):
+            return source.read_star(spark)
+        reads = (partial(_read, spark, *table, source) for table in schemas.STAR.items())
+        return Star(*run_together(spark, *reads))
+
     parquet, csv = (TableFolder(spark, folder, kind) for kind in ("parquet", "csv"))
-    order = [database, parquet, csv] if database else [parquet, default_database, csv]
-    tried = []
-    for source in filter(None, order):
-        is_database = isinstance(source, Database)
-        origin = "banco" if is_database else source.file_format
+    wanted = [database, parquet, csv] if database else [parquet, default_database, csv]
+    order = list(filter(None, wanted))
+    source, star = _first_readable(order, "the star", read_star)
+    if star is None:
+        tried = ", ".join(map(_origin, order))
+        raise NoDashboardData(f"No readable copy of the star in {folder} (tried {tried})")
+    sources = [source, parquet, csv] if isinstance(source, Database) else [parquet, csv]
+    return DashboardData(spark, _origin(source), star, sources, quality_dir)
+
+
+def _first_readable(
+    sources: Sequence[Source], what: str, read: Callable[[Source], _Part]
+) -> tuple[Source | None, _Part | None]:
+    for source in sources:
         try:
-            star = source.read_star(spark) if is_database else _verified(read_star(source))
-            return DashboardData(origin, star, source)
+            return source, read(source)
         except _UNREADABLE as error:
-            log.warning("Cannot read the star from %s: %s", origin, type(error).__name__)
-            tried.append(origin)
-    raise NoDashboardData(
-        f"No readable copy of the star in {folder} (tried {', '.join(tried)}); run the ETL first"
-    )
-
-
-def _verified(star: Star) -> Star:
-    """Scans are lazy, so decode the dimensions and open every file of the fact now."""
-    probes: list[Callable] = [
-        partial(rows.write.format("noop").mode("append").save)
-        for rows in (star.dim_category, star.dim_time, star.dim_business)
-    ]
-    run_together(star.fact_sales.sparkSession, star.fact_sales.count, *probes)
-    return star
+            level = logging.INFO if isinstance(error, FileNotFoundError) else logging.WARNING
+            cause = type(error).__name__
+            log.log(level, "Cannot read %s from %s: %s", what, _origin(source), cause)
+    return None, None
+
+
+def _read(spark: SparkSession, name: str, schema: StructType, source: Source) -> DataFrame:
+    """Scans are lazy and counting decodes nothing, so files are read through once to be sure."""
+    if isinstance(source, Database):
+        return source.read_table(spark, name, schema)
+    rows = source.read(name, schema)
+    rows.write.format("noop").mode("append").save()
+    return rows
+
+
+def _origin(source: Source | None) -> str:
+    if source is None:
+        return NO_ORIGIN
+    return "banco" if isinstance(source, Database) else source.file_format

@@ -9,12 +9,12 @@ from pyspark.sql import SparkSession
 from vendaval import schemas
 from vendaval.operators.cleaning import Feeds
 from vendaval.operators.star import Star
-from vendaval.plans.extract import Inputs, extract
-from vendaval.plans.load import load_star
+from vendaval.plans.extract import Inputs, extract, read_raw
+from vendaval.plans.load import load_staging, load_star
 from vendaval.plans.transform import transform
 from vendaval.plans.warehouse import Warehouse
 from vendaval.runtime import clock, files, scratch
-from vendaval.sources.stored_table import superseded
+from vendaval.runtime.session import run_together
 from vendaval.sources.table_folder import TableFolder
 
 # How a whole run is named in the run log.
@@ -25,7 +25,6 @@ class Workspace:
     """The folders of one installation: `raw`, `processed`, `quality` and `warehouse`.
 
     `file_format` is that of the raw and processed tables; the warehouse is always Parquet.
-    With Parquet throughout, the warehouse shares the saved files instead of copying them.
     """
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet") -> None:
@@ -38,8 +37,8 @@ class Workspace:
 
     def superseded(self) -> list[str]:
         """The data folders of earlier runs that no table uses any more."""
-        stored = [self.warehouse[name] for name in schemas.WAREHOUSE]
-        return superseded([*self.raw.tables(), *self.processed.tables(), *stored])
+        stores = [self.raw, self.processed, *(self.warehouse[name] for name in schemas.WAREHOUSE)]
+        return [folder for store in stores for folder in store.superseded()]
 
 
 def run_etl(
@@ -63,26 +62,40 @@ def run_etl(
         extraction = extract(
             spark, inputs, source, save_to=workspace.raw, ingested_at=started, batch_id=batch_id
         )
-        transform(extraction.feeds, workspace.processed, workspace.quality_dir, batch_id)
-        run.rows = _load(workspace, reset, should_stop)
+        result = transform(extraction.feeds, workspace.processed, workspace.quality_dir, batch_id)
+        run.rows = _load(workspace, reset, should_stop, result.has_unique_ids)
+        run.details = batch_id
     return run.rows
 
 
 def resume_etl(workspace: Workspace) -> int:
-    """Finish a run that stopped while loading, from the tables it had saved."""
+    """Finish a run that stopped while loading, from the tables it had saved.
+
+    If the log shows that run as finished, nothing is done. Returns the number of facts loaded.
+    """
     batches = workspace.raw.batches(Feeds._fields) | workspace.processed.batches(Star._fields)
     if len(batches) > 1 or None in batches:
         raise RuntimeError("The last run stopped before it had saved its tables; run it again")
+    (batch_id,) = batches
+    if finished := workspace.warehouse.log.success(RUN_STAGE, batch_id):
+        return finished.registros
     with workspace.warehouse.log.stage(RUN_STAGE) as run:
-        run.rows = _load(workspace, reset=False, should_stop=None)
+        run.rows, run.details = _load(workspace), batch_id
     return run.rows
 
 
-def _load(workspace: Workspace, reset: bool, should_stop: Callable[[], bool] | None) -> int:
+def _load(
+    workspace: Workspace,
+    reset: bool = False,
+    should_stop: Callable[[], bool] | None = None,
+    has_unique_ids: bool = False,
+) -> int:
     warehouse = workspace.warehouse
     warehouse.create(reset=reset)
-    for feed in Feeds._fields:
-        warehouse[f"stg_{feed}"].replace(workspace.raw.table(feed))
-    facts = load_star(warehouse, workspace.processed, should_stop)
+    _, facts = run_together(
+        workspace.spark,
+        lambda: load_staging(warehouse, read_raw(workspace.raw)),
+        lambda: load_star(warehouse, workspace.processed, should_stop, has_unique_ids),
+    )
     warehouse.publish_views()
     return facts

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -20,11 +18,11 @@ from vendaval.operators.totals import (
     roll_up,
     sales_totals,
 )
-from vendaval.plans.load import draft_from_feeds
+from vendaval.plans.load import merge_feeds
 from vendaval.plans.merge import continue_keys, last_key
-from vendaval.plans.warehouse import Warehouse
+from vendaval.plans.warehouse import FACT_MONTH, Warehouse
 from vendaval.runtime import clock, files, scratch
-from vendaval.sources.stored_table import StoredTable
+from vendaval.sources.stored_table import StoredTable, Version
 
 _MONTH = ("ano", "mes")
 
@@ -33,6 +31,7 @@ _MONTHLY_TOTALS = schemas.struct(
     mes=schemas.INT,
     qtd_vendas=schemas.LONG,
     soma_valor=DecimalType(38, 6),
+    excesso_valor=schemas.DOUBLE,
     qtd_valor=schemas.LONG,
     lote=schemas.LONG,
 )
@@ -49,37 +48,49 @@ def upsert_fact(warehouse: Warehouse, raw: Feeds, batch_id: str | None = None) -
     """Merge the accepted sales into the stored fact by transaction id, in one step.
 
     A stored sale that the feed repeats keeps its key and takes all other values from the feed.
-    New sales are keyed on in feed order. Returns the stored fact with what happened to each
-    row: `acao` is `mantida`, `atualizada` or `inserida`.
+    New sales are keyed on in feed order. Only the months that hold a corrected sale are rewritten.
+    Returns the stored fact with what happened to each row: `acao` is `mantida`, `atualizada` or
+    `inserida`.
     """
-    batch_id = batch_id or clock.batch_id()
     table = warehouse["fact_sales"]
-    stored = table.read()
-    build = partial(_upserted, stored, batch_id)
-    table.replace(draft_from_feeds(warehouse, raw, build, number_sales=False))
+    greatest = last_key(table.read(), "sale_key")
+    corrected = scratch.distill(
+        warehouse.spark, lambda: _upsert(warehouse, raw, batch_id or clock.batch_id()), "corrected"
+    )
     action = (
-        F.when(F.col("sale_key") > last_key(stored, "sale_key"), "inserida")
-        .when(F.col("batch_id") == batch_id, "atualizada")
+        F.when(F.col("sale_key") > greatest, "inserida")
+        .when(F.isnotnull("seq"), "atualizada")
         .otherwise("mantida")
     )
-    return table.read().withColumn("acao", action)
+    return table.read().join(corrected, "sale_key", "left").withColumn("acao", action).drop("seq")
+
 
+def _upsert(warehouse: Warehouse, raw: Feeds, batch_id: str) -> DataFrame:
+    """Publish the merged fact, and return the corrected `sale_key`s with the feed's `seq`.
 
-def _upserted(stored: DataFrame, batch_id: str, keyed: Feeds) -> DataFrame:
-    """Only ids and keys are matched, so while corrections are few the history is not shuffled."""
+    Only ids and keys are matched, so while corrections are few the history is not shuffled.
+    """
+    table = warehouse["fact_sales"]
+    stored, keyed = table.read(), merge_feeds(warehouse, raw, number_sales=False)
     sales = keyed.transactions
     by_position = keyed._replace(transactions=sales.withColumnRenamed("seq", "sale_key"))
     offered = build_fact_sales(by_position, batch_id).withColumnRenamed("sale_key", "seq")
 
-    stored_ids = stored.select("transaction_id", "sale_key")
+    stored_ids = stored.selectExpr("transaction_id", "sale_key", f"string({FACT_MONTH}) AS month")
     offered_ids = sales.select("transaction_id", "seq")
     matches = lookup(stored_ids, offered_ids, "transaction_id", spread_by="sale_key")
     matches = scratch.materialize(matches.drop("transaction_id"), "matches")
+    touched = set(map(tuple, matches.select("month").distinct().collect()))
+    if touched:
+        # Attached files are not laid out by month yet, so any of them may hold a corrected sale.
+        touched.add(())
+    matches = matches.drop("month")
 
-    kept = stored.join(matches, "sale_key", "anti")
+    kept = table.read_partitions(touched).join(matches, "sale_key", "anti")
     corrected = lookup(matches, offered, "seq", spread_by="sale_key")
     inserted = continue_keys(unseen(offered, matches, "seq"), "seq", "sale_key", stored, like=sales)
-    return union_all([kept, corrected, inserted])
+    table.replace_partitions(table.draft(union_all([kept, corrected, inserted])), touched)
+    return matches
 
 
 class MonthlyRevenue:
@@ -93,7 +104,7 @@ class MonthlyRevenue:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.totals = StoredTable(
-            spark, files.join(root, "totals"), _MONTHLY_TOTALS, partition_by=_MONTH
+            spark, files.join(root, "totals"), _MONTHLY_TOTALS, partition_by={n: n for n in _MONTH}
         )
         self.ledger = StoredTable(spark, files.join(root, "added_sales"), _ADDED_SALES)
 
@@ -102,17 +113,17 @@ class MonthlyRevenue:
         months = roll_up(daily_totals(fact, dim_time), *_MONTH)
         draft = self.totals.draft(months)
         # Stopping halfway leaves no table, rather than totals that the ledger does not match.
-        self.totals.drop()
+        self.totals.publish(Version())
         self.ledger.clear()
-        self.totals.replace(draft, batch=self.ledger.manifest().version)
+        self.totals.replace_partitions(draft, batch=0)
 
     def add(self, sales: DataFrame, fact: DataFrame) -> None:
         """Add the accepted sales that are neither in `fact`, as last rebuilt from, nor added yet.
 
         Only the months they fall in are rewritten.
         """
-        stored, applied = self.totals.read(), self.totals.manifest().batch
-        batch = self.ledger.manifest().version + 1
+        stored, applied = self.totals.read(), self.totals.current().batch
+        batch = max(last_key(self.ledger.read(), "lote"), applied) + 1
         counted = union_all(rows.select("transaction_id") for rows in (fact, self.ledger.read()))
         dated = sales.selectExpr(
             "transaction_id",
@@ -130,7 +141,7 @@ class MonthlyRevenue:
             .agg(*(F.sum(name).alias(name) for name in AMOUNT_TOTALS), F.max("lote").alias("lote"))
             .where("lote IS NOT NULL")
         )
-        self.totals.replace_partitions(changed, batch)
+        self.totals.replace_partitions(self.totals.draft(changed), batch=batch)
 
     def read(self) -> DataFrame:
         """The figures per month; `alterado` marks the months with sales added since the rebuild."""

@@ -13,7 +13,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendaval import schemas
 from vendaval.operators import star as modelling
 from vendaval.operators.cleaning import Feeds, clean_businesses
 from vendaval.operators.joins import lookup
@@ -25,7 +24,7 @@ from vendaval.plans.warehouse import Warehouse
 from vendaval.runtime import clock, scratch
 from vendaval.runtime.scratch import materialize
 from vendaval.runtime.session import run_together
-from vendaval.sources.stored_table import Draft, Rows, StoredTable
+from vendaval.sources.stored_table import StoredTable
 from vendaval.sources.table_folder import TableFolder
 
 _DIMENSIONS = ("dim_category", "dim_time", "dim_business")
@@ -67,56 +66,47 @@ def load_staging(warehouse: Warehouse, raw: Feeds) -> None:
 
 
 def load_star(
-    warehouse: Warehouse, processed: TableFolder, should_stop: Callable[[], bool] | None = None
+    warehouse: Warehouse,
+    processed: TableFolder,
+    should_stop: Callable[[], bool] | None = None,
+    has_unique_ids: bool = False,
 ) -> int:
     """Merge the processed star's dimensions, then replace the fact under the stored keys.
 
     `should_stop` is asked in between, which lets an operator end a run cleanly.
+    `has_unique_ids` says that this run has counted the repeated sales already, and found none.
     """
     if len(processed.batches(Star._fields)) > 1:
         raise RuntimeError(f"{processed.path} mixes tables of several runs; transform again")
     with scratch.scope(warehouse.spark):
-        if any(warehouse[name].manifest().folders for name in _DIMENSIONS):
+        if any(warehouse[name].current().folders for name in _DIMENSIONS):
             fact = _merge_star(warehouse, read_star(processed))
         else:
-            fact = _start_star(warehouse, processed)
+            fact = _start_star(warehouse, read_star(processed))
         if should_stop is not None and should_stop():
             raise LoadStopped("The dimensions are merged and the old fact is still in place")
-        return replace_fact(warehouse["fact_sales"], fact)
+        return replace_fact(warehouse["fact_sales"], fact, has_unique_ids=has_unique_ids)
 
 
 def refresh_fact(warehouse: Warehouse, raw: Feeds, batch_id: str | None = None) -> int:
     """Replace the fact straight from the raw feeds, adding what the dimensions lack."""
-    build = partial(modelling.build_fact_sales, batch_id=batch_id or clock.batch_id())
-    return replace_fact(warehouse["fact_sales"], draft_from_feeds(warehouse, raw, build))
+    table, batch_id = warehouse["fact_sales"], batch_id or clock.batch_id()
+    with scratch.scope(warehouse.spark):
+        keyed = merge_feeds(warehouse, raw)
+        return replace_fact(table, modelling.build_fact_sales(keyed, batch_id))
 
 
-def draft_from_feeds(
-    warehouse: Warehouse,
-    raw: Feeds,
-    build_fact: Callable[[Feeds], DataFrame],
-    *,
-    number_sales: bool = True,
-) -> Draft:
-    """Merge the feeds into all three dimensions, and write a fact that is not yet published.
-
-    `build_fact` gets the result of `key_feeds` under the stored business keys.
-    """
+def merge_feeds(warehouse: Warehouse, raw: Feeds, *, number_sales: bool = True) -> Feeds:
+    """Merge the feeds into all three dimensions, and return `key_feeds` under the stored keys."""
 
     def stored_businesses(delivered: DataFrame) -> DataFrame:
         merge_business_feed(warehouse, delivered)
         in_feed = delivered.select("business_id").distinct()
         return warehouse["dim_business"].read().join(in_feed, "business_id", "semi")
 
-    with scratch.scope(warehouse.spark):
-        keyed = modelling.key_feeds(raw, stored_businesses, number_sales=number_sales)
-        dates = modelling.build_dim_time(keyed.transactions)
-        draft, _ = run_together(
-            warehouse.spark,
-            lambda: warehouse["fact_sales"].draft(build_fact(keyed)),
-            lambda: merge_dates(warehouse["dim_time"], materialize(dates, "dates")),
-        )
-    return draft
+    keyed = modelling.key_feeds(raw, stored_businesses, number_sales=number_sales)
+    merge_dates(warehouse["dim_time"], materialize(modelling.build_dim_time(keyed.transactions)))
+    return keyed
 
 
 def merge_business_feed(warehouse: Warehouse, raw_businesses: DataFrame) -> None:
@@ -126,41 +116,33 @@ def merge_business_feed(warehouse: Warehouse, raw_businesses: DataFrame) -> None
     merge_businesses(warehouse["dim_business"], businesses, warehouse["dim_category"], categories)
 
 
-def replace_fact(table: StoredTable, fact: Rows) -> int:
+def replace_fact(table: StoredTable, fact: DataFrame, *, has_unique_ids: bool = False) -> int:
     """Write, validate and only then publish a whole fact. An empty one keeps the old rows."""
     draft = table.draft(fact)
-    rows = _validated_rows(table, draft)
+    rows = _validated_rows(table.read(draft), has_unique_ids)
     if rows:
-        table.replace(draft)
+        table.publish(draft)
     else:
         log.warning("The batch has no sales; %s keeps its rows", table.path)
     return rows
 
 
-def _validated_rows(table: StoredTable, draft: Draft) -> int:
+def _validated_rows(fact: DataFrame, has_unique_ids: bool) -> int:
     lacks_key = " OR ".join(f"{key} IS NULL" for key in _FACT_KEYS)
-    rows, ids, keyless = (
-        table.read(draft)
-        .groupBy("transaction_id")
-        .agg(F.expr("count(*) AS copies"), F.expr(f"count_if({lacks_key}) AS keyless"))
-        .selectExpr("coalesce(sum(copies), 0)", "count(*)", "coalesce(sum(keyless), 0)")
-        .first()
-    )
+    distinct = "count(*)" if has_unique_ids else "count(DISTINCT transaction_id)"
+    rows, ids, keyless = fact.selectExpr("count(*)", distinct, f"count_if({lacks_key})").first()
     if rows > ids or keyless:
         raise InvalidFact(f"{rows - ids} repeated transaction ids, {keyless} rows with a null key")
     return rows
 
 
-def _start_star(warehouse: Warehouse, processed: TableFolder) -> Rows:
+def _start_star(warehouse: Warehouse, star: Star) -> DataFrame:
     """Fill empty dimensions. The star's own keys are then the stored ones."""
-
-    def saved(name: str) -> Rows:
-        table = processed.table(name)
-        return table if table.exists() else processed.read(name, schemas.STAR[name])
-
-    for name in _DIMENSIONS:
-        warehouse[name].append(saved(name))
-    return saved("fact_sales")
+    tables = [warehouse[name] for name in _DIMENSIONS]
+    drafts = [partial(table.draft, getattr(star, name)) for name, table in zip(_DIMENSIONS, tables)]
+    for table, draft in zip(tables, run_together(warehouse.spark, *drafts)):
+        table.publish(draft)
+    return star.fact_sales
 
 
 def _merge_star(warehouse: Warehouse, star: Star) -> DataFrame:

@@ -18,12 +18,13 @@ class PartitionedFact:
 
     def __init__(self, spark: SparkSession, path: str, dim_time: DataFrame) -> None:
         schema = StructType([*schemas.FACT_SALES, *(schemas.DIM_TIME[name] for name in _MONTH)])
-        self.table = StoredTable(spark, path, schema, partition_by=_MONTH)
+        self.table = StoredTable(spark, path, schema, partition_by=dict(zip(_MONTH, _MONTH)))
         self._calendar = dim_time.select("date_key", *_MONTH)
 
     def write(self, fact: DataFrame) -> None:
-        """Replace the whole table."""
-        self.table.replace(lookup(fact, self._calendar, "date_key", "left", spread_by="sale_key"))
+        """Replace the whole table. Small months get one file each, and a huge one many tasks."""
+        dated = lookup(fact, self._calendar, "date_key", "left", spread_by="sale_key")
+        self.table.replace(dated.hint("rebalance", *_MONTH))
 
     def rewrite_month(self, fact: DataFrame, year: int, month: int) -> None:
         """Replace one month with its rows in `fact`, if there are any.
@@ -32,7 +33,8 @@ class PartitionedFact:
         """
         days = self._calendar.where((F.col("ano") == year) & (F.col("mes") == month)).collect()
         rows = fact.where(F.col("date_key").isin([day.date_key for day in days]))
-        self.table.replace_partitions(rows.withColumns({"ano": F.lit(year), "mes": F.lit(month)}))
+        rows = rows.withColumns({"ano": F.lit(year), "mes": F.lit(month)}).hint("rebalance")
+        self.table.replace_partitions(self.table.draft(rows))
 
     def latest_month(self) -> tuple[int, int] | None:
         """The last known month with facts."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,9 @@ from vendaval.runtime import scratch
 from vendaval.runtime.scratch import materialize
 from vendaval.runtime.session import run_together
 from vendaval.sources import reports
+from vendaval.sources.csv_files import read_csv
 from vendaval.sources.stored_table import StoredTable
+from vendaval.sources.table_folder import TableFolder
 
 # The columns of a sale that the standard checks read.
 _CHECKED_COLUMNS = ("transaction_id", "business_id", "data_venda", "valor", "avaliacao")
@@ -65,14 +68,22 @@ def quarantine_sales(raw: Feeds, table: StoredTable) -> dict[str, int]:
     return counts
 
 
-def report_quality(raw: Feeds, quality_dir: str) -> dict:
-    """Score the standard checks before and after cleaning, and store the report."""
+def report_quality(raw: Feeds, quality_dir: str, processed: TableFolder | None = None) -> dict:
+    """Score the standard checks before and after cleaning, and store the report.
+
+    With `processed`, nothing is cleaned: its saved tables are checked as they are, so that a stale
+    or damaged one shows. A missing one is an error.
+    """
+
+    def cleaned() -> Feeds:
+        return _cleaned_for_checks(raw) if processed is None else _saved_for_checks(processed)
+
     spark = raw.transactions.sparkSession
     with scratch.scope(spark):
         before, after = run_together(
             spark,
             lambda: standard_suite(*raw).collect(),
-            lambda: standard_suite(*_cleaned_for_checks(raw)).collect(),
+            lambda: standard_suite(*cleaned()).collect(),
         )
     report = reports.build_report(before, after)
     reports.save_report(spark, report, quality_dir)
@@ -111,3 +122,15 @@ def _cleaned_for_checks(raw: Feeds) -> Feeds:
             sales,
         )
     )
+
+
+def _saved_for_checks(processed: TableFolder) -> Feeds:
+    """Saved CSV is read as a delivery would be, all text, so that no bad value can hide."""
+
+    def read(name: str) -> DataFrame:
+        if processed.file_format == "csv":
+            return read_csv(processed.spark, processed.location(name), order_column=None)
+        return processed.read(name)
+
+    reads = (partial(read, f"clean_{feed}") for feed in Feeds._fields)
+    return Feeds(*run_together(processed.spark, *reads))

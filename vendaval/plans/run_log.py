@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from vendaval.runtime.clock import utc_now
@@ -47,10 +48,14 @@ class RunLog:
                 F.lit(details[:MAX_DETAILS]).alias("detalhes"),
             )
             self.table.append(entry)
-            self.table.compact()
         except Exception as error:
             log.warning("Could not log stage %s: %s", stage, error)
 
+    def success(self, stage: str, details: str) -> Row | None:
+        """A record of the stage having ended well with these details, if there is one."""
+        same = (F.col("etapa") == stage) & (F.col("detalhes") == details)
+        return self.table.read().where(same).where("status = 'OK'").first()
+
     @contextmanager
     def stage(self, name: str) -> Iterator[Stage]:
         """Time the block and record it as `OK`, or as `ERRO` with the error that ended it."""

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import logging
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 
 from vendaval import schemas
 from vendaval.operators import star as modelling
 from vendaval.operators.cleaning import Feeds
 from vendaval.operators.marts import business_metrics
-from vendaval.operators.quality import standard_suite
+from vendaval.operators.quality import Unique, standard_suite
 from vendaval.operators.star import Star
 from vendaval.runtime import clock, scratch
 from vendaval.runtime.session import run_together
@@ -19,14 +20,22 @@ from vendaval.sources import reports
 from vendaval.sources.table_folder import TableFolder
 
 METRICS_TABLE = "metricas_negocios"
+_SALES_TABLE = "clean_transactions"
 
 log = logging.getLogger(__name__)
 
 
+class Transformed(NamedTuple):
+    """The rows removed from each feed, and whether the report found every sale's id unique."""
+
+    removed: dict[str, int]
+    has_unique_ids: bool
+
+
 def transform(
     raw: Feeds, processed: TableFolder, quality_dir: str | None = None, batch_id: str | None = None
-) -> dict[str, int]:
-    """Save seven tables to `processed`, and return the number of rows removed from each feed.
+) -> Transformed:
+    """Save seven tables to `processed`.
 
     The tables are `clean_businesses`, `clean_transactions`, the star and the business metrics.
     Orphan sales go before the dimensions are built, so they add no dates. With a `quality_dir`,
@@ -38,8 +47,15 @@ def transform(
     def check(feeds: Feeds) -> list[Row]:
         return [] if quality_dir is None else standard_suite(*feeds).collect()
 
+    def store_sales(sales: DataFrame) -> DataFrame:
+        processed.save({_SALES_TABLE: sales}, batch_id)
+        return processed.read(_SALES_TABLE)
+
+    # Sales are numbered from Parquet files. Those can be the cleaned table itself.
+    store = store_sales if processed.file_format == "parquet" else scratch.materialize
     with scratch.scope(spark):
-        keyed, before = run_together(spark, partial(modelling.key_feeds, raw), partial(check, raw))
+        key_feeds = partial(modelling.key_feeds, raw, store=store)
+        keyed, before = run_together(spark, key_feeds, partial(check, raw))
         _, after, removed = run_together(
             spark,
             partial(_save_tables, keyed, processed, batch_id),
@@ -49,7 +65,8 @@ def transform(
     if quality_dir is not None:
         reports.save_report(spark, reports.build_report(before, after), quality_dir)
     log.info("Rows removed in batch %s: %s", batch_id, removed)
-    return removed
+    outcomes = {(row.regra, row.coluna): row.status for row in after}
+    return Transformed(removed, outcomes.get((Unique.kind, "transaction_id")) == "PASS")
 
 
 def read_star(folder: TableFolder) -> Star:
@@ -73,11 +90,9 @@ def _save_tables(keyed: Feeds, processed: TableFolder, batch_id: str) -> None:
         processed.save(tables, batch_id)
 
     def save_sales_tables() -> None:
-        tables = {
-            "clean_transactions": sales.drop("sale_key", "business_key"),
-            "dim_time": modelling.build_dim_time(sales),
-            "fact_sales": fact,
-        }
+        tables = {"dim_time": modelling.build_dim_time(sales), "fact_sales": fact}
+        if processed.file_format != "parquet":
+            tables[_SALES_TABLE] = sales.drop("sale_key")
         processed.save(tables, batch_id)
 
     run_together(processed.spark, save_business_tables, save_sales_tables)

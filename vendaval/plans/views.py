@@ -1,67 +1,114 @@
-"""The marts and audits as views that SQL can query by name."""
+"""The marts and audits as SQL over the warehouse's table names.
 
-from __future__ import annotations
-
-from collections.abc import Callable, Iterable, Mapping
-from functools import partial
-from typing import NamedTuple
+Being text, the definitions can be stored with the warehouse, and every query resolves the tables
+anew. They give the same rows as the functions in `operators.marts` and `operators.audit`.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from __future__ import annotations
 
 from vendaval import schemas
-from vendaval.operators import audit, marts
-from vendaval.runtime.session import run_together
+from vendaval.functions.exact import rounded_mean, rounded_total
+from vendaval.operators.audit import LAYERS
+from vendaval.operators.marts import LATEST_RUNS, WHOLE_RATING
+from vendaval.operators.totals import AMOUNT_TOTALS, RATING_TOTALS
 
+_REVENUE = f"{rounded_total('valor')} AS receita_total"
+_TICKET = f"{rounded_mean('valor')} AS ticket_medio"
+_RATING = f"{rounded_mean('avaliacao')} AS avaliacao_media"
+_ALL_TOTALS = AMOUNT_TOTALS | RATING_TOTALS
 
-class View(NamedTuple):
-    """A function and the warehouse tables it takes, in order."""
 
-    build: Callable[..., DataFrame]
-    tables: tuple[str, ...]
+def _totals_by(key: str, totals: dict[str, str] = AMOUNT_TOTALS) -> str:
+    """The fact totalled by one of its columns, so that no hot key reaches a join."""
+    figures = ", ".join(f"{sql} AS {name}" for name, sql in totals.items())
+    return f"(SELECT {key}, {figures} FROM fact_sales GROUP BY {key})"
 
 
-def _lineage(*tables: DataFrame) -> DataFrame:
-    return audit.layer_lineage(tables[0].sparkSession, dict(zip(audit.LAYERS, tables)))
+def _summed(totals: dict[str, str]) -> str:
+    return ", ".join(f"sum({name}) AS {name}" for name in totals)
 
 
-def _totals(*tables: DataFrame) -> DataFrame:
-    return audit.table_totals(dict(zip(schemas.WAREHOUSE, tables)))
+def _mart(keys: str, totals: str, order: str, figures: str = f"qtd_vendas, {_REVENUE}") -> str:
+    groups = f"SELECT {keys}, {_summed(AMOUNT_TOTALS)} FROM {totals} GROUP BY {keys}"
+    return f"SELECT {keys}, {figures} FROM ({groups}) ORDER BY {order}"
 
 
-_SALES = ("fact_sales",)
-_BY_DATE = ("fact_sales", "dim_time")
-_BY_BUSINESS = ("fact_sales", "dim_business")
+_DAYS = f"{_totals_by('date_key')} JOIN dim_time USING (date_key)"
+_BUSINESSES = f"{_totals_by('business_key')} JOIN dim_business USING (business_key)"
 
 MART_VIEWS = {
-    "vw_kpis_gerais": View(marts.kpis, _BY_DATE),
-    "vw_receita_mensal": View(marts.monthly_revenue, _BY_DATE),
-    "vw_ranking_negocios": View(marts.business_ranking, _BY_BUSINESS),
-    "vw_vendas_por_categoria": View(marts.sales_by_category, (*_BY_BUSINESS, "dim_category")),
-    "vw_vendas_por_cidade": View(marts.sales_by_city, _BY_BUSINESS),
-    "vw_formas_pagamento": View(marts.sales_by_payment, _SALES),
-    "vw_canais": View(marts.sales_by_channel, _SALES),
-    "vw_sazonalidade_dia": View(marts.weekday_seasonality, _BY_DATE),
-    "vw_sazonalidade_mes": View(marts.month_seasonality, _BY_DATE),
-    "vw_avaliacoes": View(marts.rating_distribution, _SALES),
-    "vw_linhagem": View(_lineage, tuple(audit.LAYERS)),
-    "vw_ultimas_execucoes": View(marts.latest_runs, ("executions",)),
+    "vw_kpis_gerais": f"""
+        SELECT coalesce(qtd_vendas, 0) AS total_vendas, {_REVENUE}, {_TICKET},
+            (SELECT count(DISTINCT business_key) FROM fact_sales) AS negocios_ativos,
+            {_RATING}, primeira_venda, ultima_venda
+        FROM (
+            SELECT {_summed(_ALL_TOTALS)}, min(data) AS primeira_venda, max(data) AS ultima_venda
+            FROM {_totals_by("date_key", _ALL_TOTALS)} LEFT JOIN dim_time USING (date_key))""",
+    "vw_receita_mensal": _mart(
+        "ano, mes, nome_mes",
+        _DAYS,
+        "ano, mes",
+        f"{rounded_total('valor')} AS receita, qtd_vendas, {_TICKET}",
+    ),
+    "vw_ranking_negocios": f"""
+        SELECT business_key, nome, categoria, cidade, estado, qtd_vendas,
+            {_REVENUE}, {_TICKET}, {_RATING}
+        FROM {_totals_by("business_key", _ALL_TOTALS)} JOIN dim_business USING (business_key)""",
+    "vw_vendas_por_categoria": _mart(
+        "categoria, setor",
+        f"""(SELECT categoria_key, {", ".join(AMOUNT_TOTALS)} FROM {_BUSINESSES})
+        JOIN dim_category ON categoria_key = category_key""",
+        "receita_total DESC, categoria",
+        f"qtd_vendas, {_REVENUE}, {_TICKET}",
+    ),
+    "vw_vendas_por_cidade": _mart(
+        "cidade, estado, regiao", _BUSINESSES, "receita_total DESC, cidade, estado, regiao"
+    ),
+    "vw_formas_pagamento": _mart(
+        "forma_pagamento", _totals_by("forma_pagamento"), "receita_total DESC, forma_pagamento"
+    ),
+    "vw_canais": _mart("canal", _totals_by("canal"), "receita_total DESC, canal"),
+    "vw_sazonalidade_dia": _mart("dia_semana, nome_dia_semana", _DAYS, "dia_semana"),
+    "vw_sazonalidade_mes": _mart("mes, nome_mes", _DAYS, "mes"),
+    "vw_avaliacoes": f"""
+        SELECT {WHOLE_RATING} AS avaliacao, count(*) AS qtd_vendas
+        FROM fact_sales WHERE avaliacao IS NOT NULL GROUP BY ALL ORDER BY ALL""",
+    "vw_linhagem": " UNION ALL ".join(
+        f"SELECT '{layer}' AS camada, '{name}' AS tabela, count(*) AS registros FROM {name}"
+        for name, layer in LAYERS.items()
+    ),
+    "vw_ultimas_execucoes": f"""
+        SELECT * EXCEPT (detalhes) FROM executions
+        ORDER BY execution_id DESC LIMIT {LATEST_RUNS}""",
 }
 
 AUDIT_VIEWS = {
-    "vw_qualidade_dados": View(audit.warehouse_audit, (*_BY_BUSINESS, "dim_time")),
-    "vw_totais_tabelas": View(_totals, tuple(schemas.WAREHOUSE)),
+    "vw_qualidade_dados": """
+        SELECT check_sql, coalesce(quantidade, 0) AS quantidade
+        FROM (
+            SELECT sum(if(b.business_key IS NULL, sales, 0)) AS fato_sem_negocio,
+                sum(bad_amounts) AS fato_valor_invalido,
+                sum(bad_ratings) AS fato_avaliacao_fora_faixa,
+                count_if(sales IS NULL) AS dimensao_sem_fato
+            FROM (
+                SELECT business_key, count(*) AS sales,
+                    count_if(valor IS NULL OR valor <= 0) AS bad_amounts,
+                    count_if(avaliacao NOT BETWEEN 1 AND 5) AS bad_ratings
+                FROM fact_sales GROUP BY business_key) AS f
+            FULL JOIN dim_business AS b ON f.business_key = b.business_key)
+        UNPIVOT INCLUDE NULLS (quantidade FOR check_sql IN (
+            fato_sem_negocio, fato_valor_invalido, fato_avaliacao_fora_faixa, dimensao_sem_fato))
+        UNION ALL
+        SELECT 'fato_sem_data', coalesce(sum(sales), 0)
+        FROM (SELECT date_key, count(*) AS sales FROM fact_sales GROUP BY date_key)
+        ANTI JOIN dim_time USING (date_key)
+        UNION ALL
+        SELECT 'duplicados_transaction_id', count(*) - count(DISTINCT transaction_id)
+        FROM fact_sales""",
+    "vw_totais_tabelas": " UNION ALL ".join(
+        f"SELECT '{name}' AS tabela, count(*) AS registros FROM {name}"
+        for name in schemas.WAREHOUSE
+    ),
 }
 
-VIEWS = {**MART_VIEWS, **AUDIT_VIEWS}
-
-
-def register_views(
-    spark: SparkSession, tables: Mapping[str, DataFrame], names: Iterable[str] = VIEWS
-) -> None:
-    """Create or replace the named session views over `tables`. No rows are computed or kept."""
-
-    def register(name: str) -> None:
-        view = VIEWS[name]
-        view.build(*(tables[table] for table in view.tables)).createOrReplaceTempView(name)
-
-    run_together(spark, *(partial(register, name) for name in names))
+VIEWS = MART_VIEWS | AUDIT_VIEWS

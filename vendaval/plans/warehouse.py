@@ -2,59 +2,86 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Iterable
+import json
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from vendaval import schemas
 from vendaval.operators.star import Star
 from vendaval.plans.run_log import RunLog
-from vendaval.plans.views import VIEWS, register_views
+from vendaval.plans.views import VIEWS
 from vendaval.runtime import files
+from vendaval.runtime.session import run_together
 from vendaval.sources.stored_table import StoredTable
 
+# The fact is stored by this month, as `yyyymm`, so that a correction rewrites little of it.
+FACT_MONTH = "coalesce(date_key div 100, 0)"
+
+# The session setting that says which warehouse its table names stand for.
+OPEN_WAREHOUSE = "spark.vendaval.warehouse"
+
 
 class Warehouse:
     """The seven tables below `root`. All state is in the files, so any process can resume."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
+        self._files = files.Files(spark, root)
+        self.root = self._files.absolute(str(root))
+        self._views = files.join(self.root, "views.json")
         self._tables = {
             name: StoredTable(
-                spark, files.join(root, name), schema, on_change=partial(self._refresh_views, name)
+                spark,
+                files.join(self.root, name),
+                schema,
+                partition_by={"ano_mes": FACT_MONTH} if name == "fact_sales" else None,
+                on_change=partial(self._bind, name),
             )
             for name, schema in schemas.WAREHOUSE.items()
         }
         self.log = RunLog(self["executions"])
-        self._published: set[str] = set()
-        self._publishing = threading.RLock()
 
     def __getitem__(self, name: str) -> StoredTable:
         return self._tables[name]
 
     def create(self, *, reset: bool = False) -> None:
-        """Create the missing tables. `reset` first drops all seven, the run log included."""
-        with self._publishing:
-            published, self._published = self._published, set()
-            for table in self._tables.values():
-                if reset:
-                    table.drop()
-                table.create()
-            self.publish_views(published)
+        """Create the missing tables. With `reset` all seven start empty, the run log included."""
+        for table in self._tables.values():
+            if reset or not table.exists():
+                table.clear()
 
     def star(self) -> Star:
         return Star(*(self[name].read() for name in Star._fields))
 
-    def publish_views(self, names: Iterable[str] = VIEWS) -> None:
-        """Create or replace views in the session. They follow changes made through this object."""
-        names = list(names)
-        with self._publishing:
-            needed = {table for name in names for table in VIEWS[name].tables}
-            register_views(self.spark, {table: self[table].read() for table in needed}, names)
-            self._published.update(names)
-
-    def _refresh_views(self, changed: str) -> None:
-        with self._publishing:
-            self.publish_views(name for name in self._published if changed in VIEWS[name].tables)
+    def publish_views(self, views: Mapping[str, str] = VIEWS) -> None:
+        """Store views, given as SQL by name, beside any others, and `open` the warehouse."""
+        self._files.replace_text(self._views, json.dumps({**self.views(), **views}, indent=2))
+        self.open()
+
+    def views(self) -> dict[str, str]:
+        """The SQL of the published views."""
+        if not self._files.exists(self._views):
+            return {}
+        return json.loads(self._files.read_text(self._views))
+
+    def open(self) -> None:
+        """Make the tables and the published views known by name in this session.
+
+        They follow all changes that the session makes. Those of other sessions show in `sql`.
+        """
+        self.spark.conf.set(OPEN_WAREHOUSE, self.root)
+        run_together(self.spark, *(partial(self._bind, name) for name in self._tables))
+        views = self.views().items()
+        statements = (f"CREATE OR REPLACE TEMP VIEW {name} AS {sql}" for name, sql in views)
+        run_together(self.spark, *(partial(self.spark.sql, statement) for statement in statements))
+
+    def sql(self, statement: str) -> DataFrame:
+        """Answer any SQL over the tables and views as they are now, whoever changed them last."""
+        self.open()
+        return self.spark.sql(statement)
+
+    def _bind(self, name: str) -> None:
+        if self.spark.conf.get(OPEN_WAREHOUSE, None) == self.root:
+            self[name].read().createOrReplaceTempView(name)

@@ -38,6 +38,13 @@ def filtered_overview(
     return analyses.filtered_overview(*read_stored(spark, data_dir, *_BY_BOTH), selections)
 
 
+def filtered_overview_marts(
+    spark: SparkSession, data_dir: str, selections: Mapping[str, SalesFilter] = SAVED_SELECTIONS
+) -> DataFrame:
+    """The top ten businesses, cities, seasonality and channels under each selection."""
+    return analyses.filtered_marts(*read_stored(spark, data_dir, *_BY_BOTH), selections)
+
+
 def dashboard_filter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key figures for every choice of one or all categories, cities and years."""
     return analyses.filter_totals(*read_stored(spark, data_dir, *_BY_BOTH))

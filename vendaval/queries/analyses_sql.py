@@ -14,18 +14,43 @@ LEFT JOIN wh_dim_category USING (categoria)
 _PERIOD = "data BETWEEN '2023-03-15' AND '2024-02-29'"
 _CATEGORIES = "categoria IN ('MERCEARIA', 'LANCHONETE')"
 _CITIES = "cidade IN ('Vila Zarumirá', 'Porto Quelemirá')"
+_SELECTIONS = {
+    "periodo": _PERIOD,
+    "categorias": _CATEGORIES,
+    "completa": f"{_PERIOD} AND {_CATEGORIES} AND {_CITIES}",
+}
+_SELECTED = union(
+    f"SELECT '{name}' AS selecao, * FROM ({SALES_WIDE}) WHERE {condition}"
+    for name, condition in _SELECTIONS.items()
+)
+
+FILTERED_OVERVIEW = f"""
+SELECT selecao, ano, mes, {SALES}, count(DISTINCT business_key) AS negocios,
+    {total("valor")} AS receita, {TICKET}, {RATING}
+FROM ({_SELECTED}) GROUP BY selecao, ano, mes
+"""
 
-FILTERED_OVERVIEW = union(
-    f"""SELECT '{name}' AS selecao, ano, mes, {SALES}, count(DISTINCT business_key) AS negocios,
-        {total("valor")} AS receita, {TICKET}, {RATING}
-    FROM ({SALES_WIDE}) WHERE {condition} GROUP BY ano, mes"""
-    for name, condition in (
-        ("periodo", _PERIOD),
-        ("categorias", _CATEGORIES),
-        ("completa", f"{_PERIOD} AND {_CATEGORIES} AND {_CITIES}"),
-    )
+_PLAIN_SECTIONS = " UNION ALL BY NAME ".join(
+    f"SELECT selecao, '{name}' AS secao, {name}, {SALES}, {REVENUE} FROM selected GROUP BY ALL"
+    for name in ("dia_semana", "mes", "canal")
 )
 
+FILTERED_MARTS = f"""
+WITH selected AS ({_SELECTED}),
+known AS (FROM selected SEMI JOIN wh_dim_business USING (business_key))
+SELECT * EXCLUDE (qtd_vendas, receita_total), qtd_vendas, receita_total
+FROM (
+    SELECT selecao, 'top10' AS secao, (row_number() OVER (
+        PARTITION BY selecao ORDER BY receita_total DESC NULLS LAST, business_key))::INT AS posicao,
+        * EXCLUDE (selecao)
+    FROM (SELECT selecao, business_key, nome, {SALES}, {REVENUE} FROM known GROUP BY ALL)
+    QUALIFY posicao <= 10
+    UNION ALL BY NAME
+    SELECT selecao, 'cidade' AS secao, cidade, estado, regiao, {SALES}, {REVENUE}
+    FROM known GROUP BY ALL
+    UNION ALL BY NAME {_PLAIN_SECTIONS})
+"""
+
 FILTER_TOTALS = f"""
 SELECT grouping(categoria) = 1 AS todas_categorias, grouping(cidade) = 1 AS todas_cidades,
     grouping(ano) = 1 AS todos_anos, categoria, cidade, ano,

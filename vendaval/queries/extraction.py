@@ -28,8 +28,10 @@ def extract_api_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the drops that can be paged to their end; the others are reported."""
     paged = PagedFeeds(read_table(spark, data_dir, "api_pages"))
     failures = paged.failures()
-    report = TableFolder(spark, scratch.new_folder(spark, "raw")).table(FAILURES_TABLE)
-    run_together(spark, lambda: report.replace(failures), lambda: report_failures(failures))
+    raw = TableFolder(spark, scratch.new_folder(spark, "raw"))
+    run_together(
+        spark, lambda: raw.save({FAILURES_TABLE: failures}), lambda: report_failures(failures)
+    )
     return stamp_ingestion(paged.records())
 
 

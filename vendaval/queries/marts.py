@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendaval.operators import marts
+from vendaval.plans.load import refresh_fact
 from vendaval.plans.transform import METRICS_TABLE
-from vendaval.plans.views import VIEWS
+from vendaval.plans.warehouse import Warehouse
 from vendaval.queries.sandbox import cloned_workspace
 from vendaval.runtime import scratch
-from vendaval.sources.dataset import read_stored
+from vendaval.runtime.session import sibling_session
+from vendaval.sources.dataset import read_feeds, read_stored
 from vendaval.sources.table_folder import TableFolder
 
 
@@ -73,9 +75,9 @@ def latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def business_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dashboard's unrounded metrics per business; return them by falling revenue."""
     metrics = marts.business_metrics(*read_stored(spark, data_dir, "fact_sales", "dim_business"))
-    table = TableFolder(spark, scratch.new_folder(spark, "processed")).table(METRICS_TABLE)
-    table.replace(metrics)
-    return table.read().orderBy(F.desc("receita_total"), "business_key")
+    processed = TableFolder(spark, scratch.new_folder(spark, "processed"))
+    processed.save({METRICS_TABLE: metrics})
+    return processed.read(METRICS_TABLE).orderBy(F.desc("receita_total"), "business_key")
 
 
 def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,10 +85,30 @@ def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = cloned_workspace(spark, data_dir).warehouse
     for _ in range(2):
         warehouse.publish_views()
-    return spark.sql(" UNION ALL ".join(_view_size(spark, view) for view in VIEWS))
+    return _view_sizes(warehouse).drop("receita")
 
 
-def _view_size(spark: SparkSession, view: str) -> str:
-    counted = {"qtd_vendas", "total_vendas"}.intersection(spark.table(view).columns)
-    sales = f"sum({counted.pop()})" if counted else "bigint(NULL)"
-    return f"SELECT '{view}' AS visao, count(*) AS linhas, {sales} AS vendas FROM {view}"
+def query_marts_from_other_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a reader's session gets from each view before and after another session loads sales."""
+    writer = cloned_workspace(sibling_session(spark), data_dir).warehouse
+    writer.publish_views()
+    reader = Warehouse(spark, writer.root)
+    before = _view_sizes(reader).selectExpr("'antes' AS fase", "*")
+    refresh_fact(writer, read_feeds(writer.spark, data_dir))
+    return before.unionByName(_view_sizes(reader).selectExpr("'depois' AS fase", "*"))
+
+
+def _view_sizes(warehouse: Warehouse) -> DataFrame:
+    """Per view, its rows and the totals of its sales and revenue columns, where it has such."""
+
+    def size(view: str) -> str:
+        columns = warehouse.spark.table(view).columns
+        sales = next((n for n in columns if n in ("qtd_vendas", "total_vendas")), "bigint(NULL)")
+        amount = next((n for n in columns if n in ("receita", "receita_total")), "double(NULL)")
+        cents = f"sum(try_cast({amount} AS decimal(28, 2)))"
+        revenue = f"if(max(abs({amount})) < 1e25, double({cents}), sum({amount}))"
+        figures = f"count(*) AS linhas, sum({sales}) AS vendas, {revenue} AS receita"
+        return f"SELECT '{view}' AS visao, {figures} FROM {view}"
+
+    warehouse.open()
+    return warehouse.spark.sql(" UNION ALL ".join(map(size, warehouse.views())))

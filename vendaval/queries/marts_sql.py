@@ -1,7 +1,7 @@
 """The results of `queries.marts` in DuckDB's SQL."""
 
 from vendaval.queries.quality_sql import LAYER_LINEAGE, TABLE_TOTALS, WAREHOUSE_AUDIT
-from vendaval.queries.sql_terms import RATING, REVENUE, SALES, TICKET, total, union
+from vendaval.queries.sql_terms import RATING, REVENUE, SALES, TICKET, WITH_FEEDS, total, union
 
 DATED_SALES = "wh_fact_sales JOIN wh_dim_time USING (date_key)"
 KNOWN_SALES = "wh_fact_sales JOIN wh_dim_business USING (business_key)"
@@ -52,22 +52,35 @@ FROM wh_fact_sales LEFT JOIN wh_dim_business USING (business_key)
 SELECT {METRIC_FIGURES} GROUP BY ALL
 """
 
-PUBLISHED_VIEW_SIZES = union(
-    f"SELECT '{view}' AS visao, count(*) AS linhas, sum({sales})::BIGINT AS vendas FROM ({rows})"
-    for view, rows, sales in (
-        ("vw_kpis_gerais", KPIS, "total_vendas"),
-        ("vw_receita_mensal", MONTHLY_REVENUE, "qtd_vendas"),
-        ("vw_ranking_negocios", BUSINESS_RANKING, "qtd_vendas"),
-        ("vw_vendas_por_categoria", SALES_BY_CATEGORY, "qtd_vendas"),
-        ("vw_vendas_por_cidade", SALES_BY_CITY, "qtd_vendas"),
-        ("vw_formas_pagamento", SALES_BY_PAYMENT, "qtd_vendas"),
-        ("vw_canais", SALES_BY_CHANNEL, "qtd_vendas"),
-        ("vw_sazonalidade_dia", WEEKDAY_SEASONALITY, "qtd_vendas"),
-        ("vw_sazonalidade_mes", MONTH_SEASONALITY, "qtd_vendas"),
-        ("vw_avaliacoes", RATING_DISTRIBUTION, "qtd_vendas"),
-        ("vw_linhagem", LAYER_LINEAGE, "NULL"),
-        ("vw_ultimas_execucoes", LATEST_RUNS, "NULL"),
-        ("vw_qualidade_dados", WAREHOUSE_AUDIT, "NULL"),
-        ("vw_totais_tabelas", TABLE_TOTALS, "NULL"),
+_VIEW_TOTALS = union(
+    f"""SELECT '{view}' AS visao, count(*) AS linhas, sum({sales})::BIGINT AS vendas,
+        {total(revenue)} AS receita FROM ({rows})"""
+    for view, rows, sales, revenue in (
+        ("vw_kpis_gerais", KPIS, "total_vendas", "receita_total"),
+        ("vw_receita_mensal", MONTHLY_REVENUE, "qtd_vendas", "receita"),
+        ("vw_ranking_negocios", BUSINESS_RANKING, "qtd_vendas", "receita_total"),
+        ("vw_vendas_por_categoria", SALES_BY_CATEGORY, "qtd_vendas", "receita_total"),
+        ("vw_vendas_por_cidade", SALES_BY_CITY, "qtd_vendas", "receita_total"),
+        ("vw_formas_pagamento", SALES_BY_PAYMENT, "qtd_vendas", "receita_total"),
+        ("vw_canais", SALES_BY_CHANNEL, "qtd_vendas", "receita_total"),
+        ("vw_sazonalidade_dia", WEEKDAY_SEASONALITY, "qtd_vendas", "receita_total"),
+        ("vw_sazonalidade_mes", MONTH_SEASONALITY, "qtd_vendas", "receita_total"),
+        ("vw_avaliacoes", RATING_DISTRIBUTION, "qtd_vendas", "NULL"),
+        ("vw_linhagem", LAYER_LINEAGE, "NULL", "NULL"),
+        ("vw_ultimas_execucoes", LATEST_RUNS, "NULL", "NULL"),
+        ("vw_qualidade_dados", WAREHOUSE_AUDIT, "NULL", "NULL"),
+        ("vw_totais_tabelas", TABLE_TOTALS, "NULL", "NULL"),
     )
 )
+
+PUBLISHED_VIEW_SIZES = f"SELECT * EXCLUDE (receita) FROM ({_VIEW_TOTALS})"
+
+_REFRESHED_TOTALS = _VIEW_TOTALS.replace("wh_dim_", "merged_dim_").replace(
+    "wh_fact_sales", "refreshed_fact"
+)
+
+VIEW_TOTALS_BEFORE_AND_AFTER_REFRESHING = f"""{WITH_FEEDS}
+SELECT 'antes' AS fase, * FROM ({_VIEW_TOTALS})
+UNION ALL
+SELECT 'depois', * FROM ({_REFRESHED_TOTALS})
+"""

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vendaval.operators import audit, quality
 from vendaval.operators.cleaning import clean_businesses
+from vendaval.operators.joins import lookup, union_all
 from vendaval.plans import quality as jobs
+from vendaval.plans.repair import quarantine_of, repair
 from vendaval.queries.sandbox import cloned_workspace
 from vendaval.runtime import scratch
 from vendaval.sources import reports
@@ -69,6 +71,16 @@ def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.audit_warehouse(cloned_workspace(spark, data_dir).warehouse)
 
 
+def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored fact after a repair: with its `data` if it stays, else with its `motivo`."""
+    warehouse = cloned_workspace(spark, data_dir).warehouse
+    repair(warehouse)
+    fact, dates = warehouse["fact_sales"].read(), warehouse["dim_time"].read()
+    dated = lookup(fact, dates.select("date_key", "data"), "date_key", "left", spread_by="sale_key")
+    both = union_all([dated, quarantine_of(warehouse).read()])
+    return both.select(*fact.columns, "data", "motivo")
+
+
 def check_star_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unique and foreign key of the stored star, which Parquet does not enforce."""
     results = audit.star_constraints(read_star(spark, data_dir))

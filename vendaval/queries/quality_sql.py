@@ -24,7 +24,9 @@ def _orphans(column: str, parent: str, parent_column: str) -> str:
     return _rows_where(f"({column} IN (SELECT {parent_column} FROM {parent})) IS NOT TRUE")
 
 
-def _suite(businesses: str, sales: str, sale_amount: str, rating: str) -> str:
+def suite(businesses: str, sales: str, sale_amount: str, rating: str) -> str:
+    """The 16 standard checks on two tables, given the SQL of a sale's amount and rating."""
+
     def complete(table: str, columns: str) -> list[tuple[str, str, str, str]]:
         title = "Completude (sem nulos)"
         return [(table, title, name, _rows_where(f"{name} IS NULL")) for name in columns.split()]
@@ -52,9 +54,9 @@ def _suite(businesses: str, sales: str, sale_amount: str, rating: str) -> str:
     return f"SELECT *, if({passes}, 'PASS', 'FAIL') AS status FROM ({counted})"
 
 
-QUALITY_SUITE = _suite("raw_businesses", "raw_transactions", amount("valor"), number("avaliacao"))
+QUALITY_SUITE = suite("raw_businesses", "raw_transactions", amount("valor"), number("avaliacao"))
 
-_CLEANED_SUITE = _suite("businesses", "accepted", "valor", "avaliacao")
+_CLEANED_SUITE = suite("businesses", "accepted", "valor", "avaliacao")
 
 QUALITY_REPORT = f"""{WITH_FEEDS}
 SELECT *, (count_if(status = 'PASS') OVER side)::INT AS aprovados,
@@ -190,3 +192,20 @@ SELECT CASE tabela[:3] WHEN 'stg' THEN 'bronze' WHEN 'dim' THEN 'silver' ELSE 'g
     tabela, registros
 FROM ({TABLE_TOTALS}) WHERE tabela <> 'executions'
 """
+
+REPAIRED_FACTS = """
+WITH judged AS (
+    SELECT f.*,
+        coalesce(t.data, if(date_key BETWEEN 10000000 AND 99999999,
+            try(make_date(date_key // 10000, date_key // 100 % 100, date_key % 100)), NULL)) AS day,
+        CASE WHEN sale_key > min(sale_key) OVER (PARTITION BY transaction_id) THEN 'duplicado'
+            WHEN day IS NULL THEN 'data_invalida'
+            WHEN valor IS NULL OR valor <= 0 THEN 'valor_invalido'
+            WHEN business_key NOT IN (SELECT business_key FROM wh_dim_business) THEN 'orfao'
+        END AS motivo
+    FROM wh_fact_sales AS f LEFT JOIN wh_dim_time AS t USING (date_key))
+SELECT * EXCLUDE (day, motivo) REPLACE (
+        if(motivo IS NOT NULL OR avaliacao BETWEEN 1 AND 5, avaliacao, NULL) AS avaliacao),
+    if(motivo IS NULL, day, NULL) AS data, motivo
+FROM judged
+"""

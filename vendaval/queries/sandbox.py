@@ -20,7 +20,7 @@ def cloned_workspace(spark: SparkSession, data_dir: str, file_format: str = "par
     sources = warehouse_sources(spark, data_dir)
     for name in schemas.WAREHOUSE:
         if name in sources:
-            workspace.warehouse[name].clone_from(table_path(data_dir, sources[name]))
+            workspace.warehouse[name].attach(table_path(data_dir, sources[name]))
         else:
             workspace.warehouse[name].create()
     return workspace

@@ -16,18 +16,17 @@ from vendaval.queries.sandbox import cloned_workspace
 from vendaval.runtime.scratch import new_folder
 from vendaval.sources.dataset import read_feeds, read_table
 from vendaval.sources.stored_table import StoredTable
-from vendaval.sources.table_folder import TableFolder
 from vendaval.streaming import jobs
 from vendaval.streaming.runner import replay
 
 
 def stream_ingest_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the delivered files; returns the staged records and ids per drop and feed."""
-    staging = TableFolder(spark, new_folder(spark, "staging"))
+    staging = {feed: StoredTable(spark, new_folder(spark, feed)) for feed in schemas.FEED_IDS}
     job = partial(jobs.ingest_staging, staging=staging)
     replay(read_table(spark, data_dir, "csv_drops"), "drop_id", job, new_folder(spark, "stream"))
     staged = union_all(
-        staging.read(f"stg_{feed}").selectExpr("drop_id", f"'{feed}' AS feed", f"{key} AS id")
+        staging[feed].read().selectExpr("drop_id", f"'{feed}' AS feed", f"{key} AS id")
         for feed, key in schemas.FEED_IDS.items()
     )
     return staged.groupBy("drop_id", "feed").agg(

@@ -28,6 +28,7 @@ class Files:
     """The Hadoop file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        self._gateway = spark.sparkContext._gateway
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(str(location)).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -39,12 +40,8 @@ class Files:
 
     def matches(self, folder: str, pattern: str) -> list[str]:
         """The paths below `folder` that match a wildcard pattern, in name order."""
-        return [found.getPath().toString() for found in self._glob(folder, pattern)]
-
-    def last_match(self, folder: str, pattern: str) -> str | None:
-        """The last of `matches`, without fetching the others."""
-        found = self._glob(folder, pattern)
-        return found[len(found) - 1].getPath().toString() if found else None
+        found = self._system.globStatus(self._path(join(literal(folder), pattern))) or []
+        return [status.getPath().toString() for status in found]
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
@@ -54,18 +51,27 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
-        stream = self._system.create(self._path(path))
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self._write(self._system, path, text)
 
-    def publish_text(self, path: str, text: str) -> None:
-        """Make a new file appear whole or not at all; an existing one is an error."""
+    def replace_text(self, path: str, text: str) -> None:
+        """Give a file new content in one rename, so that no reader meets half of it."""
+        # A checksum file beside a local one could not be switched in the same step.
+        is_local = self._system.getUri().getScheme() == "file"
+        system = self._system.getRawFileSystem() if is_local else self._system
         draft = f"{path}.{uuid.uuid4().hex}.draft"
-        self.write_text(draft, text)
-        if self.exists(path) or not self._system.rename(self._path(draft), self._path(path)):
-            raise FileExistsError(f"{path} was written by another job")
+        self._write(system, draft, text)
+        if not (is_local and system.rename(self._path(draft), self._path(path))):
+            hadoop = self._gateway.jvm.org.apache.hadoop.fs
+            options = self._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+            context.rename(self._path(draft), self._path(path), options)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder. A `target` that exists is an error."""
+        self._system.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise FileExistsError(f"{target} was written by another job")
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
@@ -75,8 +81,12 @@ class Files:
         path = join(parent, f"{label}-{uuid.uuid4().hex}")
         return PrivateFolder(self._system, self._path(path), path)
 
-    def _glob(self, folder: str, pattern: str):
-        return self._system.globStatus(self._path(join(literal(folder), pattern))) or []
+    def _write(self, system, path: str, text: str) -> None:
+        stream = system.create(self._path(path))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
 
 
 class PrivateFolder:

@@ -72,7 +72,7 @@ def scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    rows.write.option("maxRecordsPerFile", 0).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(folder))
 
 

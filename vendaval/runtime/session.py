@@ -30,6 +30,15 @@ def session_builder() -> SparkSession.Builder:
     )
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session with the same SQL settings, but with none of the temporary views."""
+    sibling = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            sibling.conf.set(name, value)
+    return sibling
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
     """Change session settings for the block, and then put back what was there."""

@@ -47,7 +47,7 @@ def save_report(spark: SparkSession, report: dict, folder: str) -> str:
     text = json.dumps(report, ensure_ascii=False, indent=2)
     kept = _path(folder, f"{datetime.fromisoformat(report['gerado_em']):%Y%m%d_%H%M%S}")
     for path in (kept, _path(folder, "latest")):
-        storage.write_text(path, text)
+        storage.replace_text(path, text)
     log.info("Saved %s: %s", kept, report["resumo"])
     return kept
 

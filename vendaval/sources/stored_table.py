@@ -1,83 +1,42 @@
-"""Parquet or CSV tables that change all at once or not at all.
+"""Parquet tables that readers see change all at once or not at all.
 
 Spark's overwrite mode empties a folder before it fills it, so a reader, or a restart after a
-crash, can find half a table. Here every write goes to a new folder, and one small manifest then
-names the folders that make up the table:
-
-    <table>/data/write=<id>/part-*.parquet
-    <table>/manifests/000000000002.json
-
-Written files are never changed or removed. A table has one writer at a time.
+crash, can find half a table. Here rows are written to a new folder, and a single rename then
+switches `current.json`, which names the table's folders. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import posixpath
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vendaval.operators.conform import conform
 from vendaval.runtime import files
 
-_CSV = {"header": True, "escape": '"', "encoding": "UTF-8"}
-
-_WRITE_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        **_CSV,
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    },
-}
-
-# Null is written as an empty field and empty text as `""`. Spark only tells them apart again if
-# its null marker is something else, so it gets one that no value equals.
-_READ_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        **_CSV,
-        "multiLine": True,
-        "nullValue": uuid.uuid4().hex,
-        "enforceSchema": False,
-        "mode": "FAILFAST",
-    },
-}
-
-
-def typed_reader(spark: SparkSession, schema: StructType, file_format: str) -> DataFrameReader:
-    """A reader that never guesses types, so tax ids keep their zeros, and skips no bad file."""
-    reader = spark.read.format(file_format).schema(schema)
-    return reader.options(**_READ_OPTIONS[file_format], ignoreCorruptFiles=False)
-
-
-@dataclass(frozen=True)
-class Draft:
-    """Rows that are written but not yet part of the table."""
+_OWN, _APPENDED = "data/", "data/appended="
 
-    folders: tuple[str, ...]
-    schema: StructType
+Partition = tuple[str, ...]
 
 
 @dataclass(frozen=True)
-class Manifest:
-    """One version of a table. Without a schema, the table does not exist."""
+class Version:
+    """Folders of rows, published or not. `batch` tells a restarted job what they include."""
 
-    version: int = 0
     folders: tuple[str, ...] = ()
     schema: StructType | None = None
-    batch: int | str | None = None
+    batch: int | None = None
 
 
 class StoredTable:
     """A table at `path`. Rows are conformed to `schema`; without one they keep their own.
 
-    Every change can carry a `batch` label, which tells a restarted job what was already done.
+    `partition_by` gives the SQL for each partition column, which need not be in the schema.
     `on_change` is called after each change.
     """
 
@@ -87,101 +46,112 @@ class StoredTable:
         path: str,
         schema: StructType | None = None,
         *,
-        file_format: str = "parquet",
-        partition_by: Sequence[str] = (),
-        on_change: Callable[[], None] | None = None,
+        partition_by: Mapping[str, str] | None = None,
+        on_change: Callable[[], None] = lambda: None,
     ) -> None:
-        if file_format not in _WRITE_OPTIONS:
-            raise ValueError(f"Unknown format {file_format!r}; choose parquet or csv")
         self.spark = spark
         self._files = files.Files(spark, path)
         self.path = self._files.absolute(str(path))
         self.schema = schema
-        self.file_format = file_format
-        self.partition_by = tuple(partition_by)
+        self._partition_by = dict(partition_by or {})
+        self._pointer = files.join(self.path, "current.json")
         self._on_change = on_change
 
-    def manifest(self) -> Manifest:
-        """The current version, as stored."""
-        latest = self._files.last_match(files.join(self.path, "manifests"), "*.json")
-        if latest is None:
-            return Manifest()
-        stored = json.loads(self._files.read_text(latest))
+    def current(self) -> Version:
+        """What readers see now. Without a schema, the table does not exist."""
+        if not self._files.exists(self._pointer):
+            return Version()
+        stored = json.loads(self._files.read_text(self._pointer))
         schema = stored["schema"] and StructType.fromJson(stored["schema"])
-        return Manifest(stored["version"], tuple(stored["folders"]), schema, stored["batch"])
+        return Version(tuple(stored["folders"]), schema, stored["batch"])
 
     def exists(self) -> bool:
-        return self.manifest().schema is not None
+        return self.current().schema is not None
 
-    def locations(self) -> list[str]:
-        """The folders that hold the current rows, for tools that read the files directly."""
-        return [self._locate(folder) for folder in self.manifest().folders]
-
-    def partitions(self) -> set[tuple[str, ...]]:
+    def partitions(self) -> set[Partition]:
         """The current values of the partition columns, as their folders spell them."""
-        return {_partition_of(folder) for folder in self.manifest().folders}
-
-    def written(self) -> list[str]:
-        """Every folder this table has written, current or not."""
-        return self._files.matches(files.join(self.path, "data"), self._leaves("*"))
+        return set(map(_partition_of, self.current().folders))
 
-    def read(self, draft: Draft | None = None) -> DataFrame:
+    def read(self, version: Version | None = None) -> DataFrame:
         """The current rows, or those of a draft. Later changes do not affect the result."""
-        version = draft or self.manifest()
+        version = version or self.current()
         if version.schema is None:
             raise FileNotFoundError(f"There is no table at {self.path}")
         if not version.folders:
             return conform(self.spark.range(0).select(), version.schema).limit(0)
-        reader = typed_reader(self.spark, version.schema, self.file_format).option("lineSep", "\n")
-        if self.partition_by:
-            reader = reader.option("basePath", files.join(self.path, "data"))
+        reader = self.spark.read.schema(version.schema).option("ignoreCorruptFiles", False)
+        if self._partition_by.keys() & version.schema.names:
+            reader = reader.option("basePath", self._locate(_OWN))
+        else:
+            reader = reader.option("recursiveFileLookup", True)
         paths = [files.literal(self._locate(folder)) for folder in version.folders]
-        return conform(reader.load(paths), version.schema)
+        return conform(reader.parquet(*paths), version.schema)
 
-    def draft(self, rows: Rows) -> Draft:
-        """Write `rows` without showing them to readers, so that they can be checked first.
+    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+        """The current rows of some partitions. Attached files are the partition `()`."""
+        version = self.current()
+        chosen = tuple(name for name in version.folders if _partition_of(name) in partitions)
+        return self.read(replace(version, folders=chosen))
 
-        Another table's files are shared instead of copied, if they can be read as this table.
-        """
-        if isinstance(rows, Draft):
-            return rows
-        if isinstance(rows, StoredTable):
-            if self._can_share(rows):
-                return Draft(tuple(map(self._relative, rows.locations())), self.schema)
-            rows = rows.read()
+    def draft(self, rows: DataFrame) -> Version:
+        """Write `rows` without showing them to readers, so that they can be checked first."""
         if self.schema is not None:
             rows = conform(rows, self.schema)
-        if self.partition_by:
-            # Small partitions get one file each, and a huge one is split over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        folder = f"data/write=w{uuid.uuid4().hex}"
-        writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format])
-        writer.partitionBy(*self.partition_by).save(self._locate(folder))
-        if not self.partition_by:
-            return Draft((folder,), rows.schema)
-        leaves = self._files.matches(self.path, self._leaves(folder))
-        return Draft(tuple(leaf[leaf.index(folder) :] for leaf in leaves), rows.schema)
-
-    def replace(self, rows: Rows, batch: int | str | None = None) -> None:
+        folder = f"{_OWN}write=w{uuid.uuid4().hex}"
+        keyed = rows.withColumns({name: F.expr(sql) for name, sql in self._partition_by.items()})
+        keyed.write.partitionBy(*self._partition_by).parquet(self._locate(folder))
+        leaves = "/".join([folder, *(f"{name}=*" for name in self._partition_by)])
+        written = self._files.matches(self.path, leaves)
+        return Version(tuple(leaf[leaf.index(folder) :] for leaf in written), rows.schema)
+
+    def publish(self, version: Version) -> None:
+        """Switch the table to `version`. Every change of existing rows comes down to this."""
+        schema = None if version.schema is None else version.schema.jsonValue()
+        self._files.replace_text(self._pointer, json.dumps({**vars(version), "schema": schema}))
+        self._on_change()
+
+    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make `rows` the whole table."""
-        self._publish(self.manifest(), (), self.draft(rows), batch)
+        self.publish(replace(self.draft(rows), batch=batch))
 
-    def append(self, rows: Rows, batch: int | str | None = None) -> None:
-        """Add `rows`, creating the table if need be."""
-        current = self.manifest()
-        self._publish(current, current.folders, self.draft(rows), batch)
+    def replace_partitions(
+        self,
+        draft: Version,
+        partitions: Collection[Partition] | None = None,
+        batch: int | None = None,
+    ) -> None:
+        """Put `draft` in place of `partitions`, by default its own. The others keep their files."""
+        if partitions is None:
+            partitions = set(map(_partition_of, draft.folders))
+        kept = [name for name in self.current().folders if _partition_of(name) not in partitions]
+        self.publish(Version((*kept, *draft.folders), draft.schema, batch))
 
-    def replace_partitions(self, rows: Rows, batch: int | str | None = None) -> None:
-        """Replace the partitions that occur in `rows` and leave the others' files as they are."""
-        current, draft = self.manifest(), self.draft(rows)
-        replaced = {_partition_of(folder) for folder in draft.folders}
-        kept = [folder for folder in current.folders if _partition_of(folder) not in replaced]
-        self._publish(current, kept, draft, batch)
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add `rows` to an unpartitioned table, creating it if need be.
 
-    def compact(self, max_folders: int = 32) -> None:
-        """Rewrite a table that many appends have scattered over more than `max_folders` folders."""
-        if len(self.manifest().folders) > max_folders:
-            self.replace(self.read().hint("rebalance"))
+        Their folder is moved into one that the table already has, so the cost stays the same
+        however many appends there were. A `batch` number can be added only once.
+        """
+        draft, target = self.draft(rows), self._appended()
+        if target is None:
+            folder = f"{_APPENDED}{uuid.uuid4().hex}"
+            self._files.make_folder(target := self._locate(folder))
+            self.publish(Version((*self.current().folders, folder), draft.schema))
+        (written,) = draft.folders
+        name = uuid.uuid4().hex if batch is None else f"batch-{batch}"
+        self._files.move(self._locate(written), files.join(target, name))
+        self._on_change()
+
+    def includes(self, batch: int) -> bool:
+        """Whether the batch of that number was appended, or the table replaced by it or a later."""
+        last, appended = self.current().batch, self._appended()
+        if last is not None:
+            return batch <= last
+        return appended is not None and self._files.exists(files.join(appended, f"batch-{batch}"))
+
+    def attach(self, location: str) -> None:
+        """Start from existing Parquet files, as an external table does. They are only read."""
+        self.publish(Version((files.Files(self.spark, location).absolute(location),), self.schema))
 
     def create(self) -> None:
         """Create the table empty, unless it exists."""
@@ -189,66 +159,22 @@ class StoredTable:
             self.clear()
 
     def clear(self) -> None:
-        """Leave the table without rows."""
-        self.replace(Draft((), self.schema))
-
-    def drop(self) -> None:
-        """End the table's existence. Its files stay until they are expired."""
-        current = self.manifest()
-        if current.schema is not None:
-            self._commit(Manifest(current.version + 1))
-
-    def clone_from(self, source: str) -> None:
-        """Start as a copy of existing files. They are only ever read, so nothing is rewritten."""
-        location = files.Files(self.spark, source).absolute(source)
-        self.replace(Draft((location,), self.schema))
-
-    def _publish(
-        self, current: Manifest, kept: Sequence[str], draft: Draft, batch: int | str | None
-    ) -> None:
-        label = current.batch if batch is None else batch
-        self._commit(Manifest(current.version + 1, (*kept, *draft.folders), draft.schema, label))
-
-    def _commit(self, manifest: Manifest) -> None:
-        schema = None if manifest.schema is None else manifest.schema.jsonValue()
-        path = files.join(self.path, "manifests", f"{manifest.version:012d}.json")
-        self._files.publish_text(path, json.dumps({**vars(manifest), "schema": schema}))
-        if self._on_change is not None:
-            self._on_change()
-
-    def _can_share(self, other: StoredTable) -> bool:
-        are_plain = all(t.file_format == "parquet" and not t.partition_by for t in (self, other))
-        if self.schema is None or not are_plain:
-            return False
-        offered = {field.name: field.dataType for field in other.manifest().schema or ()}
-        return all(offered.get(field.name) == field.dataType for field in self.schema)
-
-    def _relative(self, location: str) -> str:
-        """Relative to the table if on its file system, so that a workspace can be moved whole."""
-        (here, own), (there, other) = map(files.split_root, (self.path, location))
-        return posixpath.relpath(other, own) if here == there else location
-
-    def _locate(self, folder: str) -> str:
-        if not folder.startswith(("data/", "../")):
-            return folder
-        root, own = files.split_root(self.path)
-        return root + posixpath.normpath(posixpath.join(own, folder))
-
-    def _leaves(self, folder: str) -> str:
-        return "/".join([folder, *(f"{name}=*" for name in self.partition_by)])
+        self.publish(Version((), self.schema))
 
+    def superseded(self) -> list[str]:
+        """The table's folders that hold no current rows, for a retention job to expire."""
+        in_use = {"/".join(folder.split("/")[:2]) for folder in self.current().folders}
+        written = self._files.matches(self.path, f"{_OWN}*")
+        return sorted(set(written) - set(map(self._locate, in_use)))
 
-Rows = DataFrame | Draft | StoredTable
+    def _appended(self) -> str | None:
+        found = [name for name in self.current().folders if name.startswith(_APPENDED)]
+        return self._locate(found[0]) if found else None
 
-
-def superseded(tables: Sequence[StoredTable]) -> list[str]:
-    """The folders that none of the tables uses any more, for a retention job to expire.
-
-    Tables that share files have to be given together.
-    """
-    in_use = {folder for table in tables for folder in table.locations()}
-    return [folder for table in tables for folder in table.written() if folder not in in_use]
+    def _locate(self, folder: str) -> str:
+        return files.join(self.path, folder) if folder.startswith(_OWN) else folder
 
 
-def _partition_of(folder: str) -> tuple[str, ...]:
-    return tuple(level.partition("=")[2] for level in folder.split("/")[2:])
+def _partition_of(folder: str) -> Partition:
+    levels = folder.split("/")[2:] if folder.startswith(_OWN) else ()
+    return tuple(level.partition("=")[2] for level in levels)

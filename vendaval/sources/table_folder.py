@@ -1,49 +1,116 @@
-"""A folder of named tables, `<name>.parquet` or `<name>.csv`, as the stages hand them on."""
+"""A folder of named tables, `<name>.parquet` or `<name>.csv`, as the stages hand them on.
+
+Each table is a plain folder of part files that any tool can read. It is written aside and then
+moved into place. The copy that it replaces is kept under `_superseded`.
+"""
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from vendaval.operators.conform import conform, normalize_headers
 from vendaval.runtime import files
 from vendaval.runtime.session import run_together
-from vendaval.sources.stored_table import StoredTable, typed_reader
+from vendaval.sources.csv_files import read_csv
+
+# One task reads a whole CSV part, since its fields may hold line breaks.
+CSV_PART_ROWS = 1_000_000
+
+# The types and the batch of a table. Spark and Hadoop skip names with a leading underscore.
+_DESCRIPTION = "_table.json"
+
+_CSV = {"header": True, "escape": '"', "encoding": "UTF-8", "lineSep": "\n"}
+WRITE_OPTIONS = {
+    "parquet": {"maxRecordsPerFile": 0},
+    "csv": {
+        **_CSV,
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+        "maxRecordsPerFile": CSV_PART_ROWS,
+    },
+}
+
+# Null is written as an empty field and empty text as `""`. Spark only tells them apart again if
+# its null marker is something else, so it gets one that no value equals.
+_READ_OPTIONS = {
+    "parquet": {},
+    "csv": {
+        **_CSV,
+        "multiLine": True,
+        "nullValue": uuid.uuid4().hex,
+        "enforceSchema": False,
+        "mode": "FAILFAST",
+    },
+}
 
 
 class TableFolder:
     """The tables of one file format below `path`."""
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
+        if file_format not in WRITE_OPTIONS:
+            raise ValueError(f"Unknown format {file_format!r}; choose parquet or csv")
         self.spark = spark
         self.path = str(path)
         self.file_format = file_format
+        self._files = files.Files(spark, path)
 
-    def table(self, name: str) -> StoredTable:
-        path = files.join(self.path, f"{name}.{self.file_format}")
-        return StoredTable(self.spark, path, file_format=self.file_format)
-
-    def tables(self) -> list[StoredTable]:
-        paths = files.Files(self.spark, self.path).matches(self.path, f"*.{self.file_format}")
-        return [StoredTable(self.spark, path, file_format=self.file_format) for path in paths]
+    def location(self, name: str) -> str:
+        return files.join(self.path, f"{name}.{self.file_format}")
 
     def batches(self, names: Iterable[str]) -> set[str | None]:
         """The batches that the named tables were saved in; more than one after a broken save."""
-        return {self.table(name).manifest().batch for name in names}
+        return {self._description(name).get("batch") for name in names}
+
+    def superseded(self) -> list[str]:
+        """The replaced copies, for a retention job to expire."""
+        return self._files.matches(self.path, "_superseded/*")
 
     def save(self, tables: Mapping[str, DataFrame], batch: str | None = None) -> None:
         """Replace the named tables, empty ones too, so that nothing stale is left to read."""
-        saves = [partial(self.table(name).replace, rows, batch) for name, rows in tables.items()]
-        run_together(self.spark, *saves)
+        run_together(self.spark, *(partial(self._save, *table, batch) for table in tables.items()))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """A saved table. With a `schema`, plain files that another tool left are read as well."""
-        table = self.table(name)
-        if schema is None or table.exists():
-            return table.read()
-        storage = files.Files(self.spark, table.path)
-        if not storage.exists(table.path) or table.written():
-            raise FileNotFoundError(f"There is no table at {table.path}")
-        return typed_reader(self.spark, schema, self.file_format).load(files.literal(table.path))
+        """A table with the types it was saved with. Those of other tools' files come from `schema`.
+
+        Types are never guessed, so tax ids keep their zeros, and no bad file is skipped.
+        """
+        location, described = self.location(name), self._description(name)
+        if not self._files.exists(location):
+            raise FileNotFoundError(f"There is no table at {location}")
+        if described:
+            schema = StructType.fromJson(described["schema"])
+        elif self.file_format == "csv":
+            return _foreign_csv(self.spark, location, schema)
+        options = {**_READ_OPTIONS[self.file_format], "ignoreCorruptFiles": False}
+        return self.spark.read.load(files.literal(location), self.file_format, schema, **options)
+
+    def _save(self, name: str, rows: DataFrame, batch: str | None) -> None:
+        location, label = self.location(name), f"{name}-{uuid.uuid4().hex}.{self.file_format}"
+        draft = files.join(self.path, f"_{label}")
+        rows.write.save(draft, self.file_format, **WRITE_OPTIONS[self.file_format])
+        description = {"schema": rows.schema.jsonValue(), "batch": batch}
+        self._files.write_text(files.join(draft, _DESCRIPTION), json.dumps(description))
+        if self._files.exists(location):
+            self._files.move(location, files.join(self.path, "_superseded", label))
+        self._files.move(draft, location)
+
+    def _description(self, name: str) -> dict:
+        path = files.join(self.location(name), _DESCRIPTION)
+        return json.loads(self._files.read_text(path)) if self._files.exists(path) else {}
+
+
+def _foreign_csv(spark: SparkSession, location: str, schema: StructType | None) -> DataFrame:
+    """Files of unknown size go through the reader that can split them."""
+    rows = normalize_headers(read_csv(spark, location, order_column=None, null_markers=[""]))
+    if schema is None:
+        return rows
+    if not set(schema.names) & set(rows.columns):
+        raise ValueError(f"{location} has none of the columns {schema.names}")
+    return conform(rows, schema)

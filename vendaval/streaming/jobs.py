@@ -6,7 +6,7 @@ the table shows that it is already there, so no row is lost or doubled.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -27,25 +27,24 @@ from vendaval.runtime import scratch
 from vendaval.runtime.session import run_together
 from vendaval.sources.csv_feeds import parse_files
 from vendaval.sources.stored_table import StoredTable
-from vendaval.sources.table_folder import TableFolder
 from vendaval.streaming.arrivals import delivered_rows, first_arrivals, with_tallies
 
 _SALE_ID = "transaction_id"
 _ESSENTIALS = ("seq", _SALE_ID, "business_id", "data_venda", "valor")
 
 
-def ingest_staging(delivered: DataFrame, staging: TableFolder) -> DataStreamWriter:
-    """Append the records of each delivered file to `stg_<feed>`, with drop, position and time."""
+def ingest_staging(delivered: DataFrame, staging: Mapping[str, StoredTable]) -> DataStreamWriter:
+    """Append each delivered file's records to its feed's table, with drop, position and time."""
 
     def append(feed: str, files: DataFrame, number: int) -> None:
-        table = staging.table(f"stg_{feed}")
+        table = staging[feed]
         if not _is_stored(table, number):
             records = parse_files(files.where(F.col("file_name") == f"{feed}.csv"))
             columns = ("drop_id", "record_no", *schemas.FEED_FIELDS[feed])
             table.append(stamp_ingestion(records.select(*columns)), number)
 
     def ingest(files: DataFrame, number: int) -> None:
-        run_together(staging.spark, *(partial(append, f, files, number) for f in schemas.FEED_IDS))
+        run_together(files.sparkSession, *(partial(append, f, files, number) for f in staging))
 
     return delivered.writeStream.foreachBatch(ingest)
 
@@ -136,7 +135,6 @@ def _new_sales(batch: DataFrame) -> DataFrame:
 
 
 def _is_stored(table: StoredTable, number: int) -> bool:
-    stored = table.manifest().batch
-    if stored is not None and stored > number:
+    if table.includes(number + 1):
         raise RuntimeError(f"{table.path} is ahead of this stream; use the checkpoint that fed it")
-    return stored == number
+    return table.includes(number)
