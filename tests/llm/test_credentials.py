@@ -24,8 +24,9 @@ def summary(doc_id: int, text: str | None) -> tuple:
 
 
 def test_base_spans_match_plain_patterns(spark, chance, medium_texts, tmp_path):
-    parts = ["Token", "api_key", "toKen", '"', " ", "=", ":", "AKIA", "A1B2C3D4", "0a1b2c3d", "😀"]
-    jumbles = ["".join(chance.choices(parts, k=60)) for _ in range(400)]
+    parts = ["Token", "api_key=", "to\u212aen=", "SECRET: ", '"', " ", "=", ":", "😀"]
+    parts += ["AKIA", "A1B2C3D4", "E5F6G7", "0a1b2c3d"]
+    jumbles = ["".join(chance.choices(parts, k=60)) for _ in range(900)]
     texts = dict(enumerate([None, "", "f" * 3_000_000, *jumbles, *medium_texts.values()]))
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     found = rows_of(queries.secret_scan(spark, str(tmp_path)))

@@ -63,7 +63,7 @@ def test_the_query_packs_every_id_once_in_the_corpus_mix(spark, small_dir, small
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "byte_bpe_50k.json"])
 def test_odd_texts_survive_the_round_trip(spark, chance, name):
-    odd = [None, "", " \n ", "Á ́b ΟΔΟΣ's  12\x1c3 x", "a<|endoftext|>b 😀\0"]
+    odd = [None, "", " \n ", "Á ́b ΟΔΟΣ's\xa0 12\x1c3 x", "a<|endoftext|>b 😀\0"]
     texts = dict(enumerate([*odd, prose(chance, 20_000)]))
     rows = [(key, text, chance.choice(["a", None])) for key, text in texts.items()]
     docs = documents(spark, [*rows, (None, "lost", "a")])

@@ -41,7 +41,9 @@ def test_held_out_accuracy(spark, data_root):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     pairs = [(labels[r.doc_id], r.predicted) for r in rows if r.held_out and r.doc_id in labels]
     caught = pairs.count((1, 1))
-    assert caught > 50 and max(pairs.count((1, 0)), pairs.count((0, 1))) < 0.05 * caught
+    assert caught > 50 and pairs.count((0, 1)) < 0.02 * caught
+    # About one toxic text in fifteen has been turned into junk that holds no abuse any more.
+    assert caught / (caught + pairs.count((1, 0))) > 0.9
 
 
 def test_held_out_labels_are_not_offered(spark, small_dir):

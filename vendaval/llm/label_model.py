@@ -1,43 +1,51 @@
 """A generative model of noisy voters, in the manner of data programming (Ratner et al., 2016).
 
-A hidden label decides how likely each voter is to fire. Voters that look at the same evidence fire
-together, and treating them as independent would count that evidence twice. So each voter may also
-depend on one other, along the tree of highest mutual information given the label (Chow and Liu,
-1968). Expectation maximisation fits the rates and the tree to counts of vote patterns.
+The chance of a label together with a pattern of votes is log-linear. Each voter has a weight for
+firing at all and one for firing with label 1. Voters that look at the same evidence fire together,
+and treating them as independent would count that evidence twice, so each pair has a weight as well.
+An L1 penalty keeps only the pairs that the data needs (Bach et al., 2017). With few voters all
+patterns can be listed, and expectation maximisation fits the weights exactly to pattern counts.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
 
-_ROUNDS = 100
-# The weight, in rows, of the first guess at each rate.
-_PRIOR_ROWS = 0.5
+from vendaval.llm.logistic import sigmoid
+
+MAX_VOTERS = 16
+
+_MAX_ROUNDS = 5000
+# Fitting ends when the log-likelihood of an average row gains less than this.
+_TOLERANCE = 1e-7
+# Before any data, label 1 has these log odds, and a vote moves them by so much.
+_PRIOR_ODDS, _PRIOR_VOTE = -4.0, 2.0
+_PRIOR_PRECISION = 0.25
+_PAIR_PENALTY = 0.1
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """`rates[y, j, v]` is the chance that voter j fires, given label y and its parent's vote v.
+    """The log odds of label 1 are `bias` plus the `strengths` of the voters that fire.
 
-    A voter that is its own parent depends on the label alone. `accuracies` are the chances that a
-    voter is right when it fires, and `correlations` those between voters given the label.
+    `accuracies` are the chances that a voter is right when it fires, and `correlations` those
+    between voters given the label. Both are NaN for a voter that never fired.
     """
 
+    bias: float
+    strengths: np.ndarray
     prior: float
-    parents: np.ndarray
-    rates: np.ndarray
     accuracies: np.ndarray
     correlations: np.ndarray
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance of label 1 for each row of 0/1 `votes`."""
-        voters = np.arange(len(self.parents))
-        fires = self.rates[:, voters, votes[:, self.parents] * (self.parents != voters)]
-        likelihood = np.where(votes, fires, 1 - fires).prod(axis=2)
-        joint = likelihood * [[1 - self.prior], [self.prior]]
-        return joint[1] / joint.sum(axis=0)
+        return sigmoid(self.bias + votes @ self.strengths)
 
 
 def fit_label_model(
@@ -46,47 +54,71 @@ def fit_label_model(
     """Fit the model to patterns of `votes` that `counts` rows each have.
 
     `known` is a pattern's true label, or NaN. `says` is the label that each voter votes for.
-    The first guess is the voters' majority, which fixes which of the two classes is which.
     """
-    belief = (votes @ (2 * says - 1) > 0).astype(float)
-    for _ in range(_ROUNDS):
-        belief = np.where(np.isnan(known), belief, known)
-        model = _most_likely(votes, counts * np.stack([1 - belief, belief]), says)
-        belief = model.posterior(votes)
-    return model
-
-
-def _most_likely(votes: np.ndarray, weights: np.ndarray, says: np.ndarray) -> LabelModel:
-    """The model that best explains the patterns, given their `weights` under either label."""
-    totals, fired = weights.sum(axis=1), weights @ votes
-    guess = np.where(says == [[0], [1]], 0.3, 0.01)
-    alone = (fired + _PRIOR_ROWS * guess) / (totals[:, None] + _PRIOR_ROWS)
-
-    # pairs[y, i, j, a, b]: the weight under label y of voter i giving a and voter j giving b.
-    sides, margins = (np.stack([1 - side, side], axis=-1) for side in (votes, alone))
-    independent = np.einsum("yia,yjb->yijab", margins, margins)
-    pairs = np.einsum("yn,nia,njb->yijab", weights, sides, sides) + _PRIOR_ROWS * independent
-    shares = pairs / pairs.sum(axis=(3, 4), keepdims=True)
-    parents = _heaviest_tree((pairs * np.log(shares / independent)).sum(axis=(0, 3, 4)))
-
-    voters = np.arange(len(says))
-    with_parent = pairs[:, parents, voters]
-    rates = with_parent[..., 1] / with_parent.sum(axis=-1)
-    rates[:, parents == voters] = alone[:, parents == voters, None]
-
-    labels = (totals + 1) / (totals.sum() + 2)
-    covariance = np.einsum("y,yij->ij", labels, (shares - independent)[..., 1, 1])
-    spread = np.sqrt(labels @ (alone * (1 - alone)))
-    firing = labels[:, None] * alone
-    accuracies = firing[says, voters] / firing.sum(axis=0)
-    return LabelModel(labels[1], parents, rates, accuracies, covariance / np.outer(spread, spread))
-
-
-def _heaviest_tree(weights: np.ndarray) -> np.ndarray:
-    """Each node's parent in a maximum spanning tree whose root, node 0, is its own parent."""
-    parents, inside = np.zeros(len(weights), int), np.arange(len(weights)) == 0
-    while not inside.all():
-        crossing = np.where(np.outer(inside, ~inside), weights, -np.inf)
-        parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], inside[child] = parent, True
-    return parents
+    active = np.flatnonzero(votes.any(axis=0))
+    if len(active) > MAX_VOTERS:
+        raise ValueError(f"The label model takes at most {MAX_VOTERS} voters")
+    bits = 1 << np.arange(len(active))
+    patterns = (np.arange(2 ** len(active))[:, None] & bits > 0).astype(float)
+    strengths = _PRIOR_VOTE * (2 * says - 1)
+    odds, joint = _fit(
+        patterns, votes[:, active] @ bits, counts, known, np.r_[_PRIOR_ODDS, strengths[active]]
+    )
+    strengths[active] = odds[1:]
+
+    labels, firing = joint.sum(axis=1), joint @ patterns
+    covariance = (patterns.T * joint.sum(axis=0)) @ patterns - (firing.T / labels) @ firing
+    spread = np.sqrt(covariance.diagonal())
+    accuracies, correlations = np.full(len(says), np.nan), np.full((len(says),) * 2, np.nan)
+    accuracies[active] = np.choose(says[active], firing) / firing.sum(axis=0)
+    correlations[np.ix_(active, active)] = covariance / np.outer(spread, spread)
+    return LabelModel(odds[0], strengths, labels[1], accuracies, correlations)
+
+
+def _fit(
+    patterns: np.ndarray, seen: np.ndarray, counts: np.ndarray, known: np.ndarray, odds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weights that involve the label, first guessed as `odds`, and P(label, pattern).
+
+    `seen` are numbers of `patterns`, each with its `counts` and `known` label.
+    """
+    first, second = np.triu_indices(patterns.shape[1], 1)
+    with_label = np.column_stack([np.ones(len(patterns)), patterns])
+    others = [patterns, patterns[:, first] * patterns[:, second]]
+    factors = np.stack([np.hstack([label * with_label, *others]) for label in (0, 1)])
+    flat, observed = factors.reshape(-1, factors.shape[2]), factors[:, seen]
+
+    rows, possible = counts.sum(), np.where(known == [[1], [0]], -np.inf, 0)
+    guess = np.r_[odds, np.full(patterns.shape[1], _PRIOR_ODDS), np.zeros(len(first))]
+    lasso = _PAIR_PENALTY * np.sqrt(rows) * (np.arange(len(guess)) >= len(guess) - len(first))
+
+    def objective(weights: np.ndarray) -> float:
+        likelihood = counts @ np.logaddexp(*(observed @ weights + possible))
+        likelihood -= rows * np.logaddexp.reduce(flat @ weights)
+        penalty = _PRIOR_PRECISION * ((weights - guess) ** 2).sum() / 2 + lasso @ abs(weights)
+        return likelihood - penalty
+
+    weights = guess
+    for _ in range(_MAX_ROUNDS):
+        joint = _normalised(flat @ weights)
+        belief = counts * _normalised(observed @ weights + possible)
+        centred = flat - joint @ flat
+        # Near the current weights, the L1 penalty acts as a ridge of this strength.
+        ridge = lasso / (abs(weights) + 1e-3)
+        gradient = np.tensordot(belief, observed) - rows * joint @ flat
+        gradient -= _PRIOR_PRECISION * (weights - guess) + ridge * weights
+        curvature = rows * (centred.T * joint) @ centred + np.diag(_PRIOR_PRECISION + ridge)
+        step, before = np.linalg.solve(curvature, gradient), objective(weights)
+        step /= max(abs(step).max(), 1)
+        while objective(weights + step) < before:
+            step /= 2
+        weights = weights + step
+        if objective(weights) - before <= _TOLERANCE * rows:
+            break
+    else:
+        log.warning("The label model had not converged after %d rounds", _MAX_ROUNDS)
+    return weights[: len(odds)], _normalised(flat @ weights).reshape(2, -1)
+
+
+def _normalised(log_weights: np.ndarray) -> np.ndarray:
+    return np.exp(log_weights - np.logaddexp.reduce(log_weights, axis=0))

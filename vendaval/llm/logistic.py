@@ -6,7 +6,7 @@ import logging
 
 import numpy as np
 
-logger = logging.getLogger(__name__)
+log = logging.getLogger(__name__)
 
 _MAX_STEPS = 200
 _TOLERANCE = 1e-3
@@ -49,7 +49,7 @@ def fit_logistic(
         while loss(weights + step) > loss(weights):
             step /= 2
         weights += step
-    logger.warning("The classifier had not converged after %d steps", _MAX_STEPS)
+    log.warning("The classifier had not converged after %d steps", _MAX_STEPS)
     return weights
 
 

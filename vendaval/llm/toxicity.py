@@ -31,10 +31,13 @@ VOCABULARY_TERMS = 1000
 THRESHOLD = 0.5
 
 _CHUNK_BYTES = 2**22
+_LONG_TEXT_WORDS = 500
 # A term's precision is taken so many standard errors below what was seen.
 _CAUTION = 2.5
-# A toxic text is explained by so many hits, and a term must explain so many to join the lexicon.
-_HITS_PER_TEXT, _MIN_NEW_HITS = 4, 4
+# A term of full precision can explain up to so many hits in a toxic text, a doubtful one fewer.
+_HITS_PER_TEXT = 8
+# A term must explain so many hits to join the lexicon.
+_MIN_NEW_HITS = 4
 # Single terms are many and rare, so their weights are held back more than those of the totals.
 _TERM_RIDGE, _TOTAL_RIDGE = 1.0, 0.03
 
@@ -119,8 +122,10 @@ def mine_lexicon(panel: Panel, toxic: Evidence, precisions: Mapping[str, float])
     They are picked greedily, by the hits they explain and by their `precisions`. A term that only
     happens to be in some toxic texts then finds nothing left to explain.
     """
-    unexplained = np.where(toxic.hits(panel.listed) >= 2, 0, _HITS_PER_TEXT)
-    trust = np.array([precisions.get(term, 0) for term in panel.vocabulary]) ** 2
+    precision = np.array([precisions.get(term, 0.0) for term in panel.vocabulary])
+    wanted = _HITS_PER_TEXT * precision[toxic.term]
+    found = np.where(toxic.hits(panel.listed) >= 2, np.inf, 0)
+    trust = precision**2
 
     def rule_out(taken: str) -> None:
         trust[[_overlap(term, taken) for term in panel.vocabulary]] = 0
@@ -129,13 +134,13 @@ def mine_lexicon(panel: Panel, toxic: Evidence, precisions: Mapping[str, float])
         rule_out(panel.vocabulary[number])
     lexicon = []
     while True:
-        explained = np.minimum(toxic.count, unexplained[toxic.text])
+        explained = np.clip(wanted - found[toxic.text], 0, toxic.count)
         gains = np.bincount(toxic.term, explained, len(trust))
         merit = gains * trust * (gains >= _MIN_NEW_HITS)
         if not merit.any():
             return lexicon
         uses = toxic.term == merit.argmax()
-        unexplained[toxic.text[uses]] -= explained[uses]
+        found[toxic.text[uses]] += explained[uses]
         lexicon.append(panel.vocabulary[merit.argmax()])
         rule_out(lexicon[-1])
 
@@ -150,7 +155,11 @@ def fit_classifier(
 
 
 def _features(panel: Panel, evidence: Evidence) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and value of the classifier's inputs: the terms, then a few totals per text."""
+    """Row, column and value of the classifier's inputs: the terms, then a few totals per text.
+
+    A long text holds many rare terms by chance, so each of them counts less there.
+    """
+    dilution = 1 + evidence.words[evidence.text] / _LONG_TEXT_WORDS
     totals = np.stack(
         [
             np.ones(len(evidence.words)),
@@ -164,7 +173,7 @@ def _features(panel: Panel, evidence: Evidence) -> tuple[np.ndarray, np.ndarray,
     return (
         np.concatenate([evidence.text, row]),
         np.concatenate([evidence.term, len(panel.vocabulary) + column]),
-        np.concatenate([np.log1p(evidence.count), totals[column, row]]),
+        np.concatenate([np.log1p(evidence.count) / dilution, totals[column, row]]),
     )
 
 
