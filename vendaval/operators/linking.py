@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from vendaval.operators.components import CHUNK_EDGES, connected_components
 from vendaval.operators.conform import normalize_headers
 from vendaval.operators.joins import lookup
 from vendaval.operators.ordering import first_copies
-from vendaval.runtime.scratch import materialize
+from vendaval.runtime.scratch import distill, materialize
 
 MIN_PHONE_DIGITS = 8
 
@@ -22,6 +24,11 @@ def link_businesses(raw_businesses: DataFrame, chunk_edges: int = CHUNK_EDGES) -
     A group is named after its earliest business. Everyone who shares a value is linked only to
     the first of them, so an accountant's address on a million records makes a million edges.
     """
+    link = partial(_linked, raw_businesses, chunk_edges)
+    return distill(raw_businesses.sparkSession, link, "linked")
+
+
+def _linked(raw_businesses: DataFrame, chunk_edges: int) -> DataFrame:
     email, phone = F.lower(strip("email")), digits("telefone")
     contacts = F.array(
         valid_tax_id("cnpj"),

@@ -92,13 +92,17 @@ def report_quality(raw: Feeds, quality_dir: str, processed: TableFolder | None =
 
 def headline_stats(raw: Feeds) -> DataFrame:
     """One row: accepted sales, their revenue and businesses, and the checks they pass."""
-    cleaned = _cleaned_for_checks(raw)
-    sales = sales_summary(cleaned.transactions, "business_id")
-    checks = standard_suite(*cleaned).selectExpr(
-        "int(count_if(status = 'PASS')) AS checks_aprovados", "int(count(*)) AS checks_total"
-    )
-    both = union_all([sales, checks])
-    return both.agg(*(F.max(name).alias(name) for name in both.columns))
+
+    def figures() -> DataFrame:
+        cleaned = _cleaned_for_checks(raw)
+        sales = sales_summary(cleaned.transactions, "business_id")
+        checks = standard_suite(*cleaned).selectExpr(
+            "int(count_if(status = 'PASS')) AS checks_aprovados", "int(count(*)) AS checks_total"
+        )
+        both = union_all([sales, checks])
+        return both.agg(*(F.max(name).alias(name) for name in both.columns))
+
+    return scratch.distill(raw.transactions.sparkSession, figures, "headline")
 
 
 def audit_warehouse(warehouse: Warehouse) -> DataFrame:
