@@ -11,6 +11,7 @@ from tests.llm.corpora import classes, documents, prose
 from vendaval.llm import queries
 from vendaval.llm.edit_distance import within_edits
 from vendaval.llm.edit_join import Tolerance, dedup_similar_lines, edit_links
+from vendaval.llm.units import dedup_units
 from vendaval.runtime.session import local_frame
 
 
@@ -82,8 +83,9 @@ def test_an_empty_table(spark):
     assert rows_of(dedup_similar_lines(documents(spark, []))) == []
 
 
-def test_the_query_removes_at_least_the_exact_repeats(spark, small_dir):
-    def removed(query):
-        return set(rows_of(query(spark, small_dir).selectExpr("doc_id", "inline(removed)")))
+def test_the_query_removes_at_least_the_exact_repeats(spark, small_dir, small_texts):
+    def removed(edited):
+        return set(rows_of(edited.selectExpr("doc_id", "inline(removed)")))
 
-    assert set() < removed(queries.repeated_lines) <= removed(queries.similar_lines)
+    exact = removed(dedup_units(documents(spark, small_texts)))
+    assert set() < exact <= removed(queries.similar_lines(spark, small_dir))

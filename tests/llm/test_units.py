@@ -1,9 +1,9 @@
-"""Exact line and paragraph deduplication."""
+"""Exact deduplication of paragraphs, lines and sentences."""
 
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpora import CLASHING, documents
+from tests.llm.corpora import CLASHING, documents, prose
 from vendaval.llm import queries
 from vendaval.llm.units import Units, dedup_units
 
@@ -13,7 +13,7 @@ def edits(frame):
     return [(key, text, [tuple(span.values()) for span in spans]) for key, text, spans in rows]
 
 
-def test_the_query_matches_a_walk_through_the_corpus(spark, medium_dir, medium_texts):
+def test_lines_match_a_walk_through_the_corpus(spark, medium_dir, medium_texts):
     seen, expected = set(), []
     for doc_id, text in sorted(medium_texts.items()):
         kept, removed, start = [], [], 0
@@ -27,7 +27,25 @@ def test_the_query_matches_a_walk_through_the_corpus(spark, medium_dir, medium_t
             start += len(line) + 1
         expected.append((doc_id, "\n".join(kept), removed))
     assert sum(bool(removed) for *_, removed in expected) > 100
-    assert_same_rows(edits(queries.repeated_lines(spark, medium_dir)), expected)
+    assert_same_rows(edits(dedup_units(documents(spark, medium_texts))), expected)
+
+
+def test_the_query_finds_passages_inside_lines_and_spares_short_repeats(spark, chance, tmp_path):
+    one, two, three, line = (prose(chance, count) + "." for count in (12, 12, 30, 25))
+    texts = {
+        1: f"Yes. {one} {two}  {three}\n{line}",
+        2: f"It said {one} {two.upper()} {three}\nYes. Own words.",
+        3: f"Yes. {two} Mine!\r\n{line}\r\nEnd",
+    }
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = edits(queries.repeated_units(spark, str(tmp_path)))
+    expected = [
+        (1, texts[1], []),
+        (2, f"It said {one}\nYes. Own words.", [two.upper(), three]),
+        (3, f"Yes. {two} Mine!\r\nEnd", [line]),
+    ]
+    cuts = [(key, text, [texts[key][a:b] for a, b in spans]) for key, text, spans in found]
+    assert_same_rows(cuts, expected)
 
 
 def test_odd_rows(spark):
@@ -67,5 +85,5 @@ def test_an_empty_table(spark):
 
 
 def test_an_unknown_unit_is_refused():
-    with pytest.raises(ValueError, match="sentence"):
-        Units("sentence")
+    with pytest.raises(ValueError, match="chapter"):
+        Units("chapter")

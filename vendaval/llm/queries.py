@@ -28,6 +28,7 @@ END_OF_DOCUMENT = 2
 QUERY_EVERY = 50
 NEIGHBOURS = 5
 FOLDS = 5
+PASSAGES = units.Units("sentence", min_words=20)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +45,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that came earlier in the corpus, and where they were."""
-    return _edits(units.dedup_units(read_table(spark, data_dir, "documents")))
+def repeated_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines and sentences that repeat 20 or more words in a row."""
+    return _edits(units.dedup_units(read_table(spark, data_dir, "documents"), PASSAGES))
 
 
 def mixture_packing(spark: SparkSession, data_dir: str) -> DataFrame:

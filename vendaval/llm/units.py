@@ -1,4 +1,4 @@
-"""Exact deduplication of lines or paragraphs across a corpus.
+"""Exact deduplication of paragraphs, lines or the sentences of lines across a corpus.
 
 Units are normalised and hashed, and one aggregation finds the earliest occurrence of each digest.
 A document is then told which of its units came first and drops the others. Nothing is joined on
@@ -11,6 +11,7 @@ import re
 import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import pyarrow as pa
 import xxhash
@@ -24,6 +25,8 @@ from vendaval.llm.corpus import DOCUMENT, join_results, texts, whole_text
 _SEPARATORS = {
     "line": re.compile(r"(\r\n?|\n)"),
     "paragraph": re.compile(r"(\r?\n(?:[ \t]*\r?\n)+)"),
+    # A line break, or the spaces after a full stop, question mark or exclamation mark.
+    "sentence": re.compile(r"([\r\n ](?:(?<=\r)\n?|(?<=\n)|(?<=[.!?] ) *))"),
 }
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -35,10 +38,15 @@ def normalise(unit: str) -> str:
 
 @dataclass(frozen=True)
 class Units:
-    """What is deduplicated: each `line` or `paragraph` of at least `min_chars` once trimmed."""
+    """What is deduplicated: each `paragraph`, `line` or `sentence` of `min_chars` once trimmed.
+
+    Repeats that follow each other go only if they have `min_words` together. Sentences find a
+    passage that was pasted into the middle of a line, and this spares their chance repeats.
+    """
 
     kind: str = "line"
     min_chars: int = 1
+    min_words: int = 1
 
     def __post_init__(self) -> None:
         if self.kind not in _SEPARATORS:
@@ -52,14 +60,22 @@ class Units:
             start += len(unit) + len(separator)
 
     def cut(self, text: str, kept: set[int]) -> tuple[str, list[tuple[int, int]]]:
-        """The text without the units whose offset is not in `kept`, and where those were."""
-        pieces, removed = [], []
-        for start, unit, separator, takes_part in self.split(text):
-            if takes_part and start not in kept:
-                removed.append((start, start + len(unit)))
-            else:
+        """The text without its repeats, the units not at a `kept` offset, and where they were."""
+        units, removed = list(self.split(text)), {}
+        taking_part = ((start, unit) for start, unit, _, takes_part in units if takes_part)
+        for is_kept, members in groupby(taking_part, lambda member: member[0] in kept):
+            run = [] if is_kept else list(members)
+            if sum(len(unit.split()) for _, unit in run) >= self.min_words:
+                removed.update((start, start + len(unit)) for start, unit in run)
+
+        pieces = []
+        for start, unit, separator, _ in units:
+            if start not in removed:
                 pieces += unit, separator
-        return "".join(pieces[:-1]), removed
+            elif pieces and pieces[-1].startswith(" "):
+                # The last sentence of a line leaves its line break behind.
+                pieces[-1] = separator
+        return "".join(pieces[:-1]), list(removed.items())
 
 
 def dedup_units(
@@ -68,7 +84,7 @@ def dedup_units(
     rank: ColumnOrName | None = None,
     report: str | None = "removed",
 ) -> DataFrame:
-    """`docs` with every repeat of a line or paragraph cut out of `text`.
+    """`docs` with the repeats of `units` cut out of `text`.
 
     The occurrence that stays is the first by `rank` (nulls last), then by `doc_id`, then by
     offset, so repeats within a document go too. Blank units stay. A document that loses all its
