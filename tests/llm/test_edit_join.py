@@ -54,6 +54,19 @@ def test_links_connect_what_all_pairs_would(spark, chance, no_broadcast, toleran
     assert classes(range(len(lines)), links) == classes(range(len(lines)), close)
 
 
+def test_crowded_templates(spark, chance, monkeypatch):
+    """A counter makes one class. Random ids stay apart, but for a few that were mistyped."""
+    monkeypatch.setattr("vendaval.llm.edit_join._MAX_SPLITS", 1)
+    pages = [f"you are reading page {n:04d} of the catalogue" for n in range(3000)]
+    tickets = [f"the number of your request is {chance.randbytes(6).hex()}" for _ in range(1000)]
+    lines = [*pages, *tickets, *(f"{ticket[:-3]}x{ticket[-2:]}!" for ticket in tickets[:200])]
+    table = local_frame(spark, enumerate(lines), "line_id long, line string")
+    links = rows_of(edit_links(table, Tolerance(), tile=16))
+    expected = [*((0, n) for n in range(3000)), *((3000 + n, 4000 + n) for n in range(200))]
+    assert classes(range(len(lines)), links) == classes(range(len(lines)), expected)
+    assert len(links) < 10 * len(lines)
+
+
 def test_no_lone_pair_is_missed(spark, chance):
     bases = [prose(chance, 12) for _ in range(600)]
     pairs = {n: (base, mistyped(chance, base, 2)) for n, base in enumerate(bases)}

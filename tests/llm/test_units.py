@@ -34,14 +34,14 @@ def test_the_query_finds_passages_inside_lines_and_spares_short_repeats(spark, c
     one, two, three, line = (prose(chance, count) + "." for count in (12, 12, 30, 25))
     texts = {
         1: f"Yes. {one} {two}  {three}\n{line}",
-        2: f"It said {one} {two.upper()} {three}\nYes. Own words.",
+        2: f"It said {one} {two.upper()} {three}\nOwn words. Yes.",
         3: f"Yes. {two} Mine!\r\n{line}\r\nEnd",
     }
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     found = edits(queries.repeated_units(spark, str(tmp_path)))
     expected = [
         (1, texts[1], []),
-        (2, f"It said {one}\nYes. Own words.", [two.upper(), three]),
+        (2, f"It said {one}\nOwn words. Yes.", [two.upper(), three]),
         (3, f"Yes. {two} Mine!\r\nEnd", [line]),
     ]
     cuts = [(key, text, [texts[key][a:b] for a, b in spans]) for key, text, spans in found]

@@ -5,9 +5,12 @@ t edits is cut into t + 1 segments, of which one must survive whole in any partn
 indexed by line length and number. A line probes the indexes of the lengths that a shorter partner
 can have, with the few substrings at which each segment can have survived.
 
-Identical lines are merged first. A bucket that is still crowded is split by a second pigeonhole
-argument and then tiled, so that no task holds an unbounded group. Tasks return a spanning forest
-of what they verified, never all pairs.
+Identical lines are merged first. Buckets are verified in tiles of bounded size, and tasks return a
+spanning forest of what they find, never all pairs. A template can still crowd a bucket:
+
+- If its lines are close, as with a page counter, a few tiles per line connect nearly all of them.
+  Only the lines outside that largest class are then compared with the whole bucket.
+- If they are far apart, as with random ids, a second pigeonhole argument splits the bucket.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendaval.functions.columns import ColumnOrName
@@ -28,11 +31,15 @@ from vendaval.llm.edit_distance import within_edits
 from vendaval.llm.screening import screen
 from vendaval.llm.units import Units, first_occurrences, keep_units
 from vendaval.operators.components import connected_components
-from vendaval.operators.joins import lookup
+from vendaval.operators.joins import lookup, union_all
 from vendaval.runtime.scratch import distill, materialize
 
 # A task compares about so many indexed lines with so many probing lines at a time.
 TILE_LINES = 512
+# A bucket with more tiles of outsiders than this is split, up to so many times.
+_OUTSIDER_TILES, _MAX_SPLITS = 4, 3
+# Pairs filtered at a time. Few, so that the links found so far rule out most of the next ones.
+_PORTION_PAIRS = 2**14
 
 # An odd multiplier, so that its powers can be undone modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
@@ -95,52 +102,95 @@ def line_classes(
 
 def edit_links(lines: DataFrame, tolerance: Tolerance, tile: int = TILE_LINES) -> DataFrame:
     """Verified pairs `(a, b)` of `line_id`s that connect all distinct `line`s within tolerance."""
-    entries = distill(lines.sparkSession, partial(_bucket_entries, lines, tolerance, tile))
-    grids = (
-        entries.groupBy("bucket")
-        .agg(
-            F.ceil(F.count_if("indexed") / tile).alias("rows"),
-            F.ceil(F.count("*") / tile).alias("columns"),
-        )
-        .where("columns > 1")
-    )
-    # In its bucket's grid, a line probes all tiles of one column and is indexed along one row.
-    placed = lookup(entries, grids, "bucket", "left", spread_by="line_id").fillna(1)
-    row, column = (F.pmod(F.xxhash64("line_id"), side) for side in ("rows", "columns"))
-    width = F.col("columns")
-    probed = F.sequence(column, column + (F.col("rows") - 1) * width, width)
-    indexed = F.when(F.col("indexed"), F.sequence(row * width, (row + 1) * width - 1))
-    every_tile = F.explode(F.array_union(probed, indexed.otherwise(F.array())))
-    tiles = placed.where("rows > 0").withColumn("tile", every_tile).select(
-        "bucket",
-        "tile",
-        "line_id",
-        "line",
-        (F.col("indexed") & (F.expr("tile div columns") == row)).alias("indexed"),
-        (F.col("tile") % width == column).alias("probing"),
-    )
-    verify = partial(_verified_links, tolerance=tolerance)
-    return batches.map_groups(tiles, ["bucket", "tile"], verify, "a long, b long")
+    entries = distill(lines.sparkSession, partial(_bucket_entries, lines, tolerance), "entries")
+    links = []
+
+    def verify(tiles: DataFrame) -> None:
+        check = partial(_verified_links, tolerance=tolerance)
+        tiles = tiles.select("bucket", "tile", "line_id", "line", "indexed", "probing")
+        found = batches.map_groups(tiles, ["bucket", "tile"], check, "a long, b long")
+        links.append(materialize(found, "links"))
+
+    for splits in range(_MAX_SPLITS + 1):
+        entries = entries.withColumn("probing", F.lit(True))
+        verify(entries.withColumn("tile", _one_of(F.ceil(F.col("size") / tile))))
+        crowded = entries.where(F.col("size") > tile)
+        if crowded.isEmpty():
+            break
+        neighbours = F.expr(f"monotonically_increasing_id() div {tile}")
+        verify(materialize(crowded.orderBy("bucket", "line").withColumn("tile", neighbours)))
+
+        marked = materialize(_mark_outsiders(crowded, union_all(links)), "crowded")
+        is_direct = (F.col("outsiders") <= _OUTSIDER_TILES * tile) | (splits == _MAX_SPLITS)
+        verify(_outsiders_against_all(marked.where(is_direct), tile))
+        if marked.where(~is_direct).isEmpty():
+            break
+        entries = _split_buckets(marked.where(~is_direct), tolerance, seed=splits)
+    return union_all(links)
+
+
+def _bucket_entries(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """`bucket, size, line_id, indexed, line` wherever a segment meets another line's substring."""
+    emit = partial(_signatures, tolerance=tolerance)
+    members = _with_company(lines.mapInArrow(emit, "bucket long, line_id long, indexed boolean"))
+    return members.join(screen(lines, "line_id", members.select("line_id")), "line_id")
 
 
-def _bucket_entries(lines: DataFrame, tolerance: Tolerance, tile: int) -> DataFrame:
-    """`bucket, line_id, indexed, line` wherever a segment meets a substring of another line."""
-    emit = partial(_signatures, tolerance=tolerance)
-    signatures = materialize(lines.mapInArrow(emit, "key long, line_id long, indexed boolean"))
+def _with_company(entries: DataFrame) -> DataFrame:
+    """The entries of the buckets in which an indexed line is not alone, with the `size` of each."""
+    entries = materialize(entries, "signatures")
     met = materialize(
-        signatures.groupBy("key")
+        entries.groupBy("bucket")
         .agg(F.count("*").alias("size"), F.max("indexed").alias("has_segment"))
         .where("size > 1 AND has_segment")
+        .drop("has_segment")
+    )
+    likely = screen(entries, "bucket", met.select("bucket"))
+    return materialize(lookup(likely, met, "bucket", spread_by="line_id", skew_of=entries))
+
+
+def _mark_outsiders(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """Add whether a line is an `outsider` to its bucket's largest class, and how many are."""
+    linked = connected_components(links).withColumnRenamed("node", "line_id")
+    classed = entries.join(linked, "line_id", "left").withColumn(
+        "component", F.coalesce("component", "line_id")
     )
-    likely = screen(signatures, "key", met.select("key"))
-    members = materialize(lookup(likely, met, "key", spread_by="line_id", skew_of=signatures))
-    with_text = members.join(screen(lines, "line_id", members.select("line_id")), "line_id")
-
-    crowded_line = F.when(F.col("size") > tile, F.col("line")).otherwise("")
-    shadows = batches.text_udf(partial(_shadows, count=2 * tolerance.max_edits + 1), "array<long>")
-    return with_text.withColumn("shadow", F.explode(shadows(crowded_line))).select(
-        F.xxhash64("key", "shadow").alias("bucket"), "line_id", "indexed", "line"
+    largest = (
+        classed.groupBy("bucket", "component")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.expr("max_by(component, count) AS largest"),
+            F.expr("sum(count) - max(count) AS outsiders"),
+        )
     )
+    marked = lookup(classed, materialize(largest), "bucket", spread_by="line_id", skew_of=entries)
+    return marked.withColumn("outsider", F.expr("component != largest")).where("outsiders > 0")
+
+
+def _outsiders_against_all(entries: DataFrame, tile: int) -> DataFrame:
+    """A grid of tiles per bucket: every line probes one column, and an outsider fills one row."""
+    height, width = (F.ceil(F.col(count) / tile) for count in ("outsiders", "size"))
+    row, column = _one_of(height), _one_of(width)
+    probed = F.sequence(column, column + (height - 1) * width, width)
+    filled = F.when(F.col("outsider"), F.sequence(row * width, (row + 1) * width - 1))
+    every_tile = F.explode(F.array_union(probed, filled.otherwise(F.array())))
+    tiles = entries.withColumn("tile", every_tile)
+    in_row = F.col("tile").between(row * width, (row + 1) * width - 1)
+    roles = {"indexed": F.col("outsider") & in_row, "probing": F.col("tile") % width == column}
+    return tiles.withColumns(roles)
+
+
+def _split_buckets(entries: DataFrame, tolerance: Tolerance, seed: int) -> DataFrame:
+    """Finer buckets, of which any two similar lines of a bucket still share one."""
+    shadows = partial(_shadows, count=2 * tolerance.max_edits + 1, seed=seed)
+    each = entries.withColumn("shadow", F.explode(batches.text_udf(shadows, "array<long>")("line")))
+    bucket = F.xxhash64("bucket", "shadow").alias("bucket")
+    return _with_company(each.select(bucket, "line_id", "indexed", "line"))
+
+
+def _one_of(count: Column) -> Column:
+    return F.pmod(F.xxhash64("bucket", "line_id"), count)
 
 
 def _signatures(stream: Iterator[pa.RecordBatch], tolerance: Tolerance) -> Iterator[pa.RecordBatch]:
@@ -160,7 +210,7 @@ def _signatures(stream: Iterator[pa.RecordBatch], tolerance: Tolerance) -> Itera
                 index = length[line] * (tolerance.max_edits + 1) + segment
                 key = hasher.hash(starts[line] + begin[line], starts[line] + end[line]) + index
                 own = np.full(len(line), surplus == shift == 0)
-                yield pa.record_batch({"key": key, "line_id": ids[line], "indexed": own})
+                yield pa.record_batch({"bucket": key, "line_id": ids[line], "indexed": own})
 
 
 def _probes(max_edits: int) -> Iterator[tuple[int, int, int, int]]:
@@ -194,16 +244,19 @@ class _SubstringHasher:
         return ((self._sums[end] - self._sums[begin]) * self._inverses[begin] * _BASE).view("i8")
 
 
-def _shadows(column: pa.Array, count: int) -> pa.Array:
+def _shadows(column: pa.Array, count: int, seed: int) -> pa.Array:
     """Hashes of what is left of a line when only one of `count` classes of characters is kept.
 
     An edit touches at most two classes, so lines within (count - 1) / 2 edits share a shadow.
+    Every run of `count` code points is dealt to all classes, in an order that `seed` shuffles.
     """
+    runs = np.tile(np.arange(count), (256, 1))
+    dealt = np.random.default_rng(seed).permuted(runs, axis=1).ravel()
 
     def of(line: str) -> list[int]:
         codes, _ = _code_points([line])
-        kept = (codes[codes % count == number].tobytes() for number in range(count if line else 1))
-        return [xxhash.xxh32_intdigest(shadow, number) for number, shadow in enumerate(kept)]
+        classes = dealt[codes % len(dealt)]
+        return [xxhash.xxh32_intdigest(codes[classes == n].tobytes(), n) for n in range(count)]
 
     return pa.array(map(of, column.to_pylist()), pa.list_(pa.int64()))
 
@@ -214,20 +267,15 @@ def _verified_links(tiles: pa.RecordBatch, tolerance: Tolerance) -> Iterator[pa.
     texts = tiles["line"].take(first).to_pylist()
     codes, lengths = _code_points(texts)
     sketch = _bigram_parities(codes, lengths)
-    parent, links = list(range(len(ids))), []
-
-    def root(node: int) -> int:
-        while parent[node] != node:
-            parent[node] = node = parent[parent[node]]
-        return node
-
+    tree, links = np.arange(len(ids)), []
     for indexed, probing in _tile_pairs(tiles):
         left, right = line[indexed], line[probing]
         edits = tolerance.edits(np.minimum(lengths[left], lengths[right]))
-        near = (left != right) & (np.bitwise_count(sketch[left] ^ sketch[right]) <= 4 * edits)
+        near = np.bitwise_count(sketch[left] ^ sketch[right]) <= 4 * edits
+        near &= tree[left] != tree[right]
         for a, b, limit in zip(left[near].tolist(), right[near].tolist(), edits[near].tolist()):
-            if root(a) != root(b) and within_edits(texts[a], texts[b], limit):
-                parent[root(a)] = root(b)
+            if tree[a] != tree[b] and within_edits(texts[a], texts[b], limit):
+                tree[tree == tree[b]] = tree[a]
                 links.append((a, b))
     ends = ids[np.array(links, np.int64).reshape(-1, 2)]
     yield pa.record_batch({"a": ends[:, 0], "b": ends[:, 1]})
@@ -238,7 +286,7 @@ def _tile_pairs(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]
     tile = np.cumsum(batches.changes(*batches.columns_of(tiles, "bucket", "tile")))
     indexed, probing = map(np.flatnonzero, batches.columns_of(tiles, "indexed", "probing"))
     begin, end = (np.searchsorted(tile[probing], tile[indexed], side) for side in ("left", "right"))
-    for part in batches.portions(end - begin, TILE_LINES**2):
+    for part in batches.portions(end - begin, _PORTION_PAIRS):
         row, step = batches.spread(end[part] - begin[part])
         yield indexed[part][row], probing[begin[part][row] + step]
 
