@@ -87,7 +87,8 @@ def test_any_headed_file_can_be_profiled(spark, tmp_path):
     path = tmp_path / "upload.csv"
     path.write_bytes('\ufeff"Loja\nNorte",seq,\nA,1,\nA,2,\nNA,4,\nB,4,\n'.encode())
     profile = profile_csv(spark, str(path))
-    assert_same_rows(profile.kinds, [("Loja\nNorte", "categorica"), ("seq", "numerica")])
+    kinds = [("Loja\nNorte", "categorica"), ("seq", "numerica"), ("_3", "vazia")]
+    assert_same_rows(profile.kinds, kinds)
     counts = [("A", 2), ("B", 1), ("(vazio)", 1)]
     assert_same_rows(profile.top_values.select("valor", "contagem"), counts)
     assert sum(row.contagem for row in profile.histograms().collect()) == 4
