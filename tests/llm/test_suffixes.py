@@ -13,7 +13,8 @@ from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import documents, prose
 from vendaval.llm import queries
 from vendaval.llm.minimizers import stretches
-from vendaval.llm.suffixes import REGION_SUFFIXES, remove_repeats
+from vendaval.llm.suffix_runs import REGION_SUFFIXES
+from vendaval.llm.suffixes import remove_repeats
 
 
 def by_counting(texts: dict, size: int) -> list[tuple]:

@@ -12,6 +12,7 @@ with fewer are not fingerprinted, which changes no result and spares nearly all
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -239,7 +240,7 @@ def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _tally(weight: Column, total) -> Column:
+def _tally(weight: Column, total: Callable[[Column], Column]) -> Column:
     """The `total` of `weight`, overall and for each bit place where `shingle` has a one."""
 
     def lane(number: int) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 import numpy as np
 
@@ -53,7 +54,9 @@ def fit_logistic(
     return weights
 
 
-def _solve(times, diagonal: np.ndarray, goal: np.ndarray) -> np.ndarray:
+def _solve(
+    times: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, goal: np.ndarray
+) -> np.ndarray:
     """Roughly the x with `times(x) = goal`, for a positive definite matrix with that `diagonal`."""
     solution, residual = np.zeros_like(goal), goal.copy()
     direction = residual / diagonal

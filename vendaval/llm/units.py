@@ -15,7 +15,7 @@ from itertools import groupby
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendaval.functions.columns import ColumnOrName, as_column, quoted
@@ -134,7 +134,7 @@ def keep_units(docs: DataFrame, units: Units, kept: DataFrame, report: str | Non
     edited = join_results(docs, lists, "left").select(
         F.struct("docs.*").alias("row"), cut(whole_text("docs.text"), "results.starts").alias("cut")
     )
-    row: Column = F.col("row").withField("text", F.col("cut.text"))
+    row = F.col("row").withField("text", F.col("cut.text"))
     if report:
         row = row.withField(quoted(report), F.col("cut.removed"))
     return edited.select(row.alias("row")).select("row.*")
