@@ -52,16 +52,15 @@ def repeated_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixture_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents in sequences that each mirror the corpus's mix of sources."""
-    return packed_pieces(read_table(spark, data_dir, "documents"))
+    return packed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Where each piece of `docs` is packed, with a checksum of its ids."""
+    """Where each piece of `docs` is packed, with its `ids` and their checksum."""
     pieces = packing.pack(docs, Vocabulary(tokenizer_file(TOKENIZER)), END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source"
-    )
+    place = ("doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, *place, "source", "ids")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
