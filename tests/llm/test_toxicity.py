@@ -69,8 +69,10 @@ def test_slang_is_learned_from_a_few_odd_labels(spark, chance):
 def test_the_word_lists_work_without_any_labels(spark, chance):
     abuse = ["You stupid IDIOT!", "shut up, worthless trash", "“pathetic” loser, scumbag"]
     rows = [(n, f"{prose(chance, 30)} {chance.choice(abuse) * (n % 9 == 0)}") for n in range(300)]
-    scores, _ = score_toxicity(documents(spark, rows))
+    scores, model = score_toxicity(documents(spark, rows))
     assert all((row.score >= 0.5) == (row.doc_id % 9 == 0) for row in scores.collect())
+    unseen = documents(spark, [(1, "what a pathetic, stupid moron"), (2, "thank you, it works")])
+    assert rows_of(unseen.where(model.score(unseen.text) >= 0.5).select("doc_id")) == [(1,)]
 
 
 def test_a_clean_corpus_stays_whole(spark, chance):
