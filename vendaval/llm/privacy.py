@@ -32,8 +32,8 @@ PATTERNS = {
 NAME, GENERALISED, REMOVED = "name", "generalised", "removed"
 KINDS = (*PATTERNS, NAME, GENERALISED, REMOVED)
 
-_LETTER = r"[\p{L}\p{M}\p{N}]"
-_WORD = f"{_LETTER}+"
+_LETTERS = r"\p{L}\p{M}\p{N}"
+_WORD = f"[{_LETTERS}]+"
 _TERM = ["term", "general"]
 
 
@@ -121,7 +121,7 @@ def find_entities(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     patterns = dict(PATTERNS)
     if policy.names:
         names = "|".join(rf"\Q{name}\E" for name in policy.names)
-        patterns[NAME] = rf"(?iu)(?<!{_LETTER})(?:{names})(?!{_LETTER})"
+        patterns[NAME] = rf"(?iu)(?<![{_LETTERS}])(?:{names})(?![{_LETTERS}])"
     else:
         documents = documents.where(F.col("text").rlike("[0-9@]"))
 
@@ -200,12 +200,33 @@ def _terms(rows: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _term_spans(documents: DataFrame, risky: DataFrame) -> DataFrame:
-    """Where the `risky` terms stand. Offsets are only worked out in texts that seem to have one."""
-    words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)).alias("term")
-    hits = screen(documents.select("text_hash", words), "term", risky.select("term"))
-    affected = screen(documents, "text_hash", materialize(hits.select("text_hash").distinct()))
-    located = _locate(affected, {"word": _WORD}).withColumn("term", F.lower("value"))
-    likely = materialize(screen(located, "term", risky.select("term")), "words")
+    """Where the `risky` terms stand.
+
+    One scan finds the numbers of the words that seem risky. Only texts with such a word are read
+    again, to measure the way from each of those words to the next.
+    """
+    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
+    numbered = documents.select(*DOCUMENT, F.posexplode(words).alias("number", "term"))
+    hits = screen(numbered, "term", risky.select("term")).groupBy(DOCUMENT)
+    hits = materialize(hits.agg(F.sort_array(F.collect_set("number")).alias("numbers")), "hits")
+
+    # Each word with whatever stands between it and the word before.
+    strides = F.regexp_extract_all("text", F.lit(rf"\G[^{_LETTERS}]*+{_WORD}"), 0)
+    passed = "coalesce(get(numbers, nth - 1) + 1, 0)"
+    since_last = F.expr(f"slice(strides, {passed} + 1, number + 1 - {passed})")
+    steps = (
+        screen(documents, "text_hash", hits.select("text_hash"))
+        .join(hits, DOCUMENT)
+        .withColumn("strides", strides)
+        .select("*", F.posexplode("numbers").alias("nth", "number"))
+        .select(
+            *DOCUMENT,
+            "number",
+            F.regexp_extract(F.expr("strides[number]"), _WORD, 0).alias("value"),
+            F.length(F.array_join(since_last, "")).alias("step"),
+        )
+    )
+    likely = materialize(_with_offsets(steps).withColumn("term", F.lower("value")), "words")
     return lookup(likely, risky, "term", spread_by="doc_id").select(
         *DOCUMENT,
         F.when(F.isnull("replacement"), REMOVED).otherwise(GENERALISED).alias("kind"),
@@ -233,11 +254,14 @@ def _locate(documents: DataFrame, patterns: dict[str, str]) -> DataFrame:
         documents.select(*DOCUMENT, F.inline(F.array(*searches)))
         .select("*", F.posexplode("values").alias("number", "value"))
         .select(*DOCUMENT, "kind", "number", "value", step.alias("step"))
-        .repartition(*DOCUMENT)
-        .distinct()
     )
-    so_far = Window.partitionBy(*DOCUMENT, "kind").orderBy("number")
-    ended = matches.withColumn("end", F.sum("step").over(so_far))
+    return _with_offsets(matches, "kind")
+
+
+def _with_offsets(steps: DataFrame, *search: str) -> DataFrame:
+    """Add `start` and `end` to values that each end `step` characters after the one before."""
+    so_far = Window.partitionBy(*DOCUMENT, *search).orderBy("number")
+    ended = steps.repartition(*DOCUMENT).distinct().withColumn("end", F.sum("step").over(so_far))
     return ended.withColumn("start", F.col("end") - F.length("value"))
 
 
