@@ -139,6 +139,17 @@ def test_drops_keep_their_order_without_broadcasts(spark, medium_dir, no_broadca
     assert found == [sale.get("transaction_id") for drop in drops for sale in drop["transactions"]]
 
 
+def test_positions_stay_unique_over_very_many_drops(spark, settings):
+    delivered = spark.range(250_000).selectExpr(
+        "id AS drop_id",
+        "explode(array('businesses.csv', 'transactions.csv')) AS file_name",
+        "'business_id\\nB1' AS content",
+    )
+    with settings({"spark.sql.shuffle.partitions": 4}):
+        sales = extract(spark, Inputs(files=delivered)).feeds.transactions
+        assert rows_of(sales.selectExpr("count(DISTINCT seq)")) == [(250_000,)]
+
+
 def test_streamed_files_reach_staging_once(spark, data_dir):
     expected = []
     for drop_id, feeds in brute_force.csv_drops(data_dir).items():
