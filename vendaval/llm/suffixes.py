@@ -8,7 +8,8 @@ reaches the threshold start a repeated string. Three things make this affordable
 - Suffixes whose minimizer occurs once in the corpus are unique, and are discarded beforehand.
 - The first ranks come straight from the bytes, for prefixes a quarter of the threshold long.
 - Along a repeat, positions and ranks rise together. So a row is a run `(position, length, rank)`
-  that stands for `length` suffixes, and no step shuffles a row per byte.
+  that stands for `length` suffixes, and only the different phrases around a very common
+  minimizer are ever shuffled byte by byte.
 
 Equal runs are counted before they are ranked, so a passage in a third of all documents is one row
 per task. The groups that are ranked together have a fixed greatest size.
@@ -19,7 +20,7 @@ from __future__ import annotations
 from functools import partial
 
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendaval.llm import suffix_runs as runs
@@ -139,7 +140,14 @@ def _rank_crowded_phrases(phrases: DataFrame, depth: int) -> DataFrame:
         F.min("position").alias("rank"), F.sum("copies").alias("n")
     )
     found = lookup(prefixes, ranks.where("n > 1"), "prefix", spread_by="position")
-    return found.selectExpr("phrase", "skip", "1 AS length", "rank")
+    # Along a run, neither the rank nor the count of rows so far gains on `skip`.
+    dropped = F.col("skip") - F.row_number().over(Window.partitionBy("phrase").orderBy("skip"))
+    return (
+        found.withColumns({"dropped": dropped, "shift": F.expr("rank - skip")})
+        .groupBy("phrase", "dropped", "shift")
+        .agg(F.min("skip").alias("skip"), F.count("*").alias("length"))
+        .selectExpr("phrase", "skip", "length", "skip + shift AS rank")
+    )
 
 
 def _doubled(ranks: DataFrame, offset: int) -> DataFrame:
