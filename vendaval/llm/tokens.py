@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from vendaval.llm.batches import offsets_of, text_portions, text_udf
 
-_CHUNK_BYTES = 2**24
+_CHUNK_BYTES = 2**23
 _CALL_BYTES = 2**15
 _CACHE_BYTES = 2**25
 
@@ -92,10 +92,15 @@ class _Encoder:
         split = pc.ascii_split_whitespace(column.cast(pa.string()))
         words = split.flatten().dictionary_encode()
         _, word_starts, ids = self._recall(words.dictionary).take(words.indices).buffers()
+        # Workers outlive their tasks, and the pool would otherwise hold on to its peak.
+        pa.default_memory_pool().release_unused()
         return _binary(np.frombuffer(word_starts, np.int32)[split.offsets.to_numpy()], ids)
 
     def _recall(self, words: pa.Array) -> pa.Array:
-        at = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # Arrow hashes the second argument, so that is the smaller one.
+        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        at = np.full(len(words), -1)
+        at[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new = words.filter(at < 0)
         at[at < 0] = len(self._words) + np.arange(len(new))
         ids = pa.concat_arrays([self._ids, self.directly(new)])
