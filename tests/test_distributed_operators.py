@@ -42,6 +42,20 @@ def test_first_copies_follow_the_order_column(skewed):
     assert_same_rows(found, expected.items())
 
 
+def test_hot_keys_are_found_in_one_pass_and_unique_keys_get_no_salt(spark, no_broadcast):
+    passed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passed.add(len(batch))
+            yield batch
+
+    ids = spark.range(60_000, numPartitions=6)
+    joined = lookup(ids.mapInArrow(counted, "id long"), ids, "id", spread_by="id")
+    assert passed.value == 60_000
+    assert "_salt" not in joined._jdf.queryExecution().analyzed().toString()
+
+
 def test_numbers_are_gap_free_across_ranges(spark, many_partitions):
     names = ["", "Z", "a", "á", "\uffee", "🌻", *(f"n{i}" for i in range(300))]
     rows = local_frame(spark, zip(names), "name string").repartition(4)

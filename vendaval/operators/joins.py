@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -86,10 +85,13 @@ def unseen(offered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 
 def _fan_out(rows: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
-    """The hash of each hot key and its number of salts; at most two keys per partition are hot."""
+    """The hash of each hot key and its number of salts.
+
+    Only hot keys leave the executors, and there are fewer than two of them per partition.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probed = rows.select(F.xxhash64(*keys).alias("key")).sample(_PROBE_FRACTION, seed=0)
-    counts = dict(probed.rollup("key").count().orderBy(F.desc("count")).head(2 * partitions + 1))
-    total = counts.pop(None, 0)
-    filled = {key: partitions * count / total for key, count in counts.items()}
-    return [(key, math.ceil(_SALTS_PER_PARTITION * n)) for key, n in filled.items() if n > 0.5]
+    counts = probed.groupBy("key").count()
+    filled = partitions * F.col("count") / counts.agg(F.sum("count")).scalar()
+    hot = counts.where(filled > 0.5).select("key", F.ceil(_SALTS_PER_PARTITION * filled))
+    return [tuple(row) for row in hot.collect()]
