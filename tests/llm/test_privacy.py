@@ -69,6 +69,15 @@ def test_disclosures_match_counts_over_distinct_texts(spark, chance, no_broadcas
     assert_same_rows(found, [(*term, share) for term, share in expected.items()])
 
 
+def test_a_long_address_list_is_not_paired_with_each_of_its_words(spark):
+    members = [f"member{n}" for n in range(20_000)]
+    listed = " ".join(f"{member}@mail.test" for member in members)
+    contents = [f"issue{n} {listed}" for n in range(3)] + [f"mail test {n}" for n in range(50)]
+    docs = plain(documents(spark, dict(enumerate(contents))))
+    found = privacy.revealing_terms(docs, privacy.find_entities(docs), privacy.Policy())
+    assert_same_rows(found, [(member, 1.0, None) for member in members])
+
+
 def test_revealing_terms_are_generalised_or_removed(spark):
     rows = [(n, f"note{n}: the Harpist of Zzyzx is ann@mail.test") for n in range(8)]
     rows += [(n, f"note{n}: the harbour of it is") for n in range(8, 100)]

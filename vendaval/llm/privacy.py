@@ -161,8 +161,7 @@ def disclosures(documents: DataFrame, entities: DataFrame, policy: Policy) -> Da
     The disclosure is the highest for any entity. All counts are of distinct texts.
     """
     mentions = entities.select("text_hash", "entity").distinct()
-    n_entity = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    n_entity = n_entity.where(F.col("n_entity") >= policy.min_support)
+    n_entity = _representatives(mentions, policy.min_support)
     mentions = materialize(lookup(mentions, n_entity, "entity", spread_by="text_hash"), "mentions")
 
     contents = documents.select("text_hash", "text")
@@ -187,6 +186,21 @@ def disclosures(documents: DataFrame, entities: DataFrame, policy: Policy) -> Da
     return pairs.groupBy(_TERM).agg(F.max(F.try_divide(revealed, information)).alias("disclosure"))
 
 
+def _representatives(mentions: DataFrame, min_support: int) -> DataFrame:
+    """`entity, n_entity` for one of each set of supported entities that stand in the same texts.
+
+    Any term reveals all of a set alike, so a list of thousands of addresses costs as much as one.
+    """
+    return (
+        mentions.groupBy("entity")
+        .agg(F.count("*").alias("n_entity"), F.bit_xor("text_hash").alias("holders"))
+        .where(F.col("n_entity") >= min_support)
+        .groupBy("holders", "n_entity")
+        .agg(F.min("entity").alias("entity"))
+        .drop("holders")
+    )
+
+
 def _terms(rows: DataFrame, policy: Policy) -> DataFrame:
     """Repeat each row for every distinct word in its text, and every `general` form of those."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
