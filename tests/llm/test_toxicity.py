@@ -3,13 +3,14 @@
 import zlib
 
 import numpy as np
+import pytest
 
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import SYLLABLES, documents, prose, stored
 from vendaval.llm import queries
 from vendaval.llm.label_model import fit_label_model
 from vendaval.llm.logistic import fit_logistic, sigmoid
-from vendaval.llm.toxicity import drop_toxic, score_toxicity
+from vendaval.llm.toxicity import drop_toxic, pick_examples, score_toxicity
 from vendaval.runtime.session import local_frame
 
 
@@ -82,3 +83,12 @@ def test_a_clean_corpus_stays_whole(spark, chance):
 
 def test_an_empty_table(spark):
     assert rows_of(drop_toxic(documents(spark, []))) == []
+
+
+@pytest.mark.parametrize("size", [1, 300, 9000])
+def test_the_examples_are_the_different_rows_with_the_lowest_hashes(spark, size):
+    rows = spark.range(0, 30_000, numPartitions=5).selectExpr(
+        "xxhash64(if(id < 20000, 0, id div 2)) AS text_hash", "id % 2 AS toxic"
+    )
+    lowest = sorted({row.text_hash for row in rows.collect()})[:size]
+    assert_same_rows(pick_examples(rows, rows.text_hash, size), [(value, 1) for value in lowest])

@@ -32,6 +32,8 @@ THRESHOLD = 0.5
 
 _CHUNK_BYTES = 2**22
 _LONG_TEXT_WORDS = 500
+# A margin for small samples, where chance could leave fewer than half the hashes expected.
+_SPARE_EXAMPLES = 100
 # A term's precision is taken so many standard errors below what was seen.
 _CAUTION = 2.5
 # A term of full precision can explain up to so many hits in a toxic text, a doubtful one fewer.
@@ -82,16 +84,12 @@ def score_toxicity(
     documents = texts(docs)
     if labels is None:
         labels = documents.select("doc_id", F.lit(None).alias("toxic"))
-    known = materialize(
+    usable = (
         identified(labels)
         .select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
         .where("toxic IN (0, 1)")
-        .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples),
-        "labels",
     )
+    known = materialize(pick_examples(usable, F.xxhash64("doc_id"), max_examples), "labels")
     documents = documents.join(F.broadcast(known), "doc_id", "left")
 
     candidates = _candidate_terms(documents.where("toxic IS NOT NULL"))
@@ -116,6 +114,23 @@ def drop_toxic(
     return join_results(docs, rejected, "anti")
 
 
+def pick_examples(rows: DataFrame, hashed: Column, size: int) -> DataFrame:
+    """The `size` different rows whose 64-bit hash `hashed` is lowest, with their highest `toxic`.
+
+    Hashes are uniform, so a filter leaves about twice that many before anything is shuffled. The
+    task that makes the final choice thus reads no more as the corpus grows.
+    """
+    different = rows.agg(F.approx_count_distinct(hashed)).first()[0]
+    width = min((2 * size + _SPARE_EXAMPLES) * 2**64 // max(different, 1), 2**64 - 1)
+    return (
+        rows.where(hashed <= width - 2**63)
+        .groupBy(rows.drop("toxic").columns)
+        .agg(F.max("toxic").alias("toxic"))
+        .orderBy(hashed)
+        .limit(size)
+    )
+
+
 def mine_lexicon(panel: Panel, toxic: Evidence, precisions: Mapping[str, float]) -> list[str]:
     """The candidates that explain the `toxic` texts which the word lists do not.
 
@@ -229,7 +244,6 @@ def _fit_to_votes(seen: DataFrame, panel: Panel) -> LabelModel:
 
 def _sample(seen: DataFrame, size: int) -> tuple[Evidence, np.ndarray]:
     """The evidence and the labels, or NaN, of the `size` different texts with the lowest hashes."""
-    known = F.max("toxic").cast("double").alias("known")
-    different = seen.groupBy("text_hash", "evidence").agg(known)
-    table = different.orderBy("text_hash").limit(size).toArrow()
-    return Evidence.from_arrow(table["evidence"].combine_chunks()), table["known"].to_numpy()
+    rows = seen.select("text_hash", "evidence", F.col("toxic").cast("double"))
+    table = pick_examples(rows, F.col("text_hash"), size).toArrow()
+    return Evidence.from_arrow(table["evidence"].combine_chunks()), table["toxic"].to_numpy()
