@@ -131,7 +131,7 @@ class _Search:
         )
 
     def _tile_shingles(self, documents: DataFrame) -> DataFrame:
-        """The weighted shingles of every tile that may hold one of the benchmark's.
+        """The weighted shingles of every tile that may hold enough of the benchmark's to match.
 
         A tile owns the windows that start in `_longest` places from its `origin`, and reaches as
         far as they do. `at` counts from the origin.
@@ -145,7 +145,10 @@ class _Search:
         tiles = hits.withColumn("origin", origins).select(
             *_TILE, F.slice("words", (F.col("origin") + 1).cast("int"), reach).alias("words")
         )
-        shingles = self._shingles(materialize(tiles.distinct())).drop("words")
+        # A stock phrase that an item shares with much of the corpus goes no further than this.
+        fewest = min((row["needed"] for row in self._sizes), default=1)
+        tiles = tiles.groupBy(tiles.columns).count().where(F.col("count") >= fewest).drop("count")
+        shingles = self._shingles(materialize(tiles)).drop("words")
         return self._join(shingles, self._weights, "shingle", "left").withColumns(
             {"known": F.isnotnull("weight"), "weight": F.coalesce("weight", F.lit(FULL_WEIGHT))}
         )
