@@ -48,6 +48,31 @@ def test_the_query_finds_passages_inside_lines_and_spares_short_repeats(spark, c
     assert_same_rows(cuts, expected)
 
 
+def test_the_query_removes_every_later_copy_of_a_line(spark, medium_dir, medium_texts):
+    seen, copies = set(), set()
+    for doc_id, text in sorted(medium_texts.items()):
+        start = 0
+        for line in text.split("\n"):
+            key = tuple(line.casefold().split())
+            if key and key in seen:
+                copies.add((doc_id, start, start + len(line)))
+            seen.add(key)
+            start += len(line) + 1
+    removed = queries.repeated_units(spark, medium_dir).selectExpr("doc_id", "inline(removed)")
+    assert len(copies) > 100 and copies <= set(rows_of(removed))
+
+
+def test_short_repeats_go_as_whole_lines_and_stay_inside_new_ones(spark, tmp_path):
+    texts = {1: "Hi. Sign in.\nHome\nHome", 2: "HI.  Sign in. \r\nSign in.\nNew. Hi.", 3: "home"}
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (1, "Hi. Sign in.\nHome", [(18, 22)]),
+        (2, "Sign in.\nNew. Hi.", [(0, 14)]),
+        (3, "", [(0, 4)]),
+    ]
+    assert_same_rows(edits(queries.repeated_units(spark, str(tmp_path))), expected)
+
+
 def test_odd_rows(spark):
     long_line = "x" * 3_000_000
     rows = [

@@ -46,7 +46,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines and sentences that repeat 20 or more words in a row."""
+    """Every document without repeated lines, or sentences that repeat 20 or more words in a row."""
     return _edits(units.dedup_units(read_table(spark, data_dir, "documents"), PASSAGES))
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from vendaval.functions.columns import ColumnOrName, as_column, quoted
 from vendaval.llm.batches import text_udf
 from vendaval.llm.corpus import DOCUMENT, join_results, texts, whole_text
+from vendaval.operators.joins import union_all
 
 _SEPARATORS = {
     "line": re.compile(r"(\r\n?|\n)"),
@@ -42,6 +43,7 @@ class Units:
 
     Repeats that follow each other go only if they have `min_words` together. Sentences find a
     passage that was pasted into the middle of a line, and this spares their chance repeats.
+    `dedup_units` does not spare sentences that make up a later copy of a whole line.
     """
 
     kind: str = "line"
@@ -59,9 +61,29 @@ class Units:
             yield start, unit, separator, len(unit.strip()) >= self.min_chars
             start += len(unit) + len(separator)
 
-    def cut(self, text: str, kept: set[int]) -> tuple[str, list[tuple[int, int]]]:
-        """The text without its repeats, the units not at a `kept` offset, and where they were."""
-        units, removed = list(self.split(text)), {}
+    @property
+    def lines(self) -> Units:
+        return Units("line", self.min_chars)
+
+    def cut(
+        self, text: str, kept: set[int], kept_lines: set[int] | None = None
+    ) -> tuple[str, list[tuple[int, int]]]:
+        """The text without its repeats, the units not at a `kept` offset, and where they were.
+
+        Given `kept_lines`, a line at any other offset goes as one unit, however few its words.
+        """
+        units, removed = [], {}
+        if kept_lines is None:
+            units += self.split(text)
+        else:
+            for start, line, line_break, takes_part in self.lines.split(text):
+                if takes_part and start not in kept_lines:
+                    units.append((start, line, line_break, True))
+                    removed[start] = start + len(line)
+                else:
+                    for at, unit, separator, counts in self.split(line):
+                        units.append((start + at, unit, separator or line_break, counts))
+
         taking_part = ((start, unit) for start, unit, _, takes_part in units if takes_part)
         for is_kept, members in groupby(taking_part, lambda member: member[0] in kept):
             run = [] if is_kept else list(members)
@@ -75,7 +97,7 @@ class Units:
             elif pieces and pieces[-1].startswith(" "):
                 # The last sentence of a line leaves its line break behind.
                 pieces[-1] = separator
-        return "".join(pieces[:-1]), list(removed.items())
+        return "".join(pieces[:-1]), sorted(removed.items())
 
 
 def dedup_units(
@@ -94,8 +116,12 @@ def dedup_units(
     The column `report`, which replaces any of that name, lists the removed units as `start` and
     `end` code points of the original text. All other columns pass through.
     """
-    first = first_occurrences(docs, units, xxhash.xxh3_128_digest, rank)
-    return keep_units(docs, units, first.select("first.*"), report)
+
+    def earliest(of: Units) -> DataFrame:
+        return first_occurrences(docs, of, xxhash.xxh3_128_digest, rank).select("first.*")
+
+    kept_lines = earliest(units.lines) if units.kind == "sentence" else None
+    return keep_units(docs, units, earliest(units), report, kept_lines)
 
 
 def first_occurrences(
@@ -121,18 +147,33 @@ def first_occurrences(
     )
 
 
-def keep_units(docs: DataFrame, units: Units, kept: DataFrame, report: str | None) -> DataFrame:
-    """Rewrite `docs` to hold only the units that `kept` names by `DOCUMENT` and `start`."""
+def keep_units(
+    docs: DataFrame,
+    units: Units,
+    kept: DataFrame,
+    report: str | None,
+    kept_lines: DataFrame | None = None,
+) -> DataFrame:
+    """Rewrite `docs` to hold only the units that `kept` names by `DOCUMENT` and `start`.
+
+    `kept_lines` names in the same way the only lines whose sentences may stay.
+    """
     layout = pa.struct([("text", pa.string()), ("removed", _SPANS)])
 
-    def cut_all(column: pa.Array, starts: pa.Array) -> pa.Array:
-        rows = zip(column.to_pylist(), starts.to_pylist())
-        return pa.array([units.cut(text, set(offsets or ())) for text, offsets in rows], layout)
+    def cut_all(*columns: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_pylist() for column in columns))
+        cuts = [units.cut(text, *(set(found or ()) for found in starts)) for text, *starts in rows]
+        return pa.array(cuts, layout)
 
     cut = text_udf(cut_all, "struct<text: string, removed: array<struct<start: long, end: long>>>")
-    lists = kept.groupBy(DOCUMENT).agg(F.collect_list("start").alias("starts"))
+    names = ["start"]
+    if kept_lines is not None:
+        names.append("line_start")
+        kept = union_all([kept, kept_lines.withColumnRenamed("start", "line_start")])
+    lists = kept.groupBy(DOCUMENT).agg(*(F.collect_list(name).alias(name) for name in names))
     edited = join_results(docs, lists, "left").select(
-        F.struct("docs.*").alias("row"), cut(whole_text("docs.text"), "results.starts").alias("cut")
+        F.struct("docs.*").alias("row"),
+        cut(whole_text("docs.text"), *(f"results.{name}" for name in names)).alias("cut"),
     )
     row = F.col("row").withField("text", F.col("cut.text"))
     if report:
