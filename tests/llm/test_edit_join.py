@@ -75,6 +75,28 @@ def test_no_lone_pair_is_missed(spark, chance):
     assert {end for link in links for end in link} == {line_id for line_id, _ in rows}
 
 
+def test_the_query_allows_long_lines_one_edit_in_twenty(spark, chance, tmp_path):
+    """Evenly spread edits leave the fewest segments whole, and shift them the furthest."""
+    texts, copies = [], set()
+    for length in [*range(40, 700, 7), 876, 2000, 9000]:
+        for kind in ("replace", "insert", "mixed"):
+            for excess in (0, 1):
+                line = prose(chance, length).replace(" ", "_")[:length]
+                edits, chars = length // 20 + excess, list(line)
+                for n in range(edits):
+                    at = n * length // (edits + 1) + chance.randrange(8)
+                    keeps = kind == "insert" or kind == "mixed" and chance.random() < 0.5
+                    chars[at] = chars[at] * keeps + "#"
+                texts += chance.sample([line, "".join(chars)], 2)
+                copies |= set() if excess else {len(texts) - 1}
+        line = prose(chance, length).replace(" ", "_")[: length + length // 20]
+        texts += line, mistyped(chance, line, length // 20)
+        copies.add(len(texts) - 1)
+    documents(spark, dict(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    emptied = queries.similar_lines(spark, str(tmp_path)).where("text = ''")
+    assert {row.doc_id for row in emptied.collect()} == copies
+
+
 def test_chains_and_odd_rows(spark, chance):
     line, long_line = "the quick brown fox jumps over it", prose(chance, 500_000)
     rows = [

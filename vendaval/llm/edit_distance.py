@@ -4,18 +4,34 @@ from __future__ import annotations
 
 from os.path import commonprefix
 
+_FIRST_BAND, _WIDENING = 64, 8
+
 
 def within_edits(left: str, right: str, limit: int) -> bool:
     """Whether the Levenshtein distance is at most `limit`.
 
-    This is Myers' bit-parallel algorithm on a band of 2 * limit + 1 diagonals (Hyyrö, 2003). Bit t
-    stands for the row `limit - t` above the main diagonal in the current column. The value on the
-    diagonal that ends in the last cell never falls, so the scan stops once it passes the limit.
+    Narrow bands are tried first, so long strings cost what their distance needs, not the limit.
     """
     head = len(commonprefix([left, right]))
     left, right = left[head:][::-1], right[head:][::-1]
     tail = len(commonprefix([left, right]))
     left, right = left[tail:], right[tail:]
+    if max(len(left), len(right)) <= limit:
+        return True
+    tried = _FIRST_BAND
+    while tried < limit:
+        if _within_band(left, right, tried):
+            return True
+        tried *= _WIDENING
+    return _within_band(left, right, limit)
+
+
+def _within_band(left: str, right: str, limit: int) -> bool:
+    """Myers' bit-parallel algorithm on a band of 2 * limit + 1 diagonals (Hyyrö, 2003).
+
+    Bit t stands for the row `limit - t` above the main diagonal in the current column. The value on
+    the diagonal that ends in the last cell never falls, so the scan stops once it passes the limit.
+    """
     distance = abs(len(left) - len(right))
     if distance > limit:
         return False

@@ -2,26 +2,30 @@
 
 The join is by segment partition (Li, Deng, Wang and Feng, "Pass-Join", 2011). A line that may take
 t edits is cut into t + 1 segments, of which one must survive whole in any partner. Segments are
-indexed by line length and number. A line probes the indexes of the lengths that a shorter partner
-can have, with the few substrings at which each segment can have survived.
+indexed by band of line lengths and by zone of the line. A line probes the bands in which a shorter
+partner can lie, with the substrings at which a segment can have survived. Bands and zones widen
+with the length, so the probes per character stay few however many edits are allowed.
 
-Identical lines are merged first. Buckets are verified in tiles of bounded size, and tasks return a
-spanning forest of what they find, never all pairs. A template can still crowd a bucket:
+Identical lines are merged first. The pairs of small buckets are verified once each. Other buckets
+are verified in tiles of bounded size, and tasks return a spanning forest of what they find, never
+all pairs. A template can still crowd a bucket:
 
 - If its lines are close, as with a page counter, a few tiles per line connect nearly all of them.
   Only the lines outside that largest class are then compared with the whole bucket.
-- If they are far apart, as with random ids, a second pigeonhole argument splits the bucket.
+- If they are far apart, as with random ids, a second pigeonhole argument splits the bucket. That
+  takes few edits; longer lines are compared tile by tile instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,10 +40,21 @@ from vendaval.runtime.scratch import distill, materialize
 
 # A task compares about so many indexed lines with so many probing lines at a time.
 TILE_LINES = 512
+# A bucket of up to so many lines is taken apart into its pairs.
+_FEW_LINES = 48
 # A bucket with more tiles of outsiders than this is split, up to so many times.
 _OUTSIDER_TILES, _MAX_SPLITS = 4, 3
 # Pairs filtered at a time. Few, so that the links found so far rule out most of the next ones.
 _PORTION_PAIRS = 2**14
+# With more edits than this, an alphabet has too few characters for `_shadows` to tell lines apart.
+_SPLIT_EDITS = 4
+# A band of lengths is a tenth as wide as its shortest. A line has at most so many zones.
+_BAND_SHARE, _ZONES = 10, 24
+# The Bloom filter of all segments has at most 2**_FILTER_BITS words of 64 bits.
+_FILTER_BITS = 23
+# Bytes of text whose probes are made at a time.
+_PROBE_BYTES = 2**17
+_BIGRAM_CLASSES = 256
 
 # An odd multiplier, so that its powers can be undone modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
@@ -47,17 +62,26 @@ _BASE = 0x9E3779B97F4A7C15
 
 @dataclass(frozen=True)
 class Tolerance:
-    """One edit per `chars_per_edit` characters of the shorter line, and at most `max_edits`."""
+    """One edit per `chars_per_edit` characters of the shorter line, and at most any `max_edits`.
 
-    max_edits: int = 2
-    chars_per_edit: int = 10
+    Short lines may still differ by up to `typos` edits, one per `chars_per_typo` characters.
+    """
+
+    max_edits: int | None = None
+    chars_per_edit: int = 20
+    typos: int = 2
+    chars_per_typo: int = 10
 
     def __post_init__(self) -> None:
-        if self.max_edits < 0 or self.chars_per_edit < 2:
-            raise ValueError("max_edits must be at least 0 and chars_per_edit at least 2")
+        if min(self.max_edits or 0, self.typos) < 0:
+            raise ValueError("max_edits and typos must be at least 0")
+        if min(self.chars_per_edit, self.chars_per_typo) < 2:
+            raise ValueError("chars_per_edit and chars_per_typo must be at least 2")
 
     def edits(self, length: np.ndarray) -> np.ndarray:
-        return np.minimum(length // self.chars_per_edit, self.max_edits)
+        typos = np.minimum(length // self.chars_per_typo, self.typos)
+        edits = np.maximum(length // self.chars_per_edit, typos)
+        return edits if self.max_edits is None else np.minimum(edits, self.max_edits)
 
 
 def dedup_similar_lines(
@@ -102,7 +126,8 @@ def line_classes(
 
 def edit_links(lines: DataFrame, tolerance: Tolerance, tile: int = TILE_LINES) -> DataFrame:
     """Verified pairs `(a, b)` of `line_id`s that connect all distinct `line`s within tolerance."""
-    entries = distill(lines.sparkSession, partial(_bucket_entries, lines, tolerance), "entries")
+    in_buckets = partial(_bucket_entries, lines, tolerance, min(tile, _FEW_LINES))
+    entries = distill(lines.sparkSession, in_buckets, "entries")
     links = []
 
     def verify(tiles: DataFrame) -> None:
@@ -122,28 +147,73 @@ def edit_links(lines: DataFrame, tolerance: Tolerance, tile: int = TILE_LINES) -
 
         marked = materialize(_mark_outsiders(crowded, union_all(links)), "crowded")
         is_direct = (F.col("outsiders") <= _OUTSIDER_TILES * tile) | (splits == _MAX_SPLITS)
+        is_direct |= F.col("edits") > _SPLIT_EDITS
         verify(_outsiders_against_all(marked.where(is_direct), tile))
         if marked.where(~is_direct).isEmpty():
             break
-        entries = _split_buckets(marked.where(~is_direct), tolerance, seed=splits)
+        entries = _split_buckets(marked.where(~is_direct), seed=splits)
     return union_all(links)
 
 
-def _bucket_entries(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """`bucket, size, line_id, indexed, line` wherever a segment meets another line's substring."""
-    emit = partial(_signatures, tolerance=tolerance)
-    members = _with_company(lines.mapInArrow(emit, "bucket long, line_id long, indexed boolean"))
+def _bucket_entries(lines: DataFrame, tolerance: Tolerance, few: int) -> DataFrame:
+    """`bucket, size, edits, line_id, indexed, line` wherever a segment is in another line."""
+    segments = lines.sparkSession.sparkContext.broadcast(_segment_filter(lines, tolerance))
+    emit = partial(_signatures, tolerance=tolerance, segments=segments)
+    layout = "bucket long, edits long, line_id long, indexed boolean"
+    members = _with_company(lines.mapInArrow(emit, layout))
+    segments.unpersist()
+    is_small = F.col("size") <= few
+    members = materialize(union_all([members.where(~is_small), _stars(members.where(is_small))]))
     return members.join(screen(lines, "line_id", members.select("line_id")), "line_id")
 
 
+def _stars(entries: DataFrame) -> DataFrame:
+    """One bucket per line, in which it alone is indexed and meets each of its higher partners.
+
+    Long near copies share many buckets, but only one star. A star's work is linear in its lines,
+    so its `size` counts as that of a pair.
+    """
+    others = entries.where("indexed").select("bucket", F.col("line_id").alias("other"))
+    pairs = entries.join(others, "bucket").where("line_id != other")
+    ends = pairs.selectExpr("least(line_id, other) hub", "explode(array(line_id, other)) line_id")
+    return ends.distinct().selectExpr(
+        "xxhash64(hub) bucket", "2L size", "line_id", "line_id = hub indexed"
+    )
+
+
+def _segment_filter(lines: DataFrame, tolerance: Tolerance) -> np.ndarray:
+    """A Bloom filter of the buckets that hold a segment. A full one only spares fewer probes."""
+    emit = partial(_segments, tolerance=tolerance)
+    segments = materialize(lines.mapInArrow(emit, "bucket long"), "segments")
+    words = np.zeros(2 ** min((segments.count() // 2).bit_length(), _FILTER_BITS), np.int64)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(bucket, {6 * n}) & 63))" for n in range(4))
+    slot = F.expr(f"int(shiftright(bucket, 24) & {len(words) - 1})").alias("slot")
+    for batch in segments.groupBy(slot).agg(F.expr(f"bit_or({bits}) bits")).toArrow().to_batches():
+        words[batch["slot"].to_numpy()] = batch["bits"].to_numpy()
+    return words
+
+
+def _may_hold_segment(words: np.ndarray, bucket: np.ndarray) -> np.ndarray:
+    word, present = words[bucket >> 24 & len(words) - 1], 1
+    for n in range(4):
+        present = present & word >> (bucket >> 6 * n & 63)
+    return present.astype(bool)
+
+
 def _with_company(entries: DataFrame) -> DataFrame:
-    """The entries of the buckets in which an indexed line is not alone, with the `size` of each."""
+    """The entries of the buckets in which an indexed line is not alone, with the `size` of each.
+
+    Of buckets with the same entries one is enough, so long near copies do not meet per segment.
+    """
     entries = materialize(entries, "signatures")
+    members = F.bit_xor(F.xxhash64("line_id", "indexed")).alias("members")
     met = materialize(
         entries.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.max("indexed").alias("has_segment"))
+        .agg(F.count("*").alias("size"), F.max("indexed").alias("has_segment"), members)
         .where("size > 1 AND has_segment")
-        .drop("has_segment")
+        .groupBy("members", "size")
+        .agg(F.min("bucket").alias("bucket"))
+        .drop("members")
     )
     likely = screen(entries, "bucket", met.select("bucket"))
     return materialize(lookup(likely, met, "bucket", spread_by="line_id", skew_of=entries))
@@ -181,49 +251,102 @@ def _outsiders_against_all(entries: DataFrame, tile: int) -> DataFrame:
     return tiles.withColumns(roles)
 
 
-def _split_buckets(entries: DataFrame, tolerance: Tolerance, seed: int) -> DataFrame:
+def _split_buckets(entries: DataFrame, seed: int) -> DataFrame:
     """Finer buckets, of which any two similar lines of a bucket still share one."""
-    shadows = partial(_shadows, count=2 * tolerance.max_edits + 1, seed=seed)
-    each = entries.withColumn("shadow", F.explode(batches.text_udf(shadows, "array<long>")("line")))
+    shadows = batches.text_udf(partial(_shadows, seed=seed), "array<long>")
+    each = entries.withColumn("shadow", F.explode(shadows("line", 2 * F.col("edits") + 1)))
     bucket = F.xxhash64("bucket", "shadow").alias("bucket")
-    return _with_company(each.select(bucket, "line_id", "indexed", "line"))
+    return _with_company(each.select(bucket, "edits", "line_id", "indexed", "line"))
 
 
 def _one_of(count: Column) -> Column:
     return F.pmod(F.xxhash64("bucket", "line_id"), count)
 
 
-def _signatures(stream: Iterator[pa.RecordBatch], tolerance: Tolerance) -> Iterator[pa.RecordBatch]:
-    """The substrings with which each line probes. Its own segments are marked `indexed`."""
+def _segments(stream: Iterator[pa.RecordBatch], tolerance: Tolerance) -> Iterator[pa.RecordBatch]:
+    """The bucket of every segment of every line."""
+    for _, lengths, starts, hasher in _hashed_lines(stream):
+        bands = _Bands(lengths.max(), tolerance)
+        band = np.searchsorted(bands.longest, lengths)
+        line, segment = batches.spread((bands.edits + (bands.edits > 0))[band])
+        band = band[line]
+        begin = starts[line] + segment * bands.width[band]
+        place = band * _ZONES + segment // bands.per_zone[band]
+        yield pa.record_batch({"bucket": hasher.hash(begin, begin + bands.width[band], place)})
+
+
+def _signatures(
+    stream: Iterator[pa.RecordBatch], tolerance: Tolerance, segments: Broadcast
+) -> Iterator[pa.RecordBatch]:
+    """The buckets that each line probes, once each. Those of its own segments are `indexed`."""
+    for ids, lengths, starts, hasher in _hashed_lines(stream):
+        bands = _Bands(lengths.max(), tolerance)
+        line, band, zone, earliest, count = bands.probes(lengths)
+        origin, width, place = starts[line] + earliest, bands.width[band], band * _ZONES + zone
+        for part in batches.portions(count, _PROBE_BYTES):
+            probe, step = batches.spread(count[part])
+            probe += part.start
+            begin = origin[probe] + step
+            bucket = hasher.hash(begin, begin + width[probe], place[probe])
+            hit = _may_hold_segment(segments.value, bucket)
+            bucket, probe, step = bucket[hit], probe[hit], step[hit]
+
+            prober, edits = line[probe], bands.edits[band[probe]]
+            segment, shift = np.divmod(earliest[probe] + step, width[probe])
+            own = (shift == 0) & (segment <= edits)
+            own &= segment // bands.per_zone[band[probe]] == zone[probe]
+            own &= lengths[prober] <= bands.longest[band[probe]]
+            order = np.lexsort((~own, bucket, prober))
+            once = order[batches.changes(bucket[order], prober[order])]
+            found = {"bucket": bucket, "edits": edits, "line_id": ids[prober], "indexed": own}
+            yield pa.record_batch(found).take(once)
+
+
+def _hashed_lines(stream: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Some lines at a time: their ids, their lengths, and their starts in a loaded hasher."""
     hasher = _SubstringHasher()
     for batch in stream:
-        for part in batches.text_portions(batch["line"]):
-            ids = batch["line_id"][part].to_numpy()
+        for part in batches.text_portions(batch["line"], _PROBE_BYTES):
             codes, lengths = _code_points(batch["line"][part].to_pylist())
-            starts = batches.offsets_of(lengths)
             hasher.load(codes)
-            for edits, surplus, segment, shift in _probes(tolerance.max_edits):
-                length = lengths - surplus
-                begin, end = (length * n // (edits + 1) + shift for n in (segment, segment + 1))
-                fits = (tolerance.edits(length) == edits) & (begin >= 0) & (end <= lengths)
-                line = np.flatnonzero(fits)
-                index = length[line] * (tolerance.max_edits + 1) + segment
-                key = hasher.hash(starts[line] + begin[line], starts[line] + end[line]) + index
-                own = np.full(len(line), surplus == shift == 0)
-                yield pa.record_batch({"bucket": key, "line_id": ids[line], "indexed": own})
+            yield batch["line_id"][part].to_numpy(), lengths, batches.offsets_of(lengths), hasher
 
 
-def _probes(max_edits: int) -> Iterator[tuple[int, int, int, int]]:
-    """Edits allowed, how much longer the prober is, a segment, and how far that may have moved.
+class _Bands:
+    """Ranges of line lengths, up to `length`, whose lines are all cut in the same way.
 
-    Some surviving segment has no more edits on either side than it has segments there.
+    They begin with `edits` + 1 segments of one `width`, of which `per_zone` share an index.
     """
-    for edits in range(1, max_edits + 1):
-        for surplus in range(edits + 1):
-            for segment in range(edits + 1):
-                for shift in range(-segment, segment + 1):
-                    if abs(surplus - shift) <= edits - segment:
-                        yield edits, surplus, segment, shift
+
+    def __init__(self, length: int, tolerance: Tolerance) -> None:
+        bounds = [0]
+        while bounds[-1] <= length:
+            bounds.append(bounds[-1] + bounds[-1] // _BAND_SHARE + 1)
+        self.shortest, self.longest = np.array(bounds[:-1]), np.array(bounds[1:]) - 1
+        self.edits = tolerance.edits(self.longest)
+        self.width = self.shortest // (self.edits + 1)
+        self.per_zone = self.edits // _ZONES + 1
+
+    def probes(self, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """A line, a band, a zone, and the first and the count of the offsets to look at for it.
+
+        Some surviving segment has no more edits on either side than it has segments there.
+        """
+        lowest = np.searchsorted(self.longest + self.edits, lengths)
+        line, step = batches.spread(np.searchsorted(self.longest, lengths) - lowest + 1)
+        band = lowest[line] + step
+        pair, zone = batches.spread((self.edits // self.per_zone + (self.edits > 0))[band])
+        line, band = line[pair], band[pair]
+
+        length, edits, width = lengths[line], self.edits[band], self.width[band]
+        least_surplus = np.maximum(length - self.longest[band], 0)
+        most_surplus = np.minimum(length - self.shortest[band], edits)
+        first = zone * self.per_zone[band]
+        last = np.minimum(first + self.per_zone[band] - 1, edits)
+        earliest = first * width + np.maximum(-first, least_surplus - (edits - first))
+        latest = last * width + np.minimum(last, most_surplus + (edits - last))
+        count = np.minimum(latest, length - width) - earliest + 1
+        return line, band, zone, earliest, np.maximum(count, 0)
 
 
 class _SubstringHasher:
@@ -234,31 +357,37 @@ class _SubstringHasher:
 
     def load(self, codes: np.ndarray) -> None:
         if len(self._powers) < len(codes):
-            size = max(len(codes), batches.CHUNK_BYTES)
+            size = max(len(codes), _PROBE_BYTES)
             self._powers = np.cumprod(np.full(size, _BASE, np.uint64))
             self._inverses = np.cumprod(np.full(size, pow(_BASE, -1, 2**64), np.uint64))
         self._sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum(codes * self._powers[: len(codes)], out=self._sums[1:])
 
-    def hash(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return ((self._sums[end] - self._sums[begin]) * self._inverses[begin] * _BASE).view("i8")
+    def hash(self, begin: np.ndarray, end: np.ndarray, salt: np.ndarray) -> np.ndarray:
+        value = (self._sums[end] - self._sums[begin]) * self._inverses[begin] * _BASE
+        value += salt.view(np.uint64)
+        value = (value ^ value >> 32) * _BASE
+        return (value ^ value >> 32).view("i8")
 
 
-def _shadows(column: pa.Array, count: int, seed: int) -> pa.Array:
+def _shadows(column: pa.Array, counts: pa.Array, seed: int) -> pa.Array:
     """Hashes of what is left of a line when only one of `count` classes of characters is kept.
 
     An edit touches at most two classes, so lines within (count - 1) / 2 edits share a shadow.
     Every run of `count` code points is dealt to all classes, in an order that `seed` shuffles.
     """
-    runs = np.tile(np.arange(count), (256, 1))
-    dealt = np.random.default_rng(seed).permuted(runs, axis=1).ravel()
 
-    def of(line: str) -> list[int]:
+    @cache
+    def deal(count: int) -> np.ndarray:
+        runs = np.tile(np.arange(count), (256, 1))
+        return np.random.default_rng(seed).permuted(runs, axis=1).ravel()
+
+    def of(line: str, count: int) -> list[int]:
         codes, _ = _code_points([line])
-        classes = dealt[codes % len(dealt)]
+        classes = deal(count)[codes % (256 * count)]
         return [xxhash.xxh32_intdigest(codes[classes == n].tobytes(), n) for n in range(count)]
 
-    return pa.array(map(of, column.to_pylist()), pa.list_(pa.int64()))
+    return pa.array(map(of, column.to_pylist(), counts.to_pylist()), pa.list_(pa.int64()))
 
 
 def _verified_links(tiles: pa.RecordBatch, tolerance: Tolerance) -> Iterator[pa.RecordBatch]:
@@ -266,13 +395,15 @@ def _verified_links(tiles: pa.RecordBatch, tolerance: Tolerance) -> Iterator[pa.
     ids, first, line = np.unique(tiles["line_id"], return_index=True, return_inverse=True)
     texts = tiles["line"].take(first).to_pylist()
     codes, lengths = _code_points(texts)
-    sketch = _bigram_parities(codes, lengths)
+    sketch = _bigram_counts(codes, lengths)
     tree, links = np.arange(len(ids)), []
     for indexed, probing in _tile_pairs(tiles):
         left, right = line[indexed], line[probing]
         edits = tolerance.edits(np.minimum(lengths[left], lengths[right]))
-        near = np.bitwise_count(sketch[left] ^ sketch[right]) <= 4 * edits
-        near &= tree[left] != tree[right]
+        is_open = (tree[left] != tree[right]) & (abs(lengths[left] - lengths[right]) <= edits)
+        left, right, edits = left[is_open], right[is_open], edits[is_open]
+        gaps = np.abs(sketch[left] - sketch[right]).view(np.uint8)
+        near = gaps.sum(axis=1, dtype=np.uint16) <= 4 * edits
         for a, b, limit in zip(left[near].tolist(), right[near].tolist(), edits[near].tolist()):
             if tree[a] != tree[b] and within_edits(texts[a], texts[b], limit):
                 tree[tree == tree[b]] = tree[a]
@@ -291,13 +422,18 @@ def _tile_pairs(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]
         yield indexed[part][row], probing[begin[part][row] + step]
 
 
-def _bigram_parities(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """64 bits per line, each the parity of one class of its bigrams. An edit flips at most four."""
-    starts = batches.offsets_of(lengths)[:-1]
-    before = np.roll(codes, 1)
-    before[starts] = 0
-    bigram_class = (before * 0x9E3779B1 + codes) * 0x85EBCA6B >> 26
-    return np.bitwise_xor.reduceat(np.uint64(1) << bigram_class, starts)
+def _bigram_counts(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Per line, its bigrams of each class, modulo 256. An edit changes them by four at most."""
+    starts = batches.offsets_of(lengths)
+    counts = np.empty((len(lengths), _BIGRAM_CLASSES), np.int8)
+    for part in batches.portions(lengths, _PROBE_BYTES):
+        own = codes[starts[part.start] : starts[part.stop]]
+        before = np.roll(own, 1)
+        before[starts[part] - starts[part.start]] = 0
+        row = np.repeat(np.arange(part.stop - part.start), lengths[part])
+        cell = row * _BIGRAM_CLASSES + ((before * 0x9E3779B1 + own) * 0x85EBCA6B >> 24)
+        counts[part] = np.bincount(cell, minlength=counts[part].size).reshape(-1, _BIGRAM_CLASSES)
+    return counts
 
 
 def _code_points(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -70,7 +70,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier one up to two edits."""
+    """Every document without the lines that repeat an earlier one up to 5% of edits."""
     return _edits(edit_join.dedup_similar_lines(read_table(spark, data_dir, "documents")))
 
 
