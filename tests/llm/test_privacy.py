@@ -51,17 +51,21 @@ def test_base_spans_match_plain_patterns(spark, chance, medium_texts, tmp_path):
 def test_disclosures_match_counts_over_distinct_texts(spark, chance, no_broadcast):
     people = [f"p{n}@mail.test" for n in range(6)]
     contents = [" ".join([prose(chance, 12), *chance.sample(people, n % 3)]) for n in range(120)]
-    holders, both = Counter(), Counter()
+    holders, both, near = Counter(), Counter(), set()
     for text in set(contents):
         words = set(re.findall(r"\w+", text))
         terms = {(word, False) for word in words} | {(word[:3] + "*", True) for word in words}
         present = [person for person in people if person in text]
         holders.update([*terms, *present])
         both.update((person, term) for person in present for term in terms)
+        for person in present:
+            before, own, after = (re.findall(r"\w+", part) for part in text.partition(person))
+            for word in before[-5:] + own + after[:5]:
+                near |= {(person, (word, False)), (person, (word[:3] + "*", True))}
     expected = {}
     for (person, term), count in both.items():
         share = math.log(count / holders[term]) / math.log(120 / holders[person]) + 1
-        if count >= 3:
+        if count >= 3 or (person, term) in near:
             expected[term] = max(expected.get(term, -math.inf), share)
 
     docs = plain(documents(spark, dict(enumerate(contents + contents[:30]))))
@@ -75,7 +79,21 @@ def test_a_long_address_list_is_not_paired_with_each_of_its_words(spark):
     contents = [f"issue{n} {listed}" for n in range(3)] + [f"mail test {n}" for n in range(50)]
     docs = plain(documents(spark, dict(enumerate(contents))))
     found = privacy.revealing_terms(docs, privacy.find_entities(docs), privacy.Policy())
-    assert_same_rows(found, [(member, 1.0, None) for member in members])
+    issues = [f"issue{n}" for n in range(3)]
+    assert_same_rows(found, [(word, 1.0, None) for word in members + issues])
+
+
+def test_rare_words_beside_a_person_in_one_or_two_texts_are_sanitised(spark):
+    filler = "it is to be had at the harbour"
+    cases = [
+        (f"Zzyzx is at ann@mail.test {filler} quux", f" is at [EMAIL] {filler} quux"),
+        ("Harpway 12, 4111 1111 1111 1111", "har* 12, [CARD]"),
+        ("+1 555 0100 000 is Xylander", "[PHONE] is "),
+        (f"Xylander {filler} +1 555 0100 000", f" {filler} [PHONE]"),
+        *((f"{filler} {n}",) * 2 for n in range(50)),
+    ]
+    given, expected = (list(enumerate(side)) for side in zip(*cases))
+    assert_same_rows(privacy.sanitise(documents(spark, given)).select("doc_id", "text"), expected)
 
 
 def test_revealing_terms_are_generalised_or_removed(spark):
@@ -85,10 +103,16 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     docs = documents(spark, [*rows, *odd, odd[0], (None, "Zzyzx")])
     result = privacy.sanitise(docs, privacy.Policy(names=["bob"]))
     expected = [(n, f"note{n}: the har* of  is [EMAIL]") for n in range(8)] + rows[8:]
-    expected += [(100, "😀 !"), (100, "😀 !"), (101, ""), (102, "[NAME]: [PHONE], bobcat")]
+    expected += [(100, "😀 !"), (100, "😀 !"), (101, ""), (102, "[NAME]: [PHONE], ")]
     assert result.columns == docs.columns
     assert_same_rows(result.select("doc_id", "text"), expected)
 
 
+def test_a_name_inside_a_common_word_stays(spark):
+    docs = documents(spark, {1: "Bob, a bobcat", 2: "a bobcat", 3: "a cat"})
+    result = privacy.sanitise(docs, privacy.Policy(names=["bob"])).where("doc_id = 1")
+    assert result.first().text == "[NAME], a bobcat"
+
+
 def test_an_empty_table(spark):
     assert rows_of(privacy.sanitise(documents(spark, []))) == []

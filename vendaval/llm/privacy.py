@@ -7,6 +7,9 @@ IC(c) = log(N / n(c)) of information, and a term t reveals PMI(c, t) = log(N n(c
 of it. The ratio is the term's disclosure: 1 if it only ever appears with the entity. A term whose
 disclosure is too high is replaced, wherever it stands, by a more general one, or removed if that
 would disclose too much as well.
+
+Most people stand in only one or two texts, where the counts alone cannot tell their surname from
+any other rare word. There a term must also stand near the entity.
 """
 
 from __future__ import annotations
@@ -46,16 +49,17 @@ def stem(term: Column) -> Column:
 class Policy:
     """What must not be disclosed.
 
-    A term is sanitised if its disclosure of some entity exceeds `max_disclosure`, and at least
-    `min_support` distinct texts hold both; fewer are no evidence. `names` are single words to
-    protect beside what the patterns find. `generalise` maps a lower-case term to a broader one,
-    or to null if there is none.
+    A term is sanitised if its disclosure of some entity, however rare, exceeds `max_disclosure`.
+    If fewer than `min_support` distinct texts hold both, it must also stand within `near_words` of
+    the entity in one of them. `names` are single words to protect beside what the patterns find.
+    `generalise` maps a lower-case term to a broader one, or to null if there is none.
     """
 
     max_disclosure: float = 0.95
     min_support: int = 3
     names: Sequence[str] = ()
     generalise: Callable[[Column], Column] = stem
+    near_words: int = 5
 
 
 def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -72,7 +76,7 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         entities = materialize(find_entities(documents, policy), "entities")
         risky = materialize(revealing_terms(documents, entities, policy), "risky")
         masked = entities.withColumn("replacement", F.expr("'[' || upper(kind) || ']'"))
-        return masked.drop("entity").unionByName(_term_spans(documents, risky))
+        return masked.drop("entity", "context").unionByName(_term_spans(documents, risky))
 
     spans = distill(docs.sparkSession, all_spans, "spans")
     span = F.struct("start", "end", "kind", "replacement")
@@ -114,9 +118,10 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def find_entities(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """`DOCUMENT, kind, start, end, entity` of all valid matches in the result of `corpus.texts`.
+    """`DOCUMENT, kind, start, end, entity, context` of all valid matches in `corpus.texts`.
 
-    `entity` is a hash that is the same for all spellings of one value.
+    `entity` is a hash that is the same for all spellings of one value. `context` has the words of
+    the match and those near it.
     """
     patterns = dict(PATTERNS)
     if policy.names:
@@ -135,8 +140,8 @@ def find_entities(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
         .otherwise(True)
     )
     entity = F.xxhash64(kind, F.when(kind.isin("card", "phone"), digits).otherwise(F.lower(value)))
-    located = _locate(documents, patterns).where(valid)
-    return located.select(*DOCUMENT, "kind", "start", "end", entity.alias("entity"))
+    located = _locate(documents, patterns, valid, policy.near_words)
+    return located.select(*DOCUMENT, "kind", "start", "end", entity.alias("entity"), "context")
 
 
 def revealing_terms(documents: DataFrame, entities: DataFrame, policy: Policy) -> DataFrame:
@@ -156,25 +161,26 @@ def revealing_terms(documents: DataFrame, entities: DataFrame, policy: Policy) -
 
 
 def disclosures(documents: DataFrame, entities: DataFrame, policy: Policy) -> DataFrame:
-    """`term, general, disclosure` for all words and generalisations with enough support.
+    """`term, general, disclosure` for the words and generalisations often with or near an entity.
 
     The disclosure is the highest for any entity. All counts are of distinct texts.
     """
-    mentions = entities.select("text_hash", "entity").distinct()
-    n_entity = _representatives(mentions, policy.min_support)
-    mentions = materialize(lookup(mentions, n_entity, "entity", spread_by="text_hash"), "mentions")
+    grouped = lookup(entities, materialize(_groups(entities)), "entity", spread_by="doc_id")
+    mentions = materialize(grouped.select("text_hash", "group", "n_entity", "context"), "mentions")
 
     contents = documents.select("text_hash", "text")
     mentioned = mentions.groupBy("text_hash").agg(
-        F.collect_list(F.struct("entity", "n_entity")).alias("entities")
+        F.collect_set(F.struct("group", "n_entity")).alias("groups")
     )
     with_entities = screen(contents, "text_hash", mentions.select("text_hash")).distinct()
+    anywhere = _terms(with_entities.join(mentioned, "text_hash"), policy)
+    nearby = _terms(mentions.withColumnRenamed("context", "text"), policy)
     together = materialize(
-        _terms(with_entities.join(mentioned, "text_hash"), policy)
-        .select(*_TERM, F.inline("entities"))
-        .groupBy(*_TERM, "entity", "n_entity")
-        .agg(F.count("*").alias("n_both"))
-        .where(F.col("n_both") >= policy.min_support),
+        anywhere.select(*_TERM, F.inline("groups"), F.lit(False).alias("near"))
+        .unionByName(nearby.select(*_TERM, "group", "n_entity", F.lit(True).alias("near")))
+        .groupBy(*_TERM, "group", "n_entity")
+        .agg(F.count_if(~F.col("near")).alias("n_both"), F.max("near").alias("is_near"))
+        .where(F.col("is_near") | (F.col("n_both") >= policy.min_support)),
         "together",
     )
     supported = screen(_terms(contents.distinct(), policy), "term", together.select("term"))
@@ -182,22 +188,20 @@ def disclosures(documents: DataFrame, entities: DataFrame, policy: Policy) -> Da
 
     information = F.log(contents.select("text_hash").distinct().count() / F.col("n_entity"))
     revealed = information + F.log(F.col("n_both") / F.col("n_term"))
-    pairs = lookup(together, n_term, _TERM, spread_by="entity")
+    pairs = lookup(together, n_term, _TERM, spread_by="group")
     return pairs.groupBy(_TERM).agg(F.max(F.try_divide(revealed, information)).alias("disclosure"))
 
 
-def _representatives(mentions: DataFrame, min_support: int) -> DataFrame:
-    """`entity, n_entity` for one of each set of supported entities that stand in the same texts.
+def _groups(entities: DataFrame) -> DataFrame:
+    """`entity, n_entity, group`, where a group is all entities that stand in the same texts.
 
-    Any term reveals all of a set alike, so a list of thousands of addresses costs as much as one.
+    Any term reveals all of a group alike, so a list of thousands of addresses costs as much as one.
     """
     return (
-        mentions.groupBy("entity")
-        .agg(F.count("*").alias("n_entity"), F.bit_xor("text_hash").alias("holders"))
-        .where(F.col("n_entity") >= min_support)
-        .groupBy("holders", "n_entity")
-        .agg(F.min("entity").alias("entity"))
-        .drop("holders")
+        entities.select("text_hash", "entity")
+        .distinct()
+        .groupBy("entity")
+        .agg(F.count("*").alias("n_entity"), F.bit_xor("text_hash").alias("group"))
     )
 
 
@@ -250,8 +254,8 @@ def _term_spans(documents: DataFrame, risky: DataFrame) -> DataFrame:
     )
 
 
-def _locate(documents: DataFrame, patterns: dict[str, str]) -> DataFrame:
-    """`DOCUMENT, kind, start, end, value` of the leftmost non-overlapping matches of each pattern.
+def _locate(documents: DataFrame, patterns: dict[str, str], valid: Column, reach: int) -> DataFrame:
+    """`DOCUMENT, kind, start, end, value, context` of each pattern's `valid` leftmost matches.
 
     Spark gives the matches and the gaps between them. Adding up their lengths gives the offsets.
     """
@@ -264,12 +268,35 @@ def _locate(documents: DataFrame, patterns: dict[str, str]) -> DataFrame:
         for kind, pattern in patterns.items()
     )
     step = F.length(F.col("gaps")[F.col("number")]) + F.length("value")
+    # Inlined in a step of its own, so that no match's row holds a copy of all gaps and values.
+    around = F.struct(step.alias("step"), *_surroundings(reach))
     matches = (
         documents.select(*DOCUMENT, F.inline(F.array(*searches)))
         .select("*", F.posexplode("values").alias("number", "value"))
-        .select(*DOCUMENT, "kind", "number", "value", step.alias("step"))
+        .select(*DOCUMENT, "kind", "number", "value", F.inline(F.array(around)))
+        .withColumn("context", F.when(valid, _context(reach)))
+        .drop("before", "after")
     )
-    return _with_offsets(matches, "kind")
+    return _with_offsets(matches, "kind").where(F.isnotnull("context"))
+
+
+def _surroundings(reach: int) -> list[Column]:
+    """Enough text `before` and `after` a match for `reach` words, as every match holds one."""
+
+    def joined(steps: range) -> Column:
+        parts = (F.get(name, F.col("number") + n) for n in steps for name in ("gaps", "values"))
+        return F.concat_ws("", F.lit(""), *parts)
+
+    before = F.concat(joined(range(-reach, 0)), F.get("gaps", "number"))
+    return [before.alias("before"), joined(range(1, reach + 2)).alias("after")]
+
+
+def _context(reach: int) -> Column:
+    """The words of a `value`, with `reach` more from `before` and from `after` it."""
+    words = F.regexp_extract_all(F.lower(F.concat("before", "value", "after")), F.lit(_WORD), 0)
+    first = F.greatest(F.regexp_count("before", F.lit(_WORD)) - reach, F.lit(0))
+    last = F.regexp_count(F.concat("before", "value"), F.lit(_WORD)) + reach
+    return F.array_join(F.slice(words, first + 1, last - first), " ")
 
 
 def _with_offsets(steps: DataFrame, *search: str) -> DataFrame:
