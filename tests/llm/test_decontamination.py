@@ -80,6 +80,19 @@ def test_every_window_within_the_radius_is_verified(spark, chance, no_broadcast,
     assert_same_rows(found.drop("text_hash"), expected)
 
 
+def test_edited_quotes_are_found_as_without_a_radius(spark, chance):
+    items = {n: prose(chance, 50) for n in range(300)}
+    texts, expected = {}, []
+    for n, item in items.items():
+        words = item.split()
+        words[chance.randrange(5, 45)] = "changed"
+        texts[n] = " ".join(words)
+        expected += by_every_window({n: texts[n]}, {n: item}, Matching(radius=64))
+    assert len(expected) == 300 and any(distance > 14 for *_, distance, _ in expected)
+    found = find_contamination(documents(spark, texts), local_frame(spark, items.items(), ITEMS))
+    assert_same_rows(found.drop("text_hash"), expected)
+
+
 def test_the_query_finds_the_quoted_items_and_no_others(spark, medium_dir, medium_texts):
     def spaced(text: str) -> str:
         return " " + " ".join(re.findall(r"[^\W_]+", text.lower())) + " "

@@ -45,7 +45,7 @@ class Matching:
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 14
+    radius: int = 20
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.min_similarity <= 1 or not 0 <= self.radius <= 64:
