@@ -89,6 +89,18 @@ def test_targets_hold_until_a_source_runs_out(spark, vocabulary, monkeypatch):
     assert windows[31:] == [{"web": 200}] * 19
 
 
+def test_sources_that_share_a_queue_keep_their_proportions(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr(packing, "MAX_QUEUES", 1)
+    counts = {"web": 200, "a": 100, "b": 60, None: 40}
+    rows = [(n, "word " * 9, source) for n, source in enumerate(Counter(counts).elements())]
+    pieces = packing.pack(documents(spark, rows), vocabulary, 2, 400).collect()
+    assert_packed(pieces, encode({n: text for n, text, _ in rows}), 400)
+    sent = Counter()
+    for done, window in enumerate(mixture(pieces), 1):
+        sent += window
+        assert all(abs(sent[source] - done * count) <= 10 for source, count in counts.items())
+
+
 def test_the_schedule_is_deficit_round_robin():
     sizes, quanta = np.array([1000, 300, 2100]), np.array([3.125, 0.625, 6.25])
     schedule = packing.Schedule(sizes, quanta, window=10)

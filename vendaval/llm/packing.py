@@ -21,6 +21,7 @@ from vendaval.functions.columns import ColumnOrName, as_column, constant_array
 from vendaval.llm.batches import columns_of, offsets_of, spread, text_portions, text_udf
 from vendaval.llm.corpus import DOCUMENT, texts
 from vendaval.llm.tokens import Vocabulary
+from vendaval.operators.joins import lookup
 from vendaval.operators.ordering import running_total
 from vendaval.runtime.scratch import materialize
 
@@ -98,7 +99,8 @@ def pack(
     size, so that by default every window mirrors the corpus; if nothing is left, they come last.
     Every token is packed once, and so a share holds until its source runs out. The `MAX_QUEUES`
     largest sources and the named ones have a queue each, in `doc_id` order. Null and all further
-    sources share one. A repeated row is packed again; rows without an id are left out.
+    sources share one, in which their documents take turns so that each source keeps its proportion
+    to within a document. A repeated row is packed again; rows without an id are left out.
     """
     rows = texts(docs, source=as_column(source).cast("string"))
     ids = vocabulary.encode(docs.sparkSession, F.col("text"))
@@ -109,9 +111,11 @@ def pack(
         ),
         "tokens",
     )
-    queue, schedule = _plan_queues(encoded, targets or {}, window)
-    queued = encoded.select(queue.alias("queue"), *DOCUMENT, "row", "doc_tokens")
-    placed = running_total(queued, ["queue", *DOCUMENT, "row"], "doc_tokens", "through")
+    queue, schedule, is_shared = _plan_queues(encoded, targets or {}, window)
+    queued = encoded.select(queue.alias("queue"), "source", *DOCUMENT, "row", "doc_tokens")
+    queued = _with_progress(queued) if is_shared else queued.withColumn("progress", F.lit(0.0))
+    order = ["queue", "progress", *DOCUMENT, "row"]
+    placed = running_total(queued.drop("source"), order, "doc_tokens", "through")
     cut = partial(_cut, schedule=schedule, id_type=vocabulary.id_type, end_id=end_id)
     return encoded.join(placed.select("row", "queue", "through"), "row").mapInArrow(cut, _PIECES)
 
@@ -138,15 +142,16 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW_TOKE
 
 def _plan_queues(
     encoded: DataFrame, targets: Mapping[str, float], window: int
-) -> tuple[Column, Schedule]:
-    """Each document's queue, of which number 0 is the shared one, and the queues' schedule."""
+) -> tuple[Column, Schedule, bool]:
+    """Each document's queue, the queues' schedule, and whether sources may share queue 0."""
     if any(share <= 0 for share in targets.values()) or sum(targets.values()) > 1 + 1e-9:
         raise ValueError("Target shares must be positive and add up to at most 1")
     totals = encoded.rollup("source").agg(
         F.sum("doc_tokens").alias("tokens"), F.grouping("source").alias("overall")
     )
     order = F.desc("overall"), F.col("source").isin(*targets).desc(), F.desc("tokens"), "source"
-    largest = totals.orderBy(*order).head(1 + len(targets) + MAX_QUEUES)
+    room = 1 + len(targets) + MAX_QUEUES
+    largest = totals.orderBy(*order).head(room)
     own = dict(sorted((row.source, row.tokens) for row in largest if row.source is not None))
     sizes = {None: (largest[0].tokens if largest else 0) - sum(own.values()), **own}
 
@@ -154,7 +159,24 @@ def _plan_queues(
     per_token = max(1 - sum(targets.values()), 1e-18) / max(unnamed, 1)
     weights = [targets.get(name, per_token * max(size, 1)) for name, size in sizes.items()]
     queue = F.coalesce(F.array_position(constant_array(own, "string"), F.col("source")), F.lit(0))
-    return queue, Schedule(list(sizes.values()), weights, window)
+    return queue, Schedule(list(sizes.values()), weights, window), len(largest) == room
+
+
+def _with_progress(queued: DataFrame) -> DataFrame:
+    """Add `progress`: in queue 0, the share of a source's tokens before a document's middle."""
+    order = ["source", *DOCUMENT, "row"]
+    shared = running_total(queued.where("queue = 0"), order, "doc_tokens", "reached")
+    # Unlike a null, an array that holds one can be joined on.
+    shared = shared.withColumn("owner", F.array("source"))
+    totals = shared.groupBy("owner").agg(
+        F.expr("min(reached - doc_tokens) AS origin"), F.sum("doc_tokens").alias("total")
+    )
+    progress = F.expr("(reached - origin - doc_tokens / 2) / total AS progress")
+    return (
+        lookup(shared, materialize(totals, "sources"), "owner", spread_by="row")
+        .select(*queued.columns, progress)
+        .unionByName(queued.where("queue > 0").withColumn("progress", F.lit(0.0)))
+    )
 
 
 def _cut(
