@@ -2,16 +2,19 @@
 
 from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import classes, documents, prose
-from vendaval.llm import queries
-from vendaval.llm.edit_distance import within_edits
+from vendaval.llm import edit_join, queries, segments
+from vendaval.llm.batches import offsets_of
+from vendaval.llm.edit_distance import code_points, pairs_within_edits, within_edits
 from vendaval.llm.edit_join import Tolerance, dedup_similar_lines, edit_links
 from vendaval.llm.units import dedup_units
+from vendaval.runtime import scratch
 from vendaval.runtime.session import local_frame
 
 
@@ -97,6 +100,52 @@ def test_the_query_allows_long_lines_one_edit_in_twenty(spark, chance, tmp_path)
     assert {row.doc_id for row in emptied.collect()} == copies
 
 
+def test_pairs_that_advance_together_do_not_disturb_each_other(chance, monkeypatch):
+    monkeypatch.setattr("vendaval.llm.edit_distance._FIRST_BAND", 14)
+    texts = []
+    for _ in range(60):
+        line = prose(chance, 60)[: chance.randint(80, 160)]
+        texts += chance.sample([line, mistyped(chance, line, chance.randint(1, 70))], 2)
+    distances = np.array(list(map(distance, texts[::2], texts[1::2])))
+    codes, lengths = code_points(texts)
+    pairs = codes, offsets_of(lengths), *np.arange(len(texts)).reshape(-1, 2).T
+    assert pairs_within_edits(*pairs, distances).all()
+    assert not pairs_within_edits(*pairs, distances - 1).any()
+
+
+def test_unrelated_lines_write_no_row_per_segment(spark, chance, monkeypatch):
+    written, write = [], scratch._write
+
+    def counting(rows, folder):
+        written.append((copy := write(rows, folder)).count())
+        return copy
+
+    monkeypatch.setattr(scratch, "_write", counting)
+    lines = [chance.randbytes(chance.randint(100, 400)).hex() for _ in range(2000)]
+    table = local_frame(spark, enumerate(lines), "line_id long, line string")
+    assert rows_of(edit_links(table, Tolerance())) == []
+    assert sum(written) < len(lines)
+
+
+def test_a_family_of_near_copies_is_not_shuffled_once_per_segment(spark, chance):
+    base = chance.randbytes(320).hex()
+    lines = sorted({mistyped(chance, base, 8) for _ in range(200)})
+    table = local_frame(spark, enumerate(lines), "line_id long, line string")
+    entries = edit_join._bucket_entries(edit_join._with_length(table), Tolerance(), 48)
+    assert len(lines) <= entries.count() < 3 * len(lines)
+
+
+def test_small_indexes_and_several_rounds_lose_no_pair(spark, chance, monkeypatch):
+    monkeypatch.setattr(segments, "INDEX_SEGMENTS", 500)
+    monkeypatch.setattr(segments, "_ROUND_BYTES", 300_000)
+    bases = [chance.randbytes(52).hex() for _ in range(400)]
+    pairs = [pair for base in bases if len(pair := {base, mistyped(chance, base, 4)}) == 2]
+    lines = [line for pair in pairs for line in sorted(pair)]
+    table = local_frame(spark, enumerate(lines), "line_id long, line string")
+    links = {tuple(sorted(link)) for link in rows_of(edit_links(table, Tolerance()))}
+    assert links == {(n, n + 1) for n in range(0, len(lines), 2)}
+
+
 def test_chains_and_odd_rows(spark, chance):
     line, long_line = "the quick brown fox jumps over it", prose(chance, 500_000)
     rows = [
