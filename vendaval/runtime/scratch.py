@@ -15,6 +15,9 @@ from vendaval.runtime.session import changed_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The Parquet codec for tables whose size counts for more than the time to write them.
+COMPACT_CODEC = "zstd"
+
 # Makes Spark drop a query's shuffle files when it ends, and not at some later garbage collection.
 _EAGER_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
@@ -42,13 +45,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.join(parent, f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
+def materialize(rows: DataFrame, label: str = "rows", *, compact: bool = False) -> DataFrame:
     """Compute `rows` once and return the written copy.
 
     This cuts the lineage like a reliable checkpoint, but later readers can still prune columns
-    and the optimiser learns the true size.
+    and the optimiser learns the true size. A `compact` copy is smaller, but slower to write.
     """
-    return _write(rows, new_folder(rows.sparkSession, label))
+    options = {"compression": COMPACT_CODEC} if compact else {}
+    return _write(rows, new_folder(rows.sparkSession, label), **options)
 
 
 def distill(spark: SparkSession, build: Callable[[], DataFrame], label: str = "rows") -> DataFrame:
@@ -71,8 +75,8 @@ def scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def _write(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.option("maxRecordsPerFile", 0).parquet(folder)
+def _write(rows: DataFrame, folder: str, **options: str) -> DataFrame:
+    rows.write.options(maxRecordsPerFile=0, **options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(folder))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from vendaval.operators.conform import conform, normalize_headers
 from vendaval.runtime import files
+from vendaval.runtime.scratch import COMPACT_CODEC
 from vendaval.runtime.session import run_together
 from vendaval.sources.csv_files import read_csv
 
@@ -36,6 +37,12 @@ WRITE_OPTIONS = {
     },
 }
 
+# No CSV part is ever split, so gzip costs no parallelism.
+_COMPRESSION = {
+    "parquet": {"compression": COMPACT_CODEC},
+    "csv": {"compression": "gzip", "zlib.compress.level": "FOUR"},
+}
+
 # Null is written as an empty field and empty text as `""`. Spark only tells them apart again if
 # its null marker is something else, so it gets one that no value equals.
 _READ_OPTIONS = {
@@ -51,14 +58,20 @@ _READ_OPTIONS = {
 
 
 class TableFolder:
-    """The tables of one file format below `path`."""
+    """The tables of one file format below `path`.
+
+    A `compact` folder saves CSV parts with gzip and Parquet with Zstandard. Any folder reads both.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, file_format: str = "parquet", *, compact: bool = False
+    ) -> None:
         if file_format not in WRITE_OPTIONS:
             raise ValueError(f"Unknown format {file_format!r}; choose parquet or csv")
         self.spark = spark
         self.path = str(path)
         self.file_format = file_format
+        self._compression = _COMPRESSION[file_format] if compact else {}
         self._files = files.Files(spark, path)
 
     def location(self, name: str) -> str:
@@ -94,7 +107,8 @@ class TableFolder:
     def _save(self, name: str, rows: DataFrame, batch: str | None) -> None:
         location, label = self.location(name), f"{name}-{uuid.uuid4().hex}.{self.file_format}"
         draft = files.join(self.path, f"_{label}")
-        rows.write.save(draft, self.file_format, **WRITE_OPTIONS[self.file_format])
+        options = {**WRITE_OPTIONS[self.file_format], **self._compression}
+        rows.write.save(draft, self.file_format, **options)
         description = {"schema": rows.schema.jsonValue(), "batch": batch}
         self._files.write_text(files.join(draft, _DESCRIPTION), json.dumps(description))
         if self._files.exists(location):
