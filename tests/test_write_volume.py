@@ -3,8 +3,11 @@
 import gzip
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
 from tests.compare import assert_same_rows, rows_of
 from vendaval.sources.dataset import read_feeds
+from vendaval.sources.stored_table import StoredTable
 from vendaval.sources.table_folder import TableFolder
 
 
@@ -13,6 +16,11 @@ def headers(location: str) -> set[str]:
     return {gzip.decompress(part.read_bytes()).decode().partition("\n")[0] for part in parts}
 
 
+def codecs(folder: Path, pattern: str = "part-*.parquet") -> set[str]:
+    footers = map(pq.read_metadata, folder.rglob(pattern))
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
 def test_compact_csv_keeps_its_header_and_every_value(spark, odd_dir, tmp_path):
     sales = read_feeds(spark, odd_dir).transactions
     TableFolder(spark, tmp_path, "csv", compact=True).save({"all": sales, "none": sales.limit(0)})
@@ -20,3 +28,8 @@ def test_compact_csv_keeps_its_header_and_every_value(spark, odd_dir, tmp_path):
     assert_same_rows(folder.read("all"), rows_of(sales))
     for name in ("all", "none"):
         assert headers(folder.location(name)) == {",".join(sales.columns)}
+
+
+def test_stored_tables_are_compact(spark, tmp_path):
+    StoredTable(spark, tmp_path).replace(spark.range(100))
+    assert codecs(tmp_path) == {"ZSTD"}

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from vendaval.operators.conform import conform
 from vendaval.runtime import files
+from vendaval.runtime.scratch import COMPACT_CODEC
 
 _OWN, _APPENDED = "data/", "data/appended="
 
@@ -99,7 +100,8 @@ class StoredTable:
             rows = conform(rows, self.schema)
         folder = f"{_OWN}write=w{uuid.uuid4().hex}"
         keyed = rows.withColumns({name: F.expr(sql) for name, sql in self._partition_by.items()})
-        keyed.write.partitionBy(*self._partition_by).parquet(self._locate(folder))
+        writer = keyed.write.partitionBy(*self._partition_by)
+        writer.parquet(self._locate(folder), compression=COMPACT_CODEC)
         leaves = "/".join([folder, *(f"{name}=*" for name in self._partition_by)])
         written = self._files.matches(self.path, leaves)
         return Version(tuple(leaf[leaf.index(folder) :] for leaf in written), rows.schema)
