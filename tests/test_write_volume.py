@@ -6,6 +6,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from tests.compare import assert_same_rows, rows_of
+from vendaval.runtime import scratch
+from vendaval.sources.csv_files import read_csv
 from vendaval.sources.dataset import read_feeds
 from vendaval.sources.stored_table import StoredTable
 from vendaval.sources.table_folder import TableFolder
@@ -33,3 +35,9 @@ def test_compact_csv_keeps_its_header_and_every_value(spark, odd_dir, tmp_path):
 def test_stored_tables_are_compact(spark, tmp_path):
     StoredTable(spark, tmp_path).replace(spark.range(100))
     assert codecs(tmp_path) == {"ZSTD"}
+
+
+def test_the_csv_reader_takes_gzip_and_keeps_a_compact_copy(spark, tmp_path):
+    (tmp_path / "notes.csv.gz").write_bytes(gzip.compress(b'id,note\n1,"two\nlines"\n'))
+    assert rows_of(read_csv(spark, str(tmp_path))) == [(1, "1", "two\nlines")]
+    assert codecs(Path(scratch.shared_folder(spark)), "csv-lines-*/part-*") == {"ZSTD"}

@@ -60,7 +60,7 @@ def read_records(scan: DataFrame) -> DataFrame:
 
     `in_file` is 0 for a file's header. `number` counts the other records on through the files.
     """
-    lines = materialize(_trace_lines(scan), "csv-lines")
+    lines = materialize(_trace_lines(scan), "csv-lines", compact=True)
     placed = (
         lookup(lines, _place_splits(lines), _SPLIT, spread_by="line")
         .withColumn("trace", F.expr("if(starts_inside, inside, outside)"))
