@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from tests.compare import assert_same_rows, rows_of
+from vendaval.plans.etl import Workspace
 from vendaval.runtime import scratch
 from vendaval.sources.csv_files import read_csv
 from vendaval.sources.dataset import read_feeds
@@ -41,3 +42,11 @@ def test_the_csv_reader_takes_gzip_and_keeps_a_compact_copy(spark, tmp_path):
     (tmp_path / "notes.csv.gz").write_bytes(gzip.compress(b'id,note\n1,"two\nlines"\n'))
     assert rows_of(read_csv(spark, str(tmp_path))) == [(1, "1", "two\nlines")]
     assert codecs(Path(scratch.shared_folder(spark)), "csv-lines-*/part-*") == {"ZSTD"}
+
+
+def test_a_workspace_compresses_its_csv_unless_told_otherwise(spark, tmp_path):
+    processed = Workspace(spark, tmp_path, "csv").processed
+    processed.save({"small": spark.range(3)})
+    Workspace(spark, tmp_path, "csv", compact=False).processed.save({"plain": spark.range(3)})
+    assert headers(processed.location("small")) == {"id"}
+    assert {part.suffix for part in Path(processed.location("plain")).glob("part-*")} == {".csv"}

@@ -25,13 +25,18 @@ class Workspace:
     """The folders of one installation: `raw`, `processed`, `quality` and `warehouse`.
 
     `file_format` is that of the raw and processed tables; the warehouse is always Parquet.
+    Every run writes the sales to them several times, so they are `compact` unless told otherwise.
     """
 
-    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet") -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, file_format: str = "parquet", *, compact: bool = True
+    ) -> None:
         self.spark = spark
         self.root = str(root)
-        self.raw = TableFolder(spark, files.join(root, "raw"), file_format)
-        self.processed = TableFolder(spark, files.join(root, "processed"), file_format)
+        self.raw, self.processed = (
+            TableFolder(spark, files.join(root, stage), file_format, compact=compact)
+            for stage in ("raw", "processed")
+        )
         self.quality_dir = files.join(root, "quality")
         self.warehouse = Warehouse(spark, files.join(root, "warehouse"))
 
