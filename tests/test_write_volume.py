@@ -1,12 +1,16 @@
 """The copies of the sales that a run writes take little room."""
 
 import gzip
+from contextlib import nullcontext
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 
 from tests.compare import assert_same_rows, rows_of
+from vendaval import schemas
 from vendaval.plans.etl import Workspace
+from vendaval.plans.transform import transform
 from vendaval.runtime import scratch
 from vendaval.sources.csv_files import read_csv
 from vendaval.sources.dataset import read_feeds
@@ -50,3 +54,14 @@ def test_a_workspace_compresses_its_csv_unless_told_otherwise(spark, tmp_path):
     Workspace(spark, tmp_path, "csv", compact=False).processed.save({"plain": spark.range(3)})
     assert headers(processed.location("small")) == {"id"}
     assert {part.suffix for part in Path(processed.location("plain")).glob("part-*")} == {".csv"}
+
+
+def test_a_transformation_to_csv_numbers_a_compact_copy(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "scope", nullcontext)
+    monkeypatch.setattr(scratch, "new_folder", lambda *_: str(tmp_path / "scratch" / uuid4().hex))
+    processed = Workspace(spark, tmp_path, "csv").processed
+    transform(read_feeds(spark, odd_dir), processed)
+    parts = (tmp_path / "scratch").rglob("part-*.parquet")
+    (sales,) = {part.parent for part in parts if "transaction_id" in pq.read_schema(part).names}
+    assert codecs(sales) == {"ZSTD"}
+    assert headers(processed.location("fact_sales")) == {",".join(schemas.FACT_SALES.names)}

@@ -48,13 +48,14 @@ def transform(
         return [] if quality_dir is None else standard_suite(*feeds).collect()
 
     def store_sales(sales: DataFrame) -> DataFrame:
+        """Sales are numbered from Parquet files. Those can be the cleaned table itself."""
+        if processed.file_format != "parquet":
+            return scratch.materialize(sales, compact=True)
         processed.save({_SALES_TABLE: sales}, batch_id)
         return processed.read(_SALES_TABLE)
 
-    # Sales are numbered from Parquet files. Those can be the cleaned table itself.
-    store = store_sales if processed.file_format == "parquet" else scratch.materialize
     with scratch.scope(spark):
-        key_feeds = partial(modelling.key_feeds, raw, store=store)
+        key_feeds = partial(modelling.key_feeds, raw, store=store_sales)
         keyed, before = run_together(spark, key_feeds, partial(check, raw))
         _, after, removed = run_together(
             spark,
