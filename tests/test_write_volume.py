@@ -6,10 +6,13 @@ from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.compare import assert_same_rows, rows_of
 from vendaval import schemas
-from vendaval.plans.etl import Workspace
+from vendaval.plans.etl import Workspace, resume_etl, run_etl
+from vendaval.plans.extract import Inputs
+from vendaval.plans.load import LoadStopped
 from vendaval.plans.transform import transform
 from vendaval.runtime import scratch
 from vendaval.sources.csv_files import read_csv
@@ -65,3 +68,11 @@ def test_a_transformation_to_csv_numbers_a_compact_copy(spark, odd_dir, tmp_path
     (sales,) = {part.parent for part in parts if "transaction_id" in pq.read_schema(part).names}
     assert codecs(sales) == {"ZSTD"}
     assert headers(processed.location("fact_sales")) == {",".join(schemas.FACT_SALES.names)}
+
+
+def test_a_stopped_and_resumed_run_writes_only_compact_tables(spark, odd_dir, tmp_path):
+    inputs = Inputs(tables=read_feeds(spark, odd_dir))
+    with pytest.raises(LoadStopped):
+        run_etl(Workspace(spark, tmp_path), inputs, should_stop=lambda: True)
+    assert resume_etl(Workspace(spark, tmp_path)) == 6
+    assert [codecs(tmp_path / part) for part in ("raw", "processed", "warehouse")] == [{"ZSTD"}] * 3
