@@ -135,6 +135,33 @@ def test_a_family_of_near_copies_is_not_shuffled_once_per_segment(spark, chance)
     assert len(lines) <= entries.count() < 3 * len(lines)
 
 
+@pytest.mark.parametrize("copies", [100, 1000])
+def test_near_copies_match_in_a_few_rows_each(spark, chance, copies):
+    base = chance.randbytes(320).hex()
+    lines = sorted({mistyped(chance, base, 12) for _ in range(copies)})
+    table = local_frame(spark, enumerate(lines), "line_id long, line string")
+    matches = segments.segment_matches(edit_join._with_length(table), Tolerance().edits, 48)
+    assert len(lines) <= matches.count() < 3 * len(lines)
+
+
+@pytest.mark.parametrize("index_segments", [segments.INDEX_SEGMENTS, 400])
+def test_loose_families_lose_no_link(spark, chance, monkeypatch, index_segments):
+    """Copies of copies drift apart and across bands, so most links are the only ones."""
+    monkeypatch.setattr(segments, "INDEX_SEGMENTS", index_segments)
+    lines = [prose(chance, 60)[:length] for length in (55, 78, 80, 95, 114, 115)]
+    for _ in range(1200):
+        lines.append(mistyped(chance, chance.choice(lines), chance.randint(3, 8)))
+    lines = sorted(set(lines))
+    (codes, lengths), (a, b) = code_points(lines), np.triu_indices(len(lines), 1)
+    limits = Tolerance().edits(np.minimum(lengths[a], lengths[b]))
+    is_close = pairs_within_edits(codes, offsets_of(lengths), a, b, limits)
+    close = list(zip(a[is_close].tolist(), b[is_close].tolist()))
+    table = local_frame(spark, enumerate(lines), "line_id long, line string")
+    links = rows_of(edit_links(table, Tolerance()))
+    assert len(close) > 300 and {tuple(sorted(link)) for link in links} <= set(close)
+    assert classes(range(len(lines)), links) == classes(range(len(lines)), close)
+
+
 def test_small_indexes_and_several_rounds_lose_no_pair(spark, chance, monkeypatch):
     monkeypatch.setattr(segments, "INDEX_SEGMENTS", 500)
     monkeypatch.setattr(segments, "_ROUND_BYTES", 300_000)
