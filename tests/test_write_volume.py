@@ -10,6 +10,9 @@ import pytest
 
 from tests.compare import assert_same_rows, rows_of
 from vendaval import schemas
+from vendaval.operators.cleaning import accepted_sales
+from vendaval.operators.ordering import first_copies
+from vendaval.operators.star import key_feeds
 from vendaval.plans.etl import Workspace, resume_etl, run_etl
 from vendaval.plans.extract import Inputs
 from vendaval.plans.load import LoadStopped
@@ -31,6 +34,17 @@ def codecs(folder: Path, pattern: str = "part-*.parquet") -> set[str]:
     return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
 
 
+def shuffled_rows(plan) -> int:
+    """The rows that the shuffles of a finished physical plan wrote."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    written, below = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    own = written.get().value() if written.isDefined() else 0
+    return own + sum(shuffled_rows(below.apply(n)) for n in range(below.size()))
+
+
 def test_compact_csv_keeps_its_header_and_every_value(spark, odd_dir, tmp_path):
     sales = read_feeds(spark, odd_dir).transactions
     TableFolder(spark, tmp_path, "csv", compact=True).save({"all": sales, "none": sales.limit(0)})
@@ -76,3 +90,17 @@ def test_a_stopped_and_resumed_run_writes_only_compact_tables(spark, odd_dir, tm
         run_etl(Workspace(spark, tmp_path), inputs, should_stop=lambda: True)
     assert resume_etl(Workspace(spark, tmp_path)) == 6
     assert [codecs(tmp_path / part) for part in ("raw", "processed", "warehouse")] == [{"ZSTD"}] * 3
+
+
+def test_sales_without_a_copy_are_shuffled_only_to_their_business(spark, small_dir, no_broadcast):
+    raw = read_feeds(spark, small_dir)
+    sales = key_feeds(raw, number_sales=False, store=lambda rows: rows).transactions
+    count = len(sales.collect())
+    assert count <= shuffled_rows(sales._jdf.queryExecution().executedPlan()) < 1.5 * count
+    assert_same_rows(sales.drop("business_key"), rows_of(accepted_sales(raw)))
+
+
+@pytest.mark.parametrize("key", ["id", "id % 900", "if(id % 3 = 0, 0, nullif(id % 700, 5))"])
+def test_sifting_keeps_the_same_first_copies(spark, key):
+    rows = spark.range(1000).selectExpr("-id AS seq", f"string({key}) AS code")
+    assert_same_rows(first_copies(rows, "code", sift=True), rows_of(first_copies(rows, "code")))

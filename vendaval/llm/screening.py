@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-# The filter is a table of 64-bit words, and so never has more than 2**_SLOT_BITS rows.
-_SLOT_BITS = 20
-_BITS_PER_VALUE = 4
+from vendaval.operators import bloom
+
+_SLOT_BITS = bloom.SLOT_BITS
 
 
 def screen(rows: DataFrame, value: Column | str, wanted: DataFrame) -> DataFrame:
@@ -18,16 +15,4 @@ def screen(rows: DataFrame, value: Column | str, wanted: DataFrame) -> DataFrame
     `rows` are not shuffled. The filter has a fixed greatest size and can always be broadcast;
     beyond some ten million wanted values it lets more and more other rows through.
     """
-    slot, bits = _address(wanted.columns[0])
-    words = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
-    slot, bits = _address(value)
-    present = (slot == F.col("_slot")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return rows.join(F.broadcast(words), present, "semi")
-
-
-def _address(value: Column | str) -> tuple[Column, Column]:
-    """The word that stands for a value, and its bits in that word."""
-    hashed = F.xxhash64(value)
-    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63) for n in range(_BITS_PER_VALUE))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places)
-    return F.shiftrightunsigned(hashed, 64 - _SLOT_BITS), reduce(Column.bitwiseOR, bits)
+    return bloom.sift(rows, value, bloom.words_of(wanted, _SLOT_BITS), "semi", _SLOT_BITS)

@@ -83,12 +83,13 @@ def typed_first_copies(raw: DataFrame) -> DataFrame:
     return standardize(first_copies(normalize_headers(raw), "transaction_id"), SALE_RULES)
 
 
-def clean_transactions(raw: DataFrame) -> DataFrame:
+def clean_transactions(raw: DataFrame, *, sift: bool = False) -> DataFrame:
     """The first copy of each sale, if it is valid.
 
     Copies are dropped first, so a bad first copy loses the sale even if a later one is good.
+    `sift` is as in `first_copies`.
     """
-    return valid_sales(first_copies(normalize_headers(raw), "transaction_id"))
+    return valid_sales(first_copies(normalize_headers(raw), "transaction_id", sift=sift))
 
 
 def accepted_sales(raw: Feeds) -> DataFrame:

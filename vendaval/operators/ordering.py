@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendaval.functions.columns import ColumnOrName, constant_array
+from vendaval.operators import bloom
 from vendaval.runtime.scratch import materialize
 
 # Ranges hold between these numbers of rows, and are cut from this many probed values each.
@@ -18,20 +19,29 @@ _PROBES_PER_RANGE = 100
 _MAX_PROBES = 2_000_000
 
 
-def first_copies(rows: DataFrame, key: str, order: str = "seq") -> DataFrame:
+def first_copies(rows: DataFrame, key: str, order: str = "seq", *, sift: bool = False) -> DataFrame:
     """The earliest row of every non-null `key`.
 
     Spark applies the rank filter before the shuffle too, so a key that fills a third of the
     table sends one row per task. The hash lets the sorts compare integers, since ids tend to
     share their first characters.
+
+    `sift` suits a large stored table, which it reads three times. It counts the hashes of the
+    keys at once, and whole rows are then shuffled only if their key may repeat.
     """
     copies = Window.partitionBy(F.hash(key), key).orderBy(order)
-    return (
-        rows.where(F.col(key).isNotNull())
-        .withColumn("_copy", F.row_number().over(copies))
-        .where("_copy = 1")
-        .drop("_copy")
-    )
+
+    def earliest(some: DataFrame) -> DataFrame:
+        numbered = some.withColumn("_copy", F.row_number().over(copies))
+        return numbered.where("_copy = 1").drop("_copy")
+
+    rows, hashed = rows.where(F.col(key).isNotNull()), F.xxhash64(key)
+    if not sift:
+        return earliest(rows)
+    repeated = rows.groupBy(hashed.alias("hash")).count().where("count > 1").select("hash")
+    words = materialize(bloom.words_of(repeated), "repeated")
+    single, doubtful = (bloom.sift(rows, hashed, words, how) for how in ("anti", "semi"))
+    return single.union(earliest(doubtful))
 
 
 def number_rows(

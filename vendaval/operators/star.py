@@ -83,8 +83,8 @@ def key_feeds(
         jobs = (lambda: key_businesses(raw.businesses), lambda: write(accepted_sales(raw)))
         return Feeds(*run_together(raw.businesses.sparkSession, *jobs))
     businesses = key_businesses(raw.businesses)
-    sales = _with_business_key(clean_transactions(raw.transactions), businesses, raw.transactions)
-    return Feeds(businesses, write(sales))
+    sales = clean_transactions(raw.transactions, sift=not fits_broadcast(raw.transactions))
+    return Feeds(businesses, write(_with_business_key(sales, businesses, raw.transactions)))
 
 
 def build_dim_business(businesses: DataFrame, dim_category: DataFrame) -> DataFrame:
