@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import classes, documents, prose
-from vendaval.llm import edit_join, queries, segments
+from vendaval.llm import edit_distance, edit_join, queries, segments
 from vendaval.llm.batches import offsets_of
 from vendaval.llm.edit_distance import code_points, pairs_within_edits, within_edits
 from vendaval.llm.edit_join import Tolerance, dedup_similar_lines, edit_links
@@ -173,6 +173,62 @@ def test_small_indexes_and_several_rounds_lose_no_pair(spark, chance, monkeypatc
     assert links == {(n, n + 1) for n in range(0, len(lines), 2)}
 
 
+def test_a_fuller_band_shuffles_no_more_per_line(spark, chance, monkeypatch):
+    frame = type(spark.range(0))
+    shuffled, repartition = [], frame.repartitionById
+
+    def weighing(rows, *arguments):
+        shuffled.append(rows.selectExpr("sum(length(to_json(struct(*))))").first()[0])
+        return repartition(rows, *arguments)
+
+    monkeypatch.setattr(frame, "repartitionById", weighing)
+    monkeypatch.setattr(segments, "INDEX_SEGMENTS", 2000)
+    for count in (6000, 24000):
+        lines = (chance.randbytes(28).hex() for _ in range(count))
+        table = local_frame(spark, enumerate(lines), "line_id long, line string")
+        segments.segment_matches(edit_join._with_length(table), Tolerance().edits, 48)
+    small, large = shuffled
+    assert large < 4.4 * small
+
+
+def test_routed_lines_lose_no_pair_and_a_template_fills_no_task(spark, chance, monkeypatch):
+    monkeypatch.setattr(segments, "INDEX_SEGMENTS", 200)
+    bases = [chance.randbytes(26).hex() for _ in range(250)]
+    bases += [f"the number of it is {chance.randbytes(16).hex()}" for _ in range(250)]
+    pairs = [pair for base in bases if len(pair := {base, mistyped(chance, base, 2)}) == 2]
+    lines = [line for pair in pairs for line in sorted(pair)]
+    table = local_frame(spark, enumerate(lines), "line_id long, line string")
+    links = {tuple(sorted(link)) for link in rows_of(edit_links(table, Tolerance()))}
+    assert links == {(n, n + 1) for n in range(0, len(lines), 2)}
+
+    cuts = list(segments._slices(50, 54, len(lines), Tolerance().edits))
+    assert all(cut.routes > 1 for cut in cuts)
+    table = edit_join._with_length(table)
+    blocks = segments._dealt(table, cuts, segments._parts_per_route(table, cuts))
+    held = [count for _, count in rows_of(blocks.where("indexed").groupBy("task").sum("lines"))]
+    assert sum(held) == len(cuts) * len(lines) and max(held) < 250
+
+
+@pytest.mark.parametrize("letters", [2, 127, 128, 400])
+@pytest.mark.parametrize("array_bits", [0, 2**30])
+def test_distances_hold_for_any_alphabet_and_word(chance, monkeypatch, letters, array_bits):
+    monkeypatch.setattr(edit_distance, "_ARRAY_BITS", array_bits)
+    alphabet = [chr(0x4E00 + n) for n in range(letters)]
+    texts = ["".join(alphabet), "".join(alphabet[1:])]
+    for _ in range(30):
+        chars = chance.choices(alphabet, k=chance.randint(1, 120))
+        texts.append("".join(chars))
+        for _ in range(chance.randint(1, 80)):
+            chars[chance.randrange(len(chars))] = chance.choice(alphabet) * chance.randint(0, 2)
+        texts.append("".join(chars) + "a")
+    distances = np.array(list(map(distance, texts[::2], texts[1::2])))
+    codes, lengths = code_points(texts)
+    ends = np.arange(len(texts)).reshape(-1, 2).T
+    pairs = edit_distance.narrowed(codes), offsets_of(lengths), *ends
+    assert pairs_within_edits(*pairs, distances).all()
+    assert not pairs_within_edits(*pairs, distances - 1).any()
+
+
 def test_chains_and_odd_rows(spark, chance):
     line, long_line = "the quick brown fox jumps over it", prose(chance, 500_000)
     rows = [
