@@ -3,6 +3,7 @@
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -113,6 +114,63 @@ def test_pairs_that_advance_together_do_not_disturb_each_other(chance, monkeypat
     assert not pairs_within_edits(*pairs, distances - 1).any()
 
 
+@pytest.fixture
+def aligned(monkeypatch):
+    """The columns and the pairs of each step that the edit distance takes."""
+    steps, advance = [], edit_distance._advanced
+
+    def counting(state, equals):
+        steps.append(equals.shape[:2])
+        return advance(state, equals)
+
+    monkeypatch.setattr(edit_distance, "_advanced", counting)
+    return steps
+
+
+def links_within(buckets: list[list[str]]) -> set[tuple[int, int]]:
+    """The verified links of buckets of one tile each, whose lines are numbered throughout."""
+    members = ((bucket, line) for bucket, lines in enumerate(buckets) for line in lines)
+    tiles = pa.RecordBatch.from_pylist(
+        [
+            dict(bucket=bucket, tile=0, line_id=n, line=line, indexed=True, probing=True)
+            for n, (bucket, line) in enumerate(members)
+        ]
+    )
+    (links,) = edit_join._verified_links(tiles, Tolerance())
+    return {tuple(sorted(link.values())) for link in links.to_pylist()}
+
+
+def test_a_shared_start_and_end_are_not_aligned(chance, aligned):
+    start, end = prose(chance, 3000), prose(chance, 3000)
+    left, right = f"{start} kitten {end}", f"{start} sitting {end}"
+    assert within_edits(left, right, 3) and not within_edits(left, right, 2)
+    assert sum(columns for columns, _ in aligned) < 100
+
+
+def test_lines_that_share_only_a_phrase_are_not_aligned(chance, aligned):
+    def line() -> str:
+        return f"{chance.randbytes(80).hex()} as was said before {chance.randbytes(80).hex()}"
+
+    assert links_within([[line(), line()] for _ in range(200)]) == set()
+    assert aligned == []
+
+
+def test_the_few_close_pairs_of_many_buckets_are_aligned_together(chance, aligned):
+    buckets = [[chance.randbytes(100).hex() for _ in range(199)] for _ in range(20)]
+    links = links_within([[f"#{lines[0]}#", *lines] for lines in buckets])
+    assert links == {(n, n + 1) for n in range(0, 4000, 200)}
+    assert sum(columns for columns, _ in aligned) < 2 * 200
+
+
+def test_only_linked_lines_are_grouped_into_classes(spark, chance):
+    lines = [chance.randbytes(chance.randint(20, 200)).hex() for _ in range(500)]
+    lines += [f"{line}é" for line in lines[:10]]
+    found = edit_join.line_classes(documents(spark, dict(enumerate(lines)))).collect()
+    assert sorted(row.line for row in found) == sorted(lines)
+    assert len({row.class_id for row in found}) == 500
+    assert {row.line for row in found if not row.single} == {*lines[:10], *lines[500:]}
+
+
 def test_unrelated_lines_write_no_row_per_segment(spark, chance, monkeypatch):
     written, write = [], scratch._write
 
